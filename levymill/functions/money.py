@@ -13,23 +13,29 @@ TOTAL = DecimalType(28, 2)
 RATE = DecimalType(9, 6)
 COMPONENT_TAX = DecimalType(20, 4)
 
+CENT = Decimal("0.01")
 # Computed and filed tax agree when they are at most this many dollars apart.
 FILING_TOLERANCE = Decimal("0.02")
 
 
+def as_decimal(value: ColumnOrName, data_type: DecimalType) -> Column:
+    """Narrow a result back to its declared type; Spark widens decimals at every operation."""
+    return as_column(value).cast(data_type.simpleString())
+
+
 def zero(data_type: DecimalType = MONEY) -> Column:
     """A zero that does not widen the decimal it is combined with."""
-    return F.lit(0).cast(data_type)
+    return as_decimal(F.lit(0), data_type)
 
 
 def or_zero(value: ColumnOrName, data_type: DecimalType = MONEY) -> Column:
     """The value as ``data_type``, with null read as zero."""
-    return F.coalesce(as_column(value).cast(data_type), zero(data_type))
+    return F.coalesce(as_decimal(value, data_type), zero(data_type))
 
 
 def to_cents(amount: ColumnOrName, data_type: DecimalType = MONEY) -> Column:
     """Round half-even to whole cents."""
-    return F.bround(amount, 2).cast(data_type)
+    return as_decimal(F.bround(amount, 2), data_type)
 
 
 def tax_on(amount: ColumnOrName, rate: ColumnOrName, data_type: DecimalType = MONEY) -> Column:
@@ -37,9 +43,11 @@ def tax_on(amount: ColumnOrName, rate: ColumnOrName, data_type: DecimalType = MO
     return to_cents(as_column(amount) * as_column(rate), data_type)
 
 
-def component_tax_on(amount: ColumnOrName, rate: ColumnOrName) -> Column:
+def component_tax_on(
+    amount: ColumnOrName, rate: ColumnOrName, data_type: DecimalType = COMPONENT_TAX
+) -> Column:
     """What one rate component yields on an amount, rounded half-even to four places."""
-    return F.bround(as_column(amount) * as_column(rate), 4).cast(COMPONENT_TAX)
+    return as_decimal(F.bround(as_column(amount) * as_column(rate), 4), data_type)
 
 
 def without_tax(gross: ColumnOrName, rate: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ from levymill.functions.text import WHITE_SPACE
 _PADDING = f"[{WHITE_SPACE}]*+"
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
-_US_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"
+_US_DATE = rf"\d\d?/\d\d?/{_YEAR}"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _INTEGER = r"[+-]?\d+"
 _NUMBER_BELOW_A_BILLION = r"[+-]?(?=\.?\d)0*+\d{0,9}(?:\.\d*)?"
@@ -25,18 +25,26 @@ def _whole(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_extract(text, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1)
 
 
-def _before_time(text: ColumnOrName, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"\A{_PADDING}({pattern})(?:[ T]|{_PADDING}\z)", 1)
-
-
 def parse_date(text: ColumnOrName) -> Column:
     """The ``yyyy-MM-dd`` or ``M/d/yyyy`` date that the text starts with.
 
-    A time or offset after it is ignored: order exports already state the local sale day.
+    A time or offset after it is ignored: order exports already state the local sale day. This runs
+    on every sale, so the date is cut out by position, which is much cheaper than capturing groups.
     """
-    iso = _before_time(text, _ISO_DATE)
-    us = F.regexp_replace(_before_time(text, _US_DATE), _US_DATE, "$3-$1-$2")
-    return F.coalesce(iso.try_cast("date"), us.try_cast("date"))
+    text = as_column(text)
+    unpadded = F.ltrim(text, F.lit(WHITE_SPACE))
+
+    def starts_with(pattern: str) -> Column:
+        return text.rlike(rf"\A{_PADDING}{pattern}(?:[ T]|{_PADDING}\z)")
+
+    month, day, year = (
+        F.substring_index(F.substring_index(unpadded, "/", part), "/", -1) for part in (1, 2, 3)
+    )
+    return (
+        F.when(starts_with(_ISO_DATE), F.substring(unpadded, 1, 10))
+        .when(starts_with(_US_DATE), F.concat_ws("-", F.substring(year, 1, 4), month, day))
+        .try_cast("date")
+    )
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from levymill.operators.policy import in_class_order, taxability_map
 from levymill.plans import facts
 from levymill.plans.books import Books
 from levymill.reports import exceptions, returns, sign_off
-from levymill.sinks.exports import write_period_csvs, write_table, write_tables
+from levymill.sinks.exports import write_period_csvs, write_table
 
 
 def publish_taxability_map(books: Books, out: str) -> DataFrame:
@@ -20,13 +20,10 @@ def publish_taxability_map(books: Books, out: str) -> DataFrame:
 
 def publish_audit_fact(books: Books, out: str) -> DataFrame:
     """Store ``audit_fact_rows``. Rows with a gap stay in it and also go to ``audit_fact_dq``."""
-    fact = books.frozen(*facts.AUDIT_LOOKUPS).audit_fact
-    stored = write_tables(
-        out,
-        audit_fact_rows=fact.select(facts.AUDIT_COLUMNS),
-        audit_fact_dq=exceptions.audit_row_exceptions(fact),
-    )
-    return stored["audit_fact_rows"]
+    stored = write_table(books.audit_fact.select(facts.AUDIT_COLUMNS), out, "audit_fact_rows")
+    gaps = exceptions.audit_row_exceptions(stored, books.lookups.rate_timeline)
+    write_table(gaps, out, "audit_fact_dq")
+    return stored
 
 
 def publish_exceptions(books: Books, out: str) -> DataFrame:
@@ -37,7 +34,7 @@ def publish_exceptions(books: Books, out: str) -> DataFrame:
 
 def publish_return(books: Books, out: str) -> DataFrame:
     """Store ``filing_return``, and export it as one CSV per period of the filing frequency."""
-    figures = returns.return_figures(books.filing_fact, books.lookups.named_rates)
+    figures = returns.return_figures(books.filing_fact, books.lookups.split_weights)
     stored = write_table(figures, out, "filing_return")
     write_period_csvs(stored, out, "filing_return_csv", ["jurisdiction_code", "component"])
     return stored
@@ -46,7 +43,7 @@ def publish_return(books: Books, out: str) -> DataFrame:
 def publish_form_lines(books: Books, out: str) -> DataFrame:
     """Store ``return_form_lines``, and export one upload file per period."""
     lookups = books.lookups
-    lines = returns.form_lines(books.filing_fact, lookups.named_rates, lookups.jurisdiction_names)
+    lines = returns.form_lines(books.filing_fact, lookups.split_weights, lookups.jurisdiction_names)
     stored = write_table(lines, out, "return_form_lines")
     write_period_csvs(stored, out, "return_upload_csv", ["jurisdiction_code", "line_no"])
     return stored

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levymill import layouts
+from levymill import layouts, storage
 from levymill.functions.aggregates import total
 from levymill.functions.money import TOTAL
 from levymill.operators.placements import placement_timeline
@@ -67,7 +67,7 @@ def _run_tag(books: Books) -> str:
 
     An input that does not come from files cannot be recognized again, so it gives a new tag.
     """
-    listings = [books.tables.as_stored(layout).inputFiles() for layout in INPUTS]
+    listings = [storage.input_files(books.tables.as_stored(layout)) for layout in INPUTS]
     if not all(listings):
         return uuid.uuid4().hex
     roots = [unquote(_common_root(uris)) for uris in listings]
@@ -118,7 +118,7 @@ def refresh(books: Books, out: str) -> DataFrame:
     builds = PUBLISHED_TABLES | QUALITY_TABLES
     stale = [name for name in builds if not published_table(spark, out, name).is_at(tag)]
     if stale:
-        books = books.frozen("stays", "rate_timeline")
+        books = books.frozen("stays", "rate_timeline").mapped_once()
 
     def publish(*names: str) -> None:
         for name in filter(stale.__contains__, names):

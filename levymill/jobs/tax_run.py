@@ -6,8 +6,12 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from levymill import layouts
+from levymill.operators.joins import SALE_IDENTITY
+from levymill.operators.orders import normalize_orders, paid_only
+from levymill.operators.spreading import spread_over_cores
 from levymill.plans import facts
 from levymill.plans.books import Books
+from levymill.plans.lookups import Lookups
 from levymill.reports import exceptions, summaries
 from levymill.session import run_together
 from levymill.settings import DEFAULT_SETTINGS, Settings
@@ -42,12 +46,12 @@ class TaxRun:
     @cached_property
     def unmapped_skus(self) -> DataFrame:
         """The SKUs that were sold without a class, and so taxed in full."""
-        return exceptions.unmapped_skus(self._books.paid_lines, self._books.lookups.sku_classes)
+        return exceptions.unmapped_skus(self._books.classed_lines, self._books.lookups.sku_classes)
 
     @cached_property
     def unmapped_devices(self) -> DataFrame:
         """The devices whose sales had no jurisdiction, and so no tax."""
-        return exceptions.unmapped_devices(self._books.paid_lines, self._books.lookups.stays)
+        return exceptions.unmapped_devices(self._books.mapped_lines)
 
 
 def run_tax(
@@ -56,30 +60,34 @@ def run_tax(
     """Tax the orders in a source folder, export the results as CSV and return the exported summary.
 
     Missing inputs stop the run before anything is written. Unmapped SKUs and devices do not: they
-    are exported beside the fact. The summary is taken from the exported fact, so the two agree.
+    are exported beside the fact. The orders are read once, and all exports come from that reading.
     """
-    run = TaxRun(Books(open_source_folder(spark, source), settings))
-    fact_path, *unmapped_paths = run_together(
+    books = Books(open_source_folder(spark, source), settings)
+    books.tables.require(*layouts.RUN_INPUTS.values())
+    run = TaxRun(books.mapped_once())
+    _, summary_path, *unmapped_paths = run_together(
         spark,
         partial(write_csv, run.fact, out, "sales_tax_fact"),
+        partial(write_summary_csv, run.summary, out, "sales_tax_summary", ["jurisdiction_code"]),
         partial(write_csv, run.unmapped_skus, out, "unmapped_skus"),
         partial(write_csv, run.unmapped_devices, out, "unmapped_devices"),
     )
     log.info("Unmapped SKUs and devices are listed in %s and %s", *unmapped_paths)
-    exported = read_export(spark, fact_path, run.fact.schema)
-    summary = summaries.jurisdiction_summary(exported, "tax_total")
-    path = write_summary_csv(summary, out, "sales_tax_summary", order_by=["jurisdiction_code"])
-    return read_export(spark, path, summary.schema)
+    return read_export(spark, summary_path, run.summary.schema)
 
 
 def flat_summary_from_csv(
     spark: SparkSession, orders: str, tax_class: str, machine_map: str, jurisdiction_rates: str
 ) -> DataFrame:
-    """The flat-rate summary of mapped jurisdictions, straight from four CSV inputs."""
+    """The flat-rate summary of mapped jurisdictions from four CSV inputs.
+
+    Load, normalize, fact and summary are separate calls, and each can be used on its own.
+    """
     tables = Tables.from_frames(
-        order_details=read_csv(spark, layouts.ORDERS, orders),
         sku_tax_class=read_csv(spark, layouts.TAX_CLASSES, tax_class),
         machine_map=read_csv(spark, layouts.MACHINE_MAP, machine_map),
         jurisdiction_rates=read_csv(spark, layouts.RATES, jurisdiction_rates),
     )
-    return summaries.mapped_summary(Books(tables).flat_fact)
+    loaded = spread_over_cores(read_csv(spark, layouts.ORDERS, orders), SALE_IDENTITY)
+    fact = facts.flat_fact(paid_only(normalize_orders(loaded)), Lookups(tables))
+    return summaries.mapped_summary(fact)

@@ -1,7 +1,5 @@
 """The tax run for self-contained workbooks, each with its own orders and lookups."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -20,7 +20,7 @@ def header_key(header: str) -> str:
 def find_column(columns: Sequence[str], field: Field) -> int | None:
     """The position of the column that fills a field, or ``None`` if there is none."""
     present = [header_key(column) for column in columns]
-    accepted = [header_key(header) for header in (field.name, *field.headers)]
+    accepted = [header_key(header) for header in (*field.headers, field.name)]
     found = [present.index(header) for header in accepted if header in present]
     if not found:
         return None

@@ -28,10 +28,10 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
     length has a tail of every shorter length, so once a pass finishes none, the rest are endless.
     """
     onward = pointers.select(F.col("node").alias("target"), F.lit(False).alias("ended"))
+    ended, finished = F.col("ended"), []
     walks = lookup_join(pointers, onward, "target", spread_by=["node"]).select(
-        "node", "target", F.lit(1).cast("long").alias("hops"), F.col("ended").isNull().alias("ended")
+        "node", "target", F.lit(1).cast("long").alias("hops"), ended.isNull().alias("ended")
     )
-    ended, finished = F.col("ended"), []
     while True:
         walks, (ended_count, open_count) = _store_and_count(walks, ended, ~ended)
         known = reduce(DataFrame.unionByName, finished, walks)

@@ -6,6 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levymill.storage import source_bytes
+
 BROADCAST_LIMIT_SETTING = "spark.levymill.broadcastSourceBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 SALTS_SETTING = "spark.levymill.joinSalts"
@@ -27,9 +29,8 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     conf = lookup.sparkSession.conf
     if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    sources = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return size <= int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return source_bytes(lookup) <= limit
 
 
 def lookup_join(

@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from levymill.functions import ColumnOrName, as_column
 from levymill.functions.money import RATE, or_zero
-from levymill.functions.taxability import RETURN_COMPONENTS, is_state, return_component
+from levymill.functions.taxability import (
+    RETURN_COMPONENTS,
+    TAXABILITIES,
+    due_rate,
+    is_state,
+    return_component,
+)
 from levymill.functions.text import folded, trimmed_or_null
 from levymill.operators.joins import lookup_join
 
 SEGMENT = ["jurisdiction_code", "valid_from", "valid_to"]
+SPLIT_KEY = ["jurisdiction_code", "valid_from", "taxability"]
 UNNAMED = "unnamed"
 
 
@@ -101,26 +108,46 @@ def segment_rows(timeline: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def rates_by_return_component(rows: DataFrame) -> DataFrame:
-    """Per segment, one list of rates for each column of the return, named ``<component>_rates``.
+    """Per segment, the ``rate_<component>`` of each column of the return; null if it has none.
 
-    A list has one entry unless rows overlap, in which case each is rounded on its own.
+    Where rows of one component overlap, each must be rounded on its own. Only then are they also
+    listed, in ``overlap_<component>``.
     """
+    columns = []
+    for name in RETURN_COMPONENTS:
+        listed = F.collect_list(F.when(F.col("component") == name, F.col("rate")))
+        columns.append(F.array_max(listed).alias(f"rate_{name}"))
+        columns.append(F.when(F.size(listed) > 1, listed).alias(f"overlap_{name}"))
     named = rows.withColumn("component", return_component("component"))
-    return named.groupBy(*SEGMENT).agg(
-        *[
-            F.collect_list(F.when(F.col("component") == name, F.col("rate"))).alias(f"{name}_rates")
-            for name in RETURN_COMPONENTS
-        ]
-    )
+    return named.groupBy(*SEGMENT).agg(*columns)
+
 
+def split_weights(rows: DataFrame) -> DataFrame:
+    """Per segment and taxability, the ``components`` that share a line's tax, by distinct name.
+
+    Each has the ``rate`` that is due and the same as a whole-number ``weight``. Weights are signed
+    so that their sum, ``total_weight``, is positive.
+    """
+    rate = due_rate("taxability", "rate", to_state=is_state("component"))
+    name = F.coalesce(folded("component"), F.lit(UNNAMED))
+    total_weight = F.col("total_weight")
+
+    def signed(component: Column) -> Column:
+        sign = F.when(total_weight < 0, -1).otherwise(1)
+        return component.withField("weight", component["weight"] * sign)
 
-def rates_by_name(rows: DataFrame) -> DataFrame:
-    """Per segment, the list ``components`` of each distinct name with its summed rate."""
     return (
-        rows.groupBy(*SEGMENT, F.coalesce(folded("component"), F.lit(UNNAMED)).alias("component"))
-        .agg(_rate_sum(F.col("rate")).alias("rate"))
-        .groupBy("jurisdiction_code", "valid_from")
-        .agg(F.collect_list(F.struct("component", "rate")).alias("components"))
+        rows.withColumn("taxability", F.explode(F.lit(list(TAXABILITIES))))
+        .groupBy(*SPLIT_KEY, name.alias("component"))
+        .agg(_rate_sum(rate).alias("rate"))
+        .withColumn("weight", (F.col("rate") * 10**RATE.scale).cast("long"))
+        .groupBy(*SPLIT_KEY)
+        .agg(
+            F.collect_list(F.struct("component", "rate", "weight")).alias("components"),
+            F.sum("weight").alias("total_weight"),
+        )
+        .withColumn("components", F.transform("components", signed))
+        .withColumn("total_weight", F.greatest(F.abs(total_weight), F.lit(1)))
     )
 
 

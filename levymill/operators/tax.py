@@ -6,11 +6,13 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from levymill.functions.money import (
-    COMPONENT_TAX,
+    CENT,
     MONEY,
     RATE,
+    as_decimal,
     component_tax_on,
     or_zero,
     tax_on,
@@ -28,7 +30,7 @@ from levymill.functions.taxability import (
     return_component,
 )
 from levymill.operators.joins import lookup_join
-from levymill.operators.rates import in_force, usable_rates, with_segment
+from levymill.operators.rates import SPLIT_KEY, in_force, usable_rates, with_segment
 
 COMPONENT_TAX_COLUMNS = [f"tax_{name}" for name in RETURN_COMPONENTS]
 TAX_COLUMNS = [*COMPONENT_TAX_COLUMNS, "tax_total"]
@@ -41,13 +43,16 @@ def with_line_tax(lines: DataFrame) -> DataFrame:
         "line_tax", tax_on("net_sales", "applied_rate")
     )
 
+# Wide enough for any amount at any rate, yet narrow enough for Spark to keep it in a long.
+_YIELD = DecimalType(18, 4)
+
 
 def _rounded_taxes(yields: DataFrame) -> DataFrame:
     """Round four-place ``tax_<component>`` columns to cents, after adding up ``tax_total``.
 
     Each is rounded on its own, so the parts can differ from the total by a cent.
     """
-    parts = {name: or_zero(name, COMPONENT_TAX) for name in COMPONENT_TAX_COLUMNS}
+    parts = {name: or_zero(name, _YIELD) for name in COMPONENT_TAX_COLUMNS}
     taxes = {**parts, "tax_total": reduce(add, parts.values())}
     return yields.withColumns({name: to_cents(tax) for name, tax in taxes.items()})
 
@@ -56,15 +61,14 @@ def with_component_taxes(lines: DataFrame, component_rates: DataFrame) -> DataFr
     """Add ``TAX_COLUMNS`` from the segments of ``rates_by_return_component``."""
 
     def add_yield(tax: Column, rate: Column) -> Column:
-        return (tax + component_tax_on("net_sales", rate)).cast(COMPONENT_TAX)
-
-    yields = {
-        f"tax_{name}": F.when(
-            is_due("taxability", to_state=name == STATE),
-            F.aggregate(f"{name}_rates", zero(COMPONENT_TAX), add_yield),
-        )
-        for name in RETURN_COMPONENTS
-    }
+        return as_decimal(tax + component_tax_on("net_sales", rate), _YIELD)
+
+    def component_yield(name: str) -> Column:
+        of_overlap = F.aggregate(f"overlap_{name}", zero(_YIELD), add_yield)
+        tax = F.coalesce(of_overlap, component_tax_on("net_sales", f"rate_{name}", _YIELD))
+        return F.when(is_due("taxability", to_state=name == STATE), tax)
+
+    yields = {f"tax_{name}": component_yield(name) for name in RETURN_COMPONENTS}
     taxed = _rounded_taxes(with_segment(lines, component_rates).withColumns(yields))
     return taxed.select(*lines.columns, *TAX_COLUMNS)
 
@@ -93,55 +97,44 @@ def pivot_components(expanded: DataFrame, line_columns: Sequence[str]) -> DataFr
     return _rounded_taxes(yields)
 
 
-def _exact_quotient(dividend: Column, divisor: Column) -> Column:
+def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
 def _share(component: Column) -> Column:
     """A component's share of ``tax_cents`` rounded down, in a struct that sorts by remainder.
 
-    Rates count in millionths. The cents are divided by the total weight before they are
-    multiplied, which keeps every product within 64 bits.
+    The cents are divided by the total weight before they are multiplied by the component's, which
+    keeps every product within 64 bits.
     """
-    cents, total_weight = F.col("tax_cents"), F.col("total_weight")
-    rate = due_rate("taxability", component["rate"], to_state=component["component"] == STATE)
-    weight = (rate * F.col("weight_scale")).cast("long")
-    uneven = cents % total_weight * weight
+    cents, weight, total_weight = F.col("tax_cents"), component["weight"], F.col("total_weight")
+    even, uneven = _quotient(cents, total_weight) * weight, cents % total_weight * weight
     remainder = F.pmod(uneven, total_weight)
-    whole_cents = _exact_quotient(cents, total_weight) * weight + _exact_quotient(
-        uneven - remainder, total_weight
-    )
     return F.struct(
         (-remainder).alias("shortfall"),
         component["component"].alias("component"),
-        rate.alias("rate"),
-        whole_cents.alias("cents"),
+        component["rate"].alias("rate"),
+        (even + _quotient(uneven - remainder, total_weight)).alias("cents"),
     )
 
 
-def split_line_tax(fact: DataFrame, named_rates: DataFrame) -> DataFrame:
+def split_line_tax(fact: DataFrame, split_weights: DataFrame) -> DataFrame:
     """Split ``line_tax`` among the components of its segment, in whole cents that add up to it.
 
     Every component gets its proportional share rounded down, and the cents left over go to the
     largest remainders, ties by name. Gives one row per line and component with ``component_rate``
     and ``component_tax``; a line without rates keeps one row with a null component.
     """
-    scale = F.when(F.col("applied_rate") < 0, -1_000_000).otherwise(1_000_000)
-    weighted = lookup_join(fact, named_rates, ["jurisdiction_code", "valid_from"]).withColumns(
-        {
-            "tax_cents": (F.abs("line_tax") * 100).cast("long"),
-            "weight_scale": scale,
-            "total_weight": F.greatest((F.col("applied_rate") * scale).cast("long"), F.lit(1)),
-        }
-    )
-    leftover = F.aggregate("shares.cents", F.col("tax_cents"), lambda rest, cents: rest - cents)
+    leftover = F.aggregate("shares", F.col("tax_cents"), lambda rest, share: rest - share["cents"])
     ranked = (
-        weighted.withColumn("shares", F.sort_array(F.transform("components", _share)))
+        lookup_join(fact, split_weights, SPLIT_KEY)
+        .withColumn("tax_cents", (F.abs("line_tax") * 100).cast("long"))
+        .withColumn("shares", F.sort_array(F.transform("components", _share)))
         .withColumn("leftover", leftover)
         .select("*", F.posexplode_outer("shares").alias("rank", "share"))
     )
     cents = F.col("share.cents") + (F.col("rank") < F.col("leftover")).cast("long")
-    cent = F.when(F.col("line_tax") < 0, "-0.01").otherwise("0.01").cast("decimal(2,2)")
+    cent = F.when(F.col("line_tax") < 0, -CENT).otherwise(CENT)
     return ranked.select(
         *fact.columns,
         "share.component",

@@ -6,13 +6,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from levymill import layouts
+from levymill.operators.joins import SALE_IDENTITY
 from levymill.operators.orders import normalize_exports, normalize_orders, paid_only
+from levymill.operators.placements import with_jurisdiction
 from levymill.operators.sku_classes import with_tax_class
+from levymill.operators.spreading import spread_over_cores
 from levymill.operators.tax import expand_by_rate
 from levymill.plans import facts
 from levymill.plans.lookups import Lookups
 from levymill.settings import DEFAULT_SETTINGS, Settings
 from levymill.sources.tables import Tables
+from levymill.storage import materialize
 
 
 class Books:
@@ -34,15 +38,31 @@ class Books:
         books.lookups = self.lookups.frozen(*lookup_names)
         return books
 
+    def mapped_once(self) -> Self:
+        """The same books with the mapped lines stored, for a job that builds several results.
+
+        Parsing and mapping are the costly steps: they are the ones that shuffle the sales when the
+        SKU sheet or the machine map is too large to broadcast.
+        """
+        books = type(self)(self.tables, self.settings)
+        books.lookups = self.lookups
+        books.classed_lines = books.mapped_lines = materialize(self.mapped_lines)
+        return books
+
     @property
     def spark(self) -> SparkSession:
         """The session that the tables belong to."""
         return self.tables.as_stored(layouts.ORDERS).sparkSession
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """The files of the import folder, from the table that holds them."""
+        return spread_over_cores(self.tables[layouts.IMPORT_FILES], ["file_path"])
+
     @cached_property
     def lines(self) -> DataFrame:
         """Every order line, typed."""
-        return normalize_orders(self.tables[layouts.ORDERS])
+        return normalize_orders(spread_over_cores(self.tables[layouts.ORDERS], SALE_IDENTITY))
 
     @cached_property
     def paid_lines(self) -> DataFrame:
@@ -54,26 +74,36 @@ class Books:
         """Paid lines with their product class and taxability."""
         return with_tax_class(self.paid_lines, self.lookups.sku_classes)
 
+    @cached_property
+    def placed_lines(self) -> DataFrame:
+        """Paid lines with their jurisdiction, for reports that need no class."""
+        return with_jurisdiction(self.paid_lines, self.lookups.stays)
+
+    @cached_property
+    def mapped_lines(self) -> DataFrame:
+        """Classed lines with their jurisdiction."""
+        return with_jurisdiction(self.classed_lines, self.lookups.stays)
+
     @cached_property
     def rate_lines(self) -> DataFrame:
         """Paid lines in long form: one row for each rate row in force, with the tax it yields."""
-        lines = facts.mapped_lines(self.paid_lines, self.lookups)
-        return expand_by_rate(lines, self.tables[layouts.RATES])
+        return expand_by_rate(self.mapped_lines, self.tables[layouts.RATES])
 
     @cached_property
     def exports(self) -> DataFrame:
         """Every row of the vendor's export, with its local sale date and gross price."""
-        return normalize_exports(self.tables[layouts.DEVICE_EXPORTS], self.settings.time_zone)
+        exports = spread_over_cores(self.tables[layouts.DEVICE_EXPORTS], SALE_IDENTITY)
+        return normalize_exports(exports, self.settings.time_zone)
 
     @cached_property
     def filing_fact(self) -> DataFrame:
         """Paid lines with tax added on top and rounded once."""
-        return facts.filing_fact(self.paid_lines, self.lookups)
+        return facts.filing_fact(self.mapped_lines, self.lookups)
 
     @cached_property
     def component_fact(self) -> DataFrame:
         """Paid lines with one tax column per rate component."""
-        return facts.component_fact(self.paid_lines, self.lookups)
+        return facts.component_fact(self.mapped_lines, self.lookups)
 
     @cached_property
     def flat_fact(self) -> DataFrame:

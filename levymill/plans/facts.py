@@ -16,6 +16,7 @@ from levymill.functions.money import RATE, or_zero, tax_on
 from levymill.functions.periods import filing_period
 from levymill.functions.taxability import TAXABLE, applied_rate, due_rate, local_share
 from levymill.operators.joins import lookup_join
+from levymill.operators.orders import normalize_orders, paid_only
 from levymill.operators.placements import placements_on, with_jurisdiction
 from levymill.operators.policy import BY_DEFAULT
 from levymill.operators.rates import rates_on, with_rates
@@ -113,16 +114,21 @@ def mapped_lines(lines: DataFrame, lookups: Lookups) -> DataFrame:
     return with_jurisdiction(with_tax_class(lines, lookups.sku_classes), lookups.stays)
 
 
-def filing_fact(lines: DataFrame, lookups: Lookups) -> DataFrame:
-    """The fact that returns are filed from: dated rates, tax added on top and rounded once."""
-    rated = with_rates(mapped_lines(lines, lookups), lookups.rate_timeline)
+def mapped_sales(orders: DataFrame, lookups: Lookups) -> DataFrame:
+    """The paid lines among raw orders, normalized and mapped."""
+    return mapped_lines(paid_only(normalize_orders(orders)), lookups)
+
+
+def filing_fact(mapped: DataFrame, lookups: Lookups) -> DataFrame:
+    """Mapped lines as returns are filed from them: dated rates, tax on top and rounded once."""
+    rated = with_rates(mapped, lookups.rate_timeline)
     period = filing_period("txn_date", lookups.settings.filing_frequency)
     return with_line_tax(rated).withColumn("filing_period", period)
 
 
-def component_fact(lines: DataFrame, lookups: Lookups) -> DataFrame:
-    """Lines with one tax column per rate component, each worked out to four places first."""
-    return with_component_taxes(mapped_lines(lines, lookups), lookups.component_rates)
+def component_fact(mapped: DataFrame, lookups: Lookups) -> DataFrame:
+    """Mapped lines with one tax column per rate component, each worked out to four places first."""
+    return with_component_taxes(mapped, lookups.component_rates)
 
 
 def flat_fact(

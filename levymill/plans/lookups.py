@@ -1,5 +1,6 @@
 """The lookup tables, each reshaped so that a sale matches at most one of its rows."""
 
+import logging
 from copy import copy
 from functools import cached_property, partial
 from typing import Self
@@ -13,6 +14,8 @@ from levymill.settings import DEFAULT_SETTINGS, Settings
 from levymill.sources.tables import Tables
 from levymill.storage import materialize
 
+log = logging.getLogger(__name__)
+
 
 class Lookups:
     """Everything that sales are joined to. A lookup's inputs are opened only if it is used."""
@@ -41,7 +44,10 @@ class Lookups:
     @cached_property
     def stays(self) -> DataFrame:
         """Disjoint stays per device. The ZIP fallback needs the list of jurisdictions."""
-        by_zip = self.settings.allow_zip_fallback and layouts.JURISDICTIONS in self.tables
+        by_zip = self.settings.allow_zip_fallback
+        if by_zip and layouts.JURISDICTIONS not in self.tables:
+            log.warning("There is no list of jurisdictions, so ZIPs cannot stand in for codes")
+            by_zip = False
         jurisdictions = self.tables[layouts.JURISDICTIONS] if by_zip else None
         return placements.device_stays(self.tables[layouts.MACHINE_MAP], jurisdictions)
 
@@ -65,9 +71,9 @@ class Lookups:
         return rates.rates_by_return_component(self._segment_rows)
 
     @cached_property
-    def named_rates(self) -> DataFrame:
-        """Each segment's rates by component name."""
-        return rates.rates_by_name(self._segment_rows)
+    def split_weights(self) -> DataFrame:
+        """The proportions in which each segment's components share a line's tax."""
+        return rates.split_weights(self._segment_rows)
 
     @cached_property
     def waived_rates(self) -> DataFrame:

@@ -37,7 +37,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 @cache
 def statements() -> dict[str, str]:
-    """The text of every ``.sql`` file, by name. Some state shared steps instead of whole queries."""
+    """The text of every ``.sql`` file, by name. Some state a shared step, not a whole query."""
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for topic in _topics()

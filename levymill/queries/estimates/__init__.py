@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from levymill.models.device_rates import fit_device_rates
 from levymill.models.forecast import forecast_tax
-from levymill.operators.placements import with_jurisdiction
 from levymill.plans.books import Books
 from levymill.reports import estimates, exceptions
 
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many devices and products sold per jurisdiction, by quarter and overall."""
-    books = Books.open(spark, data_dir)
-    return estimates.active_counts(with_jurisdiction(books.paid_lines, books.lookups.stays))
+    return estimates.active_counts(Books.open(spark, data_dir).placed_lines)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

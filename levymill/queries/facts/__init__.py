@@ -61,7 +61,7 @@ def join_effective_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's tax split among its components, in whole cents that add up exactly."""
     books = Books.open(spark, data_dir)
-    parts = tax.split_line_tax(books.filing_fact, books.lookups.named_rates)
+    parts = tax.split_line_tax(books.filing_fact, books.lookups.split_weights)
     return parts.select("line_id", "component", "component_rate", "component_tax")
 
 

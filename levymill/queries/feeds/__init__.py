@@ -9,7 +9,7 @@ from levymill import layouts
 from levymill.operators.orders import sold_between
 from levymill.operators.placements import device_stays
 from levymill.plans.books import Books
-from levymill.reports import completeness, feed_quality, pricing
+from levymill.reports import completeness, feed_quality, pricing, repairs
 from levymill.sinks.exports import write_table
 from levymill.storage import scratch_folder
 
@@ -110,6 +110,18 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.resent_files(Books.open(spark, data_dir).tables[layouts.ORDERS])
 
 
+def resent_file_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each return's tax comes from files that repeat an earlier one."""
+    books = Books.open(spark, data_dir)
+    resent = completeness.resent_files(books.tables[layouts.ORDERS])
+    return completeness.resent_exposure(books.filing_fact, resent)
+
+
+def unreadable_amount_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tax that each return misses because amounts such as ``$1.50`` were read as zero."""
+    return repairs.unreadable_amounts(Books.open(spark, data_dir).filing_fact)
+
+
 def device_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of two weeks or more in which a placed device reported no sale."""
     books = Books.open(spark, data_dir)

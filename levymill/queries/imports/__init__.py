@@ -5,42 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from levymill import layouts
 from levymill.jobs.loads import scan_workbooks
 from levymill.jobs.workbook_run import run_workbooks
+from levymill.plans.books import Books
 from levymill.reports.feed_quality import header_drift
 from levymill.sinks.exports import write_table
 from levymill.sources import imports, workbooks
 from levymill.sources.import_folder import DEVICE_EXPORT_FILE, files_of_kind
-from levymill.sources.tables import Tables
 from levymill.storage import scratch_folder
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables.from_parquet(spark, data_dir)[layouts.IMPORT_FILES]
-
-
 def import_manifest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every file, stored with its kind, whether it can be read and how many records it holds."""
-    manifest = imports.import_manifest(_files(spark, data_dir))
+    manifest = imports.import_manifest(Books.open(spark, data_dir).files)
     return write_table(manifest, out or scratch_folder(spark, "manifest"), "import_manifest")
 
 
 def workbook_scan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every cell of every workbook. Damaged workbooks are listed in a table of their own."""
-    return scan_workbooks(_files(spark, data_dir), out or scratch_folder(spark, "scan"))
+    return scan_workbooks(Books.open(spark, data_dir).files, out or scratch_folder(spark, "scan"))
 
 
 def workbook_sheet_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet that holds each of the four inputs, in every workbook."""
-    files = _files(spark, data_dir).select("file_path", "file_bytes")
+    files = Books.open(spark, data_dir).files.select("file_path", "file_bytes")
     return workbooks.sheet_choices(workbooks.unpack_workbooks(files))
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which vendor headers the column map covers, and which columns files fail to supply."""
-    tables = Tables.from_parquet(spark, data_dir)
-    pages = imports.data_pages(files_of_kind(tables[layouts.IMPORT_FILES], DEVICE_EXPORT_FILE))
-    return header_drift(pages, tables[layouts.COLUMN_MAP])
+    books = Books.open(spark, data_dir)
+    pages = imports.data_pages(files_of_kind(books.files, DEVICE_EXPORT_FILE))
+    return header_drift(pages, books.tables[layouts.COLUMN_MAP])
 
 
 def workbook_tax_run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The tax run on each self-contained workbook, exported and summarized by jurisdiction."""
-    return run_workbooks(_files(spark, data_dir), out or scratch_folder(spark, "workbooks"))
+    files = Books.open(spark, data_dir).files
+    return run_workbooks(files, out or scratch_folder(spark, "workbooks"))

@@ -7,7 +7,7 @@ from levymill.jobs.publish import publish_exceptions
 from levymill.operators import placements
 from levymill.operators.sku_classes import with_tax_class
 from levymill.plans.books import Books
-from levymill.reports import coverage, exceptions, lookup_quality
+from levymill.reports import coverage, exceptions, lookup_quality, repairs
 from levymill.storage import scratch_folder
 
 
@@ -40,8 +40,7 @@ def unmapped_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices whose sales could not be placed in a jurisdiction, and why."""
-    books = Books.open(spark, data_dir)
-    return exceptions.unmapped_devices(books.paid_lines, books.lookups.stays)
+    return exceptions.unmapped_devices(Books.open(spark, data_dir).placed_lines)
 
 
 def mapping_exceptions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -85,3 +84,11 @@ def sku_class_dq(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_quality.sku_sheet_issues(
         books.tables[layouts.TAX_CLASSES], books.lookups.sku_taxability
     )
+
+
+def key_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown SKUs and devices that are a known key with its case, padding or zeros mangled."""
+    books = Books.open(spark, data_dir)
+    return repairs.key_repairs(
+        books.paid_lines, books.tables[layouts.TAX_CLASSES], books.tables[layouts.MACHINE_MAP]
+    )

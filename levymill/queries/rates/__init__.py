@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from levymill import layouts
 from levymill.plans.books import Books
-from levymill.plans.facts import mapped_lines
 from levymill.reports import lookup_quality, what_if
 
 
@@ -27,5 +26,4 @@ def frozen_rate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_gap_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that fell into each gap of the rate table, and the tax probably missed."""
     books = Books.open(spark, data_dir)
-    lines = mapped_lines(books.paid_lines, books.lookups)
-    return what_if.rate_gap_exposure(lines, books.tables[layouts.RATES])
+    return what_if.rate_gap_exposure(books.mapped_lines, books.tables[layouts.RATES])

@@ -27,6 +27,14 @@ def filing_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.filing_parity(books.audit_fact, books.tables[layouts.FILED_RETURNS])
 
 
+def filing_parity_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same tie-out site by site, which shows where a jurisdiction's difference comes from."""
+    books = Books.open(spark, data_dir)
+    return reconciliation.filing_parity(
+        books.audit_fact, books.tables[layouts.FILED_RETURNS], [*returns.RETURN, "device_number"]
+    )
+
+
 def sentinel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentinel jurisdictions, quarter by quarter, against their known rates."""
     books = Books.open(spark, data_dir)
@@ -64,4 +72,5 @@ def return_rounding_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sample of 25 taxed lines from every quarter and jurisdiction."""
-    return estimates.audit_sample(Books.open(spark, data_dir).filing_fact)
+    books = Books.open(spark, data_dir)
+    return estimates.audit_sample(books.placed_lines, books.lookups)

@@ -2,14 +2,9 @@ WITH computed AS (
     SELECT filing_period, jurisdiction_code, sum(sales_tax_computed)::DECIMAL(28, 2) AS tax_computed
     FROM taxed_exports
     GROUP BY ALL
-), standing AS (
-    SELECT * FROM filed_returns
-    QUALIFY row_number() OVER (
-        PARTITION BY license_no, device_number, filing_period, jurisdiction_code
-        ORDER BY filed_on DESC NULLS LAST, filing_id DESC) = 1
 ), filed AS (
     SELECT filing_period, jurisdiction_code, coalesce(sum(tax_filed), 0)::DECIMAL(28, 2) AS tax_filed
-    FROM standing
+    FROM standing_filings
     GROUP BY ALL
 )
 SELECT coalesce(c.filing_period, f.filing_period) AS filing_period,

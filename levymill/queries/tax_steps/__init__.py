@@ -14,7 +14,7 @@ from levymill.operators import placements, rates, tax
 from levymill.operators.joins import lookup_join
 from levymill.operators.sku_classes import sku_classes
 from levymill.plans.books import Books
-from levymill.plans.facts import FLAT_COLUMNS, SNAPSHOT_DAY, mapped_lines
+from levymill.plans.facts import FLAT_COLUMNS, SNAPSHOT_DAY
 from levymill.reports import summaries
 from levymill.sinks.exports import write_csv
 from levymill.sources.csv_files import read_export
@@ -135,8 +135,7 @@ def collapse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component columns worked out the long way, by expanding and pivoting each line."""
     books = Books.open(spark, data_dir)
-    lines = mapped_lines(books.paid_lines, books.lookups)
-    expanded = tax.expand_by_rate(lines, books.tables[layouts.RATES], how="left")
+    expanded = tax.expand_by_rate(books.mapped_lines, books.tables[layouts.RATES], how="left")
     return tax.pivot_components(expanded, ["line_id"])
 
 

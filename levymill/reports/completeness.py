@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from levymill.functions.aggregates import total
 from levymill.operators.containment import contained_sets
 from levymill.operators.joins import lookup_join
 from levymill.operators.placements import placed_stays
+from levymill.reports.returns import RETURN
 from levymill.storage import materialize
 
 # What makes two order lines the same line, as written in the export.
@@ -80,6 +82,27 @@ def resent_files(orders: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def resent_exposure(filing_fact: DataFrame, resent: DataFrame) -> DataFrame:
+    """Per return, the lines that ``resent_files`` brought and their tax.
+
+    ``certain_tax`` is the part from identical copies, which was surely counted twice. A partial
+    copy may also hold new sales, so ``resent_tax`` is the most that was.
+    """
+    copies = resent.groupBy(F.col("copy_file").alias("source_file")).agg(
+        F.bool_or("is_identical").alias("is_identical")
+    )
+    return (
+        lookup_join(filing_fact, materialize(copies), "source_file", how="inner")
+        .groupBy(*RETURN)
+        .agg(
+            F.count("*").alias("resent_lines"),
+            total("net_sales").alias("resent_sales"),
+            total("line_tax").alias("resent_tax"),
+            total("line_tax", where=F.col("is_identical")).alias("certain_tax"),
+        )
+    )
+
+
 def reporting_gaps(lines: DataFrame, stays: DataFrame, min_days: int = 14) -> DataFrame:
     """Silences between two sale days of a device that was placed on at least ``min_days`` of them.
 

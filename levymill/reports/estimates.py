@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from levymill.functions.aggregates import tally
 from levymill.functions.money import ratio
 from levymill.functions.periods import filing_period
+from levymill.operators.sku_classes import with_tax_class
+from levymill.plans.facts import filing_fact
+from levymill.plans.lookups import Lookups
 from levymill.reports.returns import RETURN
 
 ALL_PERIODS = "ALL"
@@ -77,28 +80,31 @@ def frequent_descriptions(descriptions: DataFrame, share: float = 0.01) -> DataF
     )
 
 
-def audit_sample(filing_fact: DataFrame, per_stratum: int = 25, seed: str = "audit") -> DataFrame:
-    """Up to ``per_stratum`` lines of every period and jurisdiction, weighted to stand for it.
+def audit_sample(
+    placed_lines: DataFrame, lookups: Lookups, per_stratum: int = 25, seed: str = "audit"
+) -> DataFrame:
+    """Up to ``per_stratum`` taxed lines of every period and jurisdiction, weighted to stand for it.
 
     Lines are drawn in the order of a hash of the seed and their id, so an auditor can redraw the
-    sample without Spark. Each task passes on only its own first lines of a stratum.
+    sample without Spark. Each task passes on only its own first lines of a stratum, and only the
+    lines that are drawn get classed and taxed.
     """
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("line_id").cast("string")), 256)
-    lines = filing_fact.withColumn("stratum", F.struct(*RETURN))
-    draw_order = Window.partitionBy(*RETURN).orderBy(lot, "line_id")
-    sizes = lines.groupBy("stratum").agg(F.count("*").alias("stratum_lines"))
-    return (
+    period = filing_period("txn_date", lookups.settings.filing_frequency)
+    lines = placed_lines.withColumn("stratum", F.struct(period, "jurisdiction_code"))
+    draw_order = Window.partitionBy("stratum").orderBy(lot, "line_id")
+    drawn = (
         lines.withColumn("draw_no", F.row_number().over(draw_order))
         .where(F.col("draw_no") <= per_stratum)
-        .join(sizes, "stratum")
-        .select(
-            "line_id",
-            *RETURN,
-            "draw_no",
-            "net_sales",
-            "applied_rate",
-            "line_tax",
-            "stratum_lines",
-            ratio("stratum_lines", F.least("stratum_lines", F.lit(per_stratum))).alias("weight"),
-        )
+        .join(lines.groupBy("stratum").agg(F.count("*").alias("stratum_lines")), "stratum")
+    )
+    return filing_fact(with_tax_class(drawn, lookups.sku_classes), lookups).select(
+        "line_id",
+        *RETURN,
+        "draw_no",
+        "net_sales",
+        "applied_rate",
+        "line_tax",
+        "stratum_lines",
+        ratio("stratum_lines", F.least("stratum_lines", F.lit(per_stratum))).alias("weight"),
     )

@@ -8,7 +8,7 @@ from levymill.functions.labels import each_label
 from levymill.functions.text import clean_description
 from levymill.operators.catalog import EXCEPTION_PENDING, NO_CLASS, sku_gtins
 from levymill.operators.joins import lookup_join
-from levymill.operators.placements import with_jurisdiction
+from levymill.operators.rates import with_rates
 from levymill.operators.sku_classes import MATCHED, with_tax_class
 
 NO_JURISDICTION = "NO_JURISDICTION"
@@ -38,11 +38,10 @@ def unmapped_skus(paid_lines: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_devices(paid_lines: DataFrame, stays: DataFrame) -> DataFrame:
+def unmapped_devices(placed_lines: DataFrame) -> DataFrame:
     """The devices whose sales could not be placed in a jurisdiction, by reason."""
     return (
-        with_jurisdiction(paid_lines, stays)
-        .where(F.col("jurisdiction_code").isNull())
+        placed_lines.where(F.col("jurisdiction_code").isNull())
         .groupBy("device_number", F.col("resolved_by").alias("reason"))
         .agg(*_sales_at_stake())
     )
@@ -86,20 +85,11 @@ def line_exceptions(filing_fact: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def audit_row_exceptions(audit_fact: DataFrame) -> DataFrame:
-    """The audit rows that lack a date, class, jurisdiction or rate, once for each ``reason``."""
+def audit_row_exceptions(audit_rows: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The published audit rows that lack a date, class, jurisdiction or rate, once per reason."""
     faults = {NO_CLASS: F.col("class_category").isNull(), **_place_and_time_faults("order_date")}
-    return audit_fact.select(
-        each_label(faults).alias("reason"),
-        "source_file",
-        "source_sheet",
-        "device_id",
-        "sold_at",
-        "order_date",
-        "sku",
-        "jurisdiction_code",
-        "gross",
-    )
+    rated = with_rates(audit_rows, timeline, day="order_date")
+    return rated.select(each_label(faults).alias("reason"), *audit_rows.columns)
 
 
 def unmatched_descriptions(classed_lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -80,9 +80,8 @@ def _start_neighbours(placements: DataFrame) -> DataFrame:
         placements.where(F.col("first_day") <= F.col("last_day"))
         .groupBy("device_number", "first_day")
         .agg(F.count("*").alias("starters"), F.max("last_day").alias("reach"))
-        .withColumns(
-            {"reach": F.max("reach").over(earlier), "next_start": F.lead("first_day").over(by_start)}
-        )
+        .withColumn("reach", F.max("reach").over(earlier))
+        .withColumn("next_start", F.lead("first_day").over(by_start))
     )
 
 

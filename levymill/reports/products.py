@@ -70,7 +70,9 @@ def suggest_skus(descriptions: DataFrame, catalog: DataFrame) -> DataFrame:
     Ties go to the first SKU and are counted in ``tied_skus``. A description with nothing within
     two edits stays, without a suggestion.
     """
-    unmatched = materialize(descriptions.groupBy("description").agg(F.count("*").alias("line_count")))
+    unmatched = materialize(
+        descriptions.groupBy("description").agg(F.count("*").alias("line_count"))
+    )
     listed = materialize(
         catalog.groupBy(clean_description("description").alias("target"))
         .agg(F.min("sku").alias("sku"), F.count("*").alias("skus"))

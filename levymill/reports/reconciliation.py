@@ -1,13 +1,14 @@
 """Two accounts of the same sales or tax, side by side."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levymill.functions.aggregates import total
 from levymill.functions.labels import first_label
 from levymill.functions.money import FILING_TOLERANCE, MONEY, TOTAL, or_zero
-from levymill.operators.joins import lookup_join
-from levymill.operators.tax import with_component_taxes
+from levymill.operators.joins import lookup_join, stacked
 from levymill.plans import facts
 from levymill.plans.lookups import Lookups
 from levymill.reports.returns import RETURN
@@ -22,10 +23,16 @@ def standing_filings(filed_returns: DataFrame) -> DataFrame:
     )
 
 
-def filing_parity(audit_fact: DataFrame, filed_returns: DataFrame) -> DataFrame:
-    """Computed against filed tax per period and jurisdiction; a missing side is null."""
-    sides = audit_fact.select(*RETURN, "sales_tax_computed").unionByName(
-        standing_filings(filed_returns).select(*RETURN, "tax_filed"), allowMissingColumns=True
+def filing_parity(
+    audit_fact: DataFrame, filed_returns: DataFrame, keys: Sequence[str] = RETURN
+) -> DataFrame:
+    """Computed against filed tax per period and jurisdiction; a missing side is null.
+
+    Add ``device_number`` to ``keys`` to see which sites a difference comes from.
+    """
+    sides = stacked(
+        audit_fact.select(*RETURN, F.col("device_id").alias("device_number"), "sales_tax_computed"),
+        standing_filings(filed_returns),
     )
     computed, filed = F.col("tax_computed"), F.col("tax_filed")
     outcome = first_label(
@@ -37,7 +44,7 @@ def filing_parity(audit_fact: DataFrame, filed_returns: DataFrame) -> DataFrame:
         otherwise="mismatch",
     )
     return (
-        sides.groupBy(*RETURN)
+        sides.groupBy(*keys)
         .agg(
             F.sum("sales_tax_computed").cast(TOTAL).alias("tax_computed"),
             F.sum("tax_filed").cast(TOTAL).alias("tax_filed"),
@@ -71,7 +78,8 @@ def flat_vs_component(paid_lines: DataFrame, lookups: Lookups) -> DataFrame:
         F.col("applied_rate").alias("flat_rate"),
         F.col("line_tax").alias("flat_tax"),
     )
-    both = with_component_taxes(facts.filing_fact(flat, lookups), lookups.component_rates)
+    dated = facts.filing_fact(facts.mapped_lines(flat, lookups), lookups)
+    both = facts.component_fact(dated, lookups)
     cause = first_label(
         {
             "jurisdiction": ~F.col("flat_jurisdiction").eqNullSafe(F.col("jurisdiction_code")),
@@ -108,7 +116,7 @@ def feeds_by_device_day(paid_lines: DataFrame, exports: DataFrame) -> DataFrame:
         otherwise="differs",
     )
     return (
-        ordered.unionByName(exported, allowMissingColumns=True)
+        stacked(ordered, exported)
         .dropna(subset=key)
         .groupBy(*key)
         .agg(

@@ -17,7 +17,8 @@ from levymill.functions.taxability import (
 from levymill.operators.joins import lookup_join
 from levymill.operators.tax import split_line_tax
 
-RETURN = ["filing_period", "jurisdiction_code"]
+# What identifies one return.
+RETURN = ("filing_period", "jurisdiction_code")
 DAYS_TO_FILE = 20
 
 # The numbered lines of the return form, in order.
@@ -43,7 +44,7 @@ def equally_taxed(filing_fact: DataFrame) -> DataFrame:
     )
 
 
-def return_figures(filing_fact: DataFrame, named_rates: DataFrame) -> DataFrame:
+def return_figures(filing_fact: DataFrame, split_weights: DataFrame) -> DataFrame:
     """Gross, exempt and taxable sales and the tax due, per period, jurisdiction and component.
 
     The components' tax adds up to the fact's exactly. Lines without a rate, date or jurisdiction
@@ -51,7 +52,7 @@ def return_figures(filing_fact: DataFrame, named_rates: DataFrame) -> DataFrame:
     """
     owes = is_due("taxability", to_state=F.col("component").eqNullSafe(STATE))
     return (
-        split_line_tax(equally_taxed(filing_fact), named_rates)
+        split_line_tax(equally_taxed(filing_fact), split_weights)
         .groupBy(*RETURN, "component")
         .agg(
             tally("line_count").alias("line_count"),
@@ -64,7 +65,7 @@ def return_figures(filing_fact: DataFrame, named_rates: DataFrame) -> DataFrame:
 
 
 def form_lines(
-    filing_fact: DataFrame, named_rates: DataFrame, jurisdiction_names: DataFrame
+    filing_fact: DataFrame, split_weights: DataFrame, jurisdiction_names: DataFrame
 ) -> DataFrame:
     """The return as it is uploaded: ``FORM_LINES`` down, and one amount per kind of tax across.
 
@@ -75,7 +76,7 @@ def form_lines(
     groups = equally_taxed(filing_fact.dropna(subset=RETURN))
     column, charged = return_component("component"), F.col("component_rate") != 0
     per_group = (
-        split_line_tax(groups, named_rates)
+        split_line_tax(groups, split_weights)
         .groupBy(*groups.columns)
         .agg(
             *[
@@ -130,8 +131,7 @@ def late_sales(filing_fact: DataFrame, days_to_file: int = DAYS_TO_FILE) -> Data
     """The quarterly returns to amend because some of their sales arrived after they were due."""
     late = F.coalesce(F.col("received_at").cast("date") > F.col("due_date"), F.lit(False))
     return (
-        filing_fact.where(F.col("txn_date").isNotNull())
-        .withColumn("filing_period", filing_period("txn_date"))
+        filing_fact.withColumn("filing_period", filing_period("txn_date"))
         .withColumn("due_date", F.date_add(quarter_end("txn_date"), days_to_file))
         .groupBy(*RETURN, "due_date")
         .agg(

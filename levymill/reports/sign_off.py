@@ -136,7 +136,9 @@ def scenario_audit(
     The expectations are stated here on purpose, apart from the policy tables that they test.
     """
     code, scenario = F.col("jurisdiction_code"), F.col("scenario")
-    expected = F.coalesce(*[F.when(code == s.jurisdiction_code, _expectation(s)) for s in sentinels])
+    expected = F.coalesce(
+        *[F.when(code == known.jurisdiction_code, _expectation(known)) for known in sentinels]
+    )
     must_be = first_label(
         {LOCAL_ONLY: scenario.isin("flour_candy", "food"), EXEMPT: scenario == "water"},
         otherwise=TAXABLE,
@@ -212,7 +214,7 @@ def acceptance_checks(
         critical_descriptions=F.count_distinct(critical),
     )
     splits = (
-        split_line_tax(cells, books.lookups.named_rates)
+        split_line_tax(cells, books.lookups.split_weights)
         .groupBy(*cells.columns)
         .agg(F.sum("component_tax").alias("parts"))
     )

@@ -41,12 +41,13 @@ class VersionedTable:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
-    def _load(self, file: str) -> Version:
-        return Version(**json.loads(storage.read_text(self.spark, file)))
+    def _load(self, number: int) -> Version:
+        return Version(**json.loads(storage.read_text(self.spark, self._version_file(number))))
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        return map(self._load, reversed(storage.glob(self.spark, f"{self.path}/versions/*.json")))
+        newest = storage.count_matches(self.spark, f"{self.path}/versions/*.json")
+        return map(self._load, range(newest, 0, -1))
 
     def latest(self) -> Version | None:
         """The current version, or ``None`` if nothing has been published yet."""
@@ -59,7 +60,7 @@ class VersionedTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one. Later writes never affect them."""
-        version = self.latest() if number is None else self._load(self._version_file(number))
+        version = self.latest() if number is None else self._load(number)
         if version is None:
             raise InputError(f"no table has been published at {self.path}")
         schema = StructType.fromJson(version.schema)
@@ -79,10 +80,16 @@ class VersionedTable:
         self._publish(rows.schema, self._write(rows), tag)
         return self.read()
 
-    def append(self, rows: DataFrame, tag: str) -> None:
-        """Add rows, unless the last append had the same tag: a retry adds nothing."""
-        if not self.is_at(tag):
-            self._publish(rows.schema, self._folders() + self._write(rows), tag)
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add rows, unless the table already carries their tag: a retry adds nothing.
+
+        Rows without a tag are always added, and leave the table's tag as it was.
+        """
+        latest = self.latest()
+        if latest is None:
+            self._publish(rows.schema, self._write(rows), tag)
+        elif tag is None or tag != latest.tag:
+            self._publish(rows.schema, latest.folders + self._write(rows), tag or latest.tag)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
         """Replace or add rows by key, rewriting only the partitions that the changes fall into.
@@ -97,13 +104,9 @@ class VersionedTable:
         rows = upserted(current, changes, keys)
         written = self._write(rows)
         rewritten = {_partition_of(folder) for folder in written}
-        kept = [folder for folder in self._folders() if _partition_of(folder) not in rewritten]
+        kept = [old for old in self.latest().folders if _partition_of(old) not in rewritten]
         self._publish(rows.schema, kept + written, tag)
 
-    def _folders(self) -> list[str]:
-        latest = self.latest()
-        return latest.folders if latest else []
-
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)

@@ -86,7 +86,8 @@ def _scan(spark: SparkSession, folder: str, kind: str | None) -> DataFrame:
 
 def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
     spark = scan.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    uris = pa.array(storage.input_files(scan), pa.string())
+    listed = spark.createDataFrame(pa.table({"uri": uris}))
     paths = listed.select(_relative_path(spark, "uri", folder).alias("file_path"))
     return paths.join(as_import_files(scan, folder), "file_path", "left_anti").withColumns(
         {"received_at": F.lit(None).cast("timestamp_ntz"), "file_bytes": F.lit(b"")}

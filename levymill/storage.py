@@ -34,6 +34,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a Hadoop glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -57,6 +63,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The stored size of everything that a frame is built from. An unknown size counts as huge."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+
+
+def input_files(frame: DataFrame) -> list[str]:
+    """``DataFrame.inputFiles`` in one call to the JVM, instead of one call for every file."""
+    files = frame.sparkSession._jvm.scala.Predef.genericWrapArray(frame._jdf.inputFiles())
+    return files.mkString("\n").split("\n") if files.nonEmpty() else []
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

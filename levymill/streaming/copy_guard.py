@@ -1,76 +1,50 @@
-"""A gate that lets each order file's content into the tax run once, under whatever name it comes."""
+"""A gate that lets each order file's content into the tax run once, whatever its name."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levymill.operators.joins import lookup_join, stacked
-from levymill.session import run_together
 from levymill.sinks.versioned import VersionedTable
 from levymill.sources.import_folder import ORDER_FILE, files_of_kind
-from levymill.storage import materialize
+from levymill.storage import cached
 from levymill.streaming.feeds import batch_tag, for_each_batch
 
 
-def _as_entries(arrivals: DataFrame) -> DataFrame:
-    """Each arrival as the register entry that it would be if it were the only one of its content."""
-    return arrivals.select(
-        "content_hash",
-        "byte_count",
-        F.col("file_path").alias("first_path"),
-        F.col("received_at").alias("first_received_at"),
-        F.lit(0).cast("long").alias("copy_count"),
-    )
-
-
-def _merged_entries(register: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The entries of the arriving contents, with ``is_new`` for those that the register lacks."""
-    known = register.join(arrivals, "content_hash", "left_semi").withColumn("known", F.lit(True))
-    first = F.min(F.struct("first_received_at", "first_path"))
-    return (
-        stacked(known, _as_entries(arrivals))
-        .groupBy("content_hash", "byte_count")
-        .agg(
-            first["first_path"].alias("first_path"),
-            first["first_received_at"].alias("first_received_at"),
-            (F.sum(F.col("copy_count") + 1) - 1).alias("copy_count"),
-            (F.count("known") == 0).alias("is_new"),
-        )
+def content_register(arrivals: DataFrame) -> DataFrame:
+    """One row per content: the earliest file that had it, and how many others did."""
+    first = F.min(F.struct("received_at", "file_path"))
+    return arrivals.groupBy("content_hash", "byte_count").agg(
+        first["file_path"].alias("first_path"),
+        first["received_at"].alias("first_received_at"),
+        (F.count("*") - 1).alias("copy_count"),
     )
 
 
 def guard_against_copies(files: DataFrame, out: str) -> DataFrame:
     """Sort arriving order files into ``<out>/admitted`` and ``<out>/held_back``.
 
-    Returns ``<out>/register``, which has one row per content ever seen and is the job's memory, so
-    a copy is recognized however late it comes. Only digests are shuffled, never the files' bytes.
+    The admitted files are the job's memory, so a copy is recognized however late it comes. A batch
+    only appends, and only digests are shuffled, never the files' bytes. Returns ``<out>/register``,
+    which is drawn up from both tables once the stream has caught up.
     """
-    spark = files.sparkSession
     arrivals = files_of_kind(files, ORDER_FILE).select(
         F.sha2("file_bytes", 256).alias("content_hash"),
         F.length("file_bytes").cast("long").alias("byte_count"),
         "file_path",
         "received_at",
     )
-    register, admitted, held_back = (
-        VersionedTable(spark, f"{out}/{name}") for name in ("register", "admitted", "held_back")
+    admitted, held_back, register = (
+        VersionedTable(files.sparkSession, f"{out}/{name}")
+        for name in ("admitted", "held_back", "register")
     )
-    register.create_if_missing(_as_entries(arrivals).schema)
+    admitted.create_if_missing(arrivals.schema)
+    held_back.create_if_missing(arrivals.schema)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        if register.is_at(tag):
-            return
-        entries = materialize(_merged_entries(register.read(), batch))
-        firsts = entries.select("content_hash", "first_path", "is_new")
-        judged = lookup_join(batch, firsts, "content_hash", spread_by=["file_path"])
-        passes = F.col("is_new") & (F.col("file_path") == F.col("first_path"))
-        run_together(
-            spark,
-            lambda: admitted.append(judged.where(passes).select(batch.columns), tag),
-            lambda: held_back.append(judged.where(~passes).select(batch.columns), tag),
-        )
-        # The register goes last: until it carries the tag, a replay judges the batch the same way.
-        register.upsert(entries.drop("is_new"), ["content_hash"], tag)
+        firsts = content_register(batch).drop("copy_count").toDF(*batch.columns)
+        with cached(firsts.join(admitted.read(), "content_hash", "left_anti")) as new:
+            # The memory changes last: until it does, a replay judges the batch the same way.
+            held_back.append(batch.exceptAll(new), batch_tag(batch_id))
+            admitted.append(new, batch_tag(batch_id))
 
     for_each_batch(arrivals, out, sort_out)
-    return register.read()
+    return register.replace(content_register(admitted.read().unionByName(held_back.read())))

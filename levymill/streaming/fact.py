@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from levymill.functions.periods import filing_period
-from levymill.operators.orders import normalize_orders, paid_only
 from levymill.plans import facts
 from levymill.plans.lookups import Lookups
 from levymill.streaming.feeds import catch_up
@@ -17,7 +16,7 @@ def append_to_fact(orders: DataFrame, lookups: Lookups, out: str) -> DataFrame:
     """
     lookups = lookups.frozen(*facts.COMPONENT_LOOKUPS)
     line_id, *values = facts.COMPONENT_COLUMNS
-    fact = facts.component_fact(paid_only(normalize_orders(orders)), lookups).select(
+    fact = facts.component_fact(facts.mapped_sales(orders, lookups), lookups).select(
         line_id,
         "source_file",
         filing_period("txn_date", lookups.settings.filing_frequency).alias("filing_period"),

@@ -9,7 +9,6 @@ from levymill.functions.aggregates import tally
 from levymill.functions.labels import first_label
 from levymill.functions.periods import filing_period
 from levymill.operators.joins import stacked
-from levymill.operators.orders import normalize_orders, paid_only
 from levymill.plans import facts
 from levymill.plans.lookups import Lookups
 from levymill.reports.summaries import jurisdiction_summary
@@ -32,7 +31,7 @@ RUN_LOG_COLUMNS = """
 
 
 def _file_fact(pages: DataFrame, lookups: Lookups) -> DataFrame:
-    lines = paid_only(normalize_orders(imports.raw_orders(pages)))
+    lines = facts.mapped_sales(imports.raw_orders(pages), lookups)
     return (
         facts.component_fact(lines, lookups)
         .select(
@@ -69,7 +68,7 @@ def _run_statuses(files: DataFrame, pages: DataFrame, fact: DataFrame) -> DataFr
 
 
 def _log_empty_files(spark: SparkSession, folder: str, run_log: VersionedTable) -> None:
-    """Log files of zero bytes, which a stream never delivers, unless they are in the log already."""
+    """Log files of zero bytes, which a stream never delivers, unless they are logged already."""
     unlogged = read_empty_files(spark, folder, ORDER_FILE).join(run_log.read(), "file_path", "anti")
     entries = materialize(
         unlogged.select(
@@ -81,7 +80,7 @@ def _log_empty_files(spark: SparkSession, folder: str, run_log: VersionedTable)
         )
     )
     if not entries.isEmpty():
-        run_log.append(entries, tag=f"empty files after version {run_log.latest().number}")
+        run_log.append(entries)
 
 
 def tax_arriving_files(

@@ -14,7 +14,7 @@ from levymill.functions.labels import each_label, first_label
 from levymill.functions.periods import filing_period
 from levymill.functions.taxability import EXEMPT
 from levymill.operators.joins import upserted, without_keys
-from levymill.operators.orders import normalize_exports, normalize_orders, paid_only
+from levymill.operators.orders import normalize_exports, normalize_orders
 from levymill.plans import facts
 from levymill.plans.lookups import Lookups
 from levymill.reports.coverage import is_covered, meets_gate
@@ -35,7 +35,7 @@ def update_period_summary(orders: DataFrame, lookups: Lookups, out: str) -> Data
     """Bring ``<out>/period_summary`` up to date. A late sale reopens the period it was sold in."""
     lookups = lookups.frozen(*facts.FILING_LOOKUPS)
     totals = (
-        facts.filing_fact(paid_only(normalize_orders(orders)), lookups)
+        facts.filing_fact(facts.mapped_sales(orders, lookups), lookups)
         .groupBy(*RETURN)
         .agg(
             F.count("*").alias("line_count"),
@@ -80,9 +80,8 @@ def update_exception_queue(orders: DataFrame, lookups: Lookups, out: str) -> Dat
     key = ["item_kind", "item_key"]
     kinds = {"sku": F.col("product_class").isNull(), "device": F.col("jurisdiction_code").isNull()}
     item = F.when(F.col("item_kind") == "sku", F.col("sku")).otherwise(F.col("device_number"))
-    lines = paid_only(normalize_orders(orders))
     items = (
-        facts.mapped_lines(lines, lookups.frozen("sku_classes", "stays"))
+        facts.mapped_sales(orders, lookups.frozen("sku_classes", "stays"))
         .withColumn("item_kind", each_label(kinds))
         .groupBy("item_kind", item.alias("item_key"))
         .agg(
@@ -110,7 +109,7 @@ def update_coverage_alerts(orders: DataFrame, lookups: Lookups, out: str) -> Dat
 
     A file is judged on all its lines so far, so an alert is withdrawn if later lines cure it.
     """
-    paid = F.col("is_paid")
+    lookups, paid = lookups.frozen(*facts.FILING_LOOKUPS), F.col("is_paid")
     alert = first_label(
         {
             "empty_fact": F.col("paid_lines") == 0,
@@ -118,7 +117,7 @@ def update_coverage_alerts(orders: DataFrame, lookups: Lookups, out: str) -> Dat
         }
     )
     counts = (
-        facts.filing_fact(normalize_orders(orders), lookups.frozen(*facts.FILING_LOOKUPS))
+        facts.filing_fact(facts.mapped_lines(normalize_orders(orders), lookups), lookups)
         .groupBy("source_file")
         .agg(
             F.min("received_at").alias("received_at"),
