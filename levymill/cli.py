@@ -23,10 +23,10 @@ from levymill.reports.sign_off import SIGN_OFF_QUARTER
 from levymill.reports.summaries import tax_owed
 from levymill.session import start_session
 from levymill.settings import Settings
-from levymill.sinks.exports import write_table
+from levymill.sinks.results import write_table
 from levymill.sources.import_folder import CALCULATOR_FILE, ORDER_FILE, read_import_folder
 from levymill.sources.imports import import_manifest
-from levymill.sources.source_folder import open_source_folder
+from levymill.sources.source_folder import open_source_folder, read_workbooks
 from levymill.streaming import feeds, totals
 from levymill.streaming.copy_guard import guard_against_copies
 from levymill.streaming.fact import append_to_fact
@@ -71,6 +71,10 @@ class Commands:
         files = read_import_folder(self.spark, self.source, CALCULATOR_FILE)
         return run_workbooks(files, self.args.out)
 
+    def policy_map(self) -> DataFrame:
+        """Clean the policy sheet of the source's workbooks into the taxability map."""
+        return loads.load_policy_files(read_workbooks(self.spark, self.source), self.args.out)
+
     def load(self) -> DataFrame:
         """Load an import folder's orders, vendor exports and policy workbooks into tables."""
         spark, folder, out = self.spark, self.args.imports, self.args.out
@@ -174,6 +178,7 @@ def build_parser() -> ArgumentParser:
         Commands.owed,
         Commands.run,
         Commands.workbooks,
+        Commands.policy_map,
         Commands.refresh,
         Commands.file_return,
         Commands.store,

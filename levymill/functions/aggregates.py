@@ -27,3 +27,9 @@ def sole(value: ColumnOrName) -> Column:
 def last_filled(value: ColumnOrName, order: Column) -> Column:
     """The non-null value that comes last by ``order``."""
     return F.max_by(value, F.when(as_column(value).isNotNull(), order))
+
+
+def fingerprint(*columns: ColumnOrName) -> Column:
+    """128 bits that identify a group of distinct rows, whatever their order."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in (0, 1)]
+    return F.concat_ws("-", *map(F.hex, halves))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levymill.operators.catalog import apply_refresh, current_catalog, is_refresh
-from levymill.sinks.exports import write_table
+from levymill.sinks.results import write_table
 from levymill.sinks.versioned import VersionedTable
 
 

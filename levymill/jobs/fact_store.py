@@ -18,7 +18,7 @@ from levymill.plans.books import Books
 from levymill.plans.facts import FILING_COLUMNS
 from levymill.plans.lookups import Lookups
 from levymill.reports.returns import RETURN
-from levymill.sinks.exports import write_table
+from levymill.sinks.results import write_table
 from levymill.sinks.versioned import VersionedTable
 from levymill.storage import materialize
 

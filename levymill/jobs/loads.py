@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from levymill import layouts
+from levymill.operators.policy import in_class_order
 from levymill.reports.lookup_quality import column_map_issues
-from levymill.sinks.exports import write_tables
+from levymill.sinks.results import write_tables
 from levymill.sources import import_folder, imports, workbooks
 from levymill.sources.import_folder import read_import_folder
 from levymill.sources.pages import quarantine
@@ -39,19 +40,22 @@ def load_device_exports(
     return stored["device_exports"]
 
 
-def load_policy_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Build ``taxability_map`` from every policy workbook under a folder, ``_refs`` included.
+def load_policy_files(files: DataFrame, out: str) -> DataFrame:
+    """Build ``taxability_map``, in class order, from the policy sheet of each given workbook.
 
-    Workbooks that lack the policy sheet or a class column are listed in ``policy_errors``.
+    Workbooks that lack that sheet or a class column are listed in ``policy_errors``.
     """
-    files = read_import_folder(spark, folder, import_folder.POLICY_FILE)
     pages = materialize(imports.policy_pages(files))
-    stored = write_tables(
-        out, taxability_map=imports.policy_map(pages), policy_errors=quarantine(pages)
-    )
+    policy_map = in_class_order(imports.policy_map(pages))
+    stored = write_tables(out, taxability_map=policy_map, policy_errors=quarantine(pages))
     return stored["taxability_map"]
 
 
+def load_policy_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """``load_policy_files`` for every policy workbook under a folder, ``_refs`` included."""
+    return load_policy_files(read_import_folder(spark, folder, import_folder.POLICY_FILE), out)
+
+
 def scan_workbooks(files: DataFrame, out: str) -> DataFrame:
     """The cells of every intact workbook among ``files``. The rest go to ``damaged_workbooks``."""
     pages = materialize(workbooks.unpack_workbooks(files.select("file_path", "file_bytes")))

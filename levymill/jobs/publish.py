@@ -9,7 +9,8 @@ from levymill.operators.policy import in_class_order, taxability_map
 from levymill.plans import facts
 from levymill.plans.books import Books
 from levymill.reports import exceptions, returns, sign_off
-from levymill.sinks.exports import write_period_csvs, write_table
+from levymill.sinks.exports import write_period_csvs
+from levymill.sinks.results import write_table
 
 
 def publish_taxability_map(books: Books, out: str) -> DataFrame:

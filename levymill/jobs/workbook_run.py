@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levymill.layouts import RUN_INPUTS
+from levymill.layouts import ORDERS, RUN_INPUTS
 from levymill.operators.joins import lookup_join
 from levymill.plans import facts
-from levymill.plans.books import Books
+from levymill.plans.lookups import Lookups
 from levymill.reports.summaries import jurisdiction_summary
 from levymill.session import run_together
+from levymill.settings import Settings
 from levymill.sinks.exports import write_csv
 from levymill.sources.csv_files import read_export
 from levymill.sources.import_folder import CALCULATOR_FILE, files_of_kind
@@ -63,12 +64,17 @@ def _scoped(records: DataFrame) -> DataFrame:
 
 
 def workbook_fact(pages: DataFrame, problems: DataFrame) -> DataFrame:
-    """The component fact of all the workbooks without a problem, in a single plan."""
+    """The component fact of all the workbooks without a problem, in a single plan.
+
+    A workbook is a snapshot: its placements are always in force, and there is no ZIP fallback.
+    """
     usable = lookup_join(pages, problems.select("file_path"), "file_path", how="left_anti")
     inputs = {
-        layout.name: _scoped(input_records(usable, role)) for role, layout in RUN_INPUTS.items()
+        layout.name: _scoped(input_records(usable, role)).drop("effective_from", "effective_to")
+        for role, layout in RUN_INPUTS.items()
     }
-    fact = Books(Tables.from_frames(**inputs)).component_fact
+    lookups = Lookups(Tables.from_frames(**inputs), Settings(allow_zip_fallback=False))
+    fact = facts.component_fact(facts.mapped_sales(inputs[ORDERS.name], lookups), lookups)
     unscoped = {key: F.substr(key, F.lit(_SCOPE_LENGTH + 1)) for key in _JOIN_KEYS}
     return (
         fact.withColumns(unscoped)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from levymill.functions.aggregates import fingerprint
 from levymill.operators.joins import lookup_join
 from levymill.storage import materialize
 
@@ -10,6 +11,23 @@ from levymill.storage import materialize
 _BANDS = 64
 
 
+def _shared_members(members: DataFrame) -> DataFrame:
+    """The members that occur in several sets, with their number of ``holders``.
+
+    Members that occur in exactly the same sets are interchangeable, so one stands for all of them
+    with a ``weight``. What two copies have in common thus shrinks to a few rows, however large.
+    """
+    stand_ins = (
+        members.groupBy("member")
+        .agg(F.count("*").alias("holders"), fingerprint("set_id").alias("held_by"))
+        .where(F.col("holders") > 1)
+        .groupBy("holders", "held_by")
+        .agg(F.min("member").alias("member"), F.count("*").alias("weight"))
+        .drop("held_by")
+    )
+    return lookup_join(members, materialize(stand_ins), "member", how="inner", spread_by=["set_id"])
+
+
 def _probes(shared: DataFrame, sizes: DataFrame) -> DataFrame:
     """The rarest members of each set: so many that a set holding enough of it must hold one.
 
@@ -21,8 +39,7 @@ def _probes(shared: DataFrame, sizes: DataFrame) -> DataFrame:
     this_rare_or_commoner = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("band"))
     probed_bands = (
         banded.groupBy("set_id", "holders", "band")
-        .count()
-        .withColumn("left", F.sum("count").over(this_rare_or_commoner))
+        .agg(F.sum(F.sum("weight")).over(this_rare_or_commoner).alias("left"))
         .join(sizes, "set_id")
         .where(F.col("left") >= F.col("needed"))
     )
@@ -35,24 +52,22 @@ def contained_sets(members: DataFrame, set_sizes: DataFrame, percent: int) -> Da
     ``members`` has distinct rows of ``set_id`` and ``member``; ``set_sizes`` gives each ``set_id``
     its ``size``. Returns ``set_id``, ``holder_id`` and the number of ``shared`` members.
     """
-    holders = members.groupBy("member").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(lookup_join(members, holders, "member", how="inner", spread_by=["set_id"]))
+    shared = materialize(_shared_members(members))
     held = shared.select(F.col("set_id").alias("holder_id"), "member")
     needed = F.ceil(F.col("size").cast("decimal(20,0)") * percent / 100).cast("long")
     sizes = set_sizes.select("set_id", needed.alias("needed"))
 
     candidates = (
-        _probes(shared, sizes)
-        .join(held, "member")
+        lookup_join(_probes(shared, sizes), held, "member", how="inner", spread_by=["set_id"])
         .where(F.col("set_id") != F.col("holder_id"))
         .select("set_id", "holder_id")
         .distinct()
     )
+    to_find = lookup_join(candidates, shared, "set_id", how="inner", spread_by=["holder_id"])
     return (
-        lookup_join(shared, materialize(candidates), "set_id", how="inner", spread_by=["member"])
-        .join(held, ["holder_id", "member"])
+        lookup_join(to_find, held, ["holder_id", "member"], how="inner", spread_by=["set_id"])
         .groupBy("set_id", "holder_id")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("weight").alias("shared"))
         .join(sizes, "set_id")
         .where(F.col("shared") >= F.col("needed"))
         .drop("needed")

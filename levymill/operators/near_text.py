@@ -1,19 +1,28 @@
 """An exact join of texts that are at most two edits apart, without comparing all pairs.
 
 A target is cut into equal pieces. Two edits can touch at most two of them, so with those two cut
-out, what remains occurs unchanged in the other text. Both sides hash such remainders and meet in
-an equi-join; only texts that share one have their distance computed. A text has the same number of
-remainders however long it is.
+out, what remains occurs unchanged in the other text. Both sides hash such remainders into buckets
+and meet in an equi-join; only texts that share a bucket have their distance computed. A text has
+the same number of buckets however long it is.
+
+Texts written from one template crowd into the bucket that cuts out the part in which they differ.
+Such a bucket is not paired up but split, by treating the cut-out parts in the same way again.
 """
 
+from collections.abc import Iterator
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levymill.operators.joins import lookup_join, stacked
+from levymill.storage import materialize
+
 MAX_EDITS = 2
-# More pieces make a remainder more selective, but the number of remainders grows with the square.
+# More pieces make a bucket more selective, but the number of buckets grows with the square.
 DEFAULT_PIECES = 8
+# With more targets than this, splitting a bucket is cheaper than comparing within it.
+DEFAULT_CROWD = 200
 
 
 def _cuts(pieces: int, growths: tuple[int, ...]) -> Column:
@@ -31,40 +40,71 @@ def _cuts(pieces: int, growths: tuple[int, ...]) -> Column:
     return F.inline(rows).alias("first", "second", "first_growth", "second_growth")
 
 
-def _remainders(texts: DataFrame, text: str, pieces: int, growths: tuple[int, ...]) -> DataFrame:
-    shift, growth = F.col("first_growth"), F.col("first_growth") + F.col("second_growth")
+def _split_buckets(rows: DataFrame, text: str, pieces: int, growths: tuple[int, ...]) -> DataFrame:
+    """Move each row into finer buckets, one per cut of its ``core``, the part not yet matched."""
+    first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
+    growth = shift + F.col("second_growth")
     target_length = F.col("length") - growth
 
     def edge(piece: Column) -> Column:
         return F.floor(piece.cast("long") * target_length / pieces).cast("int")
 
-    first, second = F.col("first"), F.col("second")
-    remainder = F.xxhash64(
+    start, first_end, second_start, end = map(edge, (first, first + 1, second, second + 1))
+    between = second_start - first_end
+    bucket = F.xxhash64(
+        "bucket",
         target_length,
         first,
         second,
-        F.left(text, edge(first)),
-        F.substr(text, edge(first + 1) + shift + 1, edge(second) - edge(first + 1)),
-        F.right(text, target_length - edge(second + 1)),
+        F.left("core", start),
+        F.substr("core", first_end + shift + 1, between),
+        F.right("core", target_length - end),
     )
-    return texts.select(text, F.length(text).alias("length"), _cuts(pieces, growths)).select(
-        text, remainder.alias("remainder")
+    span = F.substr("core", start + 1, end - start + growth)
+    cut_out = F.overlay(span, F.lit(""), first_end - start + shift + 1, between)
+    return rows.select("*", F.length("core").alias("length"), _cuts(pieces, growths)).select(
+        text, bucket.alias("bucket"), cut_out.alias("core")
+    )
+
+
+def _candidates(
+    texts: DataFrame, targets: DataFrame, pieces: int, crowd: int
+) -> Iterator[DataFrame]:
+    """The pairs that share a bucket, one frame per level of splitting."""
+    texts = _split_buckets(texts, "text", pieces, growths=(-1, 0, 1))
+    targets = _split_buckets(targets, "target", pieces, growths=(0,))
+    crowded = materialize(
+        targets.where(F.length("core") > MAX_EDITS)
+        .groupBy("bucket")
+        .count()
+        .where(F.col("count") > crowd)
     )
 
+    def among_crowded(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, crowded, "bucket", how=how, spread_by=["text", "target"])
+
+    # Spark does not see that cutting multiplies the rows, and would broadcast them without a hint.
+    yield texts.join(among_crowded(targets, "left_anti").hint("merge"), "bucket")
+    if not crowded.isEmpty():
+        finer = [materialize(among_crowded(rows, "left_semi")) for rows in (texts, targets)]
+        yield from _candidates(*finer, pieces, crowd)
+
 
 def within_two_edits(
-    texts: DataFrame, targets: DataFrame, pieces: int = DEFAULT_PIECES
+    texts: DataFrame, targets: DataFrame, pieces: int = DEFAULT_PIECES, crowd: int = DEFAULT_CROWD
 ) -> DataFrame:
     """Each pair of a ``text`` and a ``target`` at most two edits apart, with its ``edit_count``.
 
-    Both inputs should be distinct. An edit inserts, deletes or replaces one code point.
+    Both inputs should be distinct. An edit inserts, deletes or replaces one code point. ``pieces``
+    (at least 3) and ``crowd`` affect only the cost, never the result.
     """
-    candidates = _remainders(texts, "text", pieces, growths=(-1, 0, 1)).join(
-        _remainders(targets, "target", pieces, growths=(0,)).hint("merge"), "remainder"
-    )
-    distance = F.levenshtein("text", "target", MAX_EDITS)
-    return (
-        candidates.select("text", "target", distance.alias("edit_count"))
-        .where(F.col("edit_count") >= 0)
-        .distinct()
+    everything = F.lit(0).alias("bucket")
+    levels = _candidates(
+        texts.select("text", everything, F.col("text").alias("core")),
+        targets.select("target", everything, F.col("target").alias("core")),
+        pieces,
+        crowd,
     )
+    distance = F.levenshtein("text", "target", MAX_EDITS).alias("edit_count")
+    pairs = stacked(*[level.select("text", "target", distance) for level in levels])
+    return pairs.where(F.col("edit_count") >= 0).distinct()

@@ -12,7 +12,7 @@ from levymill.layouts import POLICY
 from levymill.operators.columns import conform, header_key
 from levymill.operators.joins import lookup_join
 
-POLICY_FILE = "Tax_Class.xlsx"
+POLICY_WORKBOOK = "Tax_Class.xlsx"
 POLICY_TAB = "Tax_Class"
 
 # A sheet gives its key in one combined column, or else in a class and a category column.
@@ -62,7 +62,7 @@ def clean_policy_rows(rows: DataFrame) -> DataFrame:
 
 
 def taxability_map(
-    sheet: DataFrame, source_file: str = POLICY_FILE, source_sheet: str = POLICY_TAB
+    sheet: DataFrame, source_file: str = POLICY_WORKBOOK, source_sheet: str = POLICY_TAB
 ) -> DataFrame:
     """The distinct cleaned rows of a policy sheet. Rows of one class that differ all stay."""
     keyed = with_class_category(conform_policy(sheet))

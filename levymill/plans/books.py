@@ -59,10 +59,15 @@ class Books:
         """The files of the import folder, from the table that holds them."""
         return spread_over_cores(self.tables[layouts.IMPORT_FILES], ["file_path"])
 
+    @cached_property
+    def orders(self) -> DataFrame:
+        """Every order line as it was written."""
+        return spread_over_cores(self.tables[layouts.ORDERS], SALE_IDENTITY)
+
     @cached_property
     def lines(self) -> DataFrame:
         """Every order line, typed."""
-        return normalize_orders(spread_over_cores(self.tables[layouts.ORDERS], SALE_IDENTITY))
+        return normalize_orders(self.orders)
 
     @cached_property
     def paid_lines(self) -> DataFrame:

@@ -10,7 +10,7 @@ from levymill.operators.orders import sold_between
 from levymill.operators.placements import device_stays
 from levymill.plans.books import Books
 from levymill.reports import completeness, feed_quality, pricing, repairs
-from levymill.sinks.exports import write_table
+from levymill.sinks.results import write_table
 from levymill.storage import scratch_folder
 
 AUDITED_INPUTS = (
@@ -107,14 +107,13 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order files that repeat an earlier one, wholly or mostly, and so would be taxed twice."""
-    return completeness.resent_files(Books.open(spark, data_dir).tables[layouts.ORDERS])
+    return completeness.resent_files(Books.open(spark, data_dir).orders)
 
 
 def resent_file_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each return's tax comes from files that repeat an earlier one."""
     books = Books.open(spark, data_dir)
-    resent = completeness.resent_files(books.tables[layouts.ORDERS])
-    return completeness.resent_exposure(books.filing_fact, resent)
+    return completeness.resent_exposure(books.filing_fact, completeness.resent_files(books.orders))
 
 
 def unreadable_amount_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

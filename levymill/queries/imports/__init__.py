@@ -7,7 +7,7 @@ from levymill.jobs.loads import scan_workbooks
 from levymill.jobs.workbook_run import run_workbooks
 from levymill.plans.books import Books
 from levymill.reports.feed_quality import header_drift
-from levymill.sinks.exports import write_table
+from levymill.sinks.results import write_table
 from levymill.sources import imports, workbooks
 from levymill.sources.import_folder import DEVICE_EXPORT_FILE, files_of_kind
 from levymill.storage import scratch_folder

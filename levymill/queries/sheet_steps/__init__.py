@@ -10,8 +10,14 @@ from levymill import layouts
 from levymill.functions.text import title_case, trim
 from levymill.jobs import workbook_run
 from levymill.operators import policy
+from levymill.plans.books import Books
 from levymill.sources import imports
-from levymill.sources.import_folder import DEVICE_EXPORT_FILE, ORDER_FILE, files_of_kind
+from levymill.sources.import_folder import (
+    DEVICE_EXPORT_FILE,
+    ORDER_FILE,
+    POLICY_FILE,
+    files_of_kind,
+)
 from levymill.sources.tables import Tables
 
 
@@ -19,27 +25,31 @@ def _table(spark: SparkSession, data_dir: str, layout: layouts.Layout) -> DataFr
     return Tables.from_parquet(spark, data_dir)[layout]
 
 
+def _files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return files_of_kind(Books.open(spark, data_dir).files, kind)
+
+
 def _policy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imports.policy_pages(_table(spark, data_dir, layouts.IMPORT_FILES))
+    return imports.policy_pages(_files(spark, data_dir, POLICY_FILE))
 
 
 def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order lines carry the stamp of each import file and sheet."""
-    files = files_of_kind(_table(spark, data_dir, layouts.IMPORT_FILES), ORDER_FILE)
+    files = _files(spark, data_dir, ORDER_FILE)
     lines = imports.raw_orders(imports.data_pages(files))
     return lines.groupBy("source_file", "source_sheet").agg(F.count("*").alias("line_count"))
 
 
 def column_map_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's records under the column names that the column map gives their headers."""
-    files = files_of_kind(_table(spark, data_dir, layouts.IMPORT_FILES), DEVICE_EXPORT_FILE)
+    files = _files(spark, data_dir, DEVICE_EXPORT_FILE)
     column_map = _table(spark, data_dir, layouts.COLUMN_MAP)
     return imports.typed_exports(imports.data_pages(files), column_map)
 
 
 def jurisdiction_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calculator's machine map, however its jurisdiction column is headed."""
-    pages = workbook_run.input_pages(_table(spark, data_dir, layouts.IMPORT_FILES))
+    pages = workbook_run.input_pages(Books.open(spark, data_dir).files)
     devices = workbook_run.input_records(pages, "machine_map")
     return devices.select("file_path", "device_number", "jurisdiction_code")
 

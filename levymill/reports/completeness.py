@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from levymill.functions.aggregates import total
+from levymill.functions.aggregates import fingerprint, total
 from levymill.operators.containment import contained_sets
 from levymill.operators.joins import lookup_join
 from levymill.operators.placements import placed_stays
@@ -29,56 +29,33 @@ def _content_digest() -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws("|", *lengths, *values), 256), 1, 32))
 
 
-def _fingerprint(*columns: str) -> Column:
-    """A 128-bit aggregate over distinct rows that does not depend on their order."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in (0, 1)]
-    return F.concat_ws("-", *map(F.hex, halves))
-
-
 def resent_files(orders: DataFrame, percent: int = 80) -> DataFrame:
     """Pairs of a file and an earlier one that holds at least ``percent`` of its distinct lines.
 
-    Files with the same set of lines are compared once for all of them, so a file that was sent
-    very many times costs no more than the rows that report it.
+    ``is_identical`` marks the pairs that hold the same lines equally often.
     """
     contents = materialize(
-        orders.groupBy("source_file", _content_digest().alias("member")).agg(
+        orders.groupBy(F.col("source_file").alias("set_id"), _content_digest().alias("member")).agg(
             F.count("*").alias("repeats"), F.min("received_at").alias("received_at")
         )
     )
     files = materialize(
-        contents.groupBy("source_file").agg(
-            F.struct(F.min("received_at").alias("at"), "source_file").alias("arrival"),
+        contents.groupBy("set_id").agg(
+            F.struct(F.min("received_at").alias("at"), "set_id").alias("arrival"),
+            fingerprint("member", "repeats").alias("lines"),
             F.count("*").alias("size"),
-            _fingerprint("member").alias("set_id"),
-            _fingerprint("member", "repeats").alias("tally"),
         )
     )
-    sets = files.groupBy("set_id", "size").agg(F.min("source_file").alias("source_file"))
-    members = lookup_join(contents, sets, "source_file", how="inner", spread_by=["member"])
-    overlaps = contained_sets(members.select("set_id", "member"), sets, percent).unionByName(
-        sets.select("set_id", F.col("set_id").alias("holder_id"), F.col("size").alias("shared"))
-    )
-    originals = files.select(
-        F.col("set_id").alias("holder_id"),
-        F.col("arrival").alias("original"),
-        F.col("tally").alias("original_tally"),
-    )
-    copies = lookup_join(files, overlaps, "set_id", how="inner", spread_by=["source_file"])
-    pairs = lookup_join(
-        copies,
-        originals,
-        "holder_id",
-        where=F.col("original") < F.col("arrival"),
-        how="inner",
-        spread_by=["source_file"],
-    )
-    return pairs.select(
-        F.col("source_file").alias("copy_file"),
-        F.col("original.source_file").alias("original_file"),
+    originals = files.drop("size").toDF("holder_id", "original_arrival", "original_lines")
+    pairs = contained_sets(contents.select("set_id", "member"), files, percent)
+    pairs = lookup_join(pairs, files, "set_id", spread_by=["holder_id"])
+    pairs = lookup_join(pairs, originals, "holder_id", spread_by=["set_id"])
+    return pairs.where(F.col("original_arrival") < F.col("arrival")).select(
+        F.col("set_id").alias("copy_file"),
+        F.col("holder_id").alias("original_file"),
         F.col("size").alias("copy_contents"),
         F.col("shared").alias("shared_contents"),
-        (F.col("tally") == F.col("original_tally")).alias("is_identical"),
+        (F.col("lines") == F.col("original_lines")).alias("is_identical"),
     )
 
 

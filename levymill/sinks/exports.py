@@ -1,12 +1,9 @@
-"""Plain Parquet and CSV outputs. Each replaces the earlier export of its name."""
+"""CSV exports. Each goes to a subfolder of its own and replaces the earlier export there."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from levymill.session import run_together
-
 # Standard CSV that loses nothing: doubled quotes, padding kept, and "" apart from an empty null.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -17,20 +14,6 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store a frame as the Parquet table ``<folder>/<name>`` and return it as stored."""
-    path = f"{folder}/{name}"
-    frame.write.parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def write_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:
-    """Store several frames side by side, each under its name, and return them as stored."""
-    spark = next(iter(frames.values())).sparkSession
-    writes = [partial(write_table, frame, folder, name) for name, frame in frames.items()]
-    return dict(zip(frames, run_together(spark, *writes), strict=True))
-
-
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     """Export a frame of any size as CSV parts, each with a header. Returns their folder."""
     path = f"{folder}/{name}"

@@ -19,7 +19,7 @@ from levymill.functions.text import trim, trimmed_or_null
 from levymill.operators import policy
 from levymill.operators.columns import from_text
 from levymill.operators.joins import lookup_join
-from levymill.sources.import_folder import OTHER_FILE, POLICY_FILE, file_kind, files_of_kind
+from levymill.sources.import_folder import OTHER_FILE, POLICY_FILE, file_kind
 from levymill.sources.pages import bind_records, csv_pages, records_at, sheet_pages
 from levymill.sources.workbooks import has_extension, is_chosen_sheet, unpack_workbooks
 from levymill.storage import materialize
@@ -126,7 +126,7 @@ def _has_header(*names: str) -> Column:
 
 
 def policy_pages(files: DataFrame) -> DataFrame:
-    """The policy tab of each policy workbook. One that is of no use has a ``problem`` instead."""
+    """The policy tab of each workbook. One that is of no use has a ``problem`` instead."""
     tab_no = F.array_position("sheet_names", policy.POLICY_TAB)
     problem = first_label(
         {
@@ -134,7 +134,7 @@ def policy_pages(files: DataFrame) -> DataFrame:
             "no class or category column": ~_has_header(*policy.KEY_HEADERS),
         }
     )
-    pages = unpack_workbooks(files_of_kind(files, POLICY_FILE)).where(
+    pages = unpack_workbooks(files).where(
         F.col("problem").isNotNull() | (F.col("sheet_no") == F.greatest(tab_no, F.lit(1)))
     )
     return sheet_pages(pages).withColumn("problem", F.coalesce("problem", problem))

@@ -1,11 +1,13 @@
 """Finding a run's inputs in a source folder that mixes CSV, Parquet and workbooks."""
 
 from functools import cache
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levymill import layouts, storage
+from levymill.errors import InputError
 from levymill.layouts import Layout
 from levymill.sources.csv_files import read_csv, scan_csv
 from levymill.sources.import_folder import as_import_files
@@ -17,10 +19,18 @@ _ROLES = {layout.name: role for role, layout in layouts.RUN_INPUTS.items()}
 
 
 def _file_for(paths: list[str], layout: Layout, extension: str) -> str | None:
-    """The file named after an input or its role, in any case; else one named ``*_<that name>``."""
-    names = [f"{name}{extension}" for name in (layout.name, _ROLES.get(layout.name)) if name]
-    endings = [f"{separator}{name}" for separator in "/_" for name in names]
-    return next((p for ending in endings for p in paths if p.lower().endswith(ending)), None)
+    """The file named after an input or its role, in any case; else one named ``*_<that name>``.
+
+    If several fit equally well, using just one would silently leave out the others' rows.
+    """
+    names = [name for name in (layout.name, _ROLES.get(layout.name)) if name]
+    for separator, name in product("/_", names):
+        found = [path for path in paths if path.lower().endswith(f"{separator}{name}{extension}")]
+        if len(found) > 1:
+            raise InputError(f"several files could be {layout.name}: {', '.join(found)}")
+        if found:
+            return found[0]
+    return None
 
 
 def _from_workbooks(pages: DataFrame, layout: Layout) -> DataFrame | None:
@@ -31,6 +41,19 @@ def _from_workbooks(pages: DataFrame, layout: Layout) -> DataFrame | None:
     return bind_records(usable.where(F.col("file_path") == best), layout) if best else None
 
 
+def _entries(spark: SparkSession, source: str) -> list[str]:
+    return storage.glob(spark, source if source.lower().endswith(".xlsx") else f"{source}/*")
+
+
+def read_workbooks(spark: SparkSession, source: str) -> DataFrame:
+    """The ``.xlsx`` files directly in a folder, or a single one, whatever their names."""
+    entries = _entries(spark, source)
+    if not entries:
+        raise InputError(f"nothing found at {source}")
+    scan = spark.read.load(source, format="binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]")
+    return as_import_files(scan, entries[0].rpartition("/")[0])
+
+
 def open_source_folder(spark: SparkSession, source: str) -> Tables:
     """The inputs in a folder, or in a single workbook.
 
@@ -38,15 +61,12 @@ def open_source_folder(spark: SparkSession, source: str) -> Tables:
     also be a folder of parts. ``orders.csv``, ``order_details.csv`` and ``Q4_Orders.csv`` all name
     the orders.
     """
-    is_workbook = source.lower().endswith(".xlsx")
-    paths = storage.glob(spark, source if is_workbook else f"{source}/*")
+    paths = _entries(spark, source)
     has_workbooks = any(path.lower().endswith(".xlsx") for path in paths)
 
     @cache
     def workbook_pages() -> DataFrame:
-        scan = spark.read.load(source, format="binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]")
-        folder = paths[0].rpartition("/")[0]
-        return storage.materialize(sheet_pages(unpack_workbooks(as_import_files(scan, folder))))
+        return storage.materialize(sheet_pages(unpack_workbooks(read_workbooks(spark, source))))
 
     def find(layout: Layout) -> DataFrame | None:
         if path := _file_for(paths, layout, ".csv"):

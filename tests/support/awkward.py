@@ -106,6 +106,10 @@ def awkward_files():
         ).encode(),
         "odd/Calculator_low.xlsx": _calculator("0.0125005"),
         "odd/Calculator_high.xlsx": _calculator("0.5"),
+        "odd/Calculator_dated.xlsx": _calculator(
+            "0.5",
+            Machines=[["Device_Number", "Jurisdiction", "Effective_To"], ["7", "J", "2020-01-01"]],
+        ),
         "odd/Calculator_no rates.xlsx": _calculator("0.5", Rates=[RATE_HEADER]),
         "odd/Calculator_no class.xlsx": _calculator("0.5", TaxClass=[["SKU", "Class"]]),
         "_refs/Tax_Class_both.xlsx": workbook(

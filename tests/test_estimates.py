@@ -12,6 +12,7 @@ from levymill.models.class_suggestion import suggest_classes
 from levymill.models.forecast import forecast_tax
 from levymill.queries import catalog, estimates, standalone_sql
 from levymill.reports.estimates import active_counts, frequent_descriptions
+from levymill.sinks.results import read_table
 from tests.support.frames import assert_same_rows, bag, by_key, frame, open_duckdb, table
 
 
@@ -99,7 +100,7 @@ def test_class_suggestions_are_accurate_on_held_out_skus(spark, medium_dir, exac
     assert_same_rows([row[:3] for row in rows], wanted)
     assert all(0 <= confidence <= 1 for *_, confidence in rows)
     hits = [actual == suggested for _, group, actual, suggested, _ in rows if group == "holdout"]
-    reported = spark.read.parquet(str(tmp_path / "holdout_accuracy")).first().accuracy
+    reported = read_table(spark, tmp_path, "holdout_accuracy").first().accuracy
     assert reported == sum(hits) / len(hits) >= 0.8
 
 

@@ -3,13 +3,13 @@
 from collections import Counter, defaultdict
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from levymill import layouts
 from levymill.errors import InputError
 from levymill.jobs import loads
 from levymill.queries import imports, sheet_steps
+from levymill.sinks.results import read_table
 from levymill.sources.import_folder import read_import_folder
 from levymill.sources.tables import Tables
 from tests.support import by_hand
@@ -43,8 +43,8 @@ def policy_rows(files):
     return [row for file in readable(files, "policy") for row in by_hand.policy_rows(file)]
 
 
-def stored(path):
-    return [tuple(row.values()) for row in pq.read_table(path).to_pylist()]
+def stored(spark, folder, name):
+    return list(bag(read_table(spark, folder, name)).elements())
 
 
 def test_a_folder_reads_as_the_files_that_were_put_in_it(spark, files, folder):
@@ -81,7 +81,7 @@ def test_scan_gives_every_cell_and_lists_damaged_workbooks(spark, data_dir, file
     assert_same_rows(scanned, expected)
     assert ("odd/cells.xlsx", 2, " a&b ", 5, 2, "datetime", "2025-10-02 00:00:00") in scanned
     damaged = [file.path for file in files if file.extension == "xlsx" and not file.sheets]
-    assert sorted(path for path, _ in stored(tmp_path / "damaged_workbooks")) == sorted(damaged)
+    assert_same_rows([path for path, _ in stored(spark, tmp_path, "damaged_workbooks")], damaged)
 
 
 def test_sheets_are_chosen_by_name_then_any_case_then_position(spark, data_dir, files):
@@ -105,7 +105,7 @@ def test_orders_load_under_each_files_own_header(spark, data_dir, files, folder,
     lineage = bag(sheet_steps.source_lineage(spark, data_dir))
     assert_same_rows(lineage, [(*sheet, count) for sheet, count in per_sheet.items()])
 
-    quarantined = stored(tmp_path / "order_quarantine")
+    quarantined = stored(spark, tmp_path, "order_quarantine")
     assert {
         ("odd/Order details_cut off.csv", "broken quoting", None),
         ("odd/Order details_wide.csv", "not UTF-8", None),
@@ -143,7 +143,7 @@ def test_vendor_exports_load_through_the_column_map(spark, data_dir, files, fold
     loaded = loads.load_device_exports(spark, folder, column_map, str(tmp_path))
     assert_same_rows(bag(loaded), expected)
     assert_same_rows(bag(sheet_steps.column_map_rename(spark, data_dir)), expected)
-    assert set(stored(tmp_path / "column_map_issues")) == {
+    assert set(stored(spark, tmp_path, "column_map_issues")) == {
         ("Amount", "extended_price", "CONFLICT"),
         ("Amount", "unit_price", "CONFLICT"),
         ("Payment", None, "BLANK"),
@@ -174,7 +174,7 @@ def test_policy_workbooks_load_from_the_refs_folder(spark, files, folder, tmp_pa
     assert {
         ("_refs/Tax_Class_no key.xlsx", "no class or category column", None),
         ("_refs/Tax_Class_no sheet.xlsx", "no Tax_Class sheet", None),
-    } <= set(stored(tmp_path / "policy_errors"))
+    } <= set(stored(spark, tmp_path, "policy_errors"))
 
 
 def test_policy_sheets_can_be_followed_step_by_step(spark, data_dir, files):

@@ -26,8 +26,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("pieces", [3, 8])
-def test_near_text_join_misses_no_pair_wherever_the_slips_lie(spark, pieces):
+@pytest.mark.parametrize(("pieces", "crowd"), [(3, 200), (8, 200), (8, 0)])
+def test_near_text_join_misses_no_pair_wherever_the_slips_lie(spark, pieces, crowd):
     rng, letters = random.Random(1), "abÑ🍫"
     targets = {"".join(rng.choices(letters, k=k)) for k in [*range(1, 26)] * 3 + [60]}
     texts = set()
@@ -45,10 +45,21 @@ def test_near_text_join_misses_no_pair_wherever_the_slips_lie(spark, pieces):
         frame(spark, "text string", *zip(texts)),
         frame(spark, "target string", *zip(targets)),
         pieces,
+        crowd,
     )
     assert_same_rows(bag(found), expected)
 
 
+def test_near_text_join_copes_with_texts_from_one_template(spark):
+    def numbered(count, name):
+        serial = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 12)
+        template = F.lit("SEASONAL ASSORTMENT, LARGE CASE, LOT ")
+        return spark.range(count).select(F.concat(template, serial).alias(name))
+
+    found = within_two_edits(numbered(500, "text"), numbered(3_000, "target"))
+    assert bag(found, "edit_count") == {(0,): 500}
+
+
 def test_containment_join_finds_exactly_the_mostly_contained_sets(spark):
     rng = random.Random(2)
     sets = [{0, *rng.sample(range(1, 40), rng.randint(0, 25))} for _ in range(40)]

@@ -4,7 +4,6 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from levymill.plans.facts import COMPONENT_COLUMNS, FILING_COLUMNS
 from levymill.queries import filing, standalone_sql
 from levymill.reports import feed_quality
 from levymill.settings import Settings
+from levymill.sinks.results import read_table
 from levymill.sinks.versioned import VersionedTable
 from levymill.sources.tables import Tables
 from tests.support.failures import Stopped, stopping_before_publishing
@@ -57,7 +57,7 @@ def test_catalog_merge_is_all_or_nothing_and_can_be_repeated(spark, awkward_dir,
     merged = bag(catalog_merge.rebuild_catalog(entries, str(tmp_path)))
     catalog = VersionedTable(spark, f"{tmp_path}/catalog")
     assert bag(catalog_merge.merge_refresh(entries, catalog)) == merged
-    quarantined = pq.read_table(tmp_path / "catalog_quarantine").num_rows
+    quarantined = read_table(spark, tmp_path, "catalog_quarantine").count()
     assert quarantined == entries.where("sku IS NULL").count() > 0
 
     master = bag(catalog_merge.store_master(entries, catalog))
@@ -102,7 +102,7 @@ def test_class_repair_survives_a_stop_and_a_second_run(spark, awkward_dir, tmp_p
     assert bag(repaired) == bag(store.repair_classes(books.lookups))
     assert store.fact.latest().number == 2
     assert set(bag(repaired, "is_repaired")) == {(True,), (False,)}
-    still_open = spark.read.parquet(f"{tmp_path}/open_exceptions")
+    still_open = read_table(spark, tmp_path, "open_exceptions")
     assert bag(still_open, "line_id") == bag(repaired.where("product_class IS NULL"), "line_id")
 
 
@@ -182,19 +182,19 @@ def test_audit_rows_with_gaps_go_to_the_quality_table(spark, awkward_dir, tmp_pa
                 AND order_date BETWEEN valid_from AND valid_to
         """)
     )
-    reasons = spark.read.parquet(f"{tmp_path}/audit_fact_dq").groupBy("reason").count()
+    reasons = read_table(spark, tmp_path, "audit_fact_dq").groupBy("reason").count()
     assert [by_key(reasons, "reason", "count")] == counts.to_arrow_table().to_pylist()
 
 
-def test_the_taxability_map_is_stored_in_class_order(books, tmp_path):
+def test_the_taxability_map_is_stored_in_class_order(spark, books, tmp_path):
     publish.publish_taxability_map(books, str(tmp_path))
-    keys = pq.read_table(tmp_path / "taxability_map")["class_category"].to_pylist()
+    keys = read_table(spark, tmp_path, "taxability_map").toArrow()["class_category"].to_pylist()
     assert keys == sorted(keys, key=lambda key: key or "")
 
 
 def test_a_failed_sign_off_shows_in_the_exit_code(spark, small_dir, tmp_path):
     assert main(["accept", "--src", small_dir, "--out", str(tmp_path)]) == 1
-    assert spark.read.parquet(f"{tmp_path}/acceptance_report").count() == 9
+    assert read_table(spark, tmp_path, "acceptance_report").count() == 9
 
 
 def test_missing_columns_are_errors_and_blanks_are_warnings(spark):

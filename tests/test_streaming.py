@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from levymill import layouts
 from levymill.plans.books import Books
 from levymill.queries import standalone_sql
-from levymill.sinks.versioned import VersionedTable
+from levymill.sinks.results import read_table
 from levymill.streaming import feeds, totals
 from levymill.streaming.copy_guard import guard_against_copies
 from levymill.streaming.fact import append_to_fact
@@ -119,7 +119,7 @@ def test_each_queued_item_is_announced_once(spark, in_two_runs, exact, tmp_path)
         FROM unmapped_devices GROUP BY device_number
     """)
     assert_same_rows(bag(queue, "item_kind", "item_key", "line_count", "net_sales"), expected)
-    announced = VersionedTable(spark, f"{tmp_path}/out/announcements").read()
+    announced = read_table(spark, tmp_path / "out", "announcements")
     assert_same_rows(bag(announced, "item_kind", "item_key"), [row[:2] for row in expected])
 
 
@@ -153,7 +153,7 @@ def test_a_content_is_admitted_once_across_stops_and_restarts(spark, tmp_path):
         landing.add(arrow_table(layouts.IMPORT_FILES, *rows))
 
     def paths(name):
-        return sorted(bag(VersionedTable(spark, f"{out}/{name}").read(), "file_path").elements())
+        return sorted(bag(read_table(spark, out, name), "file_path").elements())
 
     assert guard_against_copies(landing.feed, str(out)).isEmpty()
     a, b, c, d, e = [f"q/Order details_{letter}.csv" for letter in "abcde"]
@@ -200,7 +200,7 @@ def test_each_arriving_file_is_archived_and_logged_once(spark, awkward_dir, look
     """
     assert_matches_sql(summaries, connection, standalone_sql(statement))
 
-    statuses = by_key(VersionedTable(spark, f"{out}/run_log").read(), "file_path", "status")
+    statuses = by_key(read_table(spark, out, "run_log"), "file_path", "status")
     assert set(statuses) == {file.path for file in triggering}
     assert statuses["odd/Order details_header only.csv"] == "no_paid_lines"
     assert all(statuses[file.path] == "failed" for file in triggering if file.records is None)

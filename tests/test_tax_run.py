@@ -11,6 +11,7 @@ from levymill import layouts
 from levymill.cli import main
 from levymill.jobs.tax_run import flat_summary_from_csv
 from levymill.sinks.exports import write_csv
+from levymill.sinks.results import read_table
 from levymill.sources.csv_files import read_csv
 from tests.support.folders import SAMPLE_INPUTS, read_only_csv, write_csv_inputs
 from tests.support.frames import bag, by_key, table
@@ -73,6 +74,22 @@ def test_missing_inputs_stop_the_run_before_any_write(tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+def test_two_files_for_one_input_stop_the_run(tmp_path, capsys):
+    orders = SAMPLE_INPUTS["orders"]
+    source = write_csv_inputs(tmp_path / "in", Q3_orders=orders, Q4_orders=orders)
+    assert main(["run", "--src", source, "--out", str(tmp_path / "out")]) == 2
+    assert "several files could be order_details" in capsys.readouterr().err
+
+
+def test_the_policy_map_of_a_single_workbook(spark, tmp_path):
+    sheet = [["Class", "Category", " Assumed Taxability"], [" candy", "flour", "local ONLY"]]
+    (tmp_path / "Policy.xlsx").write_bytes(workbook({"Tax_Class": sheet}))
+    assert main(["policy-map", "--src", f"{tmp_path}/Policy.xlsx", "--out", str(tmp_path)]) == 0
+    assert list(bag(read_table(spark, tmp_path, "taxability_map"))) == [
+        ("CANDY/FLOUR", "Local Only", None, None, None, "Policy.xlsx", "Tax_Class")
+    ]
+
+
 def test_the_default_command_shows_the_tax_owed(small_dir, capsys):
     assert main(["--src", small_dir]) == 0
     assert "tax_due" in capsys.readouterr().out
