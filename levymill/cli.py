@@ -1,8 +1,9 @@
 """The command line. Exit code 0 is success, 1 a failed sign-off and 2 a missing or bad input."""
 
 import logging
+import re
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -87,7 +88,7 @@ class Commands:
 
     def refresh(self) -> DataFrame:
         """Rebuild the eight published tables, resuming a refresh that stopped."""
-        return refresh(self.books, self.args.out)
+        return refresh(self.spark, self.source, self.args.out, self.settings)
 
     def file_return(self) -> DataFrame:
         """Export the return's figures and its form lines, one CSV per filing period."""
@@ -153,15 +154,22 @@ def read_settings(spark: SparkSession, path: str) -> Settings:
 
 
 def _add_source_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--src", help="folder of CSV, Parquet or workbook inputs, or one workbook")
-    parser.add_argument("--params", help="JSON parameter file; may name the source instead")
+    """Add the options that may stand before the command or after it."""
+    parser.add_argument("--src", default=SUPPRESS, help="folder of inputs, or one workbook")
+    parser.add_argument("--params", default=SUPPRESS, help="JSON parameter file")
+
+
+def _rate(text: str) -> Decimal:
+    if not re.fullmatch(r"-?0?\.\d{1,6}", text):
+        raise ArgumentTypeError("a rate is a fraction of up to six places, such as 0.0025")
+    return Decimal(text)
 
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="levymill", description="Sales-tax jobs on Apache Spark.")
     _add_source_options(parser)
-    parser.set_defaults(command=Commands.owed)
+    parser.set_defaults(command=Commands.owed, src=None, params=None)
     subparsers = parser.add_subparsers(title="commands", metavar="COMMAND")
 
     def add(command: Callable[[Commands], DataFrame], streams: bool = False) -> ArgumentParser:
@@ -200,7 +208,7 @@ def build_parser() -> ArgumentParser:
     archiving.add_argument("--quarters", nargs="+", help="replace only these, such as 2025_Q4")
 
     restate = add(Commands.restate)
-    readers = (str, str, Decimal, date.fromisoformat, date.fromisoformat)
+    readers = (str, str, _rate, date.fromisoformat, date.fromisoformat)
     for name, reader in zip(RateCorrection._fields, readers, strict=True):
         restate.add_argument(name, type=reader)
     return parser

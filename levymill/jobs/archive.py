@@ -23,7 +23,7 @@ from levymill.plans import facts
 from levymill.plans.books import Books
 from levymill.reports.summaries import jurisdiction_summary
 from levymill.session import run_together
-from levymill.sinks.quarter_folders import QUARTER, file_by_quarter, read_quarters
+from levymill.sinks.quarter_folders import QUARTER, file_by_quarter, leave_empty, read_quarters
 from levymill.sources.tables import table_path
 
 UNDATED = "undated"
@@ -66,8 +66,14 @@ def archive_quarters(
     file_by_quarter(fact.where(wanted), path, "fact")
     archived = read_quarters(books.spark, path, "fact", fact.schema)
     summary = jurisdiction_summary(archived.where(wanted), "tax_total", per=[QUARTER, "release"])
-    file_by_quarter(summary, path, "summary")
-    return archived
+    with storage.cached(summary):
+        file_by_quarter(summary, path, "summary")
+        # A folder that got no lines this time still holds those of an earlier release.
+        outdated = summary.where(F.col("release") != release).select(QUARTER).distinct().collect()
+    for (quarter,) in outdated:
+        leave_empty(fact, path, "fact", quarter)
+        leave_empty(summary, path, "summary", quarter)
+    return read_quarters(books.spark, path, "fact", fact.schema)
 
 
 def archive_totals(archived_fact: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """The stored filing fact, and corrections to it that leave an audit trail."""
 
+import json
 from datetime import date
 from decimal import Decimal
 from itertools import takewhile
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levymill import layouts
 from levymill.functions.aggregates import tally, total
 from levymill.functions.text import trimmed_or_null
+from levymill.operators.columns import conform
 from levymill.operators.joins import lookup_join, stacked
 from levymill.operators.rates import rate_timeline, with_rates
 from levymill.operators.tax import with_line_tax
@@ -19,10 +22,11 @@ from levymill.plans.facts import FILING_COLUMNS
 from levymill.plans.lookups import Lookups
 from levymill.reports.returns import RETURN
 from levymill.sinks.results import write_table
-from levymill.sinks.versioned import VersionedTable
+from levymill.sinks.versioned import Version, VersionedTable
 from levymill.storage import materialize
 
 CLASS_REPAIR = "class from catalog"
+RATE_CORRECTION = "added rate "
 
 
 class RateCorrection(NamedTuple):
@@ -34,29 +38,44 @@ class RateCorrection(NamedTuple):
     rate_effective_from: date
     rate_effective_to: date
 
-    def __str__(self) -> str:
-        return "rate " + " ".join(map(str, self))
+    @property
+    def cause(self) -> str:
+        """The correction as text, which names it in the audit trail and can be read back."""
+        return RATE_CORRECTION + json.dumps(self._asdict(), default=str)
 
 
 class FactStore:
     """The filing fact under ``<path>/sales_tax_fact``, stored by filing period.
 
     A correction rewrites only the periods that it touches and publishes them together, so one that
-    stops midway leaves the earlier fact intact. ``<path>/tax_changes`` records the old and the new
-    tax of each line concerned. Corrections need every line to have its own ``line_id``.
+    stops midway leaves the earlier fact intact. ``audit_trail`` gives the old and the new tax of
+    each line concerned. Corrections need every line to have its own ``line_id``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.fact = VersionedTable(spark, f"{path}/sales_tax_fact", partition_by="filing_period")
-        self.trail = VersionedTable(spark, f"{path}/tax_changes")
+        self._trail = VersionedTable(spark, f"{path}/tax_changes")
 
     def store(self, books: Books) -> DataFrame:
         """Build the fact from scratch, publish it and return it as stored."""
         books.tables.require(*layouts.RUN_INPUTS.values())
         return self.fact.replace(books.filing_fact.select(FILING_COLUMNS))
 
+    def audit_trail(self) -> DataFrame:
+        """The old and new tax of every line corrected since the fact was last built from scratch.
+
+        Records of a correction that stopped before it was published are left out.
+        """
+        if self._trail.latest() is None:
+            return _trail_entries(self._stored_lines().limit(0), cause="", version=0)
+        published = [f"{version.number} {version.tag}" for version in self._corrections()]
+        return self._trail.read().where(F.concat_ws(" ", "fact_version", "cause").isin(published))
+
+    def _corrections(self) -> list[Version]:
+        return list(takewhile(lambda version: version.tag, self.fact.history()))
+
     def _stored_lines(self) -> DataFrame:
         return self.fact.read().withColumn("previous_tax", F.col("line_tax"))
 
@@ -65,29 +84,24 @@ class FactStore:
         if changes.isEmpty():
             return
         version = self.fact.latest().number + 1
-        entries = recorded.select(
-            "line_id",
-            *RETURN,
-            "previous_tax",
-            "line_tax",
-            F.lit(cause).alias("cause"),
-            F.lit(version).alias("fact_version"),
-        )
-        self.trail.append(entries, tag=f"{cause} in version {version}")
+        self._trail.append(_trail_entries(recorded, cause, version), tag=f"{version} {cause}")
         self.fact.upsert(changes.select(FILING_COLUMNS), ["line_id"], tag=cause)
 
+    def _added_rates(self, correction: RateCorrection) -> DataFrame:
+        """The rate rows of a correction and of all those applied before it."""
+        rows = [
+            json.loads(cause.removeprefix(RATE_CORRECTION))
+            for cause in (correction.cause, *[version.tag for version in self._corrections()])
+            if cause.startswith(RATE_CORRECTION)
+        ]
+        return conform(self.spark.createDataFrame(pa.Table.from_pylist(rows)), layouts.RATES)
+
     def restate_rates(self, rates: DataFrame, correction: RateCorrection) -> DataFrame:
         """Re-tax the lines that a back-dated rate touches, and report the effect on each return.
 
-        ``rates`` is the rate table that the stored fact reflects. The lines' rates are worked out
-        anew from it and the correction, so applying a correction twice changes nothing more.
+        Their rates are worked out anew from the rate table and every correction so far. Equal rate
+        rows count once, so repeating a correction, or adding it to the table, changes nothing more.
         """
-        added = self.spark.range(1, numPartitions=1).select(
-            *[
-                F.lit(value).cast(field.data_type).alias(field.name)
-                for field, value in zip(layouts.RATES.fields, correction, strict=True)
-            ]
-        )
         concerned = F.col("jurisdiction_code") == correction.jurisdiction_code
         in_window = F.col("txn_date").between(
             correction.rate_effective_from, correction.rate_effective_to
@@ -96,11 +110,11 @@ class FactStore:
         before = self._stored_lines()
         rerated = with_rates(
             before.where(concerned & in_window).withColumn("previous_rating", rating),
-            rate_timeline(rates.where(concerned).unionByName(added)),
+            rate_timeline(rates.unionByName(self._added_rates(correction)).where(concerned)),
         )
         changes = materialize(with_line_tax(rerated).where(rating != F.col("previous_rating")))
         retaxed = changes.where(F.col("line_tax") != F.col("previous_tax"))
-        self._apply(changes, retaxed, str(correction))
+        self._apply(changes, retaxed, correction.cause)
         return _effect(before, self.fact.read(), retaxed)
 
     def repair_classes(self, lookups: Lookups) -> DataFrame:
@@ -123,20 +137,24 @@ class FactStore:
         fact = self.fact.read()
         still_open = fact.where(unclassified).select("line_id", *RETURN, "sku", "net_sales")
         write_table(still_open, self.path, "open_exceptions")
-        return lookup_join(fact, self._class_repairs(like=changes), "line_id", spread_by=()).select(
+        repaired = self.audit_trail().where(F.col("cause") == CLASS_REPAIR)
+        earlier_taxes = repaired.select("line_id", "previous_tax").distinct()
+        return lookup_join(fact, earlier_taxes, "line_id", spread_by=()).select(
             *fact.columns,
             F.coalesce("previous_tax", "line_tax").alias("previous_tax"),
             F.col("previous_tax").isNotNull().alias("is_repaired"),
         )
 
-    def _class_repairs(self, like: DataFrame) -> DataFrame:
-        """The lines repaired since the fact was last built from scratch, with their first tax."""
-        corrections = takewhile(lambda version: version.tag, self.fact.history())
-        published = [version.number for version in corrections if version.tag == CLASS_REPAIR]
-        if not published:
-            return like.select("line_id", "previous_tax").limit(0)
-        applied = (F.col("cause") == CLASS_REPAIR) & F.col("fact_version").isin(published)
-        return self.trail.read().where(applied).select("line_id", "previous_tax")
+
+def _trail_entries(changes: DataFrame, cause: str, version: int) -> DataFrame:
+    return changes.select(
+        "line_id",
+        *RETURN,
+        "previous_tax",
+        "line_tax",
+        F.lit(cause).alias("cause"),
+        F.lit(version).alias("fact_version"),
+    )
 
 
 def _effect(before: DataFrame, after: DataFrame, retaxed: DataFrame) -> DataFrame:

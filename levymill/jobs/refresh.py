@@ -1,17 +1,14 @@
 """The refresh of the eight published tables, in their fixed order."""
 
 import logging
-import uuid
 from collections.abc import Callable
 from functools import partial, reduce
-from os.path import commonprefix
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levymill import layouts, storage
-from levymill.functions.aggregates import total
+from levymill import __version__, layouts
+from levymill.functions.aggregates import fingerprint, total
 from levymill.functions.money import TOTAL
 from levymill.operators.placements import placement_timeline
 from levymill.operators.policy import in_class_order, taxability_map
@@ -19,7 +16,9 @@ from levymill.plans import facts
 from levymill.plans.books import Books
 from levymill.reports import coverage, exceptions, lookup_quality, summaries
 from levymill.session import run_together
+from levymill.settings import DEFAULT_SETTINGS, Settings
 from levymill.sinks.versioned import VersionedTable
+from levymill.sources.source_folder import open_source_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,22 +57,11 @@ QUALITY_TABLES: dict[str, Build] = {
 }
 
 
-def _common_root(uris: list[str]) -> str:
-    return uris[0] if len(uris) == 1 else commonprefix(uris).rpartition("/")[0]
-
-
-def _run_tag(books: Books) -> str:
-    """A tag that stays the same for as long as the input files and the settings do.
-
-    An input that does not come from files cannot be recognized again, so it gives a new tag.
-    """
-    listings = [storage.input_files(books.tables.as_stored(layout)) for layout in INPUTS]
-    if not all(listings):
-        return uuid.uuid4().hex
-    roots = [unquote(_common_root(uris)) for uris in listings]
-    files = books.spark.read.load(roots, format="binaryFile", recursiveFileLookup=True)
-    digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
-    return f"{digest.first()[0]} {books.settings.to_json()}"
+def _run_tag(spark: SparkSession, source: str, settings: Settings) -> str:
+    """A tag that stays the same for as long as the files, the settings and the library do."""
+    files = spark.read.load(source, format="binaryFile", recursiveFileLookup=True)
+    digest = files.agg(fingerprint("path", "length", "modificationTime")).first()[0]
+    return f"{digest} {__version__} {settings.to_json()}"
 
 
 def _tax_control(table_name: str) -> Column:
@@ -106,24 +94,28 @@ def control_totals(spark: SparkSession, out: str) -> DataFrame:
     return reduce(DataFrame.unionByName, controls)
 
 
-def refresh(books: Books, out: str) -> DataFrame:
+def refresh(
+    spark: SparkSession, source: str, out: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Rebuild the published tables, and the quality tables beside them; return control totals.
 
     All inputs are checked before the first write, and a table changes only once it is complete.
     Tables already built from the same files and settings are skipped, so a refresh that stopped
-    resumes where it left off.
+    resumes where it left off. For that, keep ``out`` outside the source folder.
     """
+    books = Books(open_source_folder(spark, source), settings)
     books.tables.require(*INPUTS)
-    spark, tag = books.spark, _run_tag(books)
+    tag = _run_tag(spark, source, settings)
     builds = PUBLISHED_TABLES | QUALITY_TABLES
     stale = [name for name in builds if not published_table(spark, out, name).is_at(tag)]
     if stale:
         books = books.frozen("stays", "rate_timeline").mapped_once()
 
     def publish(*names: str) -> None:
-        for name in filter(stale.__contains__, names):
-            published_table(spark, out, name).replace(builds[name](books), tag)
-            log.info("Published %s", name)
+        for name in names:
+            if name in stale:
+                published_table(spark, out, name).replace(builds[name](books), tag)
+                log.info("Published %s", name)
 
     run_together(spark, partial(publish, *PUBLISHED_TABLES), partial(publish, *QUALITY_TABLES))
     return control_totals(spark, out)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from levymill.storage import source_bytes
 
-BROADCAST_LIMIT_SETTING = "spark.levymill.broadcastSourceBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.levymill.broadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 SALTS_SETTING = "spark.levymill.joinSalts"
 DEFAULT_SALTS = 8
 
@@ -17,20 +17,32 @@ DEFAULT_SALTS = 8
 SALE_IDENTITY = ("line_id", "txn_date", "sold_at", "order_date")
 
 _SALT = "_salt"
+# Sources this many times smaller than the limit are not worth a job to measure their lookup.
+_SAFETY_FACTOR = 256
+# What a row costs in a hash table besides its values.
+_ROW_OVERHEAD_BYTES = 64
+
+
+def _unpacked_bytes(lookup: DataFrame) -> int:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return lookup.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether everything a lookup is built from is, as stored, within the broadcast limit.
+    """Whether a lookup is within the broadcast limit.
 
-    Lookups have a few rows per source row, so their sources bound them; Spark's own estimate
-    multiplies at every join and would have it shuffle the sales for a table of a few kilobytes.
-    A source of unknown size counts as too large.
+    Spark's own estimate multiplies at every join, and would have it shuffle the sales for a table
+    of a few kilobytes. A lookup has a few rows per source row, so the stored size of its sources
+    settles the clear cases; an unknown size counts as too large. In between, it is measured.
     """
     conf = lookup.sparkSession.conf
     if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return source_bytes(lookup) <= limit
+    stored = source_bytes(lookup)
+    if stored > limit:
+        return False
+    return stored * _SAFETY_FACTOR <= limit or _unpacked_bytes(lookup) <= limit
 
 
 def lookup_join(

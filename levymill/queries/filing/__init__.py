@@ -73,4 +73,4 @@ def quarter_archive(
 
 def ordered_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Refresh the eight published tables in order, and return their control totals."""
-    return refresh(Books.open(spark, data_dir), out or scratch_folder(spark, "refresh"))
+    return refresh(spark, data_dir, out or scratch_folder(spark, "refresh"))

@@ -32,7 +32,16 @@ def start_session(
     builder = SparkSession.builder.appName("levymill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
+    context = spark.sparkContext
+    if is_local(spark) and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -24,6 +24,12 @@ def file_by_quarter(rows: DataFrame, path: str, content: str, per: Sequence[str]
     )
 
 
+def leave_empty(like: DataFrame, path: str, content: str, quarter: str) -> None:
+    """Replace one quarter's content by a table with the columns of ``like`` and no rows."""
+    nothing = like.drop(QUARTER).limit(0)
+    nothing.write.parquet(f"{path}/{QUARTER}={quarter}/content={content}", mode="overwrite")
+
+
 def read_quarters(spark: SparkSession, path: str, content: str, schema: StructType) -> DataFrame:
     """One kind of content from all the quarter folders; no rows if there is none yet."""
     pattern = f"{path}/{QUARTER}=*/content={content}"

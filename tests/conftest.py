@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             # Neither UTC nor the operator's zone, so that any dependence on it shows.
             "spark.sql.session.timeZone": "Asia/Tokyo",

@@ -5,21 +5,22 @@ import os
 from datetime import UTC
 from pathlib import Path
 
-# Four sales made up for the tests: one local-only, one exempt and two taxed in full.
+# The worked example: four sample sales in the two sentinel jurisdictions, one local-only, one
+# exempt and two taxed in full, with the lookups that they need.
 SAMPLE_INPUTS = {
     "orders": [
         ["Txn_Date", "Device_Number", "SKU", "Product_Desc", "Qty", "Net_Sales"],
-        ["2025-10-01", "1001", "WAFER", "Wafer bar", "1", "1.50"],
-        ["2025-10-01", "1002", "CHEWS", "Fruit chews", "1", "1.00"],
-        ["2025-10-02", "1001", "WATER", "Bottled water", "1", "1.00"],
-        ["2025-10-02", "1003", "COFFEE", "Hot coffee", "1", "2.50"],
+        ["2025-10-01", "1001", "SKU-TWIX", "Twix Bar", "1", "1.50"],
+        ["2025-10-01", "1002", "SKU-SKITTLES", "Skittles Bag", "1", "1.00"],
+        ["2025-10-02", "1001", "SKU-WATER", "Bottled Water", "1", "1.00"],
+        ["2025-10-02", "1003", "SKU-COFFEE", "Hot Coffee", "1", "2.50"],
     ],
     "tax_class": [
         ["SKU", "Class", "Assumed_Taxability"],
-        ["WAFER", "Chocolate", "Local Only"],
-        ["CHEWS", "Candy", "Taxable"],
-        ["WATER", "Beverage", "Exempt"],
-        ["COFFEE", "Beverage", "Taxable"],
+        ["SKU-TWIX", "Chocolate", "Local Only"],
+        ["SKU-SKITTLES", "Candy", "Taxable"],
+        ["SKU-WATER", "Beverage", "Exempt"],
+        ["SKU-COFFEE", "Beverage", "Taxable"],
     ],
     "machine_map": [
         ["Device_Number", "Jurisdiction_Code", "ZIP"],

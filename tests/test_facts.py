@@ -57,10 +57,10 @@ def sample(spark, tmp_path_factory):
 
 def test_flat_fact_of_the_sample(sample):
     assert by_key(sample.flat_fact, "sku", "applied_rate", "line_tax") == {
-        "WAFER": amounts("0.052", "0.08"),
-        "CHEWS": amounts("0.075", "0.08"),
-        "WATER": amounts("0", "0"),
-        "COFFEE": amounts("0.081", "0.20"),
+        "SKU-TWIX": amounts("0.052", "0.08"),
+        "SKU-SKITTLES": amounts("0.075", "0.08"),
+        "SKU-WATER": amounts("0", "0"),
+        "SKU-COFFEE": amounts("0.081", "0.20"),
     }
     summary = summaries.mapped_summary(sample.flat_fact)
     assert by_key(summary, "jurisdiction_code", "net_sales", "tax_collected") == {
@@ -71,10 +71,10 @@ def test_flat_fact_of_the_sample(sample):
 
 def test_component_fact_of_the_sample(sample):
     assert by_key(sample.component_fact, "sku", "tax_state", "tax_other", "tax_total") == {
-        "WAFER": amounts("0", "0.08", "0.08"),
-        "CHEWS": amounts("0.03", "0.05", "0.08"),
-        "WATER": amounts("0", "0", "0"),
-        "COFFEE": amounts("0.07", "0.13", "0.20"),
+        "SKU-TWIX": amounts("0", "0.08", "0.08"),
+        "SKU-SKITTLES": amounts("0.03", "0.05", "0.08"),
+        "SKU-WATER": amounts("0", "0", "0"),
+        "SKU-COFFEE": amounts("0.07", "0.13", "0.20"),
     }
 
 
@@ -155,6 +155,52 @@ def test_audit_fact_follows_the_configured_zone_and_frequency(books_of):
     assert list(bag(in_utc, *columns)) == [("2026_M01", *amounts("2.50", "0"))]
 
 
+def test_rulings_rules_policy_and_local_exemptions_set_the_rate(books_of):
+    ruling = {"tax_override": {"taxability": "Exempt", "decided_by": "Finance"}}
+    products = {
+        "flour candy": {"product_class": "Candy", "label_terms": ["sugar", "Wheat Flour"]},
+        "plain candy": {"product_class": "Candy", "label_terms": ["sugar"]},
+        "ruled candy": {"product_class": "Candy", "label_terms": ["flour"]} | ruling,
+        "supplement": {"product_class": "Water", "label_terms": ["Supplement Facts"]},
+        "water": {"product_class": "Water"},
+        "diapers": {"product_class": "Hygiene"},
+    }
+    policy = {"Candy": "Taxable", "Water": "Exempt", "Hygiene": "Local Only"}
+    sold = {"device_id": "D", "order_date": date(2025, 10, 1)}
+    waiver = {"class_category": "hygiene", "component": "CITY"}
+    books = books_of(
+        device_exports=[sold | {"sku": sku} for sku in [*products, "unlisted"]],
+        product_catalog=[product | {"sku": sku} for sku, product in products.items()],
+        policy_sheet=[{"product_class": k, "assumed_taxability": v} for k, v in policy.items()],
+        taxability_rules=[
+            {"product_class": "Candy", "label_word": "flour", "taxability": "Local Only"},
+            {"label_word": "supplement facts", "taxability": "Taxable"},
+        ],
+        jurisdictions=[{"jurisdiction_code": "J", "exemptions": [waiver]}],
+        jurisdiction_rates=[rate("State", "0.029"), rate("City", "0.042"), rate("County", "0.01")],
+    )
+    assert by_key(books.audit_fact, "sku", "taxability_decision_path", "eff_total_rate") == {
+        "flour candy": ("RULE", Decimal("0.052")),
+        "plain candy": ("CLASS", Decimal("0.081")),
+        "ruled candy": ("OVERRIDE", 0),
+        "supplement": ("RULE", Decimal("0.081")),
+        "water": ("CLASS", 0),
+        "diapers": ("CLASS", Decimal("0.01")),
+        "unlisted": ("DEFAULT", Decimal("0.081")),
+    }
+
+
+def test_the_largest_amount_at_an_absurd_rate_does_not_overflow(books_of):
+    books = books_of(
+        order_details=[sale(1, "999999999.99")],
+        jurisdiction_rates=[rate("State", "290.000001"), rate("City", "699.999999")],
+    )
+    parts = split_line_tax(books.filing_fact, books.lookups.split_weights)
+    tax = Decimal("989999999990.10")
+    assert sum(by_key(parts, "component", "component_tax").values()) == tax
+    assert books.component_fact.first().tax_total == tax
+
+
 def test_grand_totals_exist_without_any_sales(books_of):
     fact = books_of().filing_fact
     assert list(bag(summaries.device_rollup(fact))) == [("total", None, None, 0, 0, 0, 0, 0)]

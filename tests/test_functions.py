@@ -1,5 +1,6 @@
 """Column functions, on values worked out by hand. The bad values are made up for the tests."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from levymill.errors import InputError
 from levymill.functions import gtin, money, parsing, periods, taxability, text
 from levymill.settings import FilingFrequency, Settings
+from tests.support import by_hand
 from tests.support.frames import by_key, frame
 
 
@@ -48,6 +50,19 @@ def test_amounts_round_half_even_however_many_digits_they_have(check):
     check(parsing.parse_decimal("a"), decimals(readable | dict.fromkeys(unreadable)))
 
 
+def test_readers_agree_with_python_on_randomly_damaged_text(check):
+    rng, texts = random.Random(5), set()
+    for value in ["2024-02-29", "1/31/2025 7:05", "2025-10-01T1", "-1.005", "999999999", "7"] * 500:
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randint(0, len(value))
+            slip = rng.choice(["", *"0159 \t\n\u00a0T/-+.,e"])
+            value = value[:at] + slip + value[at + rng.randint(0, 1) :]
+        texts.add(value)
+    check(parsing.parse_date("a"), {value: by_hand.day(value) for value in texts})
+    check(parsing.parse_decimal("a"), {value: by_hand.number(value) for value in texts})
+    check(parsing.parse_integer("a"), {value: by_hand.integer(value) for value in texts})
+
+
 def test_integers_and_timestamps_must_be_spelled_exactly(check):
     check(parsing.parse_integer("a"), {" -3\t": -3, "+007": 7, "1.0": None, "2147483648": None})
     check(

@@ -1,5 +1,8 @@
 """The import jobs against a plain-Python reading of the same files."""
 
+import csv
+import io
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -11,11 +14,12 @@ from levymill.jobs import loads
 from levymill.queries import imports, sheet_steps
 from levymill.sinks.results import read_table
 from levymill.sources.import_folder import read_import_folder
+from levymill.sources.pages import csv_pages
 from levymill.sources.tables import Tables
 from tests.support import by_hand
 from tests.support.awkward import write_awkward_tables
 from tests.support.folders import lay_out
-from tests.support.frames import assert_same_rows, bag, by_key
+from tests.support.frames import assert_same_rows, bag, by_key, frame
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +63,30 @@ def test_a_missing_folder_fails_and_an_empty_one_loads_nothing(spark, tmp_path):
     assert loads.load_orders(spark, str(tmp_path / "empty"), str(tmp_path / "out")).isEmpty()
 
 
+def test_csv_splitting_undoes_what_a_standard_writer_does(spark):
+    rng, written, expected = random.Random(6), [], {}
+    for number in range(300):
+        width = rng.randint(1, 4)
+        records = [
+            ["".join(rng.choices('a ,"\r\n\\é🍫', k=rng.randint(0, 4))) for _ in range(width)]
+            for _ in range(rng.randint(0, 4))
+        ]
+        text = io.StringIO()
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, quoting=quoting).writerows([["h"] * width, *records])
+        written.append((f"{number}.csv", text.getvalue().encode()))
+        expected[f"{number}.csv"] = records
+    pages = csv_pages(frame(spark, "file_path string, file_bytes binary", *written))
+    assert {page.file_path: page.records for page in pages.collect()} == expected
+
+
+def test_a_huge_quoted_cell_is_read_whole(spark):
+    cell = 'say "hi",\n' * 200_000
+    content = 'note\n"{}"\n'.format(cell.replace('"', '""')).encode()
+    pages = csv_pages(frame(spark, "file_path string, file_bytes binary", ("a.csv", content)))
+    assert pages.first().records == [[cell]]
+
+
 def test_manifest_accounts_for_every_file(spark, data_dir, files):
     def entry(file):
         if file.records is None:

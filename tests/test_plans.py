@@ -78,6 +78,14 @@ def test_only_lookups_of_a_checked_size_are_broadcast(spark, small_dir, configur
     assert not fits_broadcast(stays)
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, configure):
+    lookup = storage.materialize(spark.range(2_000).withColumn("note", F.lit("x" * 1_000)))
+    configure({BROADCAST_LIMIT_SETTING: "1000000"})
+    assert storage.source_bytes(lookup) < 100_000
+    assert not fits_broadcast(lookup)
+    assert fits_broadcast(lookup.drop("note"))
+
+
 @pytest.mark.parametrize("query", [facts.component_split, sign_off.collected_vs_computed])
 def test_results_are_the_same_when_nothing_is_broadcast(spark, awkward_dir, configure, query):
     configure(NO_BROADCAST)

@@ -19,9 +19,10 @@ from levymill.reports import feed_quality
 from levymill.settings import Settings
 from levymill.sinks.results import read_table
 from levymill.sinks.versioned import VersionedTable
+from levymill.sources.source_folder import open_source_folder
 from levymill.sources.tables import Tables
 from tests.support.failures import Stopped, stopping_before_publishing
-from tests.support.folders import data_files, read_only_csv
+from tests.support.folders import SAMPLE_INPUTS, data_files, read_only_csv, write_csv_inputs
 from tests.support.frames import bag, by_key, frame, open_duckdb, table
 
 
@@ -88,7 +89,24 @@ def test_restatement_equals_a_rebuild_and_touches_only_its_periods(spark, books,
     assert set(bag(repeated, "changed_lines", "adjustment")) == {(0, 0)}
     old, new = by_key(before, "line_id", "line_tax"), by_key(after, "line_id", "line_tax")
     changes = {line: (old[line], new[line]) for line in old if old[line] != new[line]}
-    assert by_key(store.trail.read(), "line_id", "previous_tax", "line_tax") == changes != {}
+    assert by_key(store.audit_trail(), "line_id", "previous_tax", "line_tax") == changes != {}
+
+
+def test_corrections_add_up_and_an_abandoned_one_leaves_no_trace(spark, tmp_path):
+    def correction(component, rate):
+        return RateCorrection("80124", component, Decimal(rate), date(2025, 1, 1), date(2026, 1, 1))
+
+    books = Books(open_source_folder(spark, write_csv_inputs(tmp_path / "in", **SAMPLE_INPUTS)))
+    rates, store = books.tables[layouts.RATES], FactStore(spark, str(tmp_path / "out"))
+    store.store(books)
+    with stopping_before_publishing("sales_tax_fact"), pytest.raises(Stopped):
+        store.restate_rates(rates, correction("Abandoned", "0.5"))
+    store.restate_rates(rates, correction("RTD", "0.025"))
+    store.restate_rates(rates, correction("Special", "0.01"))
+    assert by_key(store.audit_trail(), "fact_version", "previous_tax", "line_tax") == {
+        2: (Decimal("0.08"), Decimal("0.10")),
+        3: (Decimal("0.10"), Decimal("0.11")),
+    }
 
 
 def test_class_repair_survives_a_stop_and_a_second_run(spark, awkward_dir, tmp_path):
@@ -106,7 +124,7 @@ def test_class_repair_survives_a_stop_and_a_second_run(spark, awkward_dir, tmp_p
     assert bag(still_open, "line_id") == bag(repaired.where("product_class IS NULL"), "line_id")
 
 
-def test_a_stopped_refresh_resumes_without_redoing_finished_tables(spark, books, tmp_path):
+def test_a_stopped_refresh_resumes_without_redoing_finished_tables(spark, small_dir, tmp_path):
     out = str(tmp_path)
 
     def versions():
@@ -114,25 +132,24 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_tables(spark, books,
         return [len(list(refresh.published_table(spark, out, name).history())) for name in names]
 
     with stopping_before_publishing("fact_components"), pytest.raises(Stopped):
-        refresh.refresh(books, out)
+        refresh.refresh(spark, small_dir, out)
     assert versions()[:8] == [1, 1, 1, 1, 0, 0, 0, 0]
 
-    resumed = bag(refresh.refresh(books, out))
+    resumed = bag(refresh.refresh(spark, small_dir, out))
     assert versions() == [1] * 11
-    assert bag(refresh.refresh(books, out)) == resumed
+    assert bag(refresh.refresh(spark, small_dir, out)) == resumed
     assert versions() == [1] * 11
 
-    changed = Books(books.tables, Settings(allow_zip_fallback=False))
     with stopping_before_publishing("rate_timeline"), pytest.raises(Stopped):
-        refresh.refresh(changed, out)
+        refresh.refresh(spark, small_dir, out, Settings(allow_zip_fallback=False))
     assert versions()[:2] == [2, 1]
 
 
-def test_refresh_checks_its_inputs_before_any_write(books, tmp_path):
-    broken = books.tables.with_frames(machine_map=books.tables[layouts.MACHINE_MAP].select("zip"))
-    with pytest.raises(InputError, match="machine_map lacks"):
-        refresh.refresh(Books(broken), str(tmp_path))
-    assert list(tmp_path.iterdir()) == []
+def test_refresh_checks_its_inputs_before_any_write(spark, tmp_path):
+    source = write_csv_inputs(tmp_path / "in", **SAMPLE_INPUTS | {"machine_map": [["ZIP"]]})
+    with pytest.raises(InputError, match="machine_map lacks.*missing input: device_exports"):
+        refresh.refresh(spark, source, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
 
 
 def test_one_quarter_is_replaced_alone_and_can_be_reproduced(spark, books, tmp_path):
@@ -159,6 +176,17 @@ def test_one_quarter_is_replaced_alone_and_can_be_reproduced(spark, books, tmp_p
     assert summary.agg(F.sum("line_count")).first()[0] == quarter.count()
 
 
+def test_a_line_whose_date_is_fixed_leaves_the_undated_folder(spark, tmp_path):
+    def archived_with(first_date):
+        header, first, *rest = SAMPLE_INPUTS["orders"]
+        inputs = SAMPLE_INPUTS | {"orders": [header, [first_date, *first[1:]], *rest]}
+        books = Books(open_source_folder(spark, write_csv_inputs(tmp_path / first_date, **inputs)))
+        return bag(archive.archive_quarters(books, f"{tmp_path}/archive", "v1"), "archive_folder")
+
+    assert archived_with("unknown") == {("undated",): 1, ("2025_Q4",): 3}
+    assert archived_with("2025-10-01") == {("2025_Q4",): 4}
+
+
 def test_the_return_is_exported_per_period_of_its_frequency(spark, small_dir, tmp_path):
     with pytest.raises(InputError, match="Weekly"):
         filing.filing_return(spark, small_dir, str(tmp_path), "Weekly")

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from levymill import layouts
-from levymill.cli import main
+from levymill.cli import build_parser, main
 from levymill.jobs.tax_run import flat_summary_from_csv
 from levymill.sinks.exports import write_csv
 from levymill.sinks.results import read_table
@@ -90,6 +90,17 @@ def test_the_policy_map_of_a_single_workbook(spark, tmp_path):
     ]
 
 
+def test_the_source_may_stand_before_or_after_the_command():
+    for arguments in (["--src", "in"], ["--src", "in", "owed"], ["owed", "--src", "in"]):
+        assert build_parser().parse_args(arguments).src == "in"
+
+
+def test_a_percentage_is_not_accepted_as_a_rate(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["restate", "--out", "out", "80104", "RTD", "2.9", "2025-01-01", "2025-02-01"])
+    assert "a rate is a fraction" in capsys.readouterr().err
+
+
 def test_the_default_command_shows_the_tax_owed(small_dir, capsys):
     assert main(["--src", small_dir]) == 0
     assert "tax_due" in capsys.readouterr().out
