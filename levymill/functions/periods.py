@@ -9,6 +9,8 @@ from levymill.settings import FilingFrequency
 # Day numbers that stand for the open ends of a window. They lie outside any real calendar.
 OPEN_START = -(2**30)
 OPEN_END = 2**30
+# The folder name for sales that have no date, and so no period.
+UNDATED_PERIOD = "undated"
 
 
 def filing_period(

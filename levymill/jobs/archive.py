@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from levymill import layouts, storage
 from levymill.functions.aggregates import total
-from levymill.functions.periods import filing_period
+from levymill.functions.periods import UNDATED_PERIOD, filing_period
 from levymill.plans import facts
 from levymill.plans.books import Books
 from levymill.reports.summaries import jurisdiction_summary
@@ -26,7 +26,6 @@ from levymill.session import run_together
 from levymill.sinks.quarter_folders import QUARTER, file_by_quarter, leave_empty, read_quarters
 from levymill.sources.tables import table_path
 
-UNDATED = "undated"
 ARCHIVED_LOOKUPS = (layouts.TAX_CLASSES, layouts.MACHINE_MAP, layouts.RATES, layouts.JURISDICTIONS)
 
 
@@ -61,15 +60,16 @@ def archive_quarters(
     fact = books.component_fact.select(
         *facts.COMPONENT_COLUMNS,
         F.lit(release).alias("release"),
-        F.coalesce(filing_period("txn_date"), F.lit(UNDATED)).alias(QUARTER),
+        F.coalesce(filing_period("txn_date"), F.lit(UNDATED_PERIOD)).alias(QUARTER),
     )
     file_by_quarter(fact.where(wanted), path, "fact")
     archived = read_quarters(books.spark, path, "fact", fact.schema)
-    summary = jurisdiction_summary(archived.where(wanted), "tax_total", per=[QUARTER, "release"])
-    with storage.cached(summary):
-        file_by_quarter(summary, path, "summary")
-        # A folder that got no lines this time still holds those of an earlier release.
-        outdated = summary.where(F.col("release") != release).select(QUARTER).distinct().collect()
+    summary = storage.materialize(
+        jurisdiction_summary(archived.where(wanted), "tax_total", per=[QUARTER, "release"])
+    )
+    file_by_quarter(summary, path, "summary")
+    # A folder that got no lines this time still holds those of an earlier release.
+    outdated = summary.where(F.col("release") != release).select(QUARTER).distinct().collect()
     for (quarter,) in outdated:
         leave_empty(fact, path, "fact", quarter)
         leave_empty(summary, path, "summary", quarter)

@@ -49,7 +49,7 @@ class FactStore:
 
     A correction rewrites only the periods that it touches and publishes them together, so one that
     stops midway leaves the earlier fact intact. ``audit_trail`` gives the old and the new tax of
-    each line concerned. Corrections need every line to have its own ``line_id``.
+    each line concerned.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -59,9 +59,14 @@ class FactStore:
         self._trail = VersionedTable(spark, f"{path}/tax_changes")
 
     def store(self, books: Books) -> DataFrame:
-        """Build the fact from scratch, publish it and return it as stored."""
+        """Build the fact from scratch, publish it and return it as stored.
+
+        Corrections go by ``line_id``, so lines from an export without one get a negative id here.
+        """
         books.tables.require(*layouts.RUN_INPUTS.values())
-        return self.fact.replace(books.filing_fact.select(FILING_COLUMNS))
+        line_id = F.coalesce("line_id", -1 - F.monotonically_increasing_id())
+        fact = books.filing_fact.select(FILING_COLUMNS)
+        return self.fact.replace(fact.withColumn("line_id", line_id))
 
     def audit_trail(self) -> DataFrame:
         """The old and new tax of every line corrected since the fact was last built from scratch.

@@ -20,7 +20,7 @@ from levymill.storage import materialize
 
 
 class Books:
-    """The starting point for reports and jobs. Nothing is computed until a frame is acted on."""
+    """The starting point for reports and jobs. No sale is read until a frame is acted on."""
 
     def __init__(self, tables: Tables, settings: Settings = DEFAULT_SETTINGS):
         self.tables = tables

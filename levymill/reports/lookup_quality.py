@@ -150,7 +150,8 @@ def sku_sheet_issues(sheet: DataFrame, sku_taxability: DataFrame) -> DataFrame:
 
 
 def column_map_issues(column_map: DataFrame) -> DataFrame:
-    """Column-map rows that rename nothing: one side is blank, or the header has several targets."""
+    """Column-map rows that rename nothing: a side is blank, or the target unclear or unknown."""
+    columns = [field.name for field in layouts.VENDOR_FIELDS]
     ambiguous = (
         header_mapping(column_map)
         .where(F.col("target_header").isNull())
@@ -159,6 +160,7 @@ def column_map_issues(column_map: DataFrame) -> DataFrame:
     issues = {
         "BLANK": is_blank("raw_header") | is_blank("target_header"),
         "CONFLICT": F.col("ambiguous_header").isNotNull() & ~is_blank("target_header"),
+        "UNKNOWN_TARGET": ~trimmed_or_null("target_header").isin(columns),
     }
     return (
         column_map.distinct()

@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from levymill.functions.periods import UNDATED_PERIOD
 
 # Standard CSV that loses nothing: doubled quotes, padding kept, and "" apart from an empty null.
 CSV_WRITE_OPTIONS = {
@@ -30,7 +33,7 @@ def write_period_csvs(summary: DataFrame, folder: str, name: str, order_by: Sequ
     """Export a summary as one ordered CSV file per ``filing_period``, under ``period=<label>``."""
     path = f"{folder}/{name}"
     (
-        summary.withColumn("period", summary["filing_period"])
+        summary.withColumn("period", F.coalesce("filing_period", F.lit(UNDATED_PERIOD)))
         .repartition("period")
         .sortWithinPartitions("period", *order_by)
         .write.options(**CSV_WRITE_OPTIONS)

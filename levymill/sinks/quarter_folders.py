@@ -32,7 +32,7 @@ def leave_empty(like: DataFrame, path: str, content: str, quarter: str) -> None:
 
 def read_quarters(spark: SparkSession, path: str, content: str, schema: StructType) -> DataFrame:
     """One kind of content from all the quarter folders; no rows if there is none yet."""
-    pattern = f"{path}/{QUARTER}=*/content={content}"
-    if not storage.glob(spark, pattern):
+    folders = storage.glob(spark, f"{path}/{QUARTER}=*/content={content}")
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(pattern).select(schema.names)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)

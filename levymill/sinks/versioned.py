@@ -8,8 +8,9 @@ A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,16 +93,25 @@ class VersionedTable:
             self._publish(rows.schema, latest.folders + self._write(rows), tag or latest.tag)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
-        """Replace or add rows by key, rewriting only the partitions that the changes fall into.
-
-        A key must keep its partition. ``changes`` is read several times, so cache or store it.
+        """Replace or add rows by key. A key must keep its partition."""
+        self.merge(changes, partial(upserted, keys=keys), tag)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        tag: str | None = None,
+    ) -> None:
+        """Rewrite the partitions that ``changes`` fall into as ``combine(their rows, changes)``.
+
+        ``changes`` is read several times, so store it first.
         """
         current = self.read()
         if self.partition_by:
             touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
             column = F.col(self.partition_by)
             current = current.where(column.isin(touched) | (column.isNull() & (None in touched)))
-        rows = upserted(current, changes, keys)
+        rows = combine(current, changes)
         written = self._write(rows)
         rewritten = {_partition_of(folder) for folder in written}
         kept = [old for old in self.latest().folders if _partition_of(old) not in rewritten]

@@ -28,6 +28,11 @@ _LINEAGE = {"file_path": "source_file", "sheet_name": "source_sheet"}
 _VENDOR_TIME_READERS = {"sold_at": parse_timestamp, "order_date": parse_iso_date}
 
 
+def has_known_format() -> Column:
+    """Whether ``file_path`` names a CSV file or a workbook."""
+    return has_extension(".csv") | has_extension(".xlsx")
+
+
 def data_pages(files: DataFrame) -> DataFrame:
     """The pages of each CSV file and of each workbook's data sheet.
 
@@ -49,7 +54,7 @@ def import_manifest(files: DataFrame) -> DataFrame:
         F.length("file_bytes").cast("long").alias("byte_count"),
         "file_bytes",
     )
-    wanted = (F.col("file_kind") != OTHER_FILE) & (has_extension(".csv") | has_extension(".xlsx"))
+    wanted = (F.col("file_kind") != OTHER_FILE) & has_known_format()
     readable = F.col("problem").isNull()
     status = F.when(readable, "readable").otherwise("unreadable")
     opened = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from levymill.sinks.versioned import VersionedTable
 from levymill.sources.import_folder import ORDER_FILE, files_of_kind
-from levymill.storage import cached
+from levymill.storage import materialize
 from levymill.streaming.feeds import batch_tag, for_each_batch
 
 
@@ -40,11 +40,12 @@ def guard_against_copies(files: DataFrame, out: str) -> DataFrame:
     held_back.create_if_missing(arrivals.schema)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        firsts = content_register(batch).drop("copy_count").toDF(*batch.columns)
-        with cached(firsts.join(admitted.read(), "content_hash", "left_anti")) as new:
-            # The memory changes last: until it does, a replay judges the batch the same way.
-            held_back.append(batch.exceptAll(new), batch_tag(batch_id))
-            admitted.append(new, batch_tag(batch_id))
+        digests = materialize(batch)
+        firsts = content_register(digests).drop("copy_count").toDF(*digests.columns)
+        new = materialize(firsts.join(admitted.read(), "content_hash", "left_anti"))
+        # The memory changes last: until it does, a replay judges the batch the same way.
+        held_back.append(digests.exceptAll(new), batch_tag(batch_id))
+        admitted.append(new, batch_tag(batch_id))
 
     for_each_batch(arrivals, out, sort_out)
     return register.replace(content_register(admitted.read().unionByName(held_back.read())))

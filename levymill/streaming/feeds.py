@@ -9,7 +9,6 @@ from levymill.layouts import Layout
 from levymill.operators.columns import conform
 from levymill.sources import import_folder
 from levymill.sources.csv_files import CSV_READ_OPTIONS
-from levymill.storage import cached
 
 # Spark would otherwise skip a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
@@ -58,16 +57,11 @@ def catch_up(writer: DataStreamWriter, out: str) -> None:
 
 
 def for_each_batch(stream: DataFrame, out: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Catch up, handing over each batch's new or changed rows and its number.
+    """Catch up, handing over each batch's rows and its number.
 
     After a restart the last batch can come again under the same number.
     """
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            handle(batch, batch_id)
-
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(handle_cached), out)
+    catch_up(stream.writeStream.foreachBatch(handle), out)
 
 
 def batch_tag(batch_id: int) -> str:

@@ -18,7 +18,7 @@ from levymill.sinks.versioned import VersionedTable
 from levymill.sources import imports
 from levymill.sources.import_folder import ORDER_FILE, read_empty_files
 from levymill.sources.pages import file_problem
-from levymill.storage import materialize
+from levymill.storage import cached, materialize
 from levymill.streaming.feeds import batch_tag, file_feed, for_each_batch
 
 SUMMARY_COLUMNS = """
@@ -43,19 +43,22 @@ def _file_fact(pages: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
-def _run_statuses(files: DataFrame, pages: DataFrame, fact: DataFrame) -> DataFrame:
+def _of_other_formats(files: DataFrame) -> DataFrame:
+    problem = F.lit("not a CSV file or workbook").alias("problem")
+    return files.where(~imports.has_known_format()).select("file_path", problem)
+
+
+def _run_statuses(pages: DataFrame, fact: DataFrame) -> DataFrame:
     """One log row per file: ``archived``, ``no_paid_lines``, or ``failed`` with the reason."""
     evidence = stacked(
-        files.select("file_path"),
         pages.select(
             "file_path",
             file_problem(layouts.ORDERS).alias("problem"),
-            F.size("malformed").alias("malformed"),
+            F.array_size("malformed").alias("malformed"),
         ),
         fact.select("file_path", "net_sales"),
     )
-    never_opened = F.when(F.count("malformed") == 0, "not a CSV file or workbook")
-    reason, paid_lines = F.coalesce(F.max("problem"), never_opened), F.count("net_sales")
+    reason, paid_lines = F.max("problem"), F.count("net_sales")
     status = first_label(
         {"failed": reason.isNotNull(), "no_paid_lines": paid_lines == 0}, otherwise="archived"
     )
@@ -102,7 +105,8 @@ def tax_arriving_files(
     run_log.create_if_missing(StructType.fromDDL(RUN_LOG_COLUMNS))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        pages = materialize(imports.data_pages(batch))
+        with cached(batch):
+            pages = materialize(stacked(imports.data_pages(batch), _of_other_formats(batch)))
         fact = materialize(_file_fact(pages, lookups)).withColumn("batch", F.lit(batch_id))
         summary = jurisdiction_summary(fact, "tax_total", per=["file_path", QUARTER, "batch"])
         run_together(
@@ -110,7 +114,7 @@ def tax_arriving_files(
             lambda: file_by_quarter(fact, archive, "fact", per=["batch"]),
             lambda: file_by_quarter(summary, archive, "summary", per=["batch"]),
         )
-        run_log.append(_run_statuses(batch, pages, fact), batch_tag(batch_id))
+        run_log.append(_run_statuses(pages, fact), batch_tag(batch_id))
 
     for_each_batch(files, out, run)
     _log_empty_files(spark, folder, run_log)

@@ -1,52 +1,83 @@
 """Tables of running totals.
 
-Spark keeps the totals as stream state and hands over the groups that a batch changed. Those carry
-whole totals, not increments, so upserting a replayed batch a second time changes nothing.
+No row is ever too late, so stream state could never be let go and would grow without end. The
+stored table is the state instead: each batch is aggregated and added to it. The new version carries
+the batch's tag, by which a replayed batch is recognized and counted once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levymill.functions.aggregates import total
+from levymill.functions import ColumnOrName, as_column
+from levymill.functions.aggregates import tally, total
 from levymill.functions.labels import each_label, first_label
 from levymill.functions.periods import filing_period
 from levymill.functions.taxability import EXEMPT
-from levymill.operators.joins import upserted, without_keys
+from levymill.operators.joins import lookup_join, stacked, upserted, without_keys
 from levymill.operators.orders import normalize_exports, normalize_orders
 from levymill.plans import facts
 from levymill.plans.lookups import Lookups
 from levymill.reports.coverage import is_covered, meets_gate
 from levymill.reports.returns import RETURN
 from levymill.sinks.versioned import VersionedTable
+from levymill.storage import materialize
 from levymill.streaming.feeds import batch_tag, for_each_batch
 
+# An aggregate that can be applied to its own results, such as a sum, and what a row contributes.
+Measure = tuple[Callable[[str], Column], ColumnOrName]
 
-def _keep_current(
-    totals: DataFrame, keys: Sequence[str], table: VersionedTable, out: str
-) -> DataFrame:
-    table.create_if_missing(totals.schema)
-    for_each_batch(totals, out, lambda changed, n: table.upsert(changed, keys, batch_tag(n)))
-    return table.read()
+
+class RunningTotals:
+    """The named measures of a stream's rows, per key."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **measures: Measure):
+        self._keys = keys
+        self._sums = [aggregate(name).alias(name) for name, (aggregate, _) in measures.items()]
+        self._contributions = rows.select(
+            *keys, *[as_column(value).alias(name) for name, (_, value) in measures.items()]
+        )
+        self.schema = self.added(self._contributions).schema
+
+    def added(self, *parts: DataFrame) -> DataFrame:
+        """Contributions or earlier totals, added up to one row per key."""
+        return stacked(*parts).groupBy(*self._keys).agg(*self._sums)
+
+    def for_each_increment(
+        self, table: VersionedTable, out: str, handle: Callable[[DataFrame, str], None]
+    ) -> None:
+        """Catch up, handing over the totals and tag of each batch that ``table`` does not have.
+
+        ``handle`` must publish that table last, under the tag.
+        """
+
+        def handle_unless_replayed(batch: DataFrame, batch_id: int) -> None:
+            if not table.is_at(tag := batch_tag(batch_id)):
+                handle(materialize(self.added(batch)), tag)
+
+        for_each_batch(self._contributions, out, handle_unless_replayed)
+
+    def keep_in(self, table: VersionedTable, out: str) -> DataFrame:
+        """Catch up, upserting each batch's changed groups into a table, and return the table."""
+        table.create_if_missing(self.schema)
+        self.for_each_increment(table, out, lambda new, tag: table.merge(new, self.added, tag))
+        return table.read()
 
 
 def update_period_summary(orders: DataFrame, lookups: Lookups, out: str) -> DataFrame:
     """Bring ``<out>/period_summary`` up to date. A late sale reopens the period it was sold in."""
     lookups = lookups.frozen(*facts.FILING_LOOKUPS)
-    totals = (
-        facts.filing_fact(facts.mapped_sales(orders, lookups), lookups)
-        .groupBy(*RETURN)
-        .agg(
-            F.count("*").alias("line_count"),
-            total("net_sales").alias("net_sales"),
-            total("net_sales", where=F.col("taxability") == EXEMPT).alias("exempt_sales"),
-            total("line_tax").alias("tax_due"),
-            F.max("received_at").alias("last_received_at"),
-        )
+    totals = RunningTotals(
+        facts.filing_fact(facts.mapped_sales(orders, lookups), lookups),
+        RETURN,
+        line_count=(tally, F.lit(1)),
+        net_sales=(total, "net_sales"),
+        exempt_sales=(total, F.when(F.col("taxability") == EXEMPT, F.col("net_sales"))),
+        tax_due=(total, "line_tax"),
+        last_received_at=(F.max, "received_at"),
     )
-    table = VersionedTable(orders.sparkSession, f"{out}/period_summary")
-    return _keep_current(totals, RETURN, table, out)
+    return totals.keep_in(VersionedTable(orders.sparkSession, f"{out}/period_summary"), out)
 
 
 def update_device_days(exports: DataFrame, lookups: Lookups, out: str) -> DataFrame:
@@ -55,21 +86,18 @@ def update_device_days(exports: DataFrame, lookups: Lookups, out: str) -> DataFr
     The table is stored by quarter, and a batch rewrites only the quarters that it has rows for.
     """
     lookups = lookups.frozen(*facts.AUDIT_LOOKUPS)
-    key = ["device_id", "sale_date"]
-    totals = (
-        facts.audit_fact(normalize_exports(exports, lookups.settings.time_zone), lookups)
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("row_count"),
-            total("gross").alias("gross_sales"),
-            total("true_sales").alias("true_sales"),
-            total("sales_tax_computed").alias("tax_computed"),
-            total("tax_collected").alias("tax_collected"),
-        )
-        .withColumn("quarter", filing_period("sale_date"))
+    fact = facts.audit_fact(normalize_exports(exports, lookups.settings.time_zone), lookups)
+    totals = RunningTotals(
+        fact.withColumn("quarter", filing_period("sale_date")),
+        ["device_id", "sale_date", "quarter"],
+        row_count=(tally, F.lit(1)),
+        gross_sales=(total, "gross"),
+        true_sales=(total, "true_sales"),
+        tax_computed=(total, "sales_tax_computed"),
+        tax_collected=(total, "tax_collected"),
     )
     table = VersionedTable(exports.sparkSession, f"{out}/device_days", partition_by="quarter")
-    return _keep_current(totals, key, table, out).drop("quarter")
+    return totals.keep_in(table, out).drop("quarter")
 
 
 def update_exception_queue(orders: DataFrame, lookups: Lookups, out: str) -> DataFrame:
@@ -80,59 +108,63 @@ def update_exception_queue(orders: DataFrame, lookups: Lookups, out: str) -> Dat
     key = ["item_kind", "item_key"]
     kinds = {"sku": F.col("product_class").isNull(), "device": F.col("jurisdiction_code").isNull()}
     item = F.when(F.col("item_kind") == "sku", F.col("sku")).otherwise(F.col("device_number"))
-    items = (
-        facts.mapped_sales(orders, lookups.frozen("sku_classes", "stays"))
-        .withColumn("item_kind", each_label(kinds))
-        .groupBy("item_kind", item.alias("item_key"))
-        .agg(
-            F.count("*").alias("line_count"),
-            total("net_sales").alias("net_sales"),
-            F.min("received_at").alias("first_seen_at"),
-            F.max("received_at").alias("last_seen_at"),
-        )
+    lines = facts.mapped_sales(orders, lookups.frozen("sku_classes", "stays"))
+    items = RunningTotals(
+        lines.withColumn("item_kind", each_label(kinds)).withColumn("item_key", item),
+        key,
+        line_count=(tally, F.lit(1)),
+        net_sales=(total, "net_sales"),
+        first_seen_at=(F.min, "received_at"),
+        last_seen_at=(F.max, "received_at"),
     )
     queue = VersionedTable(orders.sparkSession, f"{out}/exception_queue")
     announcements = VersionedTable(orders.sparkSession, f"{out}/announcements")
     queue.create_if_missing(items.schema)
 
-    def announce_and_queue(changed: DataFrame, batch_id: int) -> None:
-        new_items = without_keys(changed, queue.read(), key).select(*key, "first_seen_at")
-        announcements.append(new_items, batch_tag(batch_id))
-        queue.upsert(changed, key, batch_tag(batch_id))
+    def announce_and_queue(seen: DataFrame, tag: str) -> None:
+        new_items = without_keys(seen, queue.read(), key)
+        announcements.append(new_items.select(*key, "first_seen_at"), tag)
+        queue.merge(seen, items.added, tag)
 
-    for_each_batch(items, out, announce_and_queue)
+    items.for_each_increment(queue, out, announce_and_queue)
     return queue.read()
 
 
-def update_coverage_alerts(orders: DataFrame, lookups: Lookups, out: str) -> DataFrame:
-    """Bring ``<out>/coverage_alerts`` up to date: files below the gate or without a paid line.
-
-    A file is judged on all its lines so far, so an alert is withdrawn if later lines cure it.
-    """
-    lookups, paid = lookups.frozen(*facts.FILING_LOOKUPS), F.col("is_paid")
+def _with_alert(file_counts: DataFrame) -> DataFrame:
     alert = first_label(
         {
             "empty_fact": F.col("paid_lines") == 0,
             "low_coverage": ~meets_gate("covered_lines", "paid_lines"),
         }
     )
-    counts = (
-        facts.filing_fact(facts.mapped_lines(normalize_orders(orders), lookups), lookups)
-        .groupBy("source_file")
-        .agg(
-            F.min("received_at").alias("received_at"),
-            F.count("*").alias("line_count"),
-            F.count_if(paid).alias("paid_lines"),
-            F.count_if(paid & is_covered()).alias("covered_lines"),
-        )
+    return file_counts.select("source_file", alert.alias("alert"), *file_counts.columns[1:])
+
+
+def update_coverage_alerts(orders: DataFrame, lookups: Lookups, out: str) -> DataFrame:
+    """Bring ``<out>/coverage_alerts`` up to date: files below the gate or without a paid line.
+
+    Each batch's counts are appended to ``<out>/file_counts``. The files that it touches are then
+    judged on all their lines so far, so an alert is withdrawn if later lines cure it.
+    """
+    lookups, paid = lookups.frozen(*facts.FILING_LOOKUPS), F.col("is_paid")
+    files = RunningTotals(
+        facts.filing_fact(facts.mapped_lines(normalize_orders(orders), lookups), lookups),
+        ["source_file"],
+        received_at=(F.min, "received_at"),
+        line_count=(tally, F.lit(1)),
+        paid_lines=(tally, paid.cast("int")),
+        covered_lines=(tally, (paid & is_covered()).cast("int")),
     )
-    files = counts.select("source_file", alert.alias("alert"), *counts.columns[1:])
+    counts = VersionedTable(orders.sparkSession, f"{out}/file_counts")
     alerts = VersionedTable(orders.sparkSession, f"{out}/coverage_alerts")
-    alerts.create_if_missing(files.schema)
+    counts.create_if_missing(files.schema)
+    alerts.create_if_missing(_with_alert(counts.read()).schema)
 
-    def raise_or_withdraw(changed: DataFrame, batch_id: int) -> None:
-        judged = upserted(alerts.read(), changed, ["source_file"])
-        alerts.replace(judged.where(F.col("alert").isNotNull()), batch_tag(batch_id))
+    def raise_or_withdraw(new_counts: DataFrame, tag: str) -> None:
+        counts.append(new_counts, tag)
+        touched = lookup_join(counts.read(), new_counts, "source_file", how="left_semi")
+        judged = upserted(alerts.read(), _with_alert(files.added(touched)), ["source_file"])
+        alerts.replace(judged.where(F.col("alert").isNotNull()), tag)
 
-    for_each_batch(files, out, raise_or_withdraw)
+    files.for_each_increment(alerts, out, raise_or_withdraw)
     return alerts.read()

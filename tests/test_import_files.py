@@ -177,6 +177,7 @@ def test_vendor_exports_load_through_the_column_map(spark, data_dir, files, fold
         ("Payment", None, "BLANK"),
         ("", "sku", "BLANK"),
         (None, None, "BLANK"),
+        ("Unsent", "extra", "UNKNOWN_TARGET"),
     }
 
 

@@ -107,6 +107,7 @@ def test_corrections_add_up_and_an_abandoned_one_leaves_no_trace(spark, tmp_path
         2: (Decimal("0.08"), Decimal("0.10")),
         3: (Decimal("0.10"), Decimal("0.11")),
     }
+    assert sum(by_key(store.fact.read(), "line_id", "line_tax").values()) == Decimal("0.39")
 
 
 def test_class_repair_survives_a_stop_and_a_second_run(spark, awkward_dir, tmp_path):

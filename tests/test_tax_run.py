@@ -124,6 +124,7 @@ def test_flat_run_ignores_the_order_of_rows_and_columns(spark, tmp_path):
 
 
 def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
+    # Made up for the test: everything that a CSV writer or reader might mangle.
     texts = [None, "", " ", " 007\t", 'a "b", c', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
     texts += ["#note", "Piña 🍫\u00a0", "null", "x" * 20_000]
     rows = [
