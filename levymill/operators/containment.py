@@ -1,49 +1,75 @@
-"""An exact join of sets that are mostly contained in one another, without pairing all sets."""
+"""An exact join of sets that are mostly contained in one another, without pairing all sets.
 
-from pyspark.sql import DataFrame, Window
+Only members that occur in several sets matter. They are packed into bitmaps, so that even among
+many near-copies a pair of sets is compared in a few steps instead of member by member.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levymill.functions.aggregates import fingerprint
 from levymill.operators.joins import lookup_join
 from levymill.storage import materialize
 
-# Members that are equally rare are told apart by this many hash bands.
+# A word holds up to 64 members that are about equally common and have the same weight.
+_WORD = ["commonness", "weight", "word_no"]
+# Words that are equally common are told apart by this many bands.
 _BANDS = 64
 
 
-def _shared_members(members: DataFrame) -> DataFrame:
-    """The members that occur in several sets, with their number of ``holders``.
+def _numbered_members(members: DataFrame) -> DataFrame:
+    """The members that occur in several sets, numbered so that those of one set lie together.
 
     Members that occur in exactly the same sets are interchangeable, so one stands for all of them
-    with a ``weight``. What two copies have in common thus shrinks to a few rows, however large.
+    with a ``weight``. The numbers are stored, because every later step must see the same ones.
     """
-    stand_ins = (
+    return materialize(
         members.groupBy("member")
-        .agg(F.count("*").alias("holders"), fingerprint("set_id").alias("held_by"))
-        .where(F.col("holders") > 1)
-        .groupBy("holders", "held_by")
+        .agg(
+            F.floor(F.log2(F.count("*"))).alias("commonness"),
+            F.min("set_id").alias("first_holder"),
+            fingerprint("set_id").alias("held_by"),
+        )
+        .where(F.col("commonness") > 0)
+        .groupBy("commonness", "first_holder", "held_by")
         .agg(F.min("member").alias("member"), F.count("*").alias("weight"))
-        .drop("held_by")
+        .orderBy("commonness", "first_holder", "weight", "member")
+        .select("member", "commonness", "weight", F.monotonically_increasing_id().alias("number"))
     )
-    return lookup_join(members, materialize(stand_ins), "member", how="inner", spread_by=["set_id"])
 
 
-def _probes(shared: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The rarest members of each set: so many that a set holding enough of it must hold one.
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """Each set's shared members, as the ``bits`` of the words that it has any of."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
+    numbered = _numbered_members(members).withColumn("word_no", F.shiftright("number", 6))
+    return (
+        lookup_join(members, numbered, "member", how="inner", spread_by=["set_id"])
+        .groupBy("set_id", *_WORD)
+        .agg(F.bit_or(bit).alias("bits"))
+    )
+
+
+def _member_count(bits: Column) -> Column:
+    return F.sum(F.bit_count(bits) * F.col("weight"))
+
+
+def _probes(bitmaps: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rarest words of each set: so many that a set holding enough of it must meet one.
 
     This is prefix filtering. Common members, which would pair everything with everything, are
     probed only by sets that have little else. The cut is found on a histogram of each set, so the
-    members of a huge set are never sorted in one task.
+    words of a huge set are never sorted in one task.
     """
-    banded = shared.withColumn("band", F.pmod(F.xxhash64("member"), F.lit(_BANDS)))
-    this_rare_or_commoner = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("band"))
+    band = ["set_id", "commonness", "band"]
+    banded = bitmaps.withColumn("band", F.col("word_no") % _BANDS)
+    from_here_on = Window.partitionBy("set_id").orderBy(F.desc("commonness"), F.desc("band"))
     probed_bands = (
-        banded.groupBy("set_id", "holders", "band")
-        .agg(F.sum(F.sum("weight")).over(this_rare_or_commoner).alias("left"))
+        banded.groupBy(*band)
+        .agg(F.sum(_member_count(F.col("bits"))).over(from_here_on).alias("left"))
         .join(sizes, "set_id")
         .where(F.col("left") >= F.col("needed"))
     )
-    return banded.join(probed_bands, ["set_id", "holders", "band"], "left_semi")
+    return banded.join(probed_bands, band, "left_semi")
 
 
 def contained_sets(members: DataFrame, set_sizes: DataFrame, percent: int) -> DataFrame:
@@ -52,22 +78,23 @@ def contained_sets(members: DataFrame, set_sizes: DataFrame, percent: int) -> Da
     ``members`` has distinct rows of ``set_id`` and ``member``; ``set_sizes`` gives each ``set_id``
     its ``size``. Returns ``set_id``, ``holder_id`` and the number of ``shared`` members.
     """
-    shared = materialize(_shared_members(members))
-    held = shared.select(F.col("set_id").alias("holder_id"), "member")
+    bitmaps = materialize(_bitmaps(members))
+    held = bitmaps.withColumnsRenamed({"set_id": "holder_id", "bits": "held_bits"})
+    in_both = F.col("bits").bitwiseAND(F.col("held_bits"))
     needed = F.ceil(F.col("size").cast("decimal(20,0)") * percent / 100).cast("long")
     sizes = set_sizes.select("set_id", needed.alias("needed"))
 
     candidates = (
-        lookup_join(_probes(shared, sizes), held, "member", how="inner", spread_by=["set_id"])
-        .where(F.col("set_id") != F.col("holder_id"))
+        lookup_join(_probes(bitmaps, sizes), held, _WORD, how="inner", spread_by=["set_id"])
+        .where((in_both != 0) & (F.col("set_id") != F.col("holder_id")))
         .select("set_id", "holder_id")
         .distinct()
     )
-    to_find = lookup_join(candidates, shared, "set_id", how="inner", spread_by=["holder_id"])
+    to_find = lookup_join(candidates, bitmaps, "set_id", how="inner", spread_by=["holder_id"])
     return (
-        lookup_join(to_find, held, ["holder_id", "member"], how="inner", spread_by=["set_id"])
+        lookup_join(to_find, held, ["holder_id", *_WORD], how="inner", spread_by=["set_id"])
         .groupBy("set_id", "holder_id")
-        .agg(F.sum("weight").alias("shared"))
+        .agg(_member_count(in_both).alias("shared"))
         .join(sizes, "set_id")
         .where(F.col("shared") >= F.col("needed"))
         .drop("needed")

@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levymill.operators.joins import lookup_join, stacked
-from levymill.storage import materialize
+from levymill.storage import materialize, source_bytes
 
 MAX_EDITS = 2
 # More pieces make a bucket more selective, but the number of buckets grows with the square.
 DEFAULT_PIECES = 8
 # With more targets than this, splitting a bucket is cheaper than comparing within it.
 DEFAULT_CROWD = 200
+# Cutting multiplies the rows a few hundred times, so a task gets far less input than usual.
+_BYTES_PER_TASK = 1024 * 1024
 
 
 def _cuts(pieces: int, growths: tuple[int, ...]) -> Column:
@@ -41,7 +43,8 @@ def _cuts(pieces: int, growths: tuple[int, ...]) -> Column:
 
 
 def _split_buckets(rows: DataFrame, text: str, pieces: int, growths: tuple[int, ...]) -> DataFrame:
-    """Move each row into finer buckets, one per cut of its ``core``, the part not yet matched."""
+    """Move each row into finer buckets, one per cut of its core, the part not yet matched."""
+    core = f"{text}_core"
     first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
     growth = shift + F.col("second_growth")
     target_length = F.col("length") - growth
@@ -56,14 +59,17 @@ def _split_buckets(rows: DataFrame, text: str, pieces: int, growths: tuple[int,
         target_length,
         first,
         second,
-        F.left("core", start),
-        F.substr("core", first_end + shift + 1, between),
-        F.right("core", target_length - end),
+        F.left(core, start),
+        F.substr(core, first_end + shift + 1, between),
+        F.right(core, target_length - end),
     )
-    span = F.substr("core", start + 1, end - start + growth)
+    span = F.substr(core, start + 1, end - start + growth)
     cut_out = F.overlay(span, F.lit(""), first_end - start + shift + 1, between)
-    return rows.select("*", F.length("core").alias("length"), _cuts(pieces, growths)).select(
-        text, bucket.alias("bucket"), cut_out.alias("core")
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return (
+        rows.repartition(max(tasks, source_bytes(rows) // _BYTES_PER_TASK), text)
+        .select("*", F.length(core).alias("length"), _cuts(pieces, growths))
+        .select(text, bucket.alias("bucket"), cut_out.alias(core))
     )
 
 
@@ -74,7 +80,7 @@ def _candidates(
     texts = _split_buckets(texts, "text", pieces, growths=(-1, 0, 1))
     targets = _split_buckets(targets, "target", pieces, growths=(0,))
     crowded = materialize(
-        targets.where(F.length("core") > MAX_EDITS)
+        targets.where(F.length("target_core") > MAX_EDITS)
         .groupBy("bucket")
         .count()
         .where(F.col("count") > crowd)
@@ -100,11 +106,13 @@ def within_two_edits(
     """
     everything = F.lit(0).alias("bucket")
     levels = _candidates(
-        texts.select("text", everything, F.col("text").alias("core")),
-        targets.select("target", everything, F.col("target").alias("core")),
+        texts.select("text", everything, F.col("text").alias("text_core")),
+        targets.select("target", everything, F.col("target").alias("target_core")),
         pieces,
         crowd,
     )
+    # The short cut-out parts rule most pairs out. Whole texts are then compared once per pair.
+    close = F.levenshtein("text_core", "target_core", MAX_EDITS) >= 0
+    pairs = stacked(*[level.where(close).select("text", "target") for level in levels])
     distance = F.levenshtein("text", "target", MAX_EDITS).alias("edit_count")
-    pairs = stacked(*[level.select("text", "target", distance) for level in levels])
-    return pairs.where(F.col("edit_count") >= 0).distinct()
+    return materialize(pairs.distinct().select("*", distance)).where(F.col("edit_count") >= 0)

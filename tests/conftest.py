@@ -19,11 +19,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "2g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             # Neither UTC nor the operator's zone, so that any dependence on it shows.
             "spark.sql.session.timeZone": "Asia/Tokyo",

@@ -64,6 +64,7 @@ def test_containment_join_finds_exactly_the_mostly_contained_sets(spark):
     rng = random.Random(2)
     sets = [{0, *rng.sample(range(1, 40), rng.randint(0, 25))} for _ in range(40)]
     sets += [{100 + n, *sorted(held)[rng.randint(0, 1) :]} for n, held in enumerate(sets)]
+    sets += [set(rng.sample(range(1_000, 1_400), rng.randint(300, 400))) for _ in range(30)]
     expected = [
         (a, b, len(sets[a] & sets[b]))
         for a, b in permutations(range(len(sets)), 2)
