@@ -116,6 +116,8 @@ def test_held_out_labels_do_not_reach_the_model(spark):
     assert (suggested["5"], suggested["10"]) == ("GUM", "GUM")
     assert suggested["3"] in ("GUM", "WATER")
 
+    one_class = suggest_classes(table(spark, layouts.CATALOG, training[0], *others))
+    assert bag(one_class, "suggested_class", "confidence") == {("GUM", 1.0): 3}
     untrained = suggest_classes(table(spark, layouts.CATALOG, *others))
     assert bag(untrained, "suggested_class", "confidence") == {(None, None): 3}
 
