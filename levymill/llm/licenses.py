@@ -20,8 +20,9 @@ from levymill.llm.documents import ids_and_texts, in_small_batches
 from levymill.llm.license_templates import CUE_PATTERN, DECISIVE_WORDS, TEMPLATES
 
 BLOCK_CHARS = 4096
-# A winner saves at least this share of what it saves on its own wording.
-LEAST_SAVING = 0.25
+# A winner saves at least this share of what it saves on its own wording. The share is small because
+# a short notice is already entropy-coded within a block, which it is not when it stands alone.
+LEAST_SAVING = 0.1
 LEAST_SIMILARITY = 0.8
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
