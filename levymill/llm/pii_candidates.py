@@ -159,6 +159,8 @@ def features(candidate: Column) -> Column:
         announced_by(F.lit(REFERENCE_CUES)),
         before.rlike(r"(?:[\p{L}_/=]|\w[.,-])\z"),
         after.rlike(r"^(?:[\p{L}_/]|[.,:-]\d)"),
+        before.rlike(r"(?:^|\d) \z"),
+        after.rlike(r"^ (?:\d|\z)"),
         before.rlike(r"\p{Sc} ?\z") | after.rlike(r"^ ?(?:€|£|(?:EUR|USD|km|kg|ms|bytes)\b)"),
     ]
     values = F.array(*[feature.cast("int") for feature in form + context])

@@ -23,6 +23,7 @@ _ALPHABETS = {
 }
 
 _PLAIN = ["", "~~~~ ", "~~~~~~ ~~ ", "~~~~~, ", "~~~~~~.\n", "~~~~!! ", "~~~ | ", "~~~~ (", "## ~~ "]
+_AFTER_NUMBER = ["~~~ ## ", "~~~ #### ", " "]
 _REFERENCE = [
     "Order ", "invoice no. ", "tracking number: ", "Serial ", "ISBN ", "ref. ", "timestamp ",
     "part ", "Rechnung Nr. ", "commande ", "pedido ",
@@ -34,7 +35,7 @@ _CARD = ["card ", "Visa: ", "card number is ", "Kreditkarte ", "carte ", "tarjet
 _PHONE = ["Phone: ", "call me on ", "Tel. ", "fax ", "mobile ", "Telefon ", "tél. ", "teléfono: "]
 _SSN = ["SSN ", "SSN: ", "social security number "]
 _IBAN = ["IBAN ", "account: ", "Konto ", "compte "]
-_ENDINGS = ["", " ~~~~~ ~~~", ". *~~~~", ", ~~~ ~~~~", "\n*~~~", "!! ~~~", ") ~~~~", " | ~~~"]
+_ENDINGS = ["", " ~~~~~ ~~~", ". *~~~~", ", ~~~ ~~~~", "\n*~~~", "!! ~~~", ") ~~~~", " | ~~~", " "]
 
 _EMAILS = [
     "~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~(at)~~~~~.org", "~~~~ at ~~~~~~~ dot net",
@@ -52,25 +53,26 @@ _BARE_PHONES = ["%#########", "0##########", "%##-####", "%## ### ###", "0%##/##
 _IBANS = ["DE## #### #### #### #### ##", "FR#########################", "GB## **** #### #### #### ##"]
 _LOOK_ALIKES = [
     "20##-0#-1#", "1#.0#.20##", "0#/2#/19##", "19##-20##", "20## 20## 20## 20##", "20##-0#-2# 1#:##",
-    "#.#######", "######.##", "##.######", "%.###.###", "## ### ###", "# # # # # # # #", "## ## ###",
+    "#.#######", "######.##", "##.######", "%.###.###", "## ### ###", "## ## ###",
     "1#:##:##", "^^:^^:^^:^^:^^:^^", "#.##.####.###", "1##.1##.##.1##", "%##.###.###.9##",
     "978-#-###-#####-#", "#####-####", "#######", "########", "############",
     "~~~~~ at ~~~~~~.com", "~~~~ at ~~~~.*~~~", "**##************", "^" * 40,
 ]
+_NUMBER_LISTS = [" ".join(["#" * width] * count) for width in (1, 2, 3) for count in (7, 12, 15, 33)]
 
 # The kind of personal data, or none; the shapes of the value; and what may stand before it.
 _CASES = [
     ("email", _EMAILS, _PLAIN + _EMAIL),
     ("ip", _IPV6, _PLAIN + _IP),
     ("card", _GROUPED_CARDS, _PLAIN + _CARD),
-    ("card", _SIXTEEN_DIGITS, _PLAIN + _CARD),
+    ("card", _SIXTEEN_DIGITS, _PLAIN + _AFTER_NUMBER + _CARD),
     ("card", _OTHER_LONG_NUMBERS, _CARD),
     ("phone", _PHONES, _PLAIN),
     ("phone", _PHONES + _BARE_PHONES, _PHONE),
     ("ssn", ["###-##-####"], _PLAIN + _SSN),
     ("ssn", ["#########", "### ## ####"], _SSN),
     ("iban", _IBANS, _PLAIN + _IBAN),
-    (None, _LOOK_ALIKES, _PLAIN),
+    (None, _LOOK_ALIKES + _NUMBER_LISTS, _PLAIN),
     (None, _LOOK_ALIKES, _PLAIN + _REFERENCE),
     (None, _OTHER_LONG_NUMBERS + _BARE_PHONES + ["#########"], _PLAIN),
     (None, _OTHER_LONG_NUMBERS + _BARE_PHONES + ["###-###-####"], _REFERENCE + _EMBEDDED),
