@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from levymill.operators.joins import lookup_join
-from levymill.storage import materialize
+from levymill.storage import materialize, release
 
 
 def _store_and_count(frame: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
@@ -75,8 +75,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             lowest.alias("low"),
             (F.col("moved") | (low != lowest)).alias("moved"),
         )
+        earlier = edges
         edges, (moved,) = _store_and_count(
             small_star.groupBy(high, low).agg(F.bool_or("moved").alias("moved")), F.col("moved")
         )
+        release(earlier)
         if not moved:
             return edges.select(high.alias("node"), low.alias("root"))

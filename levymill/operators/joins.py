@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from levymill.storage import source_bytes
+from levymill.storage import materialize, source_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.levymill.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
@@ -17,15 +18,39 @@ DEFAULT_SALTS = 8
 SALE_IDENTITY = ("line_id", "txn_date", "sold_at", "order_date")
 
 _SALT = "_salt"
+_ROW = "_row"
 # Sources this many times smaller than the limit are not worth a job to measure their lookup.
 _SAFETY_FACTOR = 256
 # What a row costs in a hash table besides its values.
 _ROW_OVERHEAD_BYTES = 64
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+
+def _unpacked_size(row: Column) -> Column:
+    row_bytes = F.octet_length(row.cast("string")) + _ROW_OVERHEAD_BYTES
+    return F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
+
 
 def _unpacked_bytes(lookup: DataFrame) -> int:
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    if lookup not in _measured:
+        _measured[lookup] = lookup.agg(_unpacked_size(F.struct("*"))).first()[0]
+    return _measured[lookup]
+
+
+def _broadcast_limit(lookup: DataFrame) -> int:
+    return int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def computed_once(lookup: DataFrame) -> DataFrame:
+    """A lookup stored and measured in one pass, unless it is too small to need measuring."""
+    if source_bytes(lookup) * _SAFETY_FACTOR <= _broadcast_limit(lookup):
+        return lookup
+    seen = Observation()
+    sized = lookup.withColumn(_ROW, F.struct("*")).observe(seen, _unpacked_size(F.col(_ROW)))
+    stored = materialize(sized.drop(_ROW))
+    _measured[stored] = seen.get["bytes"]
+    return stored
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -38,11 +63,23 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     conf = lookup.sparkSession.conf
     if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    stored = source_bytes(lookup)
+    limit, stored = _broadcast_limit(lookup), source_bytes(lookup)
     if stored > limit:
         return False
-    return stored * _SAFETY_FACTOR <= limit or _unpacked_bytes(lookup) <= limit
+    is_tiny = lookup not in _measured and stored * _SAFETY_FACTOR <= limit
+    return is_tiny or _unpacked_bytes(lookup) <= limit
+
+
+def _salts(rows: DataFrame, how: str) -> int:
+    """One, where Spark will measure the shuffle and split just its hot keys; else the setting.
+
+    That measure does not show how an inner join multiplies its rows, and streams go without it.
+    """
+    conf = rows.sparkSession.conf
+    adaptive = [conf.get(f"spark.sql.adaptive.{name}") for name in ("enabled", "skewJoin.enabled")]
+    if how != "inner" and not rows.isStreaming and adaptive == ["true", "true"]:
+        return 1
+    return int(conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
 
 
 def lookup_join(
@@ -57,17 +94,18 @@ def lookup_join(
     """Join many rows to a lookup on equal keys and an optional further condition.
 
     A lookup that passes ``fits_broadcast`` is broadcast, and the rows are not shuffled at all.
-    Otherwise the rows of each key are dealt over several salts by whichever ``spread_by`` columns
-    they have. The salt is a hash, so a retried task deals its rows the same way. It also gives both
-    sides a shuffle of their own, which adaptive execution needs to split a hot key further.
+    Otherwise the key gets a salt. That gives both sides a shuffle of their own, in which adaptive
+    execution splits each hot key over as many tasks as it needs and copies no other lookup rows.
+    Where it cannot, all keys are dealt over several salts by whichever ``spread_by`` columns the
+    rows have. The salt is a hash, so a retried task deals its rows the same way.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif spread := [name for name in spread_by if name in rows.columns]:
-        salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+        salts = _salts(rows, how)
         rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
-        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        lookup = lookup.withColumn(_SALT, F.explode(F.lit(list(range(salts)))))
         keys.append(_SALT)
 
     if where is None:

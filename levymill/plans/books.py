@@ -38,15 +38,15 @@ class Books:
         books.lookups = self.lookups.frozen(*lookup_names)
         return books
 
-    def mapped_once(self) -> Self:
-        """The same books with the mapped lines stored, for a job that builds several results.
+    def mapped_once(self, *unneeded: str) -> Self:
+        """The same books with the mapped lines stored, less some columns, for several results.
 
         Parsing and mapping are the costly steps: they are the ones that shuffle the sales when the
         SKU sheet or the machine map is too large to broadcast.
         """
         books = type(self)(self.tables, self.settings)
         books.lookups = self.lookups
-        books.classed_lines = books.mapped_lines = materialize(self.mapped_lines)
+        books.classed_lines = books.mapped_lines = materialize(self.mapped_lines.drop(*unneeded))
         return books
 
     @property

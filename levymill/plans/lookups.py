@@ -1,14 +1,17 @@
 """The lookup tables, each reshaped so that a sale matches at most one of its rows."""
 
 import logging
+from collections.abc import Callable
 from copy import copy
-from functools import cached_property, partial
+from functools import cached_property, partial, wraps
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from levymill import layouts
 from levymill.operators import catalog, placements, policy, rates, sku_classes
+from levymill.operators.joins import computed_once
 from levymill.session import run_together
 from levymill.settings import DEFAULT_SETTINGS, Settings
 from levymill.sources.tables import Tables
@@ -17,6 +20,11 @@ from levymill.storage import materialize
 log = logging.getLogger(__name__)
 
 
+def _lookup(build: Callable[["Lookups"], DataFrame]) -> cached_property:
+    """A lookup that is built on first use, and stored if its sources are more than tiny."""
+    return cached_property(wraps(build)(lambda lookups: computed_once(build(lookups))))
+
+
 class Lookups:
     """Everything that sales are joined to. A lookup's inputs are opened only if it is used."""
 
@@ -32,16 +40,20 @@ class Lookups:
         """
         frames = [getattr(self, name) for name in names]
         stored = run_together(frames[0].sparkSession, *[partial(materialize, f) for f in frames])
+        return self.replaced(**dict(zip(names, stored, strict=True)))
+
+    def replaced(self, **frames: DataFrame) -> Self:
+        """A copy with the given frames in place of the lookups of those names."""
         lookups = copy(self)
-        vars(lookups).update(zip(names, stored, strict=True))
+        vars(lookups).update(frames)
         return lookups
 
-    @cached_property
+    @_lookup
     def sku_classes(self) -> DataFrame:
         """Class and taxability per SKU, from the SKU sheet."""
         return sku_classes.sku_classes(self.tables[layouts.TAX_CLASSES])
 
-    @cached_property
+    @_lookup
     def stays(self) -> DataFrame:
         """Disjoint stays per device. The ZIP fallback needs the list of jurisdictions."""
         by_zip = self.settings.allow_zip_fallback
@@ -53,7 +65,10 @@ class Lookups:
 
     @cached_property
     def jurisdiction_names(self) -> DataFrame:
-        """The name of each jurisdiction."""
+        """The name of each jurisdiction; of none if there is no list of them."""
+        if layouts.JURISDICTIONS not in self.tables:
+            no_name = F.lit(None).cast("string").alias("jurisdiction_name")
+            return self.tables[layouts.RATES].select("jurisdiction_code", no_name).limit(0)
         return self.tables[layouts.JURISDICTIONS].select("jurisdiction_code", "jurisdiction_name")
 
     @cached_property
@@ -80,7 +95,7 @@ class Lookups:
         """The rates that jurisdictions waive, per segment and product class."""
         return rates.waived_rates(self._segment_rows, self.tables[layouts.JURISDICTIONS])
 
-    @cached_property
+    @_lookup
     def catalog(self) -> DataFrame:
         """The current catalog record of each SKU."""
         return catalog.current_catalog(self.tables[layouts.CATALOG])
@@ -95,7 +110,7 @@ class Lookups:
         """Today's taxability per class."""
         return policy.current_policy(self.policy_revisions)
 
-    @cached_property
+    @_lookup
     def sku_taxability(self) -> DataFrame:
         """Each catalog SKU's taxability by ruling, product rule or class policy."""
         rules = self.tables[layouts.PRODUCT_RULES]

@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,10 @@ from levymill.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that ``materialize`` made for each working table. Nothing else is ever released.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("working_tables")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -71,12 +77,6 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
-def input_files(frame: DataFrame) -> list[str]:
-    """``DataFrame.inputFiles`` in one call to the JVM, instead of one call for every file."""
-    files = frame.sparkSession._jvm.scala.Predef.genericWrapArray(frame._jdf.inputFiles())
-    return files.mkString("\n").split("\n") if files.nonEmpty() else []
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -108,9 +108,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     size with the measured one, on which later joins decide whether to broadcast it.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    frame.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _own_folders[stored] = folder
+    _scope.get([]).append(stored)
+    return stored
+
+
+def release(working_table: DataFrame) -> None:
+    """Free the files of a frame that ``materialize`` returned, once nothing will read it again."""
+    if folder := _own_folders.pop(working_table, None):
+        file_system, location = _locate(working_table.sparkSession, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Release everything that is materialized within a block when the block ends."""
+    token = _scope.set(made := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for working_table in made:
+            release(working_table)
 
 
 @contextmanager
