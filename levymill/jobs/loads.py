@@ -13,13 +13,16 @@ from levymill.storage import materialize
 
 
 def load_orders(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Load every order export under a folder into ``orders``, beside an ``order_quarantine``."""
+    """Load every order export under a folder into ``orders``, beside an ``order_quarantine``.
+
+    The stored table also says when each line was received, and other jobs take ``out`` as a source.
+    """
     files = read_import_folder(spark, folder, import_folder.ORDER_FILE)
     pages = materialize(imports.data_pages(files))
     stored = write_tables(
         out, orders=imports.typed_orders(pages), order_quarantine=quarantine(pages, layouts.ORDERS)
     )
-    return stored["orders"]
+    return stored["orders"].drop("received_at")
 
 
 def load_device_exports(
@@ -33,11 +36,11 @@ def load_device_exports(
     pages = materialize(imports.data_pages(files))
     stored = write_tables(
         out,
-        device_exports=imports.typed_exports(pages, column_map),
+        device_exports=imports.typed_exports(pages, column_map, keep=["received_at"]),
         export_quarantine=quarantine(pages),
         column_map_issues=column_map_issues(column_map),
     )
-    return stored["device_exports"]
+    return stored["device_exports"].drop("received_at")
 
 
 def load_policy_files(files: DataFrame, out: str) -> DataFrame:

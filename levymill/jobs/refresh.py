@@ -1,7 +1,7 @@
 """The refresh of the eight published tables, in their fixed order."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from levymill import __version__, layouts
 from levymill.functions.aggregates import fingerprint, total
 from levymill.functions.money import TOTAL
+from levymill.operators.joins import stacked
 from levymill.operators.placements import placement_timeline
 from levymill.operators.policy import in_class_order, taxability_map
 from levymill.plans import facts
@@ -18,7 +19,8 @@ from levymill.reports import coverage, exceptions, lookup_quality, summaries
 from levymill.session import run_together
 from levymill.settings import DEFAULT_SETTINGS, Settings
 from levymill.sinks.versioned import VersionedTable
-from levymill.sources.source_folder import open_source_folder
+from levymill.sources.import_folder import list_files
+from levymill.sources.source_folder import SourceFolder
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,9 @@ INPUTS = (
     layouts.POLICY,
 )
 
+# What the mapped lines carry that none of the tables is built from.
+_UNPUBLISHED = ("raw_txn_date", "raw_net_sales", "txn_status", "qty", "source_file", "received_at")
+
 Build = Callable[[Books], DataFrame]
 
 PUBLISHED_TABLES: dict[str, Build] = {
@@ -57,10 +62,13 @@ QUALITY_TABLES: dict[str, Build] = {
 }
 
 
-def _run_tag(spark: SparkSession, source: str, settings: Settings) -> str:
+def _run_tag(spark: SparkSession, source: str | Sequence[str], settings: Settings) -> str:
     """A tag that stays the same for as long as the files, the settings and the library do."""
-    files = spark.read.load(source, format="binaryFile", recursiveFileLookup=True)
-    digest = files.agg(fingerprint("path", "length", "modificationTime")).first()[0]
+    sources = [source] if isinstance(source, str) else source
+    files = stacked(
+        *[list_files(spark, path).withColumn("source", F.lit(path)) for path in sources]
+    )
+    digest = files.agg(fingerprint(*files.columns)).first()[0]
     return f"{digest} {__version__} {settings.to_json()}"
 
 
@@ -95,7 +103,10 @@ def control_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def refresh(
-    spark: SparkSession, source: str, out: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str | Sequence[str],
+    out: str,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Rebuild the published tables, and the quality tables beside them; return control totals.
 
@@ -103,13 +114,13 @@ def refresh(
     Tables already built from the same files and settings are skipped, so a refresh that stopped
     resumes where it left off. For that, keep ``out`` outside the source folder.
     """
-    books = Books(open_source_folder(spark, source), settings)
+    books = Books(SourceFolder(spark, source), settings)
     books.tables.require(*INPUTS)
     tag = _run_tag(spark, source, settings)
     builds = PUBLISHED_TABLES | QUALITY_TABLES
     stale = [name for name in builds if not published_table(spark, out, name).is_at(tag)]
     if stale:
-        books = books.frozen("stays", "rate_timeline").mapped_once()
+        books = books.frozen("stays", "rate_timeline").mapped_once(*_UNPUBLISHED)
 
     def publish(*names: str) -> None:
         for name in names:

@@ -238,6 +238,37 @@ IMPORT_FILES = Layout(
     (Field("file_path"), Field("received_at", UTC_TIME), Field("file_bytes", BinaryType())),
 )
 
+# When files were received, for a folder whose file times were lost when it was copied.
+ARRIVALS = Layout("arrival_log", (Field("file_path"), Field("received_at", UTC_TIME)))
+
+FORM_LAYOUT = Layout(
+    "return_form_layout",
+    (
+        Field("line_no", LongType()),
+        Field("line_label"),
+        Field("terms", ArrayType(_text_struct("measure").add("factor", RATE))),
+    ),
+)
+
+PORTAL_COLUMNS = Layout(
+    "portal_columns",
+    (Field("column_no", LongType()), Field("upload_header"), Field("components", ArrayType(TEXT))),
+)
+
+# Every input but the sales themselves.
+LOOKUPS = (
+    TAX_CLASSES,
+    MACHINE_MAP,
+    RATES,
+    JURISDICTIONS,
+    CATALOG,
+    PRODUCT_RULES,
+    POLICY,
+    FILED_RETURNS,
+    FORM_LAYOUT,
+    PORTAL_COLUMNS,
+)
+
 # The four inputs of a tax run, by the role that each plays in a workbook or a source folder.
 RUN_INPUTS = {
     "orders": ORDERS,

@@ -48,8 +48,8 @@ def from_text(text: Column, data_type: DataType) -> Column:
             return text.try_cast(data_type)
 
 
-def conform(table: DataFrame, layout: Layout) -> DataFrame:
-    """Give a table exactly the layout's columns, in its order and types.
+def conform(table: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+    """Give a table exactly the layout's columns, in its order and types, and then any to ``keep``.
 
     Raises ``InputError`` naming every required column that the table lacks.
     """
@@ -69,4 +69,5 @@ def conform(table: DataFrame, layout: Layout) -> DataFrame:
         return column.cast(field.data_type)
 
     numbered = table.toDF(*[f"column_{position}" for position in range(len(given))])
-    return numbered.select(*[value(field).alias(field.name) for field in layout.fields])
+    kept = [F.col(f"column_{given.names.index(name)}").alias(name) for name in keep]
+    return numbered.select(*[value(field).alias(field.name) for field in layout.fields], *kept)

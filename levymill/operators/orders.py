@@ -1,5 +1,6 @@
 """Typing the two sales feeds: order lines and the telemetry vendor's export."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,15 +17,16 @@ from levymill.operators.columns import conform
 PAID_STATUSES = ("PAID", "APPROVED", "SUCCESSFUL CHARGE")
 
 
-def normalize_orders(orders: DataFrame) -> DataFrame:
+def normalize_orders(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type raw order lines, under any accepted header spelling, and mark the paid ones.
 
     No line is dropped: a bad date becomes null and a bad amount zero with ``amount_ok`` false.
-    The text they came from stays in ``raw_txn_date`` and ``raw_net_sales``.
+    The text they came from stays in ``raw_txn_date`` and ``raw_net_sales``. Of the columns that are
+    not in the layout, only those to ``keep`` stay.
     """
     amount = parse_decimal("net_sales")
     is_paid = F.upper(trim("txn_status")).isin(*PAID_STATUSES)
-    return conform(orders, ORDERS).withColumns(
+    return conform(orders, ORDERS, keep).withColumns(
         {
             "raw_txn_date": F.col("txn_date"),
             "raw_net_sales": F.col("net_sales"),

@@ -1,5 +1,7 @@
 """Finance's taxability policy: the class sheet, the product rules and single-SKU rulings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +29,12 @@ BY_DEFAULT = "DEFAULT"
 _ANY_CLASS = ""
 
 
-def conform_policy(sheet: DataFrame) -> DataFrame:
+def conform_policy(sheet: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bind a policy sheet to its layout. Raises ``InputError`` if it has no key column at all."""
     present = {header_key(column) for column in sheet.columns}
     if present.isdisjoint(header_key(header) for header in ("product_class", *KEY_HEADERS)):
         raise InputError(f"{POLICY.name} has no class or category column")
-    policy = conform(sheet, POLICY)
+    policy = conform(sheet, POLICY, keep)
     if header_key(COMBINED_KEY_HEADER) in present:
         return policy.withColumn("category", F.lit(None).cast("string"))
     return policy
@@ -74,15 +76,16 @@ def in_class_order(policy_map: DataFrame) -> DataFrame:
     return policy_map.orderBy(*policy_map.columns)
 
 
-def policy_revisions(policy: DataFrame) -> DataFrame:
+def policy_revisions(policy: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each class's rows in the order they were written, marking changes and the current row."""
-    history = Window.partitionBy("class_category").orderBy("last_updated", "sheet_row")
+    history = Window.partitionBy(*per, "class_category").orderBy("last_updated", "sheet_row")
     previous = F.lag("taxability").over(history)
     return (
         with_class_category(policy)
         .where(F.col("class_category").isNotNull())
         .withColumn("taxability", read_taxability("assumed_taxability"))
         .select(
+            *per,
             "sheet_row",
             "class_category",
             F.row_number().over(history).alias("revision_no"),
@@ -97,9 +100,10 @@ def policy_revisions(policy: DataFrame) -> DataFrame:
     )
 
 
-def current_policy(revisions: DataFrame) -> DataFrame:
+def current_policy(revisions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per class with today's ``class_taxability`` and ``class_rule_code``."""
     return revisions.where("is_current").select(
+        *per,
         "class_category",
         F.col("taxability").alias("class_taxability"),
         F.col("rule_code").alias("class_rule_code"),
@@ -158,15 +162,17 @@ def with_winning_rule(catalog: DataFrame, rules: DataFrame, *keep: str) -> DataF
     )
 
 
-def sku_taxability(catalog: DataFrame, rules: DataFrame, class_policy: DataFrame) -> DataFrame:
+def sku_taxability(
+    catalog: DataFrame, rules: DataFrame, class_policy: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
     """Each SKU's final taxability, and which source decided it.
 
     A ruling on the SKU beats the product rules, which beat the policy of its class. A SKU that
-    none of them covers is taxable.
+    none of them covers is taxable. The catalog and policy may hold several states, told apart by
+    their ``per`` columns.
     """
-    ruled = with_winning_rule(
-        with_class_category(catalog), rules, "class_category", "override_taxability", "override_by"
-    )
+    kept = [*per, "class_category", "override_taxability", "override_by"]
+    ruled = with_winning_rule(with_class_category(catalog), rules, *kept)
     overridden = ~is_blank("override_taxability")
     path = first_label(
         {
@@ -185,7 +191,8 @@ def sku_taxability(catalog: DataFrame, rules: DataFrame, class_policy: DataFrame
     rule_code = F.when(path == BY_RULE, F.col("rule.rule_code")).when(
         path == BY_CLASS, F.col("class_rule_code")
     )
-    return lookup_join(ruled, class_policy, "class_category", spread_by=["sku"]).select(
+    return lookup_join(ruled, class_policy, [*per, "class_category"], spread_by=["sku"]).select(
+        *per,
         "sku",
         "class_category",
         taxability.alias("assumed_taxability_final"),

@@ -26,8 +26,7 @@ def workbook_scan(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def workbook_sheet_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet that holds each of the four inputs, in every workbook."""
-    files = Books.open(spark, data_dir).files.select("file_path", "file_bytes")
-    return workbooks.sheet_choices(workbooks.unpack_workbooks(files))
+    return workbooks.sheet_choices(Books.open(spark, data_dir).files)
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from levymill.sources.import_folder import (
     files_of_kind,
 )
 from levymill.sources.tables import Tables
+from levymill.storage import materialize
 
 
 def _table(spark: SparkSession, data_dir: str, layout: layouts.Layout) -> DataFrame:
@@ -44,7 +45,7 @@ def column_map_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's records under the column names that the column map gives their headers."""
     files = _files(spark, data_dir, DEVICE_EXPORT_FILE)
     column_map = _table(spark, data_dir, layouts.COLUMN_MAP)
-    return imports.typed_exports(imports.data_pages(files), column_map)
+    return imports.typed_exports(materialize(imports.data_pages(files)), column_map)
 
 
 def jurisdiction_alias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Large CSV inputs, read with Spark's own reader and bound to a layout by header name."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from levymill.layouts import Layout
+from levymill.layouts import TEXT, Layout
 from levymill.operators.columns import conform
-from levymill.sources.import_folder import decode_path
+from levymill.operators.joins import stacked
+
+# This column is null unless a record has more or fewer fields than its header.
+RAGGED = "_ragged_record"
+MALFORMED_RECORD = "malformed record"
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -19,33 +21,80 @@ CSV_READ_OPTIONS = {
     "enforceSchema": "false",
     # With a null marker that never occurs, an empty field is null and "" stays empty text.
     "nullValue": "\uffff",
+    "columnNameOfCorruptRecord": RAGGED,
+    # Spark can count a record's fields only if it splits all of them.
+    "columnPruning": "false",
 }
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of parts with one header, with every column as text."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+def _file_name() -> Column:
+    """The name of a row's file as plain text. A ``+`` in a name is not a space."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def with_file_name(scan: DataFrame, column: str = "source_file") -> DataFrame:
-    """Stamp each row of a file scan with the name of the file that it came from."""
-    return scan.withColumn(column, decode_path("_metadata.file_name"))
+def mark_ragged(scan: DataFrame) -> DataFrame:
+    """A CSV scan whose ``RAGGED`` column names the file beside the text of the record."""
+    entry = F.struct(_file_name().alias("file_path"), F.col(RAGGED).alias("record"))
+    return scan.withColumn(RAGGED, F.when(F.col(RAGGED).isNotNull(), entry))
 
 
-def read_csv(spark: SparkSession, layout: Layout, *paths: str) -> DataFrame:
-    """An input from CSV, in the layout's declared types. Each path may have its own header.
+def scan_input(
+    spark: SparkSession, layout: Layout, path: str, splittable: bool = False
+) -> DataFrame:
+    """A CSV file, or a folder of parts with one header, as text and with its ``RAGGED`` column.
 
-    Keys stay text, so leading zeros and padding survive. Rows that do not say which file brought
-    them are stamped with the one they are read from.
+    Declare it ``splittable`` if no quoted cell holds a line break; many tasks can then share one
+    file. Rows that do not say which file brought them are stamped with the one they are read from.
     """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", not splittable)
+    scan = reader.csv(path, StructType([*reader.csv(path).schema]).add(RAGGED, TEXT))
+    if "source_file" in layout.columns and "source_file" not in scan.columns:
+        scan = scan.withColumn("source_file", _file_name())
+    return mark_ragged(scan)
+
+
+def ragged_records(rows: DataFrame) -> DataFrame:
+    """The ragged records among marked rows, as quarantine entries."""
+    record = F.regexp_replace(f"{RAGGED}.record", r"\A[\r\n]+|[\r\n]+\z", "")
+    return rows.where(F.col(RAGGED).isNotNull() & _with_a_field(rows)).select(
+        f"{RAGGED}.file_path", F.lit(MALFORMED_RECORD).alias("reason"), record.alias("record")
+    )
+
+
+def _with_a_field(rows: DataFrame) -> Column:
+    """Always true. Spark refuses a CSV scan that asks for ragged records and for no field."""
+    return F.coalesce(F.length(rows[0].cast("string")), F.lit(0)) >= 0
 
-    def read(path: str) -> DataFrame:
-        scan = scan_csv(spark, path)
-        if "source_file" in layout.columns and "source_file" not in scan.columns:
-            scan = with_file_name(scan)
-        return conform(scan, layout)
 
-    return reduce(DataFrame.unionByName, map(read, paths))
+def skip_ragged(rows: DataFrame) -> DataFrame:
+    """The rows that are not marked as ragged."""
+    if RAGGED not in rows.columns:
+        return rows
+    return rows.where(F.isnull(RAGGED) & _with_a_field(rows)).drop(RAGGED)
+
+
+def refuse_ragged(rows: DataFrame) -> DataFrame:
+    """The same rows, but the job fails on one that is marked as ragged, and names it."""
+    if RAGGED not in rows.columns:
+        return rows
+    message = F.concat_ws(": ", f"{RAGGED}.file_path", F.lit(MALFORMED_RECORD), f"{RAGGED}.record")
+    checked = F.isnull(F.assert_true(F.isnull(RAGGED), message))
+    # A later filter that moved ahead of the check could discard the record for its shifted values.
+    # Spark moves none past a condition that depends on the partition.
+    stays_first = F.spark_partition_id() >= 0
+    return rows.where(F.when(stays_first, checked) & _with_a_field(rows)).drop(RAGGED)
+
+
+def read_csv(
+    spark: SparkSession, layout: Layout, *paths: str, splittable: bool = False
+) -> DataFrame:
+    """An input from CSV, in the layout's declared types. Each path may have its own header.
+
+    Keys stay text, so leading zeros and padding survive. A ragged record fails the job, because
+    its values would stand under the wrong columns.
+    """
+    scans = [scan_input(spark, layout, path, splittable) for path in paths]
+    return stacked(*[conform(refuse_ragged(scan), layout) for scan in scans])
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

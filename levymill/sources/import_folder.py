@@ -1,15 +1,18 @@
 """The import folder as a table of files: ``file_path``, ``received_at`` and ``file_bytes``."""
 
-from urllib.parse import unquote, urlsplit
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from levymill import storage
 from levymill.errors import InputError
-from levymill.functions import ColumnOrName
 from levymill.functions.labels import first_label
+from levymill.operators.joins import stacked
+from levymill.sources import file_tree
+
+cloudpickle.register_pickle_by_value(file_tree)
 
 ORDER_FILE = "orders"
 DEVICE_EXPORT_FILE = "device_export"
@@ -25,7 +28,9 @@ NAME_STARTS = {
     CALCULATOR_FILE: "Calculator_",
 }
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_BYTES_PER_TASK = 64 * 1024 * 1024
+# Opening a file takes about as long as reading this much.
+_OPEN_COST_BYTES = 64 * 1024
 
 
 def file_kind() -> Column:
@@ -40,66 +45,45 @@ def files_of_kind(files: DataFrame, kind: str) -> DataFrame:
     return files.where(F.substring_index("file_path", "/", -1).startswith(NAME_STARTS[kind]))
 
 
-def listing_options(kind: str | None) -> dict[str, str]:
-    """Reader options that visit all subfolders and open only the files of one kind."""
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{NAME_STARTS.get(kind, '')}*"}
-
-
-def decode_path(uri: ColumnOrName) -> Column:
-    """A percent-encoded path or name as plain text. A ``+`` in a path is not a space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def _relative_path(spark: SparkSession, uri: ColumnOrName, folder: str) -> Column:
-    root = unquote(urlsplit(storage.qualified_uri(spark, folder)).path).rstrip("/")
-    path = decode_path(F.regexp_replace(uri, r"\A[\w+.-]+:(//[^/]*)?", ""))
-    return F.substr(path, F.lit(len(root) + 2))
-
-
-def as_import_files(scan: DataFrame, folder: str) -> DataFrame:
-    """A ``binaryFile`` scan of a folder, with relative paths and modification times in UTC."""
-    since_epoch = F.unix_micros("modificationTime")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return scan.select(
-        _relative_path(scan.sparkSession, "_metadata.file_path", folder).alias("file_path"),
-        F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
+def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+    """The ``file_path``, ``received_at`` and ``byte_count`` of every file under a folder.
 
-def require_folder(spark: SparkSession, folder: str) -> None:
-    """Raise ``InputError`` if a folder does not exist."""
+    Empty files count, and so do names that start with "_" or ".". The executors do the listing: a
+    task descends through a bounded number of folders, and the rest are dealt out again. The result
+    is stored, so it does not change as files arrive. Raises ``InputError`` if the folder is
+    missing.
+    """
     if not storage.exists(spark, folder):
         raise InputError(f"missing folder: {folder}")
-
-
-def hidden_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """A folder's entries that start with "_", such as ``_refs``. Spark skips them unless named."""
-    return storage.glob(spark, f"{folder}/_*")
-
-
-def _scan(spark: SparkSession, folder: str, kind: str | None) -> DataFrame:
-    require_folder(spark, folder)
-    roots = [folder, *hidden_subfolders(spark, folder)]
-    return spark.read.format("binaryFile").options(**listing_options(kind)).load(roots)
-
-
-def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
-    spark = scan.sparkSession
-    uris = pa.array(storage.input_files(scan), pa.string())
-    listed = spark.createDataFrame(pa.table({"uri": uris}))
-    paths = listed.select(_relative_path(spark, "uri", folder).alias("file_path"))
-    return paths.join(as_import_files(scan, folder), "file_path", "left_anti").withColumns(
-        {"received_at": F.lit(None).cast("timestamp_ntz"), "file_bytes": F.lit(b"")}
-    )
-
-
-def read_empty_files(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    """The files of zero bytes, which Spark lists but never scans. They have no ``received_at``."""
-    return _empty_files(_scan(spark, folder, kind), folder)
+    descent = file_tree.FOLDERS_PER_TASK if recursive else 0
+    list_folders = partial(file_tree.list_folders, storage.qualified_uri(spark, folder), descent)
+    folders, passes = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
+    while True:
+        entries, seen = folders.mapInArrow(list_folders, file_tree.ENTRY_COLUMNS), Observation()
+        passes.append(
+            storage.materialize(entries.observe(seen, F.count_if("is_folder").alias("left")))
+        )
+        if not (recursive and seen.get["left"]):
+            return stacked(*passes).where(~F.col("is_folder")).drop("is_folder")
+        tasks = min(seen.get["left"], spark.sparkContext.defaultParallelism)
+        folders = passes[-1].where("is_folder").repartition(tasks, "file_path")
+
+
+def with_contents(listed: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """Listed files, in a batch or a stream, with their bytes fetched by so many tasks."""
+    fetch = partial(file_tree.fetch_files, storage.qualified_uri(listed.sparkSession, folder))
+    dealt = listed.select("file_path", "received_at").repartition(tasks, "file_path")
+    return dealt.mapInArrow(fetch, "file_path string, received_at timestamp_ntz, file_bytes binary")
+
+
+def read_listed(listed: DataFrame, folder: str) -> DataFrame:
+    """Some of the files from ``list_files``, whole, in as many tasks as their size calls for."""
+    count, cost = listed.agg(F.count("*"), F.sum(F.col("byte_count") + _OPEN_COST_BYTES)).first()
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    return with_contents(listed, folder, max(min(count, cores), (cost or 0) // _BYTES_PER_TASK, 1))
 
 
 def read_import_folder(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    """Every file under a folder, or those of one kind. Raises ``InputError`` if it is missing."""
-    scan = _scan(spark, folder, kind)
-    return as_import_files(scan, folder).unionByName(_empty_files(scan, folder))
+    """Every file under a folder, or those of one kind. No other file is opened."""
+    listed = list_files(spark, folder)
+    return read_listed(files_of_kind(listed, kind) if kind else listed, folder)

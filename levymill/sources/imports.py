@@ -1,5 +1,7 @@
 """Loading the import folder's files into tables: orders, vendor exports and policy sheets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,36 +16,47 @@ from levymill.functions.parsing import (
     parse_iso_date,
     parse_timestamp,
 )
-from levymill.functions.taxability import class_category
-from levymill.functions.text import trim, trimmed_or_null
+from levymill.functions.taxability import class_category, read_taxability
+from levymill.functions.text import is_blank, trim, trimmed_or_null
 from levymill.operators import policy
 from levymill.operators.columns import from_text
 from levymill.operators.joins import lookup_join
 from levymill.sources.import_folder import OTHER_FILE, POLICY_FILE, file_kind
-from levymill.sources.pages import bind_records, csv_pages, records_at, sheet_pages
-from levymill.sources.workbooks import has_extension, is_chosen_sheet, unpack_workbooks
+from levymill.sources.pages import bind_records, records_at, sheet_pages, with_csv_pages
+from levymill.sources.workbooks import has_extension, is_chosen_sheet, unpack, unpack_workbooks
 from levymill.storage import materialize
 
+OTHER_FORMAT = "not a CSV file or workbook"
+
 _LINEAGE = {"file_path": "source_file", "sheet_name": "source_sheet"}
 _VENDOR_TIME_READERS = {"sold_at": parse_timestamp, "order_date": parse_iso_date}
 
 
-def has_known_format() -> Column:
-    """Whether ``file_path`` names a CSV file or a workbook."""
-    return has_extension(".csv") | has_extension(".xlsx")
-
+def data_pages(files: DataFrame, any_date_format: bool = False) -> DataFrame:
+    """The pages of each CSV file and of each workbook's data sheet, from one pass over the files.
 
-def data_pages(files: DataFrame) -> DataFrame:
-    """The pages of each CSV file and of each workbook's data sheet.
-
-    That is the tax-class sheet in a policy workbook and the orders sheet in any other.
+    That is the tax-class sheet in a policy workbook and the orders sheet in any other. A file of
+    another format, or without bytes, has one page with the problem ``OTHER_FORMAT``.
     """
+    content, csv = F.col("file_bytes"), F.col("csv")
+    routed = files.withColumns(
+        {
+            "csv": F.when(has_extension(".csv"), content),
+            "file_bytes": F.when(has_extension(".xlsx"), content),
+        }
+    )
+    no_sheet = F.isnull("sheet_no")
     holds_data = F.when(file_kind() == POLICY_FILE, is_chosen_sheet(layouts.TAX_CLASSES)).otherwise(
         is_chosen_sheet(layouts.ORDERS)
     )
-    sheets = unpack_workbooks(files).where(F.col("problem").isNotNull() | holds_data)
-    from_csv = csv_pages(files)
-    return from_csv.unionByName(sheet_pages(sheets).select(*from_csv.columns))
+    sheets = sheet_pages(unpack(routed, any_date_format).where(no_sheet | holds_data))
+    problem = F.coalesce(csv["problem"], "problem", F.when(csv.isNull() & no_sheet, OTHER_FORMAT))
+    return with_csv_pages(sheets, "csv").select(
+        *files.drop("file_bytes").columns,
+        problem.alias("problem"),
+        "sheet_name",
+        *[F.coalesce(csv[name], name).alias(name) for name in ("header", "records", "malformed")],
+    )
 
 
 def import_manifest(files: DataFrame) -> DataFrame:
@@ -52,21 +65,39 @@ def import_manifest(files: DataFrame) -> DataFrame:
         "file_path",
         file_kind().alias("file_kind"),
         F.length("file_bytes").cast("long").alias("byte_count"),
-        "file_bytes",
+        F.when(file_kind() != OTHER_FILE, F.col("file_bytes")).alias("file_bytes"),
     )
-    wanted = (F.col("file_kind") != OTHER_FILE) & has_known_format()
     readable = F.col("problem").isNull()
-    status = F.when(readable, "readable").otherwise("unreadable")
-    opened = (
-        data_pages(described.where(wanted))
+    statuses = {"readable": readable, "ignored": F.col("problem") == OTHER_FORMAT}
+    status = first_label(statuses, otherwise="unreadable")
+    return (
+        data_pages(described)
         .groupBy("file_path", "file_kind", status.alias("file_status"), "byte_count")
         .agg(
             F.sum(F.when(readable, F.size("records"))).alias("record_count"),
             F.sum(F.when(readable, F.size("malformed"))).alias("malformed_count"),
         )
     )
-    ignored = described.where(~wanted).withColumn("file_status", F.lit("ignored"))
-    return opened.unionByName(ignored.drop("file_bytes"), allowMissingColumns=True)
+
+
+def order_pages_without_copies(files: DataFrame) -> DataFrame:
+    """The pages of order files, where a later file with the same bytes has a ``problem``.
+
+    Of such files the one received first counts, then the first by path. Dates may have any format.
+    """
+    hashed = files.withColumn("content_hash", F.sha2("file_bytes", 256))
+    pages, readable = materialize(data_pages(hashed, any_date_format=True)), F.isnull("problem")
+    first = F.min(F.struct("received_at", "file_path"))["file_path"].alias("first_path")
+    copied = (
+        pages.where(readable)
+        .groupBy("content_hash")
+        .agg(first, F.isnull(sole("file_path")).alias("has_copies"))
+        .where("has_copies")
+    )
+    is_copy = readable & (F.col("file_path") != F.col("first_path"))
+    reason = F.when(is_copy, F.concat(F.lit("copy of "), "first_path"))
+    marked = lookup_join(pages, materialize(copied), "content_hash", spread_by=["file_path"])
+    return marked.withColumn("problem", F.coalesce("problem", reason))
 
 
 def raw_orders(pages: DataFrame) -> DataFrame:
@@ -82,7 +113,7 @@ def typed_orders(pages: DataFrame) -> DataFrame:
         "qty": parse_integer("qty"),
         "net_sales": or_zero(parse_decimal("net_sales")),
     }
-    return raw_orders(pages).withColumns(values).drop("received_at")
+    return raw_orders(pages).withColumns(values)
 
 
 def header_targets(column_map: DataFrame) -> DataFrame:
@@ -97,11 +128,11 @@ def header_mapping(column_map: DataFrame) -> DataFrame:
     return pairs.groupBy("raw_header").agg(sole("target_header").alias("target_header"))
 
 
-def typed_exports(pages: DataFrame, column_map: DataFrame) -> DataFrame:
+def typed_exports(pages: DataFrame, column_map: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Vendor records with their headers renamed through the column map and their values typed.
 
     The map is applied once per distinct header line, not to every record. If several headers fill
-    one column, the leftmost wins.
+    one column, the leftmost wins. The pages are read twice, so store them first.
     """
     positions = (
         pages.select("header")
@@ -114,7 +145,7 @@ def typed_exports(pages: DataFrame, column_map: DataFrame) -> DataFrame:
     )
     located = lookup_join(pages, materialize(positions), "header", spread_by=["file_path"])
     records = records_at(
-        located, {field: F.col(field.name) for field in layouts.VENDOR_FIELDS}, list(_LINEAGE)
+        located, {field: F.col(field.name) for field in layouts.VENDOR_FIELDS}, [*_LINEAGE, *keep]
     )
 
     def typed(field: layouts.Field) -> Column:
@@ -165,3 +196,39 @@ def policy_rows(pages: DataFrame) -> DataFrame:
 def policy_map(pages: DataFrame) -> DataFrame:
     """The taxability map of all policy workbooks, each row naming its workbook."""
     return policy_rows(pages).distinct()
+
+
+def class_rulings(pages: DataFrame) -> DataFrame:
+    """Each class with the last received workbook that lists it, and what that workbook says.
+
+    Ties go to the last path. ``taxability`` is null if the workbook's rows for the class disagree.
+    """
+    arrivals = pages.select(F.col("file_path").alias("source_file"), "received_at").distinct()
+    per_workbook = (
+        policy_rows(pages)
+        .where(~is_blank("class_category"))
+        .groupBy("class_category", "source_file")
+        .agg(
+            sole(read_taxability("assumed_taxability")).alias("taxability"),
+            *[
+                F.min(name).alias(name)
+                for name in ("rule_code", "class_notes", "tax_class_version")
+            ],
+        )
+    )
+    ruling = F.max(F.struct("received_at", *per_workbook.columns[1:])).alias("ruling")
+    latest = per_workbook.join(arrivals, "source_file").groupBy("class_category").agg(ruling)
+    return materialize(latest.select("class_category", "ruling.*"))
+
+
+def ruling_policy(rulings: DataFrame) -> DataFrame:
+    """The clear rulings as a policy sheet, with each class's workbook as its ``policy_source``."""
+    return rulings.where(F.col("taxability").isNotNull()).select(
+        F.col("class_category").alias("product_class"),
+        F.col("taxability").alias("assumed_taxability"),
+        "rule_code",
+        "class_notes",
+        "tax_class_version",
+        F.col("received_at").cast("date").alias("last_updated"),
+        F.col("source_file").alias("policy_source"),
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from levymill.functions.labels import first_label
 from levymill.functions.text import trim
 from levymill.layouts import Field, Layout
-from levymill.sources.workbooks import has_extension
+from levymill.sources.csv_files import MALFORMED_RECORD
 from levymill.sources.xlsx import ROWS_PER_PAGE
 
 # RFC 4180. The possessive quantifiers make matching linear and keep long files off the stack.
@@ -46,10 +46,13 @@ def _trimmed(header: Column) -> Column:
     return F.transform(header, lambda name: trim(name))
 
 
-def csv_pages(files: DataFrame) -> DataFrame:
-    """The pages of every ``.csv`` file, at least one each. Other columns of ``files`` are kept."""
-    text, problem = F.col("text"), F.col("problem")
-    decoded = F.try_validate_utf8(F.col("file_bytes").cast("string"))
+def with_csv_pages(rows: DataFrame, content: str) -> DataFrame:
+    """Replace a column of CSV bytes by a struct of one page, with a row for each and at least one.
+
+    Where the bytes are null, so is the page.
+    """
+    text, problem, header = F.col("csv_text"), F.col("csv_problem"), F.col("csv_header")
+    decoded = F.try_validate_utf8(F.col(content).cast("string"))
     faults = {
         "not UTF-8": text.isNull(),
         "no header": ~text.rlike(r"[^\r\n]"),
@@ -57,11 +60,10 @@ def csv_pages(files: DataFrame) -> DataFrame:
     }
     body = F.regexp_replace(text, rf"\A[\r\n]*+{_RECORD}", "")
     paged = (
-        files.where(has_extension(".csv"))
-        .withColumn("text", F.regexp_replace(decoded, rf"\A{_BYTE_ORDER_MARK}", ""))
-        .withColumn("problem", first_label(faults))
-        .withColumn("header", F.when(problem.isNull(), F.regexp_extract(text, _RECORD, 0)))
-        .withColumn("header", _trimmed(_split_record(F.col("header"))))
+        rows.withColumn("csv_text", F.regexp_replace(decoded, rf"\A{_BYTE_ORDER_MARK}", ""))
+        .withColumns({"csv_problem": first_label(faults), "is_csv": F.col(content).isNotNull()})
+        .withColumn("csv_header", F.when(problem.isNull(), F.regexp_extract(text, _RECORD, 0)))
+        .withColumn("csv_header", _trimmed(_split_record(header)))
         .withColumn(
             "page",
             F.explode_outer(F.when(problem.isNull(), F.regexp_extract_all(body, F.lit(_PAGE), 0))),
@@ -76,16 +78,15 @@ def csv_pages(files: DataFrame) -> DataFrame:
     )
 
     def fits_header(line: Column) -> Column:
-        return F.size(line["cells"]) == F.size("header")
+        return F.size(line["cells"]) == F.size(header)
 
-    return split.select(
-        *files.drop("file_bytes").columns,
-        "problem",
-        F.lit(None).cast("string").alias("sheet_name"),
-        "header",
+    page = F.struct(
+        problem.alias("problem"),
+        header.alias("header"),
         F.filter("lines", fits_header)["cells"].alias("records"),
         F.filter("lines", lambda line: ~fits_header(line))["text"].alias("malformed"),
     )
+    return split.withColumn(content, F.when(F.col("is_csv"), page)).select(*rows.columns)
 
 
 def sheet_pages(workbook_pages: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def quarantine(pages: DataFrame, layout: Layout | None = None) -> DataFrame:
     files = pages.select("file_path", file_problem(layout).alias("reason")).dropna().distinct()
     records = pages.select(
         "file_path",
-        F.lit("malformed record").alias("reason"),
+        F.lit(MALFORMED_RECORD).alias("reason"),
         F.explode("malformed").alias("record"),
     )
     return files.unionByName(records, allowMissingColumns=True)

@@ -1,7 +1,9 @@
-"""Finding a run's inputs in a source folder that mixes CSV, Parquet and workbooks."""
+"""Finding a run's inputs in source folders that mix CSV, Parquet, workbooks and raw exports."""
 
-from functools import cache
-from itertools import product
+import logging
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,72 +11,240 @@ from pyspark.sql import functions as F
 from levymill import layouts, storage
 from levymill.errors import InputError
 from levymill.layouts import Layout
-from levymill.sources.csv_files import read_csv, scan_csv
-from levymill.sources.import_folder import as_import_files
-from levymill.sources.pages import bind_records, missing_headers, sheet_pages
-from levymill.sources.tables import Tables
-from levymill.sources.workbooks import FIRST_SHEET, chosen_sheet, is_chosen_sheet, unpack_workbooks
-
-_ROLES = {layout.name: role for role, layout in layouts.RUN_INPUTS.items()}
+from levymill.operators.columns import find_column
+from levymill.operators.joins import lookup_join, stacked
+from levymill.sinks.versioned import VersionedTable
+from levymill.sources import csv_files, import_folder, imports
+from levymill.sources.csv_files import RAGGED
+from levymill.sources.import_folder import DEVICE_EXPORT_FILE, ORDER_FILE, POLICY_FILE, file_kind
+from levymill.sources.pages import bind_records, missing_headers, quarantine, sheet_pages
+from levymill.sources.tables import Tables, bind
+from levymill.sources.workbooks import has_extension, is_chosen_sheet, unpack_workbooks
 
+log = logging.getLogger(__name__)
 
-def _file_for(paths: list[str], layout: Layout, extension: str) -> str | None:
-    """The file named after an input or its role, in any case; else one named ``*_<that name>``.
+REFERENCE_FOLDER = "_refs"
+QUARANTINE_COLUMNS = "file_path string, reason string, record string"
 
-    If several fit equally well, using just one would silently leave out the others' rows.
+_ROLES = {layout.name: role for role, layout in layouts.RUN_INPUTS.items()}
+_EXPORT_KINDS = {layouts.ORDERS.name: ORDER_FILE, layouts.DEVICE_EXPORTS.name: DEVICE_EXPORT_FILE}
+_FORMATS = (".csv", ".parquet", ".xlsx")
+
+
+def _named_after(paths: Sequence[str], layout: Layout, extension: str) -> list[str]:
+    """The paths named after an input or its role, in any case and with any prefix like ``Q4_``."""
+    names = {layout.name, _ROLES.get(layout.name, layout.name)}
+    endings = tuple(f"{separator}{name}{extension}" for separator in "/_" for name in names)
+    return [path for path in paths if path.lower().endswith(endings)]
+
+
+def _has_any_column(table: DataFrame, layout: Layout) -> bool:
+    columns = table.drop("source_file").columns
+    return any(find_column(columns, field) is not None for field in layout.fields)
+
+
+def _in_any_case(layout: Layout) -> Layout:
+    """A layout that also accepts its own names as headers and tab, with headers in lower case."""
+    fields = [
+        replace(field, headers=tuple(map(str.lower, (*field.headers, field.name))))
+        for field in layout.fields
+    ]
+    return replace(layout, fields=tuple(fields), tabs=(*layout.tabs, layout.name))
+
+
+class _Folder:
+    """The inputs in one folder, or in a single workbook, and what had to be left out of them."""
+
+    def __init__(self, spark: SparkSession, source: str, splittable_csv: bool):
+        self._spark, self._splittable_csv = spark, splittable_csv
+        self._is_workbook = source.lower().endswith(".xlsx")
+        self._entries = storage.glob(spark, source if self._is_workbook else f"{source}/*")
+        self._root = self._entries[0].rpartition("/")[0] if self._entries else source
+        self.left_out: list[DataFrame] = []
+
+    @cached_property
+    def _is_flat(self) -> bool:
+        """Whether the folder plainly holds no exports and no subfolders, so needs no listing."""
+        names = [path.rpartition("/")[2] for path in self._entries]
+        starts = tuple(import_folder.NAME_STARTS[kind] for kind in _EXPORT_KINDS.values())
+        plain = [name.lower().endswith(_FORMATS) and not name.startswith(starts) for name in names]
+        return self._is_workbook or all(plain)
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return import_folder.list_files(self._spark, self._root, recursive=not self._is_flat)
+
+    @cached_property
+    def _places(self) -> list[str]:
+        """Where an input may lie: in the folder itself, or in a reference folder at any depth."""
+        if self._is_flat:
+            return self._entries
+        holder = F.regexp_extract("file_path", rf"\A((?:.*/)?{REFERENCE_FOLDER})/", 1)
+        holders = sorted(self._listing.agg(F.collect_set(F.nullif(holder, F.lit("")))).first()[0])
+        inside = [storage.glob(self._spark, f"{self._root}/{holder}/*") for holder in holders]
+        return [path for paths in (self._entries, *inside) for path in paths]
+
+    def _files_of_kind(self, kind: str) -> DataFrame | None:
+        listed = import_folder.files_of_kind(self._listing, kind)
+        if listed.isEmpty():
+            return None
+        if arrival_log := self._from_files(layouts.ARRIVALS):
+            logged = bind(csv_files.refuse_ragged(arrival_log), layouts.ARRIVALS)
+            times = logged.groupBy("file_path").agg(F.min("received_at").alias("logged_at"))
+            listed = lookup_join(listed, times, "file_path").withColumn(
+                "received_at", F.coalesce("logged_at", "received_at")
+            )
+        return import_folder.read_listed(listed, self._root)
+
+    def _workbooks(self) -> DataFrame | None:
+        paths = [path for path in self._places if path.lower().endswith(".xlsx")]
+        if not paths:
+            return None
+        wanted = F.col("file_path").isin([path[len(self._root) + 1 :] for path in paths])
+        if not self._is_workbook:
+            wanted &= ~file_kind().isin(*_EXPORT_KINDS.values())
+        return import_folder.read_listed(self._listing.where(wanted), self._root)
+
+    @cached_property
+    def _sheets(self) -> DataFrame | None:
+        if not (workbooks := self._workbooks()):
+            return None
+        pages = storage.materialize(sheet_pages(unpack_workbooks(workbooks, any_date_format=True)))
+        self.left_out.append(quarantine(pages))
+        return pages
+
+    def _from_files(self, layout: Layout) -> DataFrame | None:
+        spark = self._spark
+        csv, parquet, bare = (_named_after(self._places, layout, e) for e in (*_FORMATS[:2], ""))
+        stored = [path for path in bare if VersionedTable(spark, path).latest()]
+        if sum(map(bool, (csv, parquet, stored))) > 1:
+            raise InputError(f"{layout.name} comes in several formats: {csv + parquet + stored}")
+        parts = [
+            *[csv_files.scan_input(spark, layout, path, self._splittable_csv) for path in csv],
+            *map(spark.read.parquet, parquet),
+            *[VersionedTable(spark, path).read() for path in stored],
+        ]
+        if len(parts) > 1:
+            # A file that shares only the name, and not one column, is some other table.
+            parts = [part for part in parts if _has_any_column(part, layout)] or parts
+        if len(parts) > 1:
+            return stacked(*[bind(part, layout, keep=[RAGGED] * bool(csv)) for part in parts])
+        return parts[0] if parts else None
+
+    def _from_sheets(self, layout: Layout) -> DataFrame | None:
+        if not self._sheets:
+            return None
+        layout = _in_any_case(layout)
+        pages = self._sheets.withColumn("header", F.transform("header", lambda h: F.lower(h)))
+        usable = pages.where(is_chosen_sheet(layout) & missing_headers(layout).isNull())
+        if usable.isEmpty():
+            return None
+        records = bind_records(usable, layout, keep=["file_path"])
+        if "source_file" in layout.columns:
+            records = records.withColumn("source_file", F.coalesce("source_file", "file_path"))
+        return records.drop("file_path")
+
+    def _order_exports(self) -> DataFrame | None:
+        if self._is_flat or not (files := self._files_of_kind(ORDER_FILE)):
+            return None
+        pages = imports.order_pages_without_copies(files)
+        self.left_out.append(quarantine(pages, layouts.ORDERS))
+        return imports.raw_orders(pages.where(F.col("problem").isNull()))
+
+    def _vendor_exports(self, tables: Tables) -> DataFrame | None:
+        if self._is_flat or not (files := self._files_of_kind(DEVICE_EXPORT_FILE)):
+            return None
+        pages = storage.materialize(imports.data_pages(files))
+        self.left_out.append(quarantine(pages))
+        return imports.typed_exports(pages, tables[layouts.COLUMN_MAP], keep=["received_at"])
+
+    @cached_property
+    def class_rulings(self) -> DataFrame | None:
+        """What the policy workbooks, or failing them any policy tabs, say about each class."""
+        if self._is_flat and not self._workbooks():
+            return None
+        named = None if self._is_workbook else self._files_of_kind(POLICY_FILE)
+        if not (files := named or self._workbooks()):
+            return None
+        pages = storage.materialize(imports.policy_pages(files))
+        if named:
+            self.left_out.append(quarantine(pages))
+        else:
+            # The SKU sheet goes by the same tab name.
+            pages = pages.where(
+                F.isnull("problem") & missing_headers(layouts.TAX_CLASSES).isNotNull()
+            )
+        return imports.class_rulings(pages) if named or not pages.isEmpty() else None
+
+    def find(self, layout: Layout, tables: Tables) -> DataFrame | None:
+        """All that the folder holds of one input, as it is stored."""
+        from_files, exported = self._from_files(layout), None
+        if layout is layouts.POLICY:
+            return from_files or (self.class_rulings and imports.ruling_policy(self.class_rulings))
+        if layout is layouts.ORDERS:
+            exported = self._order_exports()
+        elif layout is layouts.DEVICE_EXPORTS:
+            exported = self._vendor_exports(tables)
+        if from_files and exported:
+            raise InputError(f"{self._root} holds {layout.name} both as a table and as raw exports")
+        if layout is layouts.ORDERS and (from_files or exported) and self._from_sheets(layout):
+            log.warning("The order sheets of the workbooks in %s yield to its files", self._root)
+        return from_files or exported or self._from_sheets(layout)
+
+
+class SourceFolder(Tables):
+    """The inputs in a folder or a single workbook; with several, in the first that has each.
+
+    An input is all the files named after it, such as ``orders.csv``, ``Q4_Orders.csv`` or
+    ``order_details.parquet``, each a file or a folder of parts, or a table that a job has stored.
+    They may lie in the folder or in a ``_refs`` folder at any depth. Sales and policy may instead
+    be raw exports anywhere below. Failing all that, an input is every workbook sheet with its
+    columns. One input in two forms raises ``InputError``, since either choice could lose or double
+    sales.
+
+    A CSV record with too many or too few fields fails the job that reads it. A job that publishes
+    ``quarantine()`` asks for ``set_aside`` instead.
     """
-    names = [name for name in (layout.name, _ROLES.get(layout.name)) if name]
-    for separator, name in product("/_", names):
-        found = [path for path in paths if path.lower().endswith(f"{separator}{name}{extension}")]
-        if len(found) > 1:
-            raise InputError(f"several files could be {layout.name}: {', '.join(found)}")
-        if found:
-            return found[0]
-    return None
-
-
-def _from_workbooks(pages: DataFrame, layout: Layout) -> DataFrame | None:
-    """An input from the first workbook that has its columns, on a tab of its name if possible."""
-    usable = pages.where(is_chosen_sheet(layout) & missing_headers(layout).isNull())
-    unnamed = chosen_sheet(layout.tabs)["chosen_by"] == FIRST_SHEET
-    best = usable.agg(F.min_by("file_path", F.struct(unnamed, "file_path"))).first()[0]
-    return bind_records(usable.where(F.col("file_path") == best), layout) if best else None
 
-
-def _entries(spark: SparkSession, source: str) -> list[str]:
-    return storage.glob(spark, source if source.lower().endswith(".xlsx") else f"{source}/*")
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str | Sequence[str],
+        *,
+        set_aside: bool = False,
+        splittable_csv: bool = False,
+    ):
+        sources = [source] if isinstance(source, str) else source
+        self._spark = spark
+        self._folders = [_Folder(spark, path, splittable_csv) for path in sources]
+        self.unsifted = Tables(self._first_found)
+        sift = csv_files.skip_ragged if set_aside else csv_files.refuse_ragged
+        super().__init__(lambda t: sift(self.unsifted.as_stored(t)) if t in self.unsifted else None)
+
+    def _first_found(self, layout: Layout) -> DataFrame | None:
+        return next(filter(None, (folder.find(layout, self) for folder in self._folders)), None)
+
+    def class_rulings(self) -> DataFrame | None:
+        """Each class's deciding policy workbook and what it says, if there are such workbooks."""
+        return next(filter(None, (folder.class_rulings for folder in self._folders)), None)
+
+    def quarantine(self, *inputs: Layout) -> DataFrame:
+        """The files and records left out so far, and these inputs' ragged records, with reasons."""
+        opened = [self.unsifted.as_stored(layout) for layout in inputs if layout in self]
+        return stacked(
+            self._spark.createDataFrame([], QUARANTINE_COLUMNS).limit(0),
+            *[csv_files.ragged_records(rows) for rows in opened if RAGGED in rows.columns],
+            *[entries for folder in self._folders for entries in folder.left_out],
+        )
 
 
 def read_workbooks(spark: SparkSession, source: str) -> DataFrame:
-    """The ``.xlsx`` files directly in a folder, or a single one, whatever their names."""
-    entries = _entries(spark, source)
-    if not entries:
+    """The ``.xlsx`` files in a folder and below it, or a single one, whatever their names."""
+    if not source.lower().endswith(".xlsx"):
+        listed = import_folder.list_files(spark, source).where(has_extension(".xlsx"))
+        return import_folder.read_listed(listed, source)
+    if not (found := storage.glob(spark, source)):
         raise InputError(f"nothing found at {source}")
-    scan = spark.read.load(source, format="binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]")
-    return as_import_files(scan, entries[0].rpartition("/")[0])
-
-
-def open_source_folder(spark: SparkSession, source: str) -> Tables:
-    """The inputs in a folder, or in a single workbook.
-
-    Each input is taken from its CSV file, else its Parquet file, else a workbook sheet. A file may
-    also be a folder of parts. ``orders.csv``, ``order_details.csv`` and ``Q4_Orders.csv`` all name
-    the orders.
-    """
-    paths = _entries(spark, source)
-    has_workbooks = any(path.lower().endswith(".xlsx") for path in paths)
-
-    @cache
-    def workbook_pages() -> DataFrame:
-        return storage.materialize(sheet_pages(unpack_workbooks(read_workbooks(spark, source))))
-
-    def find(layout: Layout) -> DataFrame | None:
-        if path := _file_for(paths, layout, ".csv"):
-            return read_csv(spark, layout, path) if layout.name in _ROLES else scan_csv(spark, path)
-        if path := _file_for(paths, layout, ".parquet"):
-            return spark.read.parquet(path)
-        if has_workbooks and layout.name in _ROLES:
-            return _from_workbooks(workbook_pages(), layout)
-        return None
-
-    return Tables(find)
+    folder, _, name = found[0].rpartition("/")
+    listed = import_folder.list_files(spark, folder, recursive=False)
+    return import_folder.read_listed(listed.where(F.col("file_path") == name), folder)

@@ -1,6 +1,6 @@
 """The input tables of a run, opened on first use and checked against their layouts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,11 @@ def table_path(folder: str, layout: Layout) -> str:
     return f"{folder}/{layout.name}.parquet"
 
 
+def bind(table: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+    """A stored table under the columns of its layout, followed by any to ``keep``."""
+    return conform_policy(table, keep) if layout is POLICY else conform(table, layout, keep)
+
+
 class Tables:
     """Input tables by layout: ``tables[ORDERS]`` has exactly the columns of ``ORDERS``.
 
@@ -42,9 +47,9 @@ class Tables:
 
         return cls(find)
 
-    def with_frames(self, **frames: DataFrame) -> Self:
+    def with_frames(self, **frames: DataFrame) -> "Tables":
         """The same tables, except for those given here."""
-        return type(self)(
+        return Tables(
             lambda layout: frames[layout.name] if layout.name in frames else self._open(layout)
         )
 
@@ -64,8 +69,7 @@ class Tables:
         return table
 
     def __getitem__(self, layout: Layout) -> DataFrame:
-        table = self.as_stored(layout)
-        return conform_policy(table) if layout is POLICY else conform(table, layout)
+        return bind(self.as_stored(layout), layout)
 
     def require(self, *layouts: Layout) -> None:
         """Raise one ``InputError`` that names every missing table and column."""

@@ -5,6 +5,7 @@ into pages, each a bounded run of one sheet's rows together with that sheet's he
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -31,14 +32,21 @@ def has_extension(extension: str) -> Column:
     return F.lower("file_path").endswith(extension)
 
 
-def unpack_workbooks(files: DataFrame) -> DataFrame:
-    """The pages of every ``.xlsx`` file. A damaged file gives one row that has a ``problem``."""
-    workbooks = files.where(has_extension(".xlsx"))
-    schema = StructType([*workbooks.drop("file_bytes").schema, *StructType.fromDDL(_PAGE_COLUMNS)])
-    pages = workbooks.mapInArrow(xlsx.unpack_batches, schema)
+def unpack(files: DataFrame, any_date_format: bool = False, with_rows: bool = True) -> DataFrame:
+    """Each row's ``file_bytes`` as workbook pages. A row without bytes passes as one blank page."""
+    schema = StructType([*files.drop("file_bytes").schema, *StructType.fromDDL(_PAGE_COLUMNS)])
+    unpacking = partial(xlsx.unpack_batches, any_date_format=any_date_format, with_rows=with_rows)
+    pages = files.mapInArrow(unpacking, schema)
     return pages.withColumn("sheet_name", F.get("sheet_names", F.col("sheet_no") - 1))
 
 
+def unpack_workbooks(
+    files: DataFrame, any_date_format: bool = False, with_rows: bool = True
+) -> DataFrame:
+    """The pages of every ``.xlsx`` file. A damaged file gives one row that has a ``problem``."""
+    return unpack(files.where(has_extension(".xlsx")), any_date_format, with_rows)
+
+
 def chosen_sheet(tabs: Sequence[str]) -> Column:
     """The ``sheet_no`` among ``sheet_names`` that holds an input, and how it was ``chosen_by``.
 
@@ -71,17 +79,16 @@ def is_chosen_sheet(layout: Layout) -> Column:
     return F.col("sheet_no") == chosen_sheet(layout.tabs)["sheet_no"]
 
 
-def sheet_choices(pages: DataFrame, inputs: Mapping[str, Layout] = RUN_INPUTS) -> DataFrame:
+def sheet_choices(files: DataFrame, inputs: Mapping[str, Layout] = RUN_INPUTS) -> DataFrame:
     """One row per intact workbook and input role, with the sheet chosen for it and why."""
     choices = [
         chosen_sheet(layout.tabs).withField("input_role", F.lit(role))
         for role, layout in inputs.items()
     ]
     return (
-        pages.where(F.col("sheet_no") == 1)
-        .select("file_path", "sheet_names")
-        .distinct()
-        .select("*", F.inline(F.array(*choices)))
+        unpack_workbooks(files.select("file_path", "file_bytes"), with_rows=False)
+        .where(F.col("sheet_no") == 1)
+        .select("file_path", "sheet_names", F.inline(F.array(*choices)))
         .withColumn("sheet_name", F.get("sheet_names", F.col("sheet_no") - 1))
         .select("file_path", "input_role", "sheet_name", "chosen_by")
     )

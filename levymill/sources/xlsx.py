@@ -1,12 +1,14 @@
-"""Unpacking of ``.xlsx`` files into rows of text, the one step that runs in Python on executors.
+"""Unpacking of ``.xlsx`` files into rows of text, in Python on the executors.
 
 The module imports nothing from the package, so it can be sent to executors by value.
 """
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from math import floor
@@ -19,6 +21,9 @@ import pyarrow as pa
 SERIAL_EPOCH = datetime(1899, 12, 30)
 DATE_FORMAT_ID = "14"
 DATETIME_FORMAT_ID = "22"
+OTHER_DATE_FORMAT_IDS = ("15", "16", "17")
+# Workbooks in the 1904 date system count from here instead.
+LATER_EPOCH = datetime(1904, 1, 1)
 MAX_COLUMNS = 16_384
 
 ROWS_PER_PAGE = 2_000
@@ -57,22 +62,34 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def _number_cell(stored: str, format_id: str | None) -> tuple[str, str]:
+def _built_in_equivalent(format_code: str) -> str | None:
+    """The built-in format that shows as much of a moment as a custom one, if that shows a date."""
+    symbols = set(re.sub(r'"[^"]*"|\[[^\]]*\]|[\\_*].', "", format_code).lower())
+    if symbols.isdisjoint("yd"):
+        return None
+    return DATE_FORMAT_ID if symbols.isdisjoint("hs") else DATETIME_FORMAT_ID
+
+
+def _number_cell(stored: str, format_id: str | None, epoch: datetime) -> tuple[str, str]:
     try:
         if format_id == DATE_FORMAT_ID:
-            return (SERIAL_EPOCH + timedelta(days=floor(float(stored)))).date().isoformat(), "date"
+            return (epoch + timedelta(days=floor(float(stored)))).date().isoformat(), "date"
         if format_id == DATETIME_FORMAT_ID:
             seconds = floor(float(stored) * 86_400 + 0.5)
-            return (SERIAL_EPOCH + timedelta(seconds=seconds)).isoformat(" "), "datetime"
+            return (epoch + timedelta(seconds=seconds)).isoformat(" "), "datetime"
     except OverflowError:
         return stored, "number"
     return stored, "number"
 
 
 class Workbook:
-    """An open workbook. ``sheets`` lists each tab's name and archive member, in tab order."""
+    """An open workbook. ``sheets`` lists each tab's name and archive member, in tab order.
 
-    def __init__(self, content: bytes):
+    A number is a date under the two common built-in formats, or with ``any_date_format`` under
+    every format that shows one, in the workbook's own date system.
+    """
+
+    def __init__(self, content: bytes, any_date_format: bool = False):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book_part = self._links("")["officeDocument"]
         book, links = self._parse(book_part), self._links(book_part)
@@ -87,8 +104,15 @@ class Workbook:
             raise ValueError("the workbook has no sheets")
         strings = self._parse(links.get("sharedStrings")).iter(f"{self._ns}si")
         self._strings = [self._text(item) for item in strings]
-        styles = self._parse(links.get("styles")).iterfind(f"{self._ns}cellXfs/{self._ns}xf")
-        self._formats = {str(number): xf.get("numFmtId") for number, xf in enumerate(styles)}
+        styles, self._epoch, read_as = self._parse(links.get("styles")), SERIAL_EPOCH, {}
+        if any_date_format:
+            read_as = dict.fromkeys(OTHER_DATE_FORMAT_IDS, DATE_FORMAT_ID)
+            for custom in styles.iterfind(f"{self._ns}numFmts/{self._ns}numFmt"):
+                read_as[custom.get("numFmtId")] = _built_in_equivalent(custom.get("formatCode", ""))
+            if any(p.get("date1904") in ("1", "true") for p in book.iter(f"{self._ns}workbookPr")):
+                self._epoch = LATER_EPOCH
+        ids = [xf.get("numFmtId") for xf in styles.iterfind(f"{self._ns}cellXfs/{self._ns}xf")]
+        self._formats = {str(number): read_as.get(own, own) for number, own in enumerate(ids)}
 
     def _parse(self, part: str | None) -> Element:
         return ElementTree.fromstring(self._archive.read(part)) if part else Element("absent")
@@ -114,7 +138,7 @@ class Workbook:
             case "s" if stored:
                 return self._strings[int(stored)], "text"
             case "n" if stored:
-                return _number_cell(stored, self._formats.get(cell.get("s", "0")))
+                return _number_cell(stored, self._formats.get(cell.get("s", "0")), self._epoch)
             case "b" if stored:
                 return "TRUE" if stored in ("1", "true") else "FALSE", "boolean"
             case "e":
@@ -141,11 +165,17 @@ class Workbook:
                     yield row_no, [value for value, _ in cells], [kind for _, kind in cells]
 
 
-def workbook_pages(content: bytes) -> list[dict]:
-    """A workbook as pages of rows, at least one per sheet; a damaged one gives only its problem."""
+def workbook_pages(content: bytes | None, any_date_format: bool, with_rows: bool) -> list[dict]:
+    """A workbook as pages of rows, at least one per sheet; a damaged one gives only its problem.
+
+    Without rows, they are still read to find any damage, but none is held. No content gives one
+    blank page.
+    """
+    if content is None:
+        return [{"rows": []}]
     try:
-        workbook = Workbook(content)
-        sheets = [list(workbook.rows(part)) for _, part in workbook.sheets]
+        workbook, held = Workbook(content, any_date_format), None if with_rows else 0
+        sheets = [list(deque(workbook.rows(part), held)) for _, part in workbook.sheets]
     except _DAMAGE as error:
         return [{"problem": f"damaged workbook: {error}", "rows": []}]
     return [
@@ -160,12 +190,14 @@ def workbook_pages(content: bytes) -> list[dict]:
     ]
 
 
-def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unpack_batches(
+    batches: Iterator[pa.RecordBatch], any_date_format: bool, with_rows: bool
+) -> Iterator[pa.RecordBatch]:
     """Replace ``file_bytes`` by the columns of its pages, keeping output batches bounded."""
     for batch in batches:
         origins, pages, row_count = [], [], 0
         for position, content in enumerate(batch["file_bytes"]):
-            for page in workbook_pages(content.as_py()):
+            for page in workbook_pages(content.as_py(), any_date_format, with_rows):
                 origins.append(position)
                 pages.append(page)
                 row_count += len(page["rows"])

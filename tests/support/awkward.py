@@ -298,6 +298,8 @@ def awkward_rows(seed):
             for path, content in awkward_files().items()
         ],
         "column_map": [{"raw_header": None}, {"raw_header": "Unsent", "target_header": "extra"}],
+        "return_form_layout": [{"line_no": -1, "terms": [None]}],
+        "portal_columns": [{"column_no": 20, "upload_header": "state ", "components": ["ÄUSSERE"]}],
     }
     for name in ("device_exports", "sku_tax_class", "machine_map", "jurisdiction_rates"):
         rows[name] += rows[name][:10]

@@ -54,6 +54,15 @@ def read_only_csv(folder):
         return list(csv.reader(file))
 
 
+def csv_records(folder):
+    """The records of all the CSV parts in a folder, sorted and without their headers."""
+    records = []
+    for path in Path(folder).glob("*.csv"):
+        with open(path, newline="", encoding="utf-8") as file:
+            records += list(csv.reader(file))[1:]
+    return sorted(records)
+
+
 def lay_out(files, folder):
     """Write import files under a folder, dated with their arrival, and return it as text."""
     for file in files:

@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from datetime import date
 from xml.sax.saxutils import escape, quoteattr
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -17,24 +18,26 @@ def _links(*targets):
     return f'<Relationships xmlns="{PACKAGE}">{"".join(items)}</Relationships>'
 
 
+def _cell(place, value):
+    if isinstance(value, date):
+        return f'<c r="{place}" s="3"><v>{(value - date(1899, 12, 30)).days}</v></c>'
+    return f'<c r="{place}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+
+
 def _sheet_data(rows):
     if isinstance(rows, str):
         return rows
     lines = []
     for row_no, row in enumerate(rows, start=1):
-        cells = [
-            f'<c r="{chr(65 + n)}{row_no}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-            for n, value in enumerate(row)
-            if value is not None
-        ]
+        cells = [_cell(f"{chr(65 + n)}{row_no}", v) for n, v in enumerate(row) if v is not None]
         lines.append(f'<row r="{row_no}">{"".join(cells)}</row>')
     return "".join(lines)
 
 
 def workbook(sheets, shared_strings=""):
-    """The bytes of a workbook. A sheet is a list of rows of text, or the XML of its rows.
+    """The bytes of a workbook. A sheet is a list of rows of text and dates, or the XML of its rows.
 
-    Style 1 shows a number as a date and style 2 as a date with a time.
+    Style 1 shows a number as a date, style 2 as a date with a time, and style 3 in a custom format.
     """
     tabs = [f'<sheet name={quoteattr(name)} r:id="rId{n}"/>' for n, name in enumerate(sheets)]
     # Members are numbered against the tab order, so that a reader has to follow the links.
@@ -51,8 +54,9 @@ def workbook(sheets, shared_strings=""):
             ("sharedStrings", "/xl/sharedStrings.xml"),
         ),
         "xl/styles.xml": (
-            f'<styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
-            '<xf numFmtId="22"/></cellXfs></styleSheet>'
+            f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd"/>'
+            '</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="22"/>'
+            '<xf numFmtId="164"/></cellXfs></styleSheet>'
         ),
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared_strings}</sst>',
     }

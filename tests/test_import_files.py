@@ -14,7 +14,7 @@ from levymill.jobs import loads
 from levymill.queries import imports, sheet_steps
 from levymill.sinks.results import read_table
 from levymill.sources.import_folder import read_import_folder
-from levymill.sources.pages import csv_pages
+from levymill.sources.imports import data_pages
 from levymill.sources.tables import Tables
 from tests.support import by_hand
 from tests.support.awkward import write_awkward_tables
@@ -52,7 +52,7 @@ def stored(spark, folder, name):
 
 
 def test_a_folder_reads_as_the_files_that_were_put_in_it(spark, files, folder):
-    expected = [(f.path, f.received_at if f.content else None, f.content) for f in files]
+    expected = [(f.path, f.received_at, f.content) for f in files]
     assert_same_rows(bag(read_import_folder(spark, folder)), expected)
 
 
@@ -76,14 +76,14 @@ def test_csv_splitting_undoes_what_a_standard_writer_does(spark):
         csv.writer(text, quoting=quoting).writerows([["h"] * width, *records])
         written.append((f"{number}.csv", text.getvalue().encode()))
         expected[f"{number}.csv"] = records
-    pages = csv_pages(frame(spark, "file_path string, file_bytes binary", *written))
+    pages = data_pages(frame(spark, "file_path string, file_bytes binary", *written))
     assert {page.file_path: page.records for page in pages.collect()} == expected
 
 
 def test_a_huge_quoted_cell_is_read_whole(spark):
     cell = 'say "hi",\n' * 200_000
     content = 'note\n"{}"\n'.format(cell.replace('"', '""')).encode()
-    pages = csv_pages(frame(spark, "file_path string, file_bytes binary", ("a.csv", content)))
+    pages = data_pages(frame(spark, "file_path string, file_bytes binary", ("a.csv", content)))
     assert pages.first().records == [[cell]]
 
 

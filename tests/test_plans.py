@@ -11,6 +11,8 @@ from levymill.functions.text import WHITE_SPACE
 from levymill.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
 from levymill.plans.books import Books
 from levymill.queries import facts, feeds, filing, sign_off, stated_sql
+from levymill.sinks.results import write_table
+from levymill.sources.imports import import_manifest
 from tests.support.frames import assert_matches_sql, open_duckdb
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -60,6 +62,20 @@ def test_a_summary_reads_only_the_columns_it_needs(spark, small_dir):
     assert read == ["txn_date", "device_number", "sku", "net_sales", "txn_status"]
 
 
+def test_the_manifest_scans_the_files_once(spark, small_dir):
+    plan = plan_of(import_manifest(Books.open(spark, small_dir).files))
+    assert len(re.findall("FileScan.*file_bytes", plan)) == 1
+
+
+def test_a_lookup_is_computed_and_measured_once(spark, small_dir, configure):
+    configure({BROADCAST_LIMIT_SETTING: "100000"})
+    lookups, jobs = Books.open(spark, small_dir).lookups, spark.sparkContext.statusTracker()
+    assert "machine_map" not in plan_of(lookups.stays)
+    last_job = max(jobs.getJobIdsForGroup())
+    assert fits_broadcast(lookups.stays)
+    assert max(jobs.getJobIdsForGroup()) == last_job
+
+
 def test_a_period_filter_reaches_the_scan(spark, small_dir):
     plan = plan_of(feeds.local_date_filter(spark, small_dir))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(sold_at", plan)
@@ -101,17 +117,17 @@ def skewed_join(spark, configure):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000)
     lines = spark.range(90_000, numPartitions=6).select("id", key).toDF("line_id", "k")
     lookup = spark.range(5_000).groupBy(F.col("id").alias("k")).count()
-    return lookup_join(lines, lookup, "k")
+    return lambda: lookup_join(lines, lookup, "k")
 
 
 def test_a_hot_key_is_dealt_over_several_tasks(skewed_join, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    per_task = skewed_join.groupBy(F.spark_partition_id()).agg(F.sum("count")).collect()
+    per_task = skewed_join().groupBy(F.spark_partition_id()).agg(F.sum("count")).collect()
     assert sum(rows for _, rows in per_task) == 90_000
     assert max(rows for _, rows in per_task) < 10_000
 
 
-def test_adaptive_execution_can_split_a_hot_key_further(skewed_join, configure):
+def test_adaptive_execution_splits_the_hot_key_and_copies_no_other(skewed_join, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -119,8 +135,9 @@ def test_adaptive_execution_can_split_a_hot_key_further(skewed_join, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         }
     )
-    assert skewed_join.toArrow().num_rows == 90_000
-    assert "skew=true" in plan_of(skewed_join)
+    joined = skewed_join()
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(joined) and "explode([0])" in plan_of(joined)
 
 
 def test_working_tables_go_to_the_shared_folder(spark):
@@ -128,6 +145,17 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert storage.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_working_tables_are_released(spark, tmp_path):
+    outer, source = storage.materialize(spark.range(1)), write_table(
+        spark.range(1), tmp_path, "own"
+    )
+    with storage.working_tables():
+        inner = storage.materialize(outer).inputFiles()
+    storage.release(source)
+    assert not any(storage.exists(spark, file) for file in inner)
+    assert outer.count() == 1 and not source.isEmpty()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
