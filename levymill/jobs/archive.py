@@ -9,24 +9,33 @@ Under the archive's path lie::
 Every archived row names its ``release``, which leads to the lookups that it was taxed with.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from levymill import layouts, storage
+from levymill.errors import InputError
 from levymill.functions.aggregates import total
 from levymill.functions.periods import UNDATED_PERIOD, filing_period
 from levymill.plans import facts
 from levymill.plans.books import Books
 from levymill.reports.summaries import jurisdiction_summary
 from levymill.session import run_together
-from levymill.sinks.quarter_folders import QUARTER, file_by_quarter, leave_empty, read_quarters
+from levymill.sinks.quarter_folders import (
+    QUARTER,
+    file_by_quarter,
+    leave_empty,
+    quarter_folder,
+    read_quarters,
+)
 from levymill.sources.tables import table_path
 
 ARCHIVED_LOOKUPS = (layouts.TAX_CLASSES, layouts.MACHINE_MAP, layouts.RATES, layouts.JURISDICTIONS)
+_LABEL = rf"\d+_Q[1-4]|{UNDATED_PERIOD}"
 
 
 def release_folder(path: str, release: str) -> str:
@@ -34,7 +43,10 @@ def release_folder(path: str, release: str) -> str:
     return f"{path}/releases/{release}"
 
 
-def _store_release(books: Books, folder: str) -> None:
+def store_release(books: Books, path: str, version_tag: str) -> str:
+    """Keep the lookups and parameters of a run in an archive, and give the name of that release."""
+    release = f"{version_tag}-{uuid.uuid4().hex[:8]}"
+    folder = release_folder(path, release)
     copies = [
         partial(books.tables[layout].write.parquet, table_path(folder, layout))
         for layout in ARCHIVED_LOOKUPS
@@ -42,6 +54,7 @@ def _store_release(books: Books, folder: str) -> None:
     ]
     run_together(books.spark, *copies)
     storage.create_text(books.spark, f"{folder}/parameters.json", books.settings.to_json())
+    return release
 
 
 def archive_quarters(
@@ -49,28 +62,29 @@ def archive_quarters(
 ) -> DataFrame:
     """Archive the component fact by the quarter of each sale; return the whole archived fact.
 
-    With ``quarters``, only those are replaced. Undated lines go under ``undated``. Sale dates
-    decide the folder, not the clock, so a rerun in a later quarter files them in the same place.
+    By default the quarters that have sales in the books are replaced, each as a whole, and no other
+    is touched. With ``quarters``, exactly those are replaced, and one without sales becomes empty.
+    Undated lines go under ``undated``. Sale dates decide the folder, not the clock.
     """
     books.tables.require(*layouts.RUN_INPUTS.values())
-    release = f"{version_tag}-{uuid.uuid4().hex[:8]}"
-    _store_release(books, release_folder(path, release))
-
-    wanted = F.lit(True) if quarters is None else F.col(QUARTER).isin(list(quarters))
+    if unknown := [label for label in quarters or () if not re.fullmatch(_LABEL, label)]:
+        raise InputError(*[f"{label!r} is not a quarter such as 2025_Q4" for label in unknown])
     fact = books.component_fact.select(
         *facts.COMPONENT_COLUMNS,
-        F.lit(release).alias("release"),
-        F.coalesce(filing_period("txn_date"), F.lit(UNDATED_PERIOD)).alias(QUARTER),
+        F.lit(store_release(books, path, version_tag)).alias("release"),
+        quarter_folder(filing_period("txn_date")),
     )
-    file_by_quarter(fact.where(wanted), path, "fact")
-    archived = read_quarters(books.spark, path, "fact", fact.schema)
-    summary = storage.materialize(
-        jurisdiction_summary(archived.where(wanted), "tax_total", per=[QUARTER, "release"])
+    wanted = fact if quarters is None else fact.where(F.col(QUARTER).isin(list(quarters)))
+    seen, labels = Observation(), F.concat_ws(" ", F.collect_set(QUARTER))
+    file_by_quarter(wanted.observe(seen, labels.alias("filled")), path, "fact")
+    filled = seen.get["filled"].split()
+
+    renewed = read_quarters(books.spark, path, "fact", fact.schema).where(
+        F.col(QUARTER).isin(filled)
     )
-    file_by_quarter(summary, path, "summary")
-    # A folder that got no lines this time still holds those of an earlier release.
-    outdated = summary.where(F.col("release") != release).select(QUARTER).distinct().collect()
-    for (quarter,) in outdated:
+    summary = jurisdiction_summary(renewed, "tax_total", per=[QUARTER, "release"])
+    file_by_quarter(storage.materialize(summary), path, "summary")
+    for quarter in set(quarters or ()) - set(filled):
         leave_empty(fact, path, "fact", quarter)
         leave_empty(summary, path, "summary", quarter)
     return read_quarters(books.spark, path, "fact", fact.schema)

@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from levymill import storage
+from levymill.functions import ColumnOrName
+from levymill.functions.periods import UNDATED_PERIOD
 
 QUARTER = "archive_folder"
 
 
+def quarter_folder(quarter: ColumnOrName) -> Column:
+    """The ``archive_folder`` of a quarter's label. Rows without one go under ``undated``."""
+    return F.coalesce(quarter, F.lit(UNDATED_PERIOD)).alias(QUARTER)
+
+
 def file_by_quarter(rows: DataFrame, path: str, content: str, per: Sequence[str] = ()) -> None:
     """Write rows under their ``archive_folder``, with a subfolder for each ``per`` column.
 

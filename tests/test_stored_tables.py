@@ -19,7 +19,7 @@ from levymill.reports import feed_quality
 from levymill.settings import Settings
 from levymill.sinks.results import read_table
 from levymill.sinks.versioned import VersionedTable
-from levymill.sources.source_folder import open_source_folder
+from levymill.sources.source_folder import SourceFolder
 from levymill.sources.tables import Tables
 from tests.support.failures import Stopped, stopping_before_publishing
 from tests.support.folders import SAMPLE_INPUTS, data_files, read_only_csv, write_csv_inputs
@@ -96,7 +96,7 @@ def test_corrections_add_up_and_an_abandoned_one_leaves_no_trace(spark, tmp_path
     def correction(component, rate):
         return RateCorrection("80124", component, Decimal(rate), date(2025, 1, 1), date(2026, 1, 1))
 
-    books = Books(open_source_folder(spark, write_csv_inputs(tmp_path / "in", **SAMPLE_INPUTS)))
+    books = Books(SourceFolder(spark, write_csv_inputs(tmp_path / "in", **SAMPLE_INPUTS)))
     rates, store = books.tables[layouts.RATES], FactStore(spark, str(tmp_path / "out"))
     store.store(books)
     with stopping_before_publishing("sales_tax_fact"), pytest.raises(Stopped):
@@ -177,15 +177,35 @@ def test_one_quarter_is_replaced_alone_and_can_be_reproduced(spark, books, tmp_p
     assert summary.agg(F.sum("line_count")).first()[0] == quarter.count()
 
 
-def test_a_line_whose_date_is_fixed_leaves_the_undated_folder(spark, tmp_path):
-    def archived_with(first_date):
-        header, first, *rest = SAMPLE_INPUTS["orders"]
-        inputs = SAMPLE_INPUTS | {"orders": [header, [first_date, *first[1:]], *rest]}
-        books = Books(open_source_folder(spark, write_csv_inputs(tmp_path / first_date, **inputs)))
-        return bag(archive.archive_quarters(books, f"{tmp_path}/archive", "v1"), "archive_folder")
-
-    assert archived_with("unknown") == {("undated",): 1, ("2025_Q4",): 3}
-    assert archived_with("2025-10-01") == {("2025_Q4",): 4}
+@pytest.fixture
+def archive_sample(spark, tmp_path):
+    """Archive the sample's first lines under the given dates, and count the lines by folder."""
+
+    def run(*days, quarters=None):
+        header, *lines = SAMPLE_INPUTS["orders"]
+        orders = [header, *[[day, *line[1:]] for day, line in zip(days, lines, strict=False)]]
+        source = write_csv_inputs(tmp_path / "-".join(days), **SAMPLE_INPUTS | {"orders": orders})
+        books, path = Books(SourceFolder(spark, source)), f"{tmp_path}/archive"
+        return bag(archive.archive_quarters(books, path, "v1", quarters), "archive_folder")
+
+    return run
+
+
+def test_archiving_the_next_quarter_leaves_the_last_untouched(archive_sample, tmp_path):
+    archive_sample("2025-09-29", "2025-09-30")
+    third = data_files(tmp_path / "archive/archive_folder=2025_Q3")
+    assert {path.parent.name for path in third} == {"content=fact", "content=summary"}
+    assert archive_sample("2025-10-01") == {("2025_Q3",): 2, ("2025_Q4",): 1}
+    assert data_files(tmp_path / "archive/archive_folder=2025_Q3") == third
+
+
+def test_a_named_folder_is_replaced_whole_even_by_nothing(archive_sample):
+    assert archive_sample("unknown", "2025-10-01") == {("undated",): 1, ("2025_Q4",): 1}
+    mended = archive_sample("2025-10-01", "2025-10-01", quarters=["2025_Q4", "undated"])
+    assert mended == {("2025_Q4",): 2}
+    assert not archive_sample("2025-01-01", quarters=["2025_Q4"])
+    with pytest.raises(InputError, match="not a quarter"):
+        archive_sample("2025-01-01", quarters=["../elsewhere"])
 
 
 def test_the_return_is_exported_per_period_of_its_frequency(spark, small_dir, tmp_path):
