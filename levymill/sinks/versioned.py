@@ -8,9 +8,9 @@ A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,10 @@ from pyspark.sql.types import StructType
 
 from levymill import storage
 from levymill.errors import InputError
-from levymill.operators.joins import upserted
+from levymill.operators.joins import stacked, upserted
+
+# This many appended folders of one generation are merged into one of the next.
+MERGED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -29,15 +32,29 @@ class Version:
     tag: str | None
     schema: dict
     folders: list[str]
+    view: str | None = None
 
 
 class VersionedTable:
-    """The table under ``path``, optionally partitioned by one column of few values."""
+    """The table under ``path``, optionally partitioned by one column of few values.
+
+    A writer may give a ``view``: a query over the stored ``{rows}``, whose result readers then get.
+    ``options`` go to the Parquet writer.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        view: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._view = view
+        self._options = options or {}
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
@@ -47,7 +64,15 @@ class VersionedTable:
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        newest = storage.count_matches(self.spark, f"{self.path}/versions/*.json")
+
+        def is_missing(number: int) -> bool:
+            return not storage.exists(self.spark, self._version_file(number))
+
+        # Numbers have no gaps, so the newest is found without listing them all.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=is_missing)
         return map(self._load, range(newest, 0, -1))
 
     def latest(self) -> Version | None:
@@ -62,13 +87,21 @@ class VersionedTable:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one. Later writes never affect them."""
         version = self.latest() if number is None else self._load(number)
+        rows = self._rows(version)
+        return self.spark.sql(version.view, rows=rows) if version.view else rows
+
+    def stored_rows(self) -> DataFrame:
+        """The rows of the current version, without its view."""
+        return self._rows(self.latest())
+
+    def _rows(self, version: Version | None, skipped: int = 0) -> DataFrame:
         if version is None:
             raise InputError(f"no table has been published at {self.path}")
         schema = StructType.fromJson(version.schema)
-        if not version.folders:
+        if not (folders := version.folders[skipped:]):
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in version.folders])
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
         return rows.select(*schema.names)
 
     def create_if_missing(self, schema: StructType) -> None:
@@ -81,37 +114,38 @@ class VersionedTable:
         self._publish(rows.schema, self._write(rows), tag)
         return self.read()
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows, unless the table already carries their tag: a retry adds nothing.
+    def append(
+        self, rows: DataFrame, tag: str, compact: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows to an unpartitioned table, unless it carries their tag: a retry adds nothing.
 
-        Rows without a tag are always added, and leave the table's tag as it was.
+        Folders are merged as the digits of a counter carry, so their number and the times that a
+        row is rewritten grow only with the logarithm of the appends. All that is written goes
+        through ``compact``.
         """
+        self.create_if_missing(rows.schema)
         latest = self.latest()
-        if latest is None:
-            self._publish(rows.schema, self._write(rows), tag)
-        elif tag is None or tag != latest.tag:
-            self._publish(rows.schema, latest.folders + self._write(rows), tag or latest.tag)
+        if tag == latest.tag:
+            return
+        kept, count = len(latest.folders), latest.number
+        while count % MERGED_AT_ONCE == 0:
+            kept, count = max(kept - (MERGED_AT_ONCE - 1), 0), count // MERGED_AT_ONCE
+        if kept < len(latest.folders):
+            rows = stacked(self._rows(latest, skipped=kept), rows)
+        rows = compact(rows) if compact else rows
+        self._publish(rows.schema, latest.folders[:kept] + self._write(rows), tag)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
-        """Replace or add rows by key. A key must keep its partition."""
-        self.merge(changes, partial(upserted, keys=keys), tag)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        tag: str | None = None,
-    ) -> None:
-        """Rewrite the partitions that ``changes`` fall into as ``combine(their rows, changes)``.
+        """Replace or add rows by key, rewriting only the partitions that they fall into.
 
-        ``changes`` is read several times, so store it first.
+        A key must keep its partition. ``changes`` is read several times, so store it first.
         """
         current = self.read()
         if self.partition_by:
             touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
             column = F.col(self.partition_by)
             current = current.where(column.isin(touched) | (column.isNull() & (None in touched)))
-        rows = combine(current, changes)
+        rows = upserted(current, changes, keys)
         written = self._write(rows)
         rewritten = {_partition_of(folder) for folder in written}
         kept = [old for old in self.latest().folders if _partition_of(old) not in rewritten]
@@ -119,7 +153,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        writer = rows.write.options(**self._options)
+        writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         if not self.partition_by:
             return [folder]
         partitions = storage.glob(self.spark, f"{self.path}/{folder}/{self.partition_by}=*")
@@ -127,7 +162,8 @@ class VersionedTable:
 
     def _publish(self, schema: StructType, folders: list[str], tag: str | None) -> None:
         latest = self.latest()
-        version = Version(latest.number + 1 if latest else 1, tag, schema.jsonValue(), folders)
+        number = latest.number + 1 if latest else 1
+        version = Version(number, tag, schema.jsonValue(), folders, self._view)
         text = json.dumps(asdict(version))
         storage.create_text(self.spark, self._version_file(version.number), text)
 

@@ -1,51 +1,78 @@
 """A gate that lets each order file's content into the tax run once, whatever its name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from levymill.sinks.running_totals import RunningTotals
 from levymill.sinks.versioned import VersionedTable
 from levymill.sources.import_folder import ORDER_FILE, files_of_kind
 from levymill.storage import materialize
 from levymill.streaming.feeds import batch_tag, for_each_batch
 
 
-def content_register(arrivals: DataFrame) -> DataFrame:
-    """One row per content: the earliest file that had it, and how many others did."""
-    first = F.min(F.struct("received_at", "file_path"))
-    return arrivals.groupBy("content_hash", "byte_count").agg(
-        first["file_path"].alias("first_path"),
-        first["received_at"].alias("first_received_at"),
-        (F.count("*") - 1).alias("copy_count"),
-    )
-
-
-def guard_against_copies(files: DataFrame, out: str) -> DataFrame:
-    """Sort arriving order files into ``<out>/admitted`` and ``<out>/held_back``.
-
-    The admitted files are the job's memory, so a copy is recognized however late it comes. A batch
-    only appends, and only digests are shuffled, never the files' bytes. Returns ``<out>/register``,
-    which is drawn up from both tables once the stream has caught up.
-    """
-    arrivals = files_of_kind(files, ORDER_FILE).select(
+def _digests(files: DataFrame) -> DataFrame:
+    return files.select(
         F.sha2("file_bytes", 256).alias("content_hash"),
         F.length("file_bytes").cast("long").alias("byte_count"),
         "file_path",
         "received_at",
     )
-    admitted, held_back, register = (
-        VersionedTable(files.sparkSession, f"{out}/{name}")
-        for name in ("admitted", "held_back", "register")
-    )
-    admitted.create_if_missing(arrivals.schema)
-    held_back.create_if_missing(arrivals.schema)
 
-    def sort_out(batch: DataFrame, batch_id: int) -> None:
-        digests = materialize(batch)
-        firsts = content_register(digests).drop("copy_count").toDF(*digests.columns)
-        new = materialize(firsts.join(admitted.read(), "content_hash", "left_anti"))
+
+def _contributions(digests: DataFrame) -> DataFrame:
+    earliest = F.struct("received_at", "file_path").alias("earliest")
+    return digests.select("content_hash", "byte_count", earliest, F.lit(1).alias("files"))
+
+
+class CopyGuard:
+    """The tables ``admitted``, ``held_back`` and ``register`` under ``out``, for a stream of files.
+
+    The register is the guard's memory, so a copy is recognized however late it comes. Only digests
+    are shuffled, never the files' bytes.
+    """
+
+    def __init__(self, files: DataFrame, out: str):
+        digests = _digests(files)
+        self._admitted = VersionedTable(files.sparkSession, f"{out}/admitted")
+        self._held_back = VersionedTable(files.sparkSession, f"{out}/held_back")
+        self._admitted.create_if_missing(digests.schema)
+        self._held_back.create_if_missing(digests.schema)
+        self.register = RunningTotals(
+            f"{out}/register",
+            _contributions(digests),
+            {"earliest": "min", "files": "tally"},
+            shown_as="""
+                SELECT content_hash, byte_count, earliest.file_path AS first_path,
+                       earliest.received_at AS first_received_at, files - 1 AS copy_count
+                FROM totals
+            """,
+        )
+
+    def sort_out(
+        self, batch: DataFrame, tag: str, pass_on: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Record a batch, after handing the entries of its admitted files to ``pass_on``."""
+        if self.register.is_at(tag):
+            return
+        digests = materialize(_digests(batch))
+        contents = materialize(self.register.added(_contributions(digests)))
+        firsts = self.register.unknown(contents).select("*", "earliest.*")
+        new = materialize(firsts.select(*digests.columns))
+        if pass_on:
+            pass_on(new)
+        self._held_back.append(digests.exceptAll(new), tag)
+        self._admitted.append(new, tag)
         # The memory changes last: until it does, a replay judges the batch the same way.
-        held_back.append(digests.exceptAll(new), batch_tag(batch_id))
-        admitted.append(new, batch_tag(batch_id))
+        self.register.add(contents, tag)
 
-    for_each_batch(arrivals, out, sort_out)
-    return register.replace(content_register(admitted.read().unionByName(held_back.read())))
+
+def guard_against_copies(files: DataFrame, out: str) -> DataFrame:
+    """Sort arriving order files into admitted ones and copies, and return the register.
+
+    It has one row per content: the earliest file that had it, and how many others did.
+    """
+    orders, guard = files_of_kind(files, ORDER_FILE), CopyGuard(files, out)
+    for_each_batch(orders, out, lambda batch, batch_id: guard.sort_out(batch, batch_tag(batch_id)))
+    return guard.register.read()

@@ -5,13 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from levymill import storage
 from levymill.layouts import Layout
 from levymill.operators.columns import conform
 from levymill.sources import import_folder
-from levymill.sources.csv_files import CSV_READ_OPTIONS
+from levymill.sources.csv_files import CSV_READ_OPTIONS, RAGGED, mark_ragged, refuse_ragged
 
 # Spark would otherwise skip a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
+_ARRIVAL_COLUMNS = "file_path string, received_at timestamp_ntz, byte_count long"
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -35,19 +37,28 @@ def csv_feed(
 ) -> DataFrame:
     """The rows of the CSV files that land in a folder, all with the declared ``header``."""
     reader = _reader(spark, files_per_batch).options(**CSV_READ_OPTIONS)
-    as_text = ", ".join(f"`{name}` string" for name in header)
-    return conform(reader.schema(as_text).csv(folder), layout)
+    as_text = ", ".join(f"`{name}` string" for name in [*header, RAGGED])
+    return conform(refuse_ragged(mark_ragged(reader.schema(as_text).csv(folder))), layout)
 
 
 def file_feed(
-    spark: SparkSession, folder: str, kind: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, kind: str, out: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that land in a folder or its subfolders, whole, as rows of the import table."""
-    import_folder.require_folder(spark, folder)
-    reader = _reader(spark, files_per_batch).options(**import_folder.listing_options(kind))
-    roots = f"{folder}/*" if import_folder.hidden_subfolders(spark, folder) else folder
-    scan = reader.format("binaryFile").schema(import_folder.BINARY_FILE_SCHEMA).load(roots)
-    return import_folder.as_import_files(scan, folder)
+    """The files of one kind that have landed under a folder by now, as rows of the import table.
+
+    They are found by the same listing as for a batch load. New ones are noted in
+    ``<out>/arrivals``, and the stream follows those notes, so call this again before each run.
+    """
+    notes, arrivals = f"{out}/arrivals", spark.read.schema(_ARRIVAL_COLUMNS)
+    with storage.working_tables():
+        new = import_folder.files_of_kind(import_folder.list_files(spark, folder), kind)
+        if storage.exists(spark, notes):
+            new = storage.materialize(new.join(arrivals.parquet(notes), "file_path", "left_anti"))
+        if not (storage.exists(spark, notes) and new.isEmpty()):
+            writer = new.orderBy("received_at", "file_path").write
+            writer.option("maxRecordsPerFile", files_per_batch or 0).parquet(notes, mode="append")
+    noted = _reader(spark, files_per_batch and 1).schema(_ARRIVAL_COLUMNS).parquet(notes)
+    return import_folder.with_contents(noted, folder, spark.sparkContext.defaultParallelism)
 
 
 def catch_up(writer: DataStreamWriter, out: str) -> None:
@@ -59,9 +70,15 @@ def catch_up(writer: DataStreamWriter, out: str) -> None:
 def for_each_batch(stream: DataFrame, out: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Catch up, handing over each batch's rows and its number.
 
-    After a restart the last batch can come again under the same number.
+    After a restart the last batch can come again under the same number. The working tables of a
+    batch are released when it ends.
     """
-    catch_up(stream.writeStream.foreachBatch(handle), out)
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with storage.working_tables():
+            handle(batch, batch_id)
+
+    catch_up(stream.writeStream.foreachBatch(handle_and_release), out)
 
 
 def batch_tag(batch_id: int) -> str:

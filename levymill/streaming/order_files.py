@@ -1,6 +1,8 @@
 """A tax run for every order file that lands in the import folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,7 +10,7 @@ from levymill import layouts
 from levymill.functions.aggregates import tally
 from levymill.functions.labels import first_label
 from levymill.functions.periods import filing_period
-from levymill.operators.joins import stacked
+from levymill.operators.joins import lookup_join, stacked
 from levymill.plans import facts
 from levymill.plans.lookups import Lookups
 from levymill.reports.summaries import jurisdiction_summary
@@ -16,10 +18,11 @@ from levymill.session import run_together
 from levymill.sinks.quarter_folders import QUARTER, file_by_quarter, read_quarters
 from levymill.sinks.versioned import VersionedTable
 from levymill.sources import imports
-from levymill.sources.import_folder import ORDER_FILE, read_empty_files
+from levymill.sources.import_folder import ORDER_FILE, files_of_kind
 from levymill.sources.pages import file_problem
 from levymill.storage import cached, materialize
-from levymill.streaming.feeds import batch_tag, file_feed, for_each_batch
+from levymill.streaming.copy_guard import CopyGuard
+from levymill.streaming.feeds import batch_tag, for_each_batch
 
 SUMMARY_COLUMNS = """
     file_path string, jurisdiction_code string, archive_folder string,
@@ -43,25 +46,25 @@ def _file_fact(pages: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
-def _of_other_formats(files: DataFrame) -> DataFrame:
-    problem = F.lit("not a CSV file or workbook").alias("problem")
-    return files.where(~imports.has_known_format()).select("file_path", problem)
-
-
-def _run_statuses(pages: DataFrame, fact: DataFrame) -> DataFrame:
-    """One log row per file: ``archived``, ``no_paid_lines``, or ``failed`` with the reason."""
+def _run_statuses(paths: DataFrame, pages: DataFrame, fact: DataFrame) -> DataFrame:
+    """One log row per file: ``archived``, ``no_paid_lines``, ``held_back`` or why it ``failed``."""
     evidence = stacked(
+        paths,
         pages.select(
             "file_path",
+            F.lit(True).alias("opened"),
             file_problem(layouts.ORDERS).alias("problem"),
             F.array_size("malformed").alias("malformed"),
         ),
         fact.select("file_path", "net_sales"),
     )
     reason, paid_lines = F.max("problem"), F.count("net_sales")
-    status = first_label(
-        {"failed": reason.isNotNull(), "no_paid_lines": paid_lines == 0}, otherwise="archived"
-    )
+    outcomes = {
+        "held_back": F.count("opened") == 0,
+        "failed": reason.isNotNull(),
+        "no_paid_lines": paid_lines == 0,
+    }
+    status = first_label(outcomes, otherwise="archived")
     return evidence.groupBy("file_path").agg(
         status.alias("status"),
         reason.alias("reason"),
@@ -70,43 +73,26 @@ def _run_statuses(pages: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def _log_empty_files(spark: SparkSession, folder: str, run_log: VersionedTable) -> None:
-    """Log files of zero bytes, which a stream never delivers, unless they are logged already."""
-    unlogged = read_empty_files(spark, folder, ORDER_FILE).join(run_log.read(), "file_path", "anti")
-    entries = materialize(
-        unlogged.select(
-            "file_path",
-            F.lit("failed").alias("status"),
-            F.lit("empty file").alias("reason"),
-            F.lit(0).cast("long").alias("paid_lines"),
-            F.lit(0).cast("long").alias("malformed_records"),
-        )
-    )
-    if not entries.isEmpty():
-        run_log.append(entries)
-
-
 def tax_arriving_files(
-    spark: SparkSession,
-    folder: str,
-    lookups: Lookups,
-    out: str,
-    files_per_batch: int | None = None,
+    files: DataFrame, lookups: Lookups, out: str, hold_back_copies: bool = False
 ) -> DataFrame:
-    """Tax each new order file under a folder and return the archived summaries of all files.
+    """Tax each new order file of a stream and return the archived summaries of all files.
 
-    A file's fact and summary go to ``<out>/archive`` under the quarter in which it arrived, and its
-    outcome to ``<out>/run_log``. The files of a batch are taxed in one plan, and a bad one only
-    gets a log entry. A replayed batch replaces its own earlier output.
+    A file's fact and summary go to ``<out>/archive`` under the quarter of its ``received_at``, and
+    its outcome to ``<out>/run_log``. The files of a batch are taxed in one plan, and a bad one only
+    gets a log entry. A replayed batch replaces its own earlier output. A copy under another path is
+    taxed again, unless ``hold_back_copies`` puts a ``CopyGuard`` in front.
     """
-    files = file_feed(spark, folder, ORDER_FILE, files_per_batch)
-    lookups = lookups.frozen(*facts.COMPONENT_LOOKUPS)
+    spark, lookups = files.sparkSession, lookups.frozen(*facts.COMPONENT_LOOKUPS)
     archive, run_log = f"{out}/archive", VersionedTable(spark, f"{out}/run_log")
     run_log.create_if_missing(StructType.fromDDL(RUN_LOG_COLUMNS))
+    guard = CopyGuard(files, out) if hold_back_copies else None
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            pages = materialize(stacked(imports.data_pages(batch), _of_other_formats(batch)))
+    def tax(batch: DataFrame, batch_id: int, admitted: DataFrame | None = None) -> None:
+        opened = batch if admitted is None else lookup_join(
+            batch, admitted, "file_path", how="semi"
+        )
+        pages = materialize(imports.data_pages(opened))
         fact = materialize(_file_fact(pages, lookups)).withColumn("batch", F.lit(batch_id))
         summary = jurisdiction_summary(fact, "tax_total", per=["file_path", QUARTER, "batch"])
         run_together(
@@ -114,8 +100,14 @@ def tax_arriving_files(
             lambda: file_by_quarter(fact, archive, "fact", per=["batch"]),
             lambda: file_by_quarter(summary, archive, "summary", per=["batch"]),
         )
-        run_log.append(_run_statuses(pages, fact), batch_tag(batch_id))
+        run_log.append(_run_statuses(batch.select("file_path"), pages, fact), batch_tag(batch_id))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if guard:
+                guard.sort_out(batch, batch_tag(batch_id), partial(tax, batch, batch_id))
+            else:
+                tax(batch, batch_id)
 
-    for_each_batch(files, out, run)
-    _log_empty_files(spark, folder, run_log)
+    for_each_batch(files_of_kind(files, ORDER_FILE), out, run)
     return read_quarters(spark, archive, "summary", StructType.fromDDL(SUMMARY_COLUMNS))

@@ -1,103 +1,73 @@
 """Tables of running totals.
 
 No row is ever too late, so stream state could never be let go and would grow without end. The
-stored table is the state instead: each batch is aggregated and added to it. The new version carries
-the batch's tag, by which a replayed batch is recognized and counted once.
+stored table is the state instead: each batch is aggregated and appended to it, and readers add the
+increments up. The new version carries the batch's tag, by which a replay is recognized.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levymill.functions import ColumnOrName, as_column
-from levymill.functions.aggregates import tally, total
-from levymill.functions.labels import each_label, first_label
-from levymill.functions.periods import filing_period
+from levymill.functions.labels import each_label
 from levymill.functions.taxability import EXEMPT
-from levymill.operators.joins import lookup_join, stacked, upserted, without_keys
 from levymill.operators.orders import normalize_exports, normalize_orders
 from levymill.plans import facts
 from levymill.plans.lookups import Lookups
-from levymill.reports.coverage import is_covered, meets_gate
+from levymill.reports.coverage import GATE_PERCENT, is_covered
 from levymill.reports.returns import RETURN
+from levymill.sinks.running_totals import RunningTotals
 from levymill.sinks.versioned import VersionedTable
 from levymill.storage import materialize
 from levymill.streaming.feeds import batch_tag, for_each_batch
 
-# An aggregate that can be applied to its own results, such as a sum, and what a row contributes.
-Measure = tuple[Callable[[str], Column], ColumnOrName]
-
-
-class RunningTotals:
-    """The named measures of a stream's rows, per key."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], **measures: Measure):
-        self._keys = keys
-        self._sums = [aggregate(name).alias(name) for name, (aggregate, _) in measures.items()]
-        self._contributions = rows.select(
-            *keys, *[as_column(value).alias(name) for name, (_, value) in measures.items()]
-        )
-        self.schema = self.added(self._contributions).schema
-
-    def added(self, *parts: DataFrame) -> DataFrame:
-        """Contributions or earlier totals, added up to one row per key."""
-        return stacked(*parts).groupBy(*self._keys).agg(*self._sums)
-
-    def for_each_increment(
-        self, table: VersionedTable, out: str, handle: Callable[[DataFrame, str], None]
-    ) -> None:
-        """Catch up, handing over the totals and tag of each batch that ``table`` does not have.
-
-        ``handle`` must publish that table last, under the tag.
-        """
-
-        def handle_unless_replayed(batch: DataFrame, batch_id: int) -> None:
-            if not table.is_at(tag := batch_tag(batch_id)):
-                handle(materialize(self.added(batch)), tag)
+_FILES_IN_ALERT = f"""
+    SELECT source_file, if(paid_lines = 0, 'empty_fact', 'low_coverage') AS alert,
+           * EXCEPT (source_file)
+    FROM totals
+    WHERE paid_lines = 0 OR covered_lines * 100 < paid_lines * {GATE_PERCENT}
+"""
 
-        for_each_batch(self._contributions, out, handle_unless_replayed)
 
-    def keep_in(self, table: VersionedTable, out: str) -> DataFrame:
-        """Catch up, upserting each batch's changed groups into a table, and return the table."""
-        table.create_if_missing(self.schema)
-        self.for_each_increment(table, out, lambda new, tag: table.merge(new, self.added, tag))
-        return table.read()
+def _kept_current(
+    contributions: DataFrame, merges: Mapping[str, str], out: str, name: str, *shown_as: str
+) -> DataFrame:
+    totals = RunningTotals(f"{out}/{name}", contributions, merges, *shown_as)
+    for_each_batch(contributions, out, lambda batch, number: totals.add(batch, batch_tag(number)))
+    return totals.read()
 
 
 def update_period_summary(orders: DataFrame, lookups: Lookups, out: str) -> DataFrame:
     """Bring ``<out>/period_summary`` up to date. A late sale reopens the period it was sold in."""
     lookups = lookups.frozen(*facts.FILING_LOOKUPS)
-    totals = RunningTotals(
-        facts.filing_fact(facts.mapped_sales(orders, lookups), lookups),
-        RETURN,
-        line_count=(tally, F.lit(1)),
-        net_sales=(total, "net_sales"),
-        exempt_sales=(total, F.when(F.col("taxability") == EXEMPT, F.col("net_sales"))),
-        tax_due=(total, "line_tax"),
-        last_received_at=(F.max, "received_at"),
+    lines = facts.filing_fact(facts.mapped_sales(orders, lookups), lookups).select(
+        *RETURN,
+        F.lit(1).alias("line_count"),
+        "net_sales",
+        F.when(F.col("taxability") == EXEMPT, F.col("net_sales")).alias("exempt_sales"),
+        F.col("line_tax").alias("tax_due"),
+        F.col("received_at").alias("last_received_at"),
     )
-    return totals.keep_in(VersionedTable(orders.sparkSession, f"{out}/period_summary"), out)
+    sums = dict.fromkeys(["net_sales", "exempt_sales", "tax_due"], "total")
+    merges = {"line_count": "tally", **sums, "last_received_at": "max"}
+    return _kept_current(lines, merges, out, "period_summary")
 
 
 def update_device_days(exports: DataFrame, lookups: Lookups, out: str) -> DataFrame:
-    """Bring ``<out>/device_days``, each machine's takings and tax per local day, up to date.
-
-    The table is stored by quarter, and a batch rewrites only the quarters that it has rows for.
-    """
+    """Bring ``<out>/device_days``, each machine's takings and tax per local day, up to date."""
     lookups = lookups.frozen(*facts.AUDIT_LOOKUPS)
-    fact = facts.audit_fact(normalize_exports(exports, lookups.settings.time_zone), lookups)
-    totals = RunningTotals(
-        fact.withColumn("quarter", filing_period("sale_date")),
-        ["device_id", "sale_date", "quarter"],
-        row_count=(tally, F.lit(1)),
-        gross_sales=(total, "gross"),
-        true_sales=(total, "true_sales"),
-        tax_computed=(total, "sales_tax_computed"),
-        tax_collected=(total, "tax_collected"),
+    rows = facts.audit_fact(normalize_exports(exports, lookups.settings.time_zone), lookups).select(
+        "device_id",
+        "sale_date",
+        F.lit(1).alias("row_count"),
+        F.col("gross").alias("gross_sales"),
+        "true_sales",
+        F.col("sales_tax_computed").alias("tax_computed"),
+        "tax_collected",
     )
-    table = VersionedTable(exports.sparkSession, f"{out}/device_days", partition_by="quarter")
-    return totals.keep_in(table, out).drop("quarter")
+    sums = dict.fromkeys(["gross_sales", "true_sales", "tax_computed", "tax_collected"], "total")
+    return _kept_current(rows, {"row_count": "tally", **sums}, out, "device_days")
 
 
 def update_exception_queue(orders: DataFrame, lookups: Lookups, out: str) -> DataFrame:
@@ -105,66 +75,55 @@ def update_exception_queue(orders: DataFrame, lookups: Lookups, out: str) -> Dat
 
     An item is added to ``<out>/announcements`` once, in the batch in which it first appears.
     """
-    key = ["item_kind", "item_key"]
     kinds = {"sku": F.col("product_class").isNull(), "device": F.col("jurisdiction_code").isNull()}
-    item = F.when(F.col("item_kind") == "sku", F.col("sku")).otherwise(F.col("device_number"))
+    key = F.when(F.col("item_kind") == "sku", F.col("sku")).otherwise(F.col("device_number"))
     lines = facts.mapped_sales(orders, lookups.frozen("sku_classes", "stays"))
-    items = RunningTotals(
-        lines.withColumn("item_kind", each_label(kinds)).withColumn("item_key", item),
-        key,
-        line_count=(tally, F.lit(1)),
-        net_sales=(total, "net_sales"),
-        first_seen_at=(F.min, "received_at"),
-        last_seen_at=(F.max, "received_at"),
+    items = lines.withColumn("item_kind", each_label(kinds)).select(
+        "item_kind",
+        key.alias("item_key"),
+        F.lit(1).alias("line_count"),
+        "net_sales",
+        F.col("received_at").alias("first_seen_at"),
+        F.col("received_at").alias("last_seen_at"),
+    )
+    queue = RunningTotals(
+        f"{out}/exception_queue",
+        items,
+        {
+            "line_count": "tally",
+            "net_sales": "total",
+            "first_seen_at": "min",
+            "last_seen_at": "max",
+        },
     )
-    queue = VersionedTable(orders.sparkSession, f"{out}/exception_queue")
     announcements = VersionedTable(orders.sparkSession, f"{out}/announcements")
-    queue.create_if_missing(items.schema)
 
-    def announce_and_queue(seen: DataFrame, tag: str) -> None:
-        new_items = without_keys(seen, queue.read(), key)
-        announcements.append(new_items.select(*key, "first_seen_at"), tag)
-        queue.merge(seen, items.added, tag)
+    def announce_and_queue(batch: DataFrame, batch_id: int) -> None:
+        if not queue.is_at(tag := batch_tag(batch_id)):
+            seen = materialize(queue.added(batch))
+            new_items = queue.unknown(seen)
+            announcements.append(new_items.select("item_kind", "item_key", "first_seen_at"), tag)
+            queue.add(seen, tag)
 
-    items.for_each_increment(queue, out, announce_and_queue)
+    for_each_batch(items, out, announce_and_queue)
     return queue.read()
 
 
-def _with_alert(file_counts: DataFrame) -> DataFrame:
-    alert = first_label(
-        {
-            "empty_fact": F.col("paid_lines") == 0,
-            "low_coverage": ~meets_gate("covered_lines", "paid_lines"),
-        }
-    )
-    return file_counts.select("source_file", alert.alias("alert"), *file_counts.columns[1:])
-
-
 def update_coverage_alerts(orders: DataFrame, lookups: Lookups, out: str) -> DataFrame:
     """Bring ``<out>/coverage_alerts`` up to date: files below the gate or without a paid line.
 
-    Each batch's counts are appended to ``<out>/file_counts``. The files that it touches are then
-    judged on all their lines so far, so an alert is withdrawn if later lines cure it.
+    A file is judged on all its lines so far, so an alert is withdrawn if later lines cure it.
     """
     lookups, paid = lookups.frozen(*facts.FILING_LOOKUPS), F.col("is_paid")
-    files = RunningTotals(
-        facts.filing_fact(facts.mapped_lines(normalize_orders(orders), lookups), lookups),
-        ["source_file"],
-        received_at=(F.min, "received_at"),
-        line_count=(tally, F.lit(1)),
-        paid_lines=(tally, paid.cast("int")),
-        covered_lines=(tally, (paid & is_covered()).cast("int")),
+    lines = facts.filing_fact(
+        facts.mapped_lines(normalize_orders(orders), lookups), lookups
+    ).select(
+        "source_file",
+        "received_at",
+        F.lit(1).alias("line_count"),
+        paid.cast("int").alias("paid_lines"),
+        (paid & is_covered()).cast("int").alias("covered_lines"),
     )
-    counts = VersionedTable(orders.sparkSession, f"{out}/file_counts")
-    alerts = VersionedTable(orders.sparkSession, f"{out}/coverage_alerts")
-    counts.create_if_missing(files.schema)
-    alerts.create_if_missing(_with_alert(counts.read()).schema)
-
-    def raise_or_withdraw(new_counts: DataFrame, tag: str) -> None:
-        counts.append(new_counts, tag)
-        touched = lookup_join(counts.read(), new_counts, "source_file", how="left_semi")
-        judged = upserted(alerts.read(), _with_alert(files.added(touched)), ["source_file"])
-        alerts.replace(judged.where(F.col("alert").isNotNull()), tag)
-
-    files.for_each_increment(alerts, out, raise_or_withdraw)
-    return alerts.read()
+    counts = dict.fromkeys(["line_count", "paid_lines", "covered_lines"], "tally")
+    merges = {"received_at": "min", **counts}
+    return _kept_current(lines, merges, out, "coverage_alerts", _FILES_IN_ALERT)

@@ -13,6 +13,7 @@ from levymill import layouts
 from levymill.plans.books import Books
 from levymill.queries import standalone_sql
 from levymill.sinks.results import read_table
+from levymill.sources.import_folder import ORDER_FILE
 from levymill.streaming import feeds, totals
 from levymill.streaming.copy_guard import guard_against_copies
 from levymill.streaming.fact import append_to_fact
@@ -177,10 +178,15 @@ def test_a_content_is_admitted_once_across_stops_and_restarts(spark, tmp_path):
 def test_each_arriving_file_is_archived_and_logged_once(spark, awkward_dir, lookups, tmp_path):
     files, out = by_hand.read_files(awkward_dir), tmp_path / "out"
     folder = lay_out(files[1::2], tmp_path / "Quarterly Orders")
-    tax_arriving_files(spark, folder, lookups, str(out))
+
+    def run():
+        arrivals = feeds.file_feed(spark, folder, ORDER_FILE, str(out))
+        return tax_arriving_files(arrivals, lookups, str(out))
+
+    run()
     forget_last_batch(out)
     lay_out(files[::2], tmp_path / "Quarterly Orders")
-    summaries = tax_arriving_files(spark, folder, lookups, str(out))
+    summaries = run()
 
     triggering = [file for file in files if file.kind == "orders"]
     lines = [
