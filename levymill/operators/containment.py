@@ -4,6 +4,8 @@ Only members that occur in several sets matter. They are packed into bitmaps, so
 many near-copies a pair of sets is compared in a few steps instead of member by member.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,11 +74,17 @@ def _probes(bitmaps: DataFrame, sizes: DataFrame) -> DataFrame:
     return banded.join(probed_bands, band, "left_semi")
 
 
-def contained_sets(members: DataFrame, set_sizes: DataFrame, percent: int) -> DataFrame:
+def contained_sets(
+    members: DataFrame,
+    set_sizes: DataFrame,
+    percent: int,
+    wanted: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Pairs in which another set, ``holder_id``, has at least ``percent`` of a set's members.
 
     ``members`` has distinct rows of ``set_id`` and ``member``; ``set_sizes`` gives each ``set_id``
     its ``size``. Returns ``set_id``, ``holder_id`` and the number of ``shared`` members.
+    ``wanted`` may filter the candidate pairs before they are compared.
     """
     bitmaps = materialize(_bitmaps(members))
     held = bitmaps.withColumnsRenamed({"set_id": "holder_id", "bits": "held_bits"})
@@ -90,6 +98,8 @@ def contained_sets(members: DataFrame, set_sizes: DataFrame, percent: int) -> Da
         .select("set_id", "holder_id")
         .distinct()
     )
+    if wanted:
+        candidates = wanted(candidates).select("set_id", "holder_id")
     to_find = lookup_join(candidates, bitmaps, "set_id", how="inner", spread_by=["holder_id"])
     return (
         lookup_join(to_find, held, ["holder_id", *_WORD], how="inner", spread_by=["set_id"])

@@ -3,7 +3,7 @@
 A target is cut into equal pieces. Two edits can touch at most two of them, so with those two cut
 out, what remains occurs unchanged in the other text. Both sides hash such remainders into buckets
 and meet in an equi-join; only texts that share a bucket have their distance computed. A text has
-the same number of buckets however long it is.
+the same number of buckets however long it is, and is represented in them by a number.
 
 Texts written from one template crowd into the bucket that cuts out the part in which they differ.
 Such a bucket is not paired up but split, by treating the cut-out parts in the same way again.
@@ -25,6 +25,8 @@ DEFAULT_PIECES = 8
 DEFAULT_CROWD = 200
 # Cutting multiplies the rows a few hundred times, so a task gets far less input than usual.
 _BYTES_PER_TASK = 1024 * 1024
+# A cut-out part of up to this many characters travels with its bucket, to rule pairs out early.
+_SHORT_PART = 16
 
 
 def _cuts(pieces: int, growths: tuple[int, ...]) -> Column:
@@ -42,9 +44,9 @@ def _cuts(pieces: int, growths: tuple[int, ...]) -> Column:
     return F.inline(rows).alias("first", "second", "first_growth", "second_growth")
 
 
-def _split_buckets(rows: DataFrame, text: str, pieces: int, growths: tuple[int, ...]) -> DataFrame:
-    """Move each row into finer buckets, one per cut of its core, the part not yet matched."""
-    core = f"{text}_core"
+def _bucket_and_cut_out(pieces: int) -> tuple[Column, Column]:
+    """For one cut of a ``core``, the part of a text not yet matched: its bucket and new core."""
+    core = "core"
     first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
     growth = shift + F.col("second_growth")
     target_length = F.col("length") - growth
@@ -64,36 +66,61 @@ def _split_buckets(rows: DataFrame, text: str, pieces: int, growths: tuple[int,
         F.right(core, target_length - end),
     )
     span = F.substr(core, start + 1, end - start + growth)
-    cut_out = F.overlay(span, F.lit(""), first_end - start + shift + 1, between)
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return bucket, F.overlay(span, F.lit(""), first_end - start + shift + 1, between)
+
+
+def _numbered(cores: DataFrame) -> DataFrame:
+    """Cores with their ``length`` and a ``core_no``, stored so that all steps agree on it."""
+    numbers = {"core_no": F.monotonically_increasing_id(), "length": F.length("core")}
+    return materialize(cores.withColumns(numbers))
+
+
+def _keys(cores: DataFrame, pieces: int, growths: tuple[int, ...]) -> DataFrame:
+    """One narrow row per core and cut: ``owner``, ``bucket``, and the cut-out ``part`` if short."""
+    bucket, cut_out = _bucket_and_cut_out(pieces)
+    tasks = cores.sparkSession.sparkContext.defaultParallelism
     return (
-        rows.repartition(max(tasks, source_bytes(rows) // _BYTES_PER_TASK), text)
-        .select("*", F.length(core).alias("length"), _cuts(pieces, growths))
-        .select(text, bucket.alias("bucket"), cut_out.alias(core))
+        cores.repartition(max(tasks, source_bytes(cores) // _BYTES_PER_TASK), "core_no")
+        .select("*", _cuts(pieces, growths))
+        .withColumns({"bucket": bucket, "part": cut_out})
+        .withColumn("part", F.when(F.length("part") <= _SHORT_PART, F.col("part")))
+        .drop("core", "length")
     )
 
 
 def _candidates(
     texts: DataFrame, targets: DataFrame, pieces: int, crowd: int
 ) -> Iterator[DataFrame]:
-    """The pairs that share a bucket, one frame per level of splitting."""
-    texts = _split_buckets(texts, "text", pieces, growths=(-1, 0, 1))
-    targets = _split_buckets(targets, "target", pieces, growths=(0,))
+    """The owners of texts and targets that share a bucket, one frame per level of splitting."""
+    text_keys, target_keys = _keys(texts, pieces, (-1, 0, 1)), _keys(targets, pieces, (0,))
     crowded = materialize(
-        targets.where(F.length("target_core") > MAX_EDITS)
+        target_keys.where(F.isnull("part") | (F.length("part") > MAX_EDITS))
         .groupBy("bucket")
         .count()
         .where(F.col("count") > crowd)
     )
 
-    def among_crowded(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, crowded, "bucket", how=how, spread_by=["text", "target"])
+    def among_crowded(keys: DataFrame, how: str) -> DataFrame:
+        return lookup_join(keys, crowded, "bucket", how=how, spread_by=["owner"])
 
+    def finer(keys: DataFrame, cores: DataFrame) -> DataFrame:
+        bucket, cut_out = _bucket_and_cut_out(pieces)
+        cuts = among_crowded(keys, "left_semi").drop("owner", "bucket").hint("merge")
+        return _numbered(
+            cuts.join(cores, "core_no").select(
+                "owner", bucket.alias("bucket"), cut_out.alias("core")
+            )
+        )
+
+    uncrowded = among_crowded(target_keys, "left_anti").select(
+        "bucket", F.col("owner").alias("target_no"), F.col("part").alias("target_part")
+    )
     # Spark does not see that cutting multiplies the rows, and would broadcast them without a hint.
-    yield texts.join(among_crowded(targets, "left_anti").hint("merge"), "bucket")
+    met = text_keys.join(uncrowded.hint("merge"), "bucket")
+    ruled_out = F.levenshtein("part", "target_part", MAX_EDITS).eqNullSafe(-1)
+    yield met.where(~ruled_out).select(F.col("owner").alias("text_no"), "target_no")
     if not crowded.isEmpty():
-        finer = [materialize(among_crowded(rows, "left_semi")) for rows in (texts, targets)]
-        yield from _candidates(*finer, pieces, crowd)
+        yield from _candidates(finer(text_keys, texts), finer(target_keys, targets), pieces, crowd)
 
 
 def within_two_edits(
@@ -104,15 +131,15 @@ def within_two_edits(
     Both inputs should be distinct. An edit inserts, deletes or replaces one code point. ``pieces``
     (at least 3) and ``crowd`` affect only the cost, never the result.
     """
-    everything = F.lit(0).alias("bucket")
-    levels = _candidates(
-        texts.select("text", everything, F.col("text").alias("text_core")),
-        targets.select("target", everything, F.col("target").alias("target_core")),
-        pieces,
-        crowd,
-    )
-    # The short cut-out parts rule most pairs out. Whole texts are then compared once per pair.
-    close = F.levenshtein("text_core", "target_core", MAX_EDITS) >= 0
-    pairs = stacked(*[level.where(close).select("text", "target") for level in levels])
+    wholes = {
+        name: _numbered(rows.select(F.lit(0).alias("bucket"), F.col(name).alias("core")))
+        for name, rows in {"text": texts, "target": targets}.items()
+    }
+    owned = [rows.withColumn("owner", F.col("core_no")) for rows in wholes.values()]
+    pairs = stacked(*_candidates(*owned, pieces, crowd)).distinct()
+    # Whole texts are fetched, and compared, only once per pair.
+    for name, rows in wholes.items():
+        by_number = rows.select(F.col("core_no").alias(f"{name}_no"), F.col("core").alias(name))
+        pairs = lookup_join(pairs, by_number, f"{name}_no", spread_by=["text_no", "target_no"])
     distance = F.levenshtein("text", "target", MAX_EDITS).alias("edit_count")
-    return materialize(pairs.distinct().select("*", distance)).where(F.col("edit_count") >= 0)
+    return materialize(pairs.select("text", "target", distance)).where(F.col("edit_count") >= 0)

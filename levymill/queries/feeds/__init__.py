@@ -113,7 +113,7 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_file_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each return's tax comes from files that repeat an earlier one."""
     books = Books.open(spark, data_dir)
-    return completeness.resent_exposure(books.filing_fact, completeness.resent_files(books.orders))
+    return completeness.resent_exposure(books.filing_fact, books.orders)
 
 
 def unreadable_amount_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

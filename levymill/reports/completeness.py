@@ -29,44 +29,80 @@ def _content_digest() -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws("|", *lengths, *values), 256), 1, 32))
 
 
-def resent_files(orders: DataFrame, percent: int = 80) -> DataFrame:
-    """Pairs of a file and an earlier one that holds at least ``percent`` of its distinct lines.
+def _repeats(orders: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The files, and which of their contents repeat one that arrived earlier.
 
-    ``is_identical`` marks the pairs that hold the same lines equally often.
+    Files with the same lines have one ``set_id`` and are compared only once. The second frame has a
+    ``set_id``, a ``holder_id`` with its ``first`` arrival, and the lines ``shared``. It includes
+    each content with itself if it came more than once.
     """
     contents = materialize(
-        orders.groupBy(F.col("source_file").alias("set_id"), _content_digest().alias("member")).agg(
+        orders.groupBy("source_file", _content_digest().alias("member")).agg(
             F.count("*").alias("repeats"), F.min("received_at").alias("received_at")
         )
     )
     files = materialize(
-        contents.groupBy("set_id").agg(
-            F.struct(F.min("received_at").alias("at"), "set_id").alias("arrival"),
-            fingerprint("member", "repeats").alias("lines"),
+        contents.groupBy("source_file").agg(
+            F.struct(F.min("received_at").alias("at"), "source_file").alias("arrival"),
+            fingerprint("member", "repeats").alias("set_id"),
             F.count("*").alias("size"),
         )
     )
-    originals = files.drop("size").toDF("holder_id", "original_arrival", "original_lines")
-    pairs = contained_sets(contents.select("set_id", "member"), files, percent)
-    pairs = lookup_join(pairs, files, "set_id", spread_by=["holder_id"])
-    pairs = lookup_join(pairs, originals, "holder_id", spread_by=["set_id"])
-    return pairs.where(F.col("original_arrival") < F.col("arrival")).select(
-        F.col("set_id").alias("copy_file"),
-        F.col("holder_id").alias("original_file"),
+    sets = materialize(
+        files.groupBy("set_id", "size").agg(
+            F.min("arrival").alias("first"), F.max("arrival").alias("last")
+        )
+    )
+    holders = sets.select(F.col("set_id").alias("holder_id"), "first")
+
+    def holder_came_earlier(pairs: DataFrame) -> DataFrame:
+        pairs = lookup_join(pairs, sets.select("set_id", "last"), "set_id", spread_by=["holder_id"])
+        pairs = lookup_join(pairs, holders, "holder_id", spread_by=["set_id"])
+        return pairs.where(F.col("first") < F.col("last")).drop("last")
+
+    firsts = sets.select("set_id", "first.source_file")
+    members = lookup_join(contents, firsts, "source_file", how="inner", spread_by=["member"])
+    pairs = contained_sets(members.select("set_id", "member"), sets, percent, holder_came_earlier)
+    return files, materialize(
+        holder_came_earlier(pairs.union(sets.select("set_id", "set_id", "size")))
+    )
+
+
+def resent_files(orders: DataFrame, percent: int = 80) -> DataFrame:
+    """Pairs of a file and an earlier one that holds at least ``percent`` of its distinct lines.
+
+    ``is_identical`` marks the pairs that hold the same lines equally often.
+    """
+    files, repeats = _repeats(orders, percent)
+    originals = files.select(F.col("set_id").alias("holder_id"), F.col("arrival").alias("original"))
+    pairs = lookup_join(files, repeats, "set_id", how="inner", spread_by=["source_file"])
+    pairs = lookup_join(pairs, originals, "holder_id", how="inner", spread_by=["source_file"])
+    return pairs.where(F.col("original") < F.col("arrival")).select(
+        F.col("source_file").alias("copy_file"),
+        F.col("original.source_file").alias("original_file"),
         F.col("size").alias("copy_contents"),
         F.col("shared").alias("shared_contents"),
-        (F.col("lines") == F.col("original_lines")).alias("is_identical"),
+        (F.col("set_id") == F.col("holder_id")).alias("is_identical"),
     )
 
 
-def resent_exposure(filing_fact: DataFrame, resent: DataFrame) -> DataFrame:
-    """Per return, the lines that ``resent_files`` brought and their tax.
+def resent_exposure(filing_fact: DataFrame, orders: DataFrame, percent: int = 80) -> DataFrame:
+    """Per return, the lines of the copies in ``resent_files`` and their tax, without listing pairs.
 
     ``certain_tax`` is the part from identical copies, which was surely counted twice. A partial
     copy may also hold new sales, so ``resent_tax`` is the most that was.
     """
-    copies = resent.groupBy(F.col("copy_file").alias("source_file")).agg(
-        F.bool_or("is_identical").alias("is_identical")
+    files, repeats = _repeats(orders, percent)
+    earliest = repeats.groupBy("set_id").agg(
+        F.min("first").alias("first_similar"),
+        F.min(F.when(F.col("set_id") == F.col("holder_id"), F.col("first"))).alias(
+            "first_identical"
+        ),
+    )
+    copies = (
+        lookup_join(files, earliest, "set_id", spread_by=["source_file"])
+        .where(F.col("first_similar") < F.col("arrival"))
+        .select("source_file", (F.col("first_identical") < F.col("arrival")).alias("is_identical"))
     )
     return (
         lookup_join(filing_fact, materialize(copies), "source_file", how="inner")
