@@ -1,9 +1,10 @@
 """A forecast of each jurisdiction's monthly tax, so that the cash can be set aside.
 
 The forecast is a level times a seasonal index. The level is the jurisdiction's own exponentially
-smoothed monthly tax. The index says how the coming months stood, a year ago, against the same
-smoothing of the months before them. It is pooled over all jurisdictions and counts lines instead of
-dollars, because most jurisdictions are small and one mistyped amount can outweigh a month.
+smoothed monthly tax since its first sale. The index says how the coming months stood, a year ago,
+against the same smoothing of the months before them. It is pooled over all jurisdictions and counts
+lines instead of dollars, because most jurisdictions are small and one mistyped amount can outweigh
+a month.
 """
 
 from datetime import date
@@ -28,7 +29,7 @@ def _weight(age: Column, decay: float) -> Column:
 
 
 def _pooled_fit(months: DataFrame, horizon: int, decay: float) -> DataFrame:
-    """One row: the ``total_weight`` of the past months, and an ``index`` for each coming one."""
+    """One row: the ``ages`` of the past months, and an ``index`` for each coming one."""
     age, lines = F.col("age"), F.col("lines")
     weight_then = _weight(age - 12, decay)
     level_then = ratio(F.sum(weight_then * lines), F.sum(weight_then))
@@ -41,7 +42,7 @@ def _pooled_fit(months: DataFrame, horizon: int, decay: float) -> DataFrame:
     volume = months.where(age >= 1).groupBy(age).agg(F.sum(lines).alias("lines"))
     return volume.agg(
         F.struct(
-            F.sum(_weight(age, decay)).alias("total_weight"),
+            F.sort_array(F.collect_list(age)).alias("ages"),
             F.array(*map(index, range(horizon))).alias("index"),
         )
     )
@@ -63,11 +64,16 @@ def forecast_tax(
     )
     age, ahead = F.col("age"), F.col("ahead")
     outcomes = F.array(*[total("tax", where=age == -step) for step in range(horizon)])
-    level = ratio("weighted_tax", "pooled.total_weight")
+    since_first_sale = F.filter("pooled.ages", lambda past: past <= F.col("first_age"))
+    total_weight = F.aggregate(
+        since_first_sale, F.lit(0.0), lambda so_far, past: so_far + _weight(past, decay)
+    )
+    level = ratio("weighted_tax", total_weight)
     return (
         months.groupBy("jurisdiction_code")
         .agg(
             F.sum(_weight(age, decay) * F.col("tax")).alias("weighted_tax"),
+            F.max(age).alias("first_age"),
             total("tax", where=age == 1).alias("naive_tax"),
             outcomes.alias("outcomes"),
         )

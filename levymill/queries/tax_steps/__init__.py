@@ -66,7 +66,7 @@ def join_machine_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of the rate components of each jurisdiction with devices, on the snapshot day."""
+    """The sum of the rate components of each jurisdiction on the snapshot day, and its devices."""
     tables = Books.open(spark, data_dir).tables
     served = (
         placements.placements_on(tables[layouts.MACHINE_MAP], SNAPSHOT_DAY)
@@ -74,7 +74,8 @@ def combined_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("device_count"))
     )
     combined = rates.rates_on(tables[layouts.RATES], SNAPSHOT_DAY)
-    return lookup_join(served, combined, "jurisdiction_code", how="inner")
+    counted = lookup_join(combined, served, "jurisdiction_code").fillna({"device_count": 0})
+    return counted.select(*served.columns, "local_rate", "combined_rate")
 
 
 def join_combined_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT jurisdiction_code, count(*) AS device_count, local_rate, total_rate AS combined_rate
-FROM snapshot_placements JOIN rate_timeline USING (jurisdiction_code)
+SELECT jurisdiction_code, count(device_number) AS device_count, local_rate,
+       total_rate AS combined_rate
+FROM rate_timeline LEFT JOIN snapshot_placements USING (jurisdiction_code)
 WHERE DATE '2025-10-01' BETWEEN valid_from AND valid_to
 GROUP BY ALL
