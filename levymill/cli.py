@@ -9,13 +9,15 @@ from datetime import date
 from decimal import Decimal
 from inspect import signature
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from levymill import layouts, storage
-from levymill.errors import InputError
-from levymill.jobs import archive, loads, publish
+from levymill.errors import InputError, ReproductionError
+from levymill.jobs import archive, folder_runs, loads, publish
 from levymill.jobs.fact_store import FactStore, RateCorrection
 from levymill.jobs.refresh import refresh
+from levymill.jobs.releases import Releases
 from levymill.jobs.tax_run import run_tax
 from levymill.jobs.workbook_run import run_workbooks
 from levymill.plans.books import Books
@@ -27,7 +29,7 @@ from levymill.settings import Settings
 from levymill.sinks.results import write_table
 from levymill.sources.import_folder import CALCULATOR_FILE, ORDER_FILE, read_import_folder
 from levymill.sources.imports import import_manifest
-from levymill.sources.source_folder import open_source_folder, read_workbooks
+from levymill.sources.source_folder import SourceFolder, read_workbooks
 from levymill.streaming import feeds, totals
 from levymill.streaming.copy_guard import guard_against_copies
 from levymill.streaming.fact import append_to_fact
@@ -35,6 +37,7 @@ from levymill.streaming.order_files import tax_arriving_files
 
 CHECKS_FAILED = 1
 BAD_INPUT = 2
+# A result that is stored as well is shown only this far.
 PREVIEW_ROWS = 300
 
 FEED_JOBS = {
@@ -55,17 +58,44 @@ class Commands:
         self.source = args.src or self.settings.imports_folder
         if not self.source:
             raise InputError("name the source with --src, or in the file given to --params")
-        self.books = Books(open_source_folder(spark, self.source), self.settings)
+        self.sources = [self.source, *args.also]
+        inputs = SourceFolder(spark, self.sources, splittable_csv=args.splittable_csv)
+        self.books = Books(inputs, self.settings)
 
     def owed(self) -> DataFrame:
         """Show the tax owed to each jurisdiction (the default)."""
-        self.books.tables.require(*layouts.RUN_INPUTS.values(), layouts.JURISDICTIONS)
-        owed = tax_owed(self.books.filing_fact, self.books.lookups.jurisdiction_names)
-        return owed.orderBy("jurisdiction_code")
+        self.books.tables.require(*layouts.RUN_INPUTS.values())
+        owed, out = tax_owed(
+            self.books.filing_fact, self.books.lookups.jurisdiction_names
+        ), self.args.out
+        stored = write_table(owed, out, "tax_owed") if out else storage.materialize(owed)
+        return stored.orderBy("jurisdiction_code")
 
     def run(self) -> DataFrame:
         """Tax every paid line, and export the fact and its summary as CSV."""
-        return run_tax(self.spark, self.source, self.args.out, self.settings)
+        args = self.args
+        return run_tax(self.spark, self.sources, args.out, self.settings, args.splittable_csv)
+
+    def return_from_exports(self) -> DataFrame:
+        """Go from a folder of order exports to the exported and archived return."""
+        return folder_runs.return_from_exports(
+            self.spark, self.sources, self.args.out, self.settings
+        )
+
+    def vendor_signoff(self) -> DataFrame:
+        """Tax a folder of vendor exports; the exit code is 1 if too few rows are covered."""
+        summary, passed = folder_runs.sign_off_vendor_folder(
+            self.spark, self.sources, self.args.out, self.settings
+        )
+        self.exit_code = 0 if passed else CHECKS_FAILED
+        return summary
+
+    def release(self) -> DataFrame:
+        """Freeze the vendor's quarters as known at sign-off, and explain today's difference."""
+        releases = Releases(self.spark, self.args.out, self.args.tag)
+        self.books.tables.require(*folder_runs.VENDOR_INPUTS)
+        releases.freeze(self.books, self.args.quarters)
+        return write_table(releases.explain(self.books), self.args.out, "release_differences")
 
     def workbooks(self) -> DataFrame:
         """Tax each self-contained calculator workbook under the source folder."""
@@ -88,7 +118,7 @@ class Commands:
 
     def refresh(self) -> DataFrame:
         """Rebuild the eight published tables, resuming a refresh that stopped."""
-        return refresh(self.spark, self.source, self.args.out, self.settings)
+        return refresh(self.spark, self.sources, self.args.out, self.settings)
 
     def file_return(self) -> DataFrame:
         """Export the return's figures and its form lines, one CSV per filing period."""
@@ -125,13 +155,17 @@ class Commands:
 
     def watch(self) -> DataFrame:
         """Tax and archive the order files that are new in an import folder."""
-        args, lookups = self.args, self.books.lookups
-        return tax_arriving_files(self.spark, args.imports, lookups, args.out, args.files_per_batch)
+        args = self.args
+        files = feeds.file_feed(
+            self.spark, args.imports, ORDER_FILE, args.out, args.files_per_batch
+        )
+        return tax_arriving_files(files, self.books.lookups, args.out, args.hold_back_copies)
 
     def guard(self) -> DataFrame:
         """Admit the order files that are new under the source folder, holding back copies."""
-        files = feeds.file_feed(self.spark, self.source, ORDER_FILE, self.args.files_per_batch)
-        return guard_against_copies(files, self.args.out)
+        args = self.args
+        files = feeds.file_feed(self.spark, self.source, ORDER_FILE, args.out, args.files_per_batch)
+        return guard_against_copies(files, args.out)
 
     def stream(self) -> DataFrame:
         """Bring a table up to date with the Parquet files that are new in a landing folder."""
@@ -157,6 +191,15 @@ def _add_source_options(parser: ArgumentParser) -> None:
     """Add the options that may stand before the command or after it."""
     parser.add_argument("--src", default=SUPPRESS, help="folder of inputs, or one workbook")
     parser.add_argument("--params", default=SUPPRESS, help="JSON parameter file")
+    parser.add_argument(
+        "--also", action="append", default=SUPPRESS, help="folder for inputs that the source lacks"
+    )
+    parser.add_argument(
+        "--splittable-csv",
+        action="store_true",
+        default=SUPPRESS,
+        help="no quoted cell holds a line break, so many tasks may share one file",
+    )
 
 
 def _rate(text: str) -> Decimal:
@@ -169,15 +212,15 @@ def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="levymill", description="Sales-tax jobs on Apache Spark.")
     _add_source_options(parser)
-    parser.set_defaults(command=Commands.owed, src=None, params=None)
+    parser.set_defaults(command=Commands.owed, src=None, params=None, out=None)
+    parser.set_defaults(also=[], splittable_csv=False)
     subparsers = parser.add_subparsers(title="commands", metavar="COMMAND")
 
     def add(command: Callable[[Commands], DataFrame], streams: bool = False) -> ArgumentParser:
         sub = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         sub.set_defaults(command=command)
         _add_source_options(sub)
-        if command is not Commands.owed:
-            sub.add_argument("--out", required=True, help="folder for the results")
+        sub.add_argument("--out", required=command is not Commands.owed, help="folder for results")
         if streams:
             sub.add_argument("--files-per-batch", type=int, help="default: all that are new")
         return sub
@@ -185,6 +228,8 @@ def build_parser() -> ArgumentParser:
     for command in (
         Commands.owed,
         Commands.run,
+        Commands.return_from_exports,
+        Commands.vendor_signoff,
         Commands.workbooks,
         Commands.policy_map,
         Commands.refresh,
@@ -196,16 +241,19 @@ def build_parser() -> ArgumentParser:
     add(Commands.load).add_argument("imports", help="the import folder")
     add(Commands.accept).add_argument("--quarter", default=SIGN_OFF_QUARTER)
     add(Commands.query).add_argument("name", choices=sorted(named_queries()), metavar="NAME")
-    add(Commands.watch, streams=True).add_argument("imports", help="the import folder")
     add(Commands.guard, streams=True)
 
+    watch = add(Commands.watch, streams=True)
+    watch.add_argument("imports", help="the import folder")
+    watch.add_argument("--hold-back-copies", action="store_true", help="tax each content once")
+
     stream = add(Commands.stream, streams=True)
     stream.add_argument("job", choices=FEED_JOBS)
     stream.add_argument("landing", help="the folder in which the feed's files land")
 
-    archiving = add(Commands.archive)
-    archiving.add_argument("--tag", required=True, help="version tag to store with the archive")
-    archiving.add_argument("--quarters", nargs="+", help="replace only these, such as 2025_Q4")
+    for keeping in map(add, (Commands.archive, Commands.release)):
+        keeping.add_argument("--tag", required=True, help="version tag to store with the quarters")
+        keeping.add_argument("--quarters", nargs="+", help="only these, such as 2025_Q4")
 
     restate = add(Commands.restate)
     readers = (str, str, _rate, date.fromisoformat, date.fromisoformat)
@@ -221,7 +269,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("levymill").setLevel(logging.INFO)
     try:
         commands = Commands(SparkSession.getActiveSession() or start_session(), args)
-        args.command(commands).show(PREVIEW_ROWS, truncate=False)
+        result = args.command(commands)
+        result.show(PREVIEW_ROWS if args.out else result.count(), truncate=False)
+    except ReproductionError as error:
+        print(error, file=sys.stderr)
+        return CHECKS_FAILED
+    except PySparkException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        print(error.getMessageParameters()["errorMessage"], file=sys.stderr)
+        return BAD_INPUT
     except InputError as error:
         print(*error.problems, sep="\n", file=sys.stderr)
         return BAD_INPUT

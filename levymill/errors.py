@@ -1,4 +1,4 @@
-"""Errors that stop a job before it writes anything."""
+"""Errors that stop a job."""
 
 
 class InputError(ValueError):
@@ -7,3 +7,7 @@ class InputError(ValueError):
     def __init__(self, *problems: str):
         super().__init__("; ".join(problems))
         self.problems = problems
+
+
+class ReproductionError(RuntimeError):
+    """A stored result is not what its stored inputs give."""

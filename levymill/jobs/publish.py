@@ -8,7 +8,7 @@ from levymill.models.class_suggestion import holdout_accuracy, suggest_classes
 from levymill.operators.policy import in_class_order, taxability_map
 from levymill.plans import facts
 from levymill.plans.books import Books
-from levymill.reports import exceptions, returns, sign_off
+from levymill.reports import exceptions, return_form, returns, sign_off
 from levymill.sinks.exports import write_period_csvs
 from levymill.sinks.results import write_table
 
@@ -37,16 +37,20 @@ def publish_return(books: Books, out: str) -> DataFrame:
     """Store ``filing_return``, and export it as one CSV per period of the filing frequency."""
     figures = returns.return_figures(books.filing_fact, books.lookups.split_weights)
     stored = write_table(figures, out, "filing_return")
-    write_period_csvs(stored, out, "filing_return_csv", ["jurisdiction_code", "component"])
+    write_period_csvs(stored, out, "filing_return_csv", returns.FIGURE_ORDER)
     return stored
 
 
 def publish_form_lines(books: Books, out: str) -> DataFrame:
     """Store ``return_form_lines``, and export one upload file per period."""
-    lookups = books.lookups
-    lines = returns.form_lines(books.filing_fact, lookups.split_weights, lookups.jurisdiction_names)
-    stored = write_table(lines, out, "return_form_lines")
-    write_period_csvs(stored, out, "return_upload_csv", ["jurisdiction_code", "line_no"])
+    lines, columns = (
+        return_form.form_table(books.tables, layout)
+        for layout in (layouts.FORM_LAYOUT, layouts.PORTAL_COLUMNS)
+    )
+    cells = return_form.form_lines(books.filing_fact, books.lookups.split_weights, lines, columns)
+    stored = write_table(cells, out, "return_form_lines")
+    upload = return_form.upload_layout(stored)
+    write_period_csvs(upload, out, "return_upload_csv", ["jurisdiction_code", "line_no"])
     return stored
 
 

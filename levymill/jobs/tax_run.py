@@ -1,12 +1,14 @@
 """The batch tax run: from a folder of inputs to the exported fact and summary."""
 
 import logging
+from collections.abc import Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from levymill import layouts
-from levymill.operators.joins import SALE_IDENTITY
+from levymill.operators.joins import SALE_IDENTITY, stacked
 from levymill.operators.orders import normalize_orders, paid_only
 from levymill.operators.spreading import spread_over_cores
 from levymill.plans import facts
@@ -16,12 +18,24 @@ from levymill.reports import exceptions, summaries
 from levymill.session import run_together
 from levymill.settings import DEFAULT_SETTINGS, Settings
 from levymill.sinks.exports import write_csv, write_summary_csv
-from levymill.sources.csv_files import read_csv, read_export
-from levymill.sources.source_folder import open_source_folder
-from levymill.sources.tables import Tables
+from levymill.sources.csv_files import RAGGED, ragged_records, read_csv, read_export, skip_ragged
+from levymill.sources.source_folder import SourceFolder
+from levymill.sources.tables import Tables, bind
+from levymill.storage import materialize, working_tables
 
 log = logging.getLogger(__name__)
 
+_LOOKUPS = (layouts.TAX_CLASSES, layouts.MACHINE_MAP, layouts.RATES, layouts.JURISDICTIONS)
+_FAULT_EVIDENCE = (
+    "source_file",
+    "product_class",
+    "resolved_by",
+    "has_rate",
+    "amount_ok",
+    "raw_txn_date",
+    "raw_net_sales",
+)
+
 
 class TaxRun:
     """The component fact, its summary, and the SKUs and devices that could not be mapped.
@@ -54,30 +68,69 @@ class TaxRun:
         return exceptions.unmapped_devices(self._books.mapped_lines)
 
 
+def _taxed_once(source: SourceFolder, lookups: Lookups) -> DataFrame:
+    """The paid lines and any ragged records, taxed and stored with just what the exports need."""
+    scan = source.unsifted.as_stored(layouts.ORDERS)
+    marks = [RAGGED] if RAGGED in scan.columns else []
+    orders = spread_over_cores(bind(scan, layouts.ORDERS, marks), SALE_IDENTITY)
+    is_ragged = F.col(RAGGED).isNotNull() if marks else F.lit(False)
+    lines = normalize_orders(orders, keep=marks).where(F.col("is_paid") | is_ragged)
+    fact = facts.component_fact(facts.mapped_lines(lines, lookups), lookups)
+    slim = exceptions.with_unreadable_text_only(fact)
+    return materialize(slim.select(*facts.COMPONENT_COLUMNS, *_FAULT_EVIDENCE, *marks))
+
+
+def _export_findings(findings: DataFrame, out: str, name: str) -> None:
+    seen = Observation()
+    path = write_csv(findings.observe(seen, F.count("*").alias("rows")), out, name)
+    if count := seen.get["rows"]:
+        log.warning("%s lists %d rows", path, count)
+
+
 def run_tax(
-    spark: SparkSession, source: str, out: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str | Sequence[str],
+    out: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    splittable_csv: bool = False,
 ) -> DataFrame:
     """Tax the orders in a source folder, export the results as CSV and return the exported summary.
 
-    Missing inputs stop the run before anything is written. Unmapped SKUs and devices do not: they
-    are exported beside the fact. The orders are read once, and all exports come from that reading.
+    Missing inputs stop the run before anything is written. Other faults do not. Unmapped SKUs and
+    devices, ``line_exceptions`` and the ``quarantine`` of what could not be read are exported
+    beside the fact. The orders are read and taxed once, and all exports come from that.
     """
-    books = Books(open_source_folder(spark, source), settings)
-    books.tables.require(*layouts.RUN_INPUTS.values())
-    run = TaxRun(books.mapped_once())
-    _, summary_path, *unmapped_paths = run_together(
-        spark,
-        partial(write_csv, run.fact, out, "sales_tax_fact"),
-        partial(write_summary_csv, run.summary, out, "sales_tax_summary", ["jurisdiction_code"]),
-        partial(write_csv, run.unmapped_skus, out, "unmapped_skus"),
-        partial(write_csv, run.unmapped_devices, out, "unmapped_devices"),
-    )
-    log.info("Unmapped SKUs and devices are listed in %s and %s", *unmapped_paths)
-    return read_export(spark, summary_path, run.summary.schema)
+    inputs = SourceFolder(spark, source, set_aside=True, splittable_csv=splittable_csv)
+    with working_tables():
+        inputs.require(*layouts.RUN_INPUTS.values())
+        lookups = Lookups(inputs, settings)
+        taxed = _taxed_once(inputs, lookups)
+        fact, ragged = skip_ragged(taxed), [
+            ragged_records(taxed)
+        ] if RAGGED in taxed.columns else []
+        summary = summaries.jurisdiction_summary(fact, "tax_total")
+        findings = {
+            "unmapped_skus": exceptions.unmapped_skus(fact, lookups.sku_classes),
+            "unmapped_devices": exceptions.unmapped_devices(fact),
+            "line_exceptions": exceptions.faulty_lines(fact),
+            "quarantine": stacked(inputs.quarantine(*_LOOKUPS), *ragged).hint("rebalance"),
+        }
+        summary_path, *_ = run_together(
+            spark,
+            partial(write_summary_csv, summary, out, "sales_tax_summary", ["jurisdiction_code"]),
+            partial(write_csv, fact.select(facts.COMPONENT_COLUMNS), out, "sales_tax_fact"),
+            *[partial(_export_findings, rows, out, name) for name, rows in findings.items()],
+        )
+    return read_export(spark, summary_path, summary.schema)
 
 
 def flat_summary_from_csv(
-    spark: SparkSession, orders: str, tax_class: str, machine_map: str, jurisdiction_rates: str
+    spark: SparkSession,
+    orders: str,
+    tax_class: str,
+    machine_map: str,
+    jurisdiction_rates: str,
+    splittable_csv: bool = False,
 ) -> DataFrame:
     """The flat-rate summary of mapped jurisdictions from four CSV inputs.
 
@@ -88,6 +141,7 @@ def flat_summary_from_csv(
         machine_map=read_csv(spark, layouts.MACHINE_MAP, machine_map),
         jurisdiction_rates=read_csv(spark, layouts.RATES, jurisdiction_rates),
     )
-    loaded = spread_over_cores(read_csv(spark, layouts.ORDERS, orders), SALE_IDENTITY)
+    scan = read_csv(spark, layouts.ORDERS, orders, splittable=splittable_csv)
+    loaded = spread_over_cores(scan, SALE_IDENTITY)
     fact = facts.flat_fact(paid_only(normalize_orders(loaded)), Lookups(tables))
     return summaries.mapped_summary(fact)

@@ -1,5 +1,7 @@
 """The product catalog: the master list with the distributor's refresh applied on top."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,22 +32,22 @@ def is_refresh() -> Column:
     return F.col("edition").eqNullSafe("refresh")
 
 
-def _latest_values(entries: DataFrame) -> DataFrame:
+def _latest_values(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     order = F.struct(is_refresh().alias("is_refresh"), "listed_on", "entry_id")
     return (
         entries.where(F.col("sku").isNotNull())
-        .groupBy("sku")
+        .groupBy(*per, "sku")
         .agg(*[last_filled(name, order).alias(name) for name in (*_ATTRIBUTES, "tax_override")])
     )
 
 
-def current_catalog(entries: DataFrame) -> DataFrame:
-    """One record per SKU, each attribute taken from the last entry that fills it.
+def current_catalog(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One record per SKU and any ``per`` columns, each attribute from the last entry that fills it.
 
     Refresh entries come after all others, then entries count by listing date and position.
     """
     ruling = [F.col("tax_override")[field].alias(name) for name, field in _RULING.items()]
-    return _latest_values(entries).select("sku", *_ATTRIBUTES, *ruling)
+    return _latest_values(entries, per).select(*per, "sku", *_ATTRIBUTES, *ruling)
 
 
 def apply_refresh(catalog: DataFrame, refresh_entries: DataFrame) -> DataFrame:

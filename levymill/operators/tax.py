@@ -58,7 +58,7 @@ def _rounded_taxes(yields: DataFrame) -> DataFrame:
 
 
 def with_component_taxes(lines: DataFrame, component_rates: DataFrame) -> DataFrame:
-    """Add ``TAX_COLUMNS`` from the segments of ``rates_by_return_component``."""
+    """Add ``TAX_COLUMNS`` and ``has_rate`` from the segments of ``rates_by_return_component``."""
 
     def add_yield(tax: Column, rate: Column) -> Column:
         return as_decimal(tax + component_tax_on("net_sales", rate), _YIELD)
@@ -70,7 +70,8 @@ def with_component_taxes(lines: DataFrame, component_rates: DataFrame) -> DataFr
 
     yields = {f"tax_{name}": component_yield(name) for name in RETURN_COMPONENTS}
     taxed = _rounded_taxes(with_segment(lines, component_rates).withColumns(yields))
-    return taxed.select(*lines.columns, *TAX_COLUMNS)
+    has_rate = F.col("valid_from").isNotNull().alias("has_rate")
+    return taxed.select(*lines.drop("has_rate").columns, has_rate, *TAX_COLUMNS)
 
 
 def expand_by_rate(lines: DataFrame, rates: DataFrame, how: str = "inner") -> DataFrame:

@@ -12,6 +12,7 @@ from levymill.jobs.tax_run import TaxRun
 from levymill.operators import tax
 from levymill.plans.books import Books
 from levymill.plans.facts import FLAT_COLUMNS
+from levymill.sinks.results import write_tables
 from levymill.storage import scratch_folder
 
 SPECIAL_DISTRICT_CORRECTION = RateCorrection(
@@ -25,12 +26,15 @@ def sales_tax_fact(spark: SparkSession, data_dir: str, out: str | None = None) -
     return store.store(Books.open(spark, data_dir))
 
 
-def fact_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_components(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each paid line with one tax column per rate component.
 
-    This is the fact of a ``TaxRun``, which also holds the unmapped SKUs and devices.
+    Given ``out``, the lists of ``unmapped_skus`` and ``unmapped_devices`` are stored there.
     """
-    return TaxRun(Books.open(spark, data_dir)).fact
+    run = TaxRun(Books.open(spark, data_dir))
+    if out:
+        write_tables(out, unmapped_skus=run.unmapped_skus, unmapped_devices=run.unmapped_devices)
+    return run.fact
 
 
 def fact_flat(spark: SparkSession, data_dir: str) -> DataFrame:

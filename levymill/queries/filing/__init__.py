@@ -1,13 +1,16 @@
 """What is owed, the return that declares it, and the tables kept to back it up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from levymill import __version__
 from levymill.jobs import archive, publish
 from levymill.jobs.refresh import refresh
+from levymill.jobs.releases import Releases
 from levymill.plans.books import Books
 from levymill.reports import returns, summaries
 from levymill.settings import FilingFrequency, Settings
+from levymill.sinks.results import write_table
 from levymill.storage import scratch_folder
 
 
@@ -71,6 +74,22 @@ def quarter_archive(
     return archive.archive_totals(archived)
 
 
+def release_reproduction(
+    spark: SparkSession, data_dir: str, out: str | None = None, version_tag: str = __version__
+) -> DataFrame:
+    """Freeze each quarter as known at sign-off, reproduce its tax, and explain today's difference.
+
+    Sales without a date belong to no release; their number is stored as ``undated_sales``.
+    """
+    books = Books.open(spark, data_dir).frozen("stays", "rate_timeline", "waived_rates")
+    path = out or scratch_folder(spark, "releases")
+    undated = books.exports.agg(F.count_if(F.isnull("sale_date")).alias("row_count"))
+    write_table(undated, path, "undated_sales")
+    releases = Releases(spark, path, version_tag)
+    releases.freeze(books)
+    return releases.explain(books)
+
+
 def ordered_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Refresh the eight published tables in order, and return their control totals."""
     return refresh(spark, data_dir, out or scratch_folder(spark, "refresh"))

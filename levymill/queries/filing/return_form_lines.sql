@@ -1,35 +1,35 @@
-WITH charged AS (
-    SELECT line_id, sum(component_tax) AS tax,
-           CASE WHEN component IN ('state', 'county', 'city', 'rtd', 'special') THEN component
-                ELSE 'other' END AS kind
-    FROM component_split
-    WHERE component_rate <> 0
+WITH owners AS (
+    SELECT lower(trim(listed, $WS)) AS component, min(column_no) AS column_no
+    FROM (SELECT column_no, unnest(components) AS listed FROM portal_columns)
     GROUP BY ALL
-), line_kinds AS (
-    SELECT *, unnest(['state', 'county', 'city', 'rtd', 'special', 'other']) AS kind
-    FROM sales_tax_fact
+), line_columns AS (
+    SELECT line_id, coalesce(column_no, 0) AS column_no, sum(component_tax) AS tax,
+           bool_and(component = 'state') AS only_state
+    FROM component_split LEFT JOIN owners USING (component)
+    GROUP BY ALL
+), measures AS (
+    SELECT filing_period, jurisdiction_code, column_no, sum(net_sales) AS gross, sum(tax) AS tax,
+           sum(net_sales) FILTER (taxability = 'Exempt') AS exempt,
+           sum(net_sales) FILTER (taxability = 'Local Only' AND only_state) AS state_exempt
+    FROM sales_tax_fact JOIN line_columns USING (line_id)
     WHERE filing_period IS NOT NULL AND jurisdiction_code IS NOT NULL
-), totals AS (
-    SELECT filing_period, jurisdiction_code, kind, sum(net_sales) AS gross,
-           coalesce(sum(net_sales) FILTER (taxability = 'Exempt'), 0) AS exempt,
-           coalesce(sum(net_sales) FILTER (tax IS NOT NULL), 0) AS taxable,
-           coalesce(sum(tax), 0) AS due
-    FROM line_kinds LEFT JOIN charged USING (line_id, kind)
     GROUP BY ALL
-), form AS (
-    SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS line_no,
-           unnest(['Gross sales', 'Exempt sales', 'Sales not subject to this tax',
-                   'Total deductions', 'Net taxable sales', 'Tax due']) AS line_label,
-           unnest([gross, exempt, gross - exempt - taxable, gross - taxable, taxable, due])
-               ::DECIMAL(28, 2) AS amount
-    FROM totals
+), headers AS (
+    SELECT column_no,
+           coalesce(nullif(trim(upload_header, $WS), ''), 'Column ' || column_no) AS upload_header
+    FROM portal_columns
+    UNION ALL SELECT 0, 'Unassigned'
+), line_terms AS (
+    SELECT line_no, unnest(terms, recursive := true) FROM return_form_layout
 )
-SELECT filing_period, jurisdiction_code, jurisdiction_name, line_no, line_label,
-       min(amount) FILTER (kind = 'state') AS state_amount,
-       min(amount) FILTER (kind = 'county') AS county_amount,
-       min(amount) FILTER (kind = 'city') AS city_amount,
-       min(amount) FILTER (kind = 'rtd') AS rtd_amount,
-       min(amount) FILTER (kind = 'special') AS special_amount,
-       min(amount) FILTER (kind = 'other') AS other_amount
-FROM form LEFT JOIN jurisdictions USING (jurisdiction_code)
+SELECT filing_period, jurisdiction_code, line_no, trim(line_label, $WS) AS line_label, column_no,
+       upload_header,
+       coalesce(round_even(sum(factor * CASE lower(trim(measure, $WS))
+           WHEN 'gross' THEN gross WHEN 'exempt' THEN exempt
+           WHEN 'state_exempt' THEN state_exempt WHEN 'tax' THEN tax END), 2), 0)
+           ::DECIMAL(28, 2) AS amount
+FROM (SELECT DISTINCT filing_period, jurisdiction_code FROM measures)
+CROSS JOIN headers CROSS JOIN return_form_layout
+LEFT JOIN line_terms USING (line_no)
+LEFT JOIN measures USING (filing_period, jurisdiction_code, column_no)
 GROUP BY ALL

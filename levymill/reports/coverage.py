@@ -8,6 +8,7 @@ from levymill.functions.aggregates import tally, total
 from levymill.functions.money import ratio
 from levymill.functions.text import is_blank
 from levymill.operators.placements import BY_ZIP
+from levymill.operators.policy import BY_CLASS, BY_DEFAULT
 from levymill.operators.running import with_running_sums
 from levymill.operators.sku_classes import with_tax_class
 from levymill.operators.subtotals import subtotals
@@ -101,3 +102,16 @@ def zip_fallback_impact(filing_fact: DataFrame) -> DataFrame:
         .where(F.col("zip_lines") > 0)
         .withColumn("zip_share", ratio("zip_lines", "line_count"))
     )
+
+
+def vendor_coverage(audit_fact: DataFrame) -> DataFrame:
+    """Per period and jurisdiction: the vendor's rows, those with policy and rate, and their tax."""
+    path, sums = F.col("taxability_decision_path"), ("taxable_gross", "nontax_gross", "true_sales")
+    covered = F.count_if((path != BY_DEFAULT) & F.col("has_rate"))
+    return audit_fact.groupBy("filing_period", "jurisdiction_code").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(path == BY_CLASS).alias("policy_rows"),
+        covered.alias("covered_rows"),
+        *[total(name).alias(name) for name in (*sums, "sales_tax_computed")],
+        meets_gate(covered, F.count("*")).alias("passed"),
+    )

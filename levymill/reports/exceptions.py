@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from levymill.functions.aggregates import total
 from levymill.functions.labels import each_label
 from levymill.functions.text import clean_description
-from levymill.operators.catalog import EXCEPTION_PENDING, NO_CLASS, sku_gtins
+from levymill.operators.catalog import EXCEPTION_PENDING, NO_CLASS, NO_POLICY, sku_gtins
 from levymill.operators.joins import lookup_join
+from levymill.operators.policy import BY_DEFAULT
 from levymill.operators.rates import with_rates
 from levymill.operators.sku_classes import MATCHED, with_tax_class
 
@@ -60,12 +61,10 @@ def _place_and_time_faults(day: str) -> dict[str, Column]:
     }
 
 
-def line_exceptions(filing_fact: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per line and fault, with the value that caused it as it was written."""
+def _with_faults(lines: DataFrame, product_faults: dict[str, Column]) -> DataFrame:
+    """One row per line and fault, with its ``reason`` and the ``offending_value`` as written."""
     faults = {
-        **_product_faults(),
-        **_place_and_time_faults("txn_date"),
-        BAD_AMOUNT: ~F.col("amount_ok"),
+        **product_faults, **_place_and_time_faults("txn_date"), BAD_AMOUNT: ~F.col("amount_ok")
     }
     causes = {
         NO_CLASS: "sku",
@@ -78,13 +77,42 @@ def line_exceptions(filing_fact: DataFrame, catalog: DataFrame) -> DataFrame:
     cause = F.coalesce(
         *[F.when(F.col("reason") == reason, F.col(name)) for reason, name in causes.items()]
     )
-    return (
-        lookup_join(filing_fact, sku_gtins(catalog), "sku")
-        .withColumn("reason", each_label(faults))
-        .select("line_id", "reason", cause.alias("offending_value"), "net_sales", "source_file")
+    return lines.withColumn("reason", each_label(faults)).withColumn("offending_value", cause)
+
+
+def line_exceptions(filing_fact: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per line and fault, with the value that caused it as it was written."""
+    faults = _with_faults(lookup_join(filing_fact, sku_gtins(catalog), "sku"), _product_faults())
+    return faults.select("line_id", "reason", "offending_value", "net_sales", "source_file")
+
+
+def with_unreadable_text_only(lines: DataFrame) -> DataFrame:
+    """Lines whose raw date and amount are blanked where they could be read, so they store small."""
+    return lines.withColumns(
+        {
+            "raw_txn_date": F.when(F.isnull("txn_date"), F.col("raw_txn_date")),
+            "raw_net_sales": F.when(~F.col("amount_ok"), F.col("raw_net_sales")),
+        }
     )
 
 
+def faulty_lines(fact: DataFrame) -> DataFrame:
+    """Taxed lines with a bad date or amount, or without class, jurisdiction or rate, by fault."""
+    sale = ["line_id", "source_file", "txn_date", "device_number", "sku", "net_sales"]
+    faults = _with_faults(fact, {NO_CLASS: F.isnull("product_class")})
+    return faults.select("reason", "offending_value", *sale)
+
+
+def uncovered_audit_rows(audit_fact: DataFrame) -> DataFrame:
+    """The audit rows that no policy or rate covers, or that have no amount, once per reason."""
+    faults = {
+        NO_POLICY: F.col("taxability_decision_path") == BY_DEFAULT,
+        **_place_and_time_faults("order_date"),
+        BAD_AMOUNT: F.isnull("extended_price"),
+    }
+    return audit_fact.select(each_label(faults).alias("reason"), "*")
+
+
 def audit_row_exceptions(audit_rows: DataFrame, timeline: DataFrame) -> DataFrame:
     """The published audit rows that lack a date, class, jurisdiction or rate, once per reason."""
     faults = {NO_CLASS: F.col("class_category").isNull(), **_place_and_time_faults("order_date")}

@@ -1,58 +1,36 @@
 """The figures of the state return, the schedules behind it and the amendments to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levymill.functions.aggregates import tally, total
-from levymill.functions.money import FILING_TOLERANCE, TOTAL, or_zero, tax_on
+from levymill.functions.money import FILING_TOLERANCE, TOTAL, tax_on
 from levymill.functions.periods import filing_period, quarter_end
-from levymill.functions.taxability import (
-    EXEMPT,
-    LOCAL_ONLY,
-    RETURN_COMPONENTS,
-    STATE,
-    is_due,
-    return_component,
-)
-from levymill.operators.joins import lookup_join
+from levymill.functions.taxability import EXEMPT, LOCAL_ONLY, STATE, is_due
 from levymill.operators.tax import split_line_tax
 
 # What identifies one return.
 RETURN = ("filing_period", "jurisdiction_code")
 DAYS_TO_FILE = 20
+FIGURE_ORDER = ("jurisdiction_code", "component")
 
-# The numbered lines of the return form, in order.
-FORM_LINES = (
-    "Gross sales",
-    "Exempt sales",
-    "Sales not subject to this tax",
-    "Total deductions",
-    "Net taxable sales",
-    "Tax due",
-)
 
-
-def equally_taxed(filing_fact: DataFrame) -> DataFrame:
+def equally_taxed(filing_fact: DataFrame, *apart_by: str) -> DataFrame:
     """Groups of lines whose tax splits in the same way, with their ``line_count`` and sales.
 
     Vending prices repeat, so splitting once per group instead of once per line leaves very little
     work, however many lines there are.
     """
-    same_split = [*RETURN, "valid_from", "taxability", "applied_rate", "line_tax"]
+    same_split = [*RETURN, "valid_from", "taxability", "applied_rate", "line_tax", *apart_by]
     return filing_fact.groupBy(*same_split).agg(
         F.count("*").alias("line_count"), total("net_sales").alias("net_sales")
     )
 
 
-def return_figures(filing_fact: DataFrame, split_weights: DataFrame) -> DataFrame:
-    """Gross, exempt and taxable sales and the tax due, per period, jurisdiction and component.
-
-    The components' tax adds up to the fact's exactly. Lines without a rate, date or jurisdiction
-    show under null keys.
-    """
+def _figures(groups: DataFrame, split_weights: DataFrame, *more: Column) -> DataFrame:
     owes = is_due("taxability", to_state=F.col("component").eqNullSafe(STATE))
     return (
-        split_line_tax(equally_taxed(filing_fact), split_weights)
+        split_line_tax(groups, split_weights)
         .groupBy(*RETURN, "component")
         .agg(
             tally("line_count").alias("line_count"),
@@ -60,54 +38,28 @@ def return_figures(filing_fact: DataFrame, split_weights: DataFrame) -> DataFram
             total("net_sales", where=~owes).alias("exempt_sales"),
             total("net_sales", where=owes).alias("taxable_sales"),
             total(F.col("component_tax") * F.col("line_count")).alias("tax_due"),
+            *more,
         )
     )
 
 
-def form_lines(
-    filing_fact: DataFrame, split_weights: DataFrame, jurisdiction_names: DataFrame
-) -> DataFrame:
-    """The return as it is uploaded: ``FORM_LINES`` down, and one amount per kind of tax across.
+def return_figures(filing_fact: DataFrame, split_weights: DataFrame) -> DataFrame:
+    """Gross, exempt and taxable sales and the tax due, per period, jurisdiction and component.
 
-    Every column starts from the jurisdiction's gross sales. Sales are "not subject" to a tax when
-    it had no rate on their day, or when they are local-only and the tax is the state's. Lines
-    without a date or jurisdiction belong to no return and are left to the exception reports.
+    The components' tax adds up to the fact's exactly. Lines without a rate, date or jurisdiction
+    show under null keys.
     """
-    groups = equally_taxed(filing_fact.dropna(subset=RETURN))
-    column, charged = return_component("component"), F.col("component_rate") != 0
-    per_group = (
-        split_line_tax(groups, split_weights)
-        .groupBy(*groups.columns)
-        .agg(
-            *[
-                F.sum(F.when(charged & (column == name), F.col("component_tax"))).alias(name)
-                for name in RETURN_COMPONENTS
-            ]
-        )
-    )
+    return _figures(equally_taxed(filing_fact), split_weights)
 
-    def amounts(name: str) -> list:
-        gross = total("net_sales")
-        exempt = total("net_sales", where=F.col("taxability") == EXEMPT)
-        taxable = total("net_sales", where=F.col(name).isNotNull())
-        tax = total(F.col(name) * F.col("line_count"))
-        return [gross, exempt, gross - exempt - taxable, gross - taxable, taxable, tax]
 
-    per_return = per_group.groupBy(*RETURN).agg(
-        *[F.array(*amounts(name)).alias(name) for name in RETURN_COMPONENTS]
-    )
-    lines = lookup_join(per_return, jurisdiction_names, "jurisdiction_code").select(
-        "*", F.posexplode(F.lit(list(FORM_LINES))).alias("position", "line_label")
-    )
-    return lines.select(
-        *RETURN,
-        "jurisdiction_name",
-        (F.col("position") + 1).alias("line_no"),
-        "line_label",
-        *[
-            or_zero(F.get(name, "position"), TOTAL).alias(f"{name}_amount")
-            for name in RETURN_COMPONENTS
-        ],
+def traced_figures(filing_fact: DataFrame, split_weights: DataFrame) -> DataFrame:
+    """``return_figures`` with each row's unreadable amounts, its files and their latest arrival."""
+    return _figures(
+        equally_taxed(filing_fact, "amount_ok", "source_file", "received_at"),
+        split_weights,
+        tally("line_count", where=~F.col("amount_ok")).alias("bad_amount_lines"),
+        F.count_distinct("source_file").alias("file_count"),
+        F.max("received_at").alias("last_received_at"),
     )
 
 

@@ -1,9 +1,12 @@
 """Every query that has a SQL statement returns what that statement does, awkward rows and all."""
 
+from collections import defaultdict
+from itertools import pairwise
+
 import pytest
 
-from levymill.queries import named_queries, stated_sql, statements
-from tests.support.frames import assert_matches_sql, open_duckdb
+from levymill.queries import named_queries, standalone_sql, stated_sql, statements
+from tests.support.frames import assert_matches_sql, assert_same_rows, bag, open_duckdb
 
 QUERIES = named_queries()
 
@@ -18,5 +21,31 @@ def test_query_matches_its_statement(spark, awkward_dir, connection, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), connection, stated_sql(name))
 
 
+def test_a_release_equals_the_statement_on_what_was_known_then(spark, awkward_dir):
+    quarter, signoff = "2025_Q3", "2025-10-20"
+
+    def tax(**known_by):
+        connection = open_duckdb(awkward_dir)
+        for table, day in known_by.items():
+            rows = connection.read_parquet(f"{awkward_dir}/{table}.parquet")
+            rows.filter(f"{day} IS NULL OR {day}::DATE <= '{signoff}'").create_view(table)
+        statement = f"""
+            SELECT jurisdiction_code, sum(sales_tax_computed) FROM taxed_exports
+            WHERE filing_period = '{quarter}' GROUP BY ALL
+        """
+        return defaultdict(int, connection.sql(standalone_sql(statement)).fetchall())
+
+    in_time, then = {"device_exports": "received_at"}, {"policy_sheet": "last_updated"}
+    steps = [tax(**in_time, **then, product_catalog="listed_on"), tax(**in_time, **then)]
+    steps += [tax(**in_time), tax()]
+    expected = [
+        (code, steps[0][code], *[b[code] - a[code] for a, b in pairwise(steps)], steps[-1][code])
+        for code in steps[-1]
+    ]
+    report = QUERIES["release_reproduction"](spark, awkward_dir)
+    found = report.where(f"filing_period = '{quarter}' AND signoff_date = '{signoff}'")
+    assert_same_rows(bag(found, "jurisdiction_code", *report.columns[5:]), expected)
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

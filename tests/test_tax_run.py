@@ -1,7 +1,8 @@
 """The batch run from the command line, and what survives its CSV files."""
 
 import json
-from datetime import datetime
+import re
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -13,7 +14,7 @@ from levymill.jobs.tax_run import flat_summary_from_csv
 from levymill.sinks.exports import write_csv
 from levymill.sinks.results import read_table
 from levymill.sources.csv_files import read_csv
-from tests.support.folders import SAMPLE_INPUTS, read_only_csv, write_csv_inputs
+from tests.support.folders import SAMPLE_INPUTS, csv_records, read_only_csv, write_csv_inputs
 from tests.support.frames import bag, by_key, table
 from tests.support.workbooks import workbook
 
@@ -74,11 +75,88 @@ def test_missing_inputs_stop_the_run_before_any_write(tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
-def test_two_files_for_one_input_stop_the_run(tmp_path, capsys):
-    orders = SAMPLE_INPUTS["orders"]
-    source = write_csv_inputs(tmp_path / "in", Q3_orders=orders, Q4_orders=orders)
+def run_exports(source, out, *options):
+    assert main(["run", "--src", str(source), "--out", str(out), *options]) == 0
+    return {folder.name: csv_records(folder) for folder in out.iterdir()}
+
+
+@pytest.mark.parametrize("names", [("orders.csv", "Q3_orders.csv"), ("Q3.xlsx", "Q4.xlsx")])
+def test_all_files_of_one_input_are_taxed(tmp_path, names):
+    lookups = dict(SAMPLE_INPUTS)
+    orders, source = lookups.pop("orders"), write_csv_inputs(tmp_path / "in", **lookups)
+    for name, rows in zip(names, (orders, [row[::-1] for row in orders]), strict=True):
+        if name.endswith(".csv"):
+            write_csv_inputs(tmp_path / "in", **{name.removesuffix(".csv"): rows})
+        else:
+            (tmp_path / "in" / name).write_bytes(workbook({"Orders": rows}))
+    summary = run_exports(source, tmp_path / "out")["sales_tax_summary"]
+    assert summary == [["80104", "6", "10.00", "0.56"], ["80124", "2", "2.00", "0.16"]]
+
+
+def test_one_input_in_two_forms_stops_the_run(tmp_path, capsys):
+    source = write_csv_inputs(tmp_path / "in", **SAMPLE_INPUTS)
+    write_csv_inputs(tmp_path / "in/late", **{"Order details_1": SAMPLE_INPUTS["orders"]})
     assert main(["run", "--src", source, "--out", str(tmp_path / "out")]) == 2
-    assert "several files could be order_details" in capsys.readouterr().err
+    assert "both as a table and as raw exports" in capsys.readouterr().err
+
+
+def test_workbook_dates_may_have_any_format(tmp_path):
+    def with_dates(rows):
+        return [
+            [date.fromisoformat(v) if v.startswith("2025-") else v for v in row] for row in rows
+        ]
+
+    sheets = {name: with_dates(rows) for name, rows in SAMPLE_INPUTS.items()}
+    (tmp_path / "Inputs.xlsx").write_bytes(workbook(sheets))
+    exports = run_exports(tmp_path / "Inputs.xlsx", tmp_path / "out")
+    assert (exports["sales_tax_summary"], exports["line_exceptions"]) == (SAMPLE_SUMMARY[1:], [])
+
+
+@pytest.mark.parametrize("options", [(), ("--splittable-csv",)])
+def test_a_run_reports_what_it_cannot_read(tmp_path, capsys, options):
+    # Made up for the test: an unquoted comma, a cut-off record, and three lines with a bad value.
+    faulty = [
+        ["2025-10-02", "1003", "SKU-COFFEE", "Coffee", " large", "1", "25.00"],
+        ["2025-10-02", "1003"],
+        ["soon", "1003", "SKU-COFFEE", "Hot Coffee", "1", "0.00"],
+        ["2025-10-02", "1003", "SKU-COFFEE", "Hot Coffee", "1", "$2.50"],
+        ["2026-01-01", "1003", "SKU-COFFEE", "Hot Coffee", "1", "0.00"],
+    ]
+    inputs = SAMPLE_INPUTS | {"orders": SAMPLE_INPUTS["orders"] + faulty}
+    source = write_csv_inputs(tmp_path / "in", **inputs)
+    exports = run_exports(source, tmp_path / "out", *options)
+    assert [row[2:] for row in exports["sales_tax_summary"] if row[0]] == [
+        row[2:] for row in SAMPLE_SUMMARY[1:]
+    ]
+    assert exports["quarantine"] == [
+        ["orders.csv", "malformed record", ",".join(record)] for record in sorted(faulty[:2])
+    ]
+    assert [row[:2] for row in exports["line_exceptions"] if row[0] != "NO_JURISDICTION"] == [
+        ["BAD_AMOUNT", "$2.50"],
+        ["BAD_DATE", "soon"],
+        ["NO_RATE", "80104"],
+    ]
+    assert main(["--src", source, *options]) == 2
+    assert "orders.csv: malformed record" in capsys.readouterr().err
+
+
+def test_a_csv_declared_splittable_is_shared_by_several_tasks(spark, tmp_path, configure):
+    header, *lines = SAMPLE_INPUTS["orders"]
+    path = write_csv_inputs(tmp_path, orders=[header, *lines * 500]) + "/orders.csv"
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    whole, split = (read_csv(spark, layouts.ORDERS, path, splittable=s) for s in (False, True))
+    assert split.rdd.getNumPartitions() > 4 and bag(split) == bag(whole)
+
+
+def test_the_default_command_shows_every_jurisdiction_from_four_inputs(tmp_path, capsys):
+    codes = [f"J{number:03d}" for number in range(350)]
+    rows = {
+        "orders": [["2025-10-01", code, "SKU-COFFEE", "Hot Coffee", "1", "1.00"] for code in codes],
+        "machine_map": [[code, code, ""] for code in codes],
+    }
+    inputs = SAMPLE_INPUTS | {name: [SAMPLE_INPUTS[name][0], *rows[name]] for name in rows}
+    assert main(["--src", write_csv_inputs(tmp_path, **inputs)]) == 0
+    assert re.findall(r"J\d{3}", capsys.readouterr().out) == codes
 
 
 def test_the_policy_map_of_a_single_workbook(spark, tmp_path):
@@ -106,9 +184,16 @@ def test_the_default_command_shows_the_tax_owed(small_dir, capsys):
     assert "tax_due" in capsys.readouterr().out
 
 
-def test_a_named_query_stores_its_result_and_companions(spark, small_dir, tmp_path):
-    assert main(["query", "local_date_filter", "--src", small_dir, "--out", str(tmp_path)]) == 0
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["result", "undated_rows"]
+@pytest.mark.parametrize(
+    ("name", "companions"),
+    [
+        ("local_date_filter", ["undated_rows"]),
+        ("fact_components", ["unmapped_devices", "unmapped_skus"]),
+    ],
+)
+def test_a_named_query_stores_its_result_and_companions(small_dir, tmp_path, name, companions):
+    assert main(["query", name, "--src", small_dir, "--out", str(tmp_path)]) == 0
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["result", *companions]
 
 
 def test_flat_run_ignores_the_order_of_rows_and_columns(spark, tmp_path):
