@@ -1,8 +1,8 @@
 """From raw documents to token ids: identify, deduplicate, decontaminate, redact and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is stored
-as Parquet in the shared folder before the next one reads it. All but the last return the columns
-that they were given, extra ones included. An empty table passes through as an empty table.
+Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is
+stored as Parquet in the shared folder before the next one reads it. All but the last return the
+columns that they were given, extra ones included. An empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +25,21 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of repeated rows, copies and near copies."""
+    """Keep the row with the smallest id of each group of repeated rows, copies and near copies."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the ``benchmark`` table in ``sf_dir``. Null texts quote nothing."""
+    """Drop the documents that quote the folder's ``benchmark`` table. Null texts quote nothing."""
     return decontamination.drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` again. Rows without any stay as they are."""
+    """Replace personal data by tags and count ``n_chars`` again. Other rows stay as they are."""
     model = pii.fit_pii_model(invented_annotations(spark))
-    return pii.redact_pii(docs, model, length_column="n_chars" if "n_chars" in docs.columns else None)
+    return pii.redact_pii(
+        docs, model, length_column="n_chars" if "n_chars" in docs.columns else None
+    )
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
