@@ -27,7 +27,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widen(totals: Column, power: Column) -> Column:
         stride = F.pow(2, power).cast("int")
         return F.transform(
-            totals, lambda own, at: F.when(at < stride, own).otherwise(combine(totals[at - stride], own))
+            totals,
+            lambda own, at: F.when(at < stride, own).otherwise(combine(totals[at - stride], own)),
         )
 
     def all_passes(start: Column) -> Column:

@@ -98,7 +98,8 @@ def fit_calibration(
 ) -> tuple[float, float]:
     """Platt scaling: the scale and shift that turn held-out margins into honest log-odds."""
     n_positive, n_negative = positives.sum(), (totals - positives).sum()
-    targets = positives * (n_positive + 1) / (n_positive + 2) + (totals - positives) / (n_negative + 2)
+    if_positive, if_negative = (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2)
+    targets = positives * if_positive + (totals - positives) * if_negative
     design, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
     for _ in range(50):
         chances = sigmoid(design @ line)

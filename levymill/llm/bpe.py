@@ -108,7 +108,7 @@ def _cut(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
 
 
 def _overlap_boundaries(chunk: Column, chunk_chars: int, overlap_chars: int) -> Column:
-    """A chunk's pre-token boundaries in its ``head`` and ``tail`` overlap, from the overlap's start.
+    """A chunk's pre-token boundaries within its ``head`` and its ``tail`` overlap.
 
     A boundary after white space is left out, because how white space splits depends on what
     follows it, and a segment must split on its own as it does within the text.
@@ -148,12 +148,13 @@ def _stitched_segments(texts: DataFrame, chunk_chars: int, overlap_chars: int) -
     end = F.when(F.col("is_last"), F.length("chunk")).otherwise(
         chunk_chars + F.coalesce("seam_after", F.lit(0))
     )
+    own_text = F.substring("chunk", start + 1, end - start)
     parts = seams.select(
         "doc_key",
         "doc_id",
         "copies",
         F.count("seam_before").over(in_order).alias("segment_no"),
-        F.struct("chunk_no", F.substring("chunk", start + 1, end - start).alias("text")).alias("part"),
+        F.struct("chunk_no", own_text.alias("text")).alias("part"),
     )
     return (
         parts.repartition("doc_key", "segment_no")

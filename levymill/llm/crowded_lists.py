@@ -67,7 +67,8 @@ def pairs_across_groups(prefixes: DataFrame, roots: DataFrame, percent: int) ->
     """
     members = prefixes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     anchors = members.where(overlap_suffices(F.col("rest"), 2 * F.col("size"), percent)).select(
-        "shingle", *[F.col(name).alias(f"other_{name}") for name in ("root", "node", "size", "rest")]
+        "shingle",
+        *[F.col(name).alias(f"other_{name}") for name in ("root", "node", "size", "rest")],
     )
     best_cases = anchors.groupBy("shingle", "other_root").agg(
         F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")

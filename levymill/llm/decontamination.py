@@ -40,7 +40,7 @@ def _hashes(words: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each distinct ``item_window`` of the items, with its hash and the ``item_ids`` that have it."""
+    """Each distinct ``item_window``, with its hash and the ``item_ids`` that have it."""
     words = F.col("words")
     items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
@@ -109,9 +109,9 @@ def find_contamination(
     """Per row: ``doc_id``, ``n_words``, the words hit (``n_hit``), ``item_ids`` and ``spans``.
 
     A word is hit if it lies in any occurrence of a window. ``spans`` are the runs of such words,
-    counted from 0 with the end excluded, and ``item_ids`` are sorted as strings. An item with a null
-    id still hits but is not listed, and a repeated id is listed once. A null text has no words.
-    Repeated rows and null ids each keep their row; with an empty benchmark nothing is hit.
+    counted from 0 with the end excluded, and ``item_ids`` are sorted as strings. An item with a
+    null id still hits but is not listed, and a repeated id is listed once. A null text has no
+    words. Repeated rows and null ids each keep their row; with an empty benchmark nothing is hit.
     """
     found = repeated(_hits_by_document(docs, benchmark, window_words), "copies")
     return found.select("doc_id", "n_words", "n_hit", "item_ids", "spans")
@@ -128,7 +128,7 @@ def _with_spans(docs: DataFrame, benchmark: DataFrame, window_words: int, name:
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
-    """The rows in which no benchmark window occurs, unchanged. Those without text are among them."""
+    """The rows in which no benchmark window occurs, unchanged, including those without text."""
     spans = unused_name(docs, "spans")
     return _with_spans(docs, benchmark, window_words, spans).where(F.isnull(spans)).drop(spans)
 

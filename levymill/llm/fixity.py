@@ -77,10 +77,10 @@ def _record_findings(leaves: DataFrame) -> DataFrame:
         .when(F.isnull("expected") | F.col("expected.moved"), "unexpected")
         .otherwise("altered")
     )
-    return _side_by_side(changed, "sha256", "length", "readable", "moved", "record_id", "url").select(
-        *_report(finding),
-        *[F.coalesce(f"expected.{name}", f"actual.{name}").alias(name) for name in ("record_id", "url")],
-    )
+    names = ("record_id", "url")
+    places = _side_by_side(changed, "sha256", "length", "readable", "moved", *names)
+    record = [F.coalesce(f"expected.{name}", f"actual.{name}").alias(name) for name in names]
+    return places.select(*_report(finding), *record)
 
 
 def _report(finding: Column) -> list[Column | str]:
@@ -93,9 +93,10 @@ def audit(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Compare a replica's trees with trusted ones, and give a ``finding`` by archive and offset.
 
     An archive whose roots agree has one row, ``intact``. In any other, each damaged place has one:
-    ``altered`` (another record stands there), ``unreadable`` (bytes that are no record), ``missing``,
-    ``unexpected``, or ``moved`` (whole, but at another offset). An archive that is empty or absent
-    on one side has all its records missing or unexpected. Two empty folders give no rows.
+    ``altered`` (another record stands there), ``unreadable`` (bytes that are no record),
+    ``missing``, ``unexpected``, or ``moved`` (whole, but at another offset). An archive that is
+    empty or absent on one side has all its records missing or unexpected. Two empty folders give no
+    rows.
     """
     trees = expected.withColumn("side", F.lit("expected")).unionByName(
         actual.withColumn("side", F.lit("actual"))

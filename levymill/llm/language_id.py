@@ -134,8 +134,9 @@ def _prediction(model: LanguageIdModel) -> Column:
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         best = pa.array(model.languages).take(joint.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        columns = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        named = pc.if_else(has_letter, best, UNDETERMINED)
+        scores = pc.if_else(has_letter, posterior, 0.0)
+        return pa.StructArray.from_arrays([named, scores], ["lang_pred", "score"])
 
     return likeliest_language(whole_text())
 
@@ -144,8 +145,8 @@ def predict_language(docs: DataFrame, model: LanguageIdModel) -> DataFrame:
     """Per row: ``doc_id``, the likeliest language ``lang_pred`` and its posterior as ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
-    learned no language. A tie goes to the language that sorts first. Repeated rows and null ids each
-    keep their row, other columns are ignored, and an empty table gives no rows.
+    learned no language. A tie goes to the language that sorts first. Repeated rows and null ids
+    each keep their row, other columns are ignored, and an empty table gives no rows.
     """
     predicted = in_small_batches(docs).select("doc_id", _prediction(model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

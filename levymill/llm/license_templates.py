@@ -1,12 +1,12 @@
-"""The standard wording of common licences and of the notices that apply them, by SPDX identifier."""
+"""The standard wording of common licences and of their notices, by SPDX identifier."""
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
-including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
-and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
-subject to the following conditions: The above copyright notice and this permission notice shall be
-included in all copies or substantial portions of the Software.
+including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions: The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software.
 """
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
@@ -29,14 +29,14 @@ Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 compliance with the License. You may obtain a copy of the License at
 """
 _MOZILLA = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at
 """
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 _GNU_NOTICE = """
-is free software: you can redistribute it and/or modify it under the terms of the {name} as published
-by the Free Software Foundation, either version {version} of the License, or (at your option) any
-later version.
+is free software: you can redistribute it and/or modify it under the terms of the {name} as
+published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version.
 """
 
 _GNU = [

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from levymill.llm.documents import ids_and_texts, in_small_batches
 from levymill.llm.license_templates import CUE_PATTERN, DECISIVE_WORDS, TEMPLATES
@@ -52,24 +54,23 @@ def _candidate_blocks(docs: DataFrame, reach: int) -> DataFrame:
     A block answers for the notices that start from ``own_from`` and before ``own_to``, and sees
     ``reach`` further on both sides, so a notice on a border is found whole and once.
     """
+    columns = "doc_id long, offset long, own_from long, own_to long, block string"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def blocks_of(doc: dict) -> Iterator[dict]:
         for start, end in _cue_regions(doc["text"], reach):
             for own_from in range(start, end, BLOCK_CHARS):
                 offset, own_to = max(own_from - reach, start), own_from + BLOCK_CHARS
                 block = doc["text"][offset : min(own_to + reach, end)]
-                yield dict(zip(names, (doc["doc_id"], offset, own_from, own_to, block), strict=True))
+                values = (doc["doc_id"], offset, own_from, own_to, block)
+                yield dict(zip(schema.names, values, strict=True))
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cued = batch.filter(pc.match_substring_regex(batch["text"], CUE_PATTERN)).to_pylist()
             yield pa.RecordBatch.from_pylist([b for doc in cued for b in blocks_of(doc)], schema)
 
-    names = ["doc_id", "offset", "own_from", "own_to", "block"]
-    schema = pa.schema(zip(names, [pa.int64()] * 4 + [pa.string()], strict=True))
-    return in_small_batches(ids_and_texts(docs)).mapInArrow(
-        cut_blocks, "doc_id long, offset long, own_from long, own_to long, block string"
-    )
+    return in_small_batches(ids_and_texts(docs)).mapInArrow(cut_blocks, columns)
 
 
 def _compressors(dictionaries: Sequence[bytes]) -> list[zstandard.ZstdCompressor]:
@@ -116,6 +117,11 @@ def _winners(block: Column, wordings: Sequence[list[str]]) -> Column:
     return rank_templates(block)
 
 
+def _is_harmless(expected: list[str], found: list[str]) -> bool:
+    loses_number = any(word[0].isdigit() for word in expected)
+    return DECISIVE_WORDS.isdisjoint(expected + found) and not loses_number
+
+
 def _occurrences(template: list[str], words: list[str]) -> Iterator[dict]:
     """The places, in words, where the template stands with only harmless differences."""
     slack = len(template) // 4 + 2
@@ -132,10 +138,7 @@ def _occurrences(template: list[str], words: list[str]) -> Iterator[dict]:
             for tag, a, b, c, d in steps
             if tag != "equal"
         ]
-        harmless = all(
-            DECISIVE_WORDS.isdisjoint(expected + found) and not any(w[0].isdigit() for w in expected)
-            for expected, found in changes
-        )
+        harmless = all(_is_harmless(expected, found) for expected, found in changes)
         longer = max(len(template), end - start)
         if harmless and matched >= LEAST_SIMILARITY * longer:
             differences = [(" ".join(was), " ".join(now)) for was, now in changes if was or now]
@@ -164,7 +167,8 @@ def _confirmed(block: Column, winners: Column, templates: Sequence[tuple[str, st
             if taken.isdisjoint(match["words"]):
                 taken.update(match["words"])
                 start, end = spans[match["words"][0]][0], spans[match["words"][-1]][1]
-                notices.append((name, start, end, saved_bytes, match["similarity"], match["differences"]))
+                evidence = (saved_bytes, match["similarity"], match["differences"])
+                notices.append((name, start, end, *evidence))
         return notices
 
     return confirm_winners(block, winners)
@@ -173,13 +177,14 @@ def _confirmed(block: Column, winners: Column, templates: Sequence[tuple[str, st
 def find_license_notices(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES
 ) -> DataFrame:
-    """One row per notice: ``doc_id``, ``license``, ``start`` and ``end`` in code points, and evidence.
+    """Each notice: ``doc_id``, ``license``, ``start`` and ``end`` in code points, and evidence.
 
     The evidence is ``saved_bytes``, the share of words that agree (``similarity``) and the exact
-    ``differences``, which are empty for the standard wording. Wording that changes a name, a version
-    or a negation is not confirmed. Of two templates that fit equally well, the one that saves more
-    wins. A text that is null, empty or without notices gives no row, and so does an empty table.
-    Repeated rows repeat their notices, a null id is carried along, and other columns are ignored.
+    ``differences``, which are empty for the standard wording. Wording that changes a name, a
+    version or a negation is not confirmed. Of two templates that fit equally well, the one that
+    saves more wins. A text that is null, empty or without notices gives no row, and so does an
+    empty table. Repeated rows repeat their notices, a null id is carried along, and other columns
+    are ignored.
     """
     for name, wording in templates:
         if not re.search(CUE_PATTERN, wording) or len(_wording(wording)) < 2:

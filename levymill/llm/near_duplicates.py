@@ -128,9 +128,10 @@ def _short_list_pairs(suspects: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """The pairs that are links. Full sets travel only for those whose estimate is high enough."""
+    ends = ("one", "other")
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
-        for end in ("one", "other"):
+        for end in ends:
             values = suspects.select(F.col("node").alias(end), F.col(column).alias(f"of_{end}"))
             rows = rows.join(values, end)
         return rows
@@ -142,7 +143,7 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, rule: NearDuplicateRule) -
 
     sizes = F.size("of_one").cast("long") + F.size("of_other")
     is_link = crowded_lists.overlap_suffices(F.size(common), sizes, rule.similarity_percent)
-    return with_both(likely.select("one", "other"), "shingles").where(is_link).select("one", "other")
+    return with_both(likely.select(*ends), "shingles").where(is_link).select(*ends)
 
 
 def _roots(suspects: DataFrame, rule: NearDuplicateRule) -> DataFrame:

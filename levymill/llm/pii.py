@@ -53,7 +53,7 @@ def _cheapest_threshold(
 def fit_pii_model(
     annotated: DataFrame, most_examples: int = MOST_EXAMPLES, miss_cost: float = MISS_COST
 ) -> PiiModel:
-    """Learn from rows of ``text`` and its true ``spans``, each with ``kind``, ``start`` and ``end``.
+    """Learn from ``text`` and its true ``spans``, each with ``kind``, ``start`` and ``end``.
 
     At most ``most_examples`` texts are used, chosen by hash. Two thirds of them fit the trees; the
     others calibrate them and set the thresholds, with one miss costing ``miss_cost`` false alarms.
@@ -114,8 +114,8 @@ def _covered_before(spans: Column) -> Column:
 def pii_spans(text: Column, model: PiiModel) -> Column:
     """The selected spans of a text that is not null, by ``start`` and then in order of ``KINDS``.
 
-    Each has ``kind``, ``start``, ``end``, ``base`` and ``probability``. A span of the model's is left
-    out if it lies inside another; of two equal ones the likelier stays.
+    Each has ``kind``, ``start``, ``end``, ``base`` and ``probability``. A span of the model's is
+    left out if it lies inside another; of two equal ones the likelier stays.
     """
     thresholds = constant(model.thresholds, "map<string, double>")
 
@@ -127,7 +127,9 @@ def pii_spans(text: Column, model: PiiModel) -> Column:
     def outermost(spans: Column) -> Column:
         return let(
             _covered_before(spans),
-            lambda covered: F.filter(spans, lambda span, at: span["base"] | (span["end"] > covered[at])),
+            lambda covered: F.filter(
+                spans, lambda span, at: span["base"] | (span["end"] > covered[at])
+            ),
         )
 
     selected = F.filter(

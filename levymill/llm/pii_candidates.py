@@ -1,7 +1,7 @@
 """Spans that may be personal data, and the features that they are judged on.
 
-Everything here is an expression over one row. The patterns are possessive and start only where a run
-starts, so each takes linear time and constant stack on any text.
+Everything here is an expression over one row. The patterns are possessive and start only where a
+run starts, so each takes linear time and constant stack on any text.
 """
 
 from operator import add
@@ -15,7 +15,10 @@ KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 
 # A match of one of these that passes its kind's check is personal data, whatever the model says.
 BASE_PATTERNS = (
-    ("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    (
+        "email",
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    ),
     ("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     ("card", r"[0-9](?:[ -]?[0-9])++"),
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]"),
@@ -23,9 +26,13 @@ BASE_PATTERNS = (
 
 _AT = r"(?:@| @ | ?[\[(](?i:at)[\])] ?| (?i:at) )"
 _DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?| (?i:dot) )"
+_SPELLED_AT = rf"[ \[(](?i:at)(?:[\])]| [\p{{L}}\d-]++{_DOT}[\p{{L}}\d-])"
 # These cast a wide net, and their matches may overlap. The model decides which to keep.
 LOOSE_PATTERNS = (
-    ("email", rf"(?<![\p{{L}}\d._%+-])[\p{{L}}\d._%+-]++{_AT}[\p{{L}}\d-]++(?:{_DOT}[\p{{L}}\d-]++)++"),
+    (
+        "email",
+        rf"(?<![\p{{L}}\d._%+-])[\p{{L}}\d._%+-]++{_AT}[\p{{L}}\d-]++(?:{_DOT}[\p{{L}}\d-]++)++",
+    ),
     ("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?!\w)"),
     ("card", r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{4,5})(?!\d)"),
     ("phone", r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
@@ -60,7 +67,8 @@ def _digits(value: Column) -> Column:
 
 def _passes_luhn(digits: Column) -> Column:
     def worth(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579"))
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, digit).otherwise(doubled)
 
     worths = F.transform(F.regexp_extract_all(F.reverse(digits), F.lit("."), 0), worth)
     return F.aggregate(worths, F.lit(0), lambda total, digit: total + digit.cast("int")) % 10 == 0
@@ -116,7 +124,7 @@ def candidates(text: Column) -> Column:
 
     def in_text(whole: Column) -> Column:
         # One quick look spares most texts most of the patterns.
-        has_at = whole.contains("@") | whole.rlike(rf"(?i:at)(?:[\])]| [\p{{L}}\d-]++{_DOT}\p{{L}})")
+        has_at = whole.contains("@") | whole.rlike(_SPELLED_AT)
         may_hold = F.array(whole.rlike("[0-9]"), has_at)
         worth_running = let(
             may_hold,
@@ -132,7 +140,7 @@ def candidates(text: Column) -> Column:
 
 
 def features(candidate: Column) -> Column:
-    """A candidate's format and context as small integers, the first being its place in ``KINDS``."""
+    """A candidate's format and context as small integers, first of all its place in ``KINDS``."""
     value, before, after = candidate["value"], candidate["before"], candidate["after"]
     groups = F.transform(F.split(value, "[^0-9]+"), lambda group: F.length(group))
     cues = constant(CUES, "map<string, string>")[candidate["kind"]]
@@ -149,8 +157,14 @@ def features(candidate: Column) -> Column:
         groups[0],
         F.element_at(groups, -1),
         F.array_max(groups),
-        *[F.regexp_count(value, F.lit(mark)) for mark in (" ", "-", r"\.", "/", ":", r"[\[(]", "@")],
-        *[value.rlike(start) for start in (r"^\+", r"^\(?0", r"^(?:19|20)\d\d\D", r"\D(?:19|20)\d\d$")],
+        *[
+            F.regexp_count(value, F.lit(mark))
+            for mark in (" ", "-", r"\.", "/", ":", r"[\[(]", "@")
+        ],
+        *[
+            value.rlike(start)
+            for start in (r"^\+", r"^\(?0", r"^(?:19|20)\d\d\D", r"\D(?:19|20)\d\d$")
+        ],
         value.rlike(r"(?i)\bdot\b|::"),
         _passes_luhn(_digits(value)),
     ]

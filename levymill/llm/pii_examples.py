@@ -22,7 +22,9 @@ _ALPHABETS = {
     "*": string.ascii_uppercase,
 }
 
-_PLAIN = ["", "~~~~ ", "~~~~~~ ~~ ", "~~~~~, ", "~~~~~~.\n", "~~~~!! ", "~~~ | ", "~~~~ (", "## ~~ "]
+_PLAIN = [
+    "", "~~~~ ", "~~~~~~ ~~ ", "~~~~~, ", "~~~~~~.\n", "~~~~!! ", "~~~ | ", "~~~~ (", "## ~~ "
+]
 _AFTER_NUMBER = ["~~~ ## ", "~~~ #### ", " "]
 _REFERENCE = [
     "Order ", "invoice no. ", "tracking number: ", "Serial ", "ISBN ", "ref. ", "timestamp ",
@@ -42,23 +44,32 @@ _EMAILS = [
     "~~~~~~ @ ~~~~.com", "~~é~~@~~~~~~.fr", "~ü~~~.~~~~~##@~~~~#.~~~~~~~.de", "~~~~@~~~~.~~",
 ]
 _IPV6 = ["2^^^:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^", "2^^^:^^^::^^^^:^^", "fe80::^^^^:^^^:^^^^:^^^^"]
-_GROUPED_CARDS = ["#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"]
+_GROUPED_CARDS = [
+    "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"
+]
 _SIXTEEN_DIGITS = ["#" * 16]
 _OTHER_LONG_NUMBERS = ["#" * length for length in (13, 14, 15, 17, 18, 19)]
 _PHONES = [
     "(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####", "+1 (###) ###-####",
     "0% ## ## ## ##", "0%# #### ####", "(0%#) #######", "+## ### ######", "+%#/###/#######",
 ]
-_BARE_PHONES = ["%#########", "0##########", "%##-####", "%## ### ###", "0%##/######", "%## ## ## ##"]
-_IBANS = ["DE## #### #### #### #### ##", "FR#########################", "GB## **** #### #### #### ##"]
+_BARE_PHONES = [
+    "%#########", "0##########", "%##-####", "%## ### ###", "0%##/######", "%## ## ## ##"
+]
+_IBANS = [
+    "DE## #### #### #### #### ##", "FR#########################", "GB## **** #### #### #### ##"
+]
 _LOOK_ALIKES = [
-    "20##-0#-1#", "1#.0#.20##", "0#/2#/19##", "19##-20##", "20## 20## 20## 20##", "20##-0#-2# 1#:##",
+    "20##-0#-1#", "1#.0#.20##", "0#/2#/19##", "20##-0#-2# 1#:##",
+    "19##-20##", "20## 20## 20## 20##",
     "#.#######", "######.##", "##.######", "%.###.###", "## ### ###", "## ## ###",
     "1#:##:##", "^^:^^:^^:^^:^^:^^", "#.##.####.###", "1##.1##.##.1##", "%##.###.###.9##",
     "978-#-###-#####-#", "#####-####", "#######", "########", "############",
     "~~~~~ at ~~~~~~.com", "~~~~ at ~~~~.*~~~", "**##************", "^" * 40,
 ]
-_NUMBER_LISTS = [" ".join(["#" * width] * count) for width in (1, 2, 3) for count in (7, 12, 15, 33)]
+_NUMBER_LISTS = [
+    " ".join(["#" * width] * count) for width in (1, 2, 3) for count in (7, 12, 15, 33)
+]
 
 # The kind of personal data, or none; the shapes of the value; and what may stand before it.
 _CASES = [

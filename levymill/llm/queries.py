@@ -75,7 +75,8 @@ LEFT JOIN hit_words USING (doc_id) GROUP BY doc_id, n_words
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, dealt over the cores if it is stored in too few pieces."""
-    return spread_over_cores(spark.read.parquet(f"{data_dir}/documents.parquet"), ["doc_id", "text"])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return spread_over_cores(docs, ["doc_id", "text"])
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,12 +153,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column, label: str) -> Column:
-    entries = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    entries = F.transform(
+        spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])
+    )
     return F.array_join(entries, ",")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, with counts and a digest of the base spans."""
+    """Each document's personal data as ``kind:start:end``; base spans also counted and hashed."""
     model = pii.fit_pii_model(invented_annotations(spark))
     base = F.filter("spans", lambda span: span["base"])
 
@@ -173,5 +176,5 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log-probability under a trigram model of all but the fifth that is ``held_out``."""
+    """Each document's log-probability under a trigram model of all but the ``held_out`` fifth."""
     return language_model.score_documents(read_documents(spark, data_dir), in_fold(5, 1))

@@ -67,9 +67,9 @@ class TokenRollup:
     def commit(self, changes: DataFrame, batch_id: int) -> bool:
         """Apply a batch all at once and say whether it was new. This fits ``foreachBatch``.
 
-        Batch ids must rise. A replay of any earlier batch is skipped, and an id that was passed over
-        is refused. A group whose totals return to zero disappears; one whose deletes arrive before
-        its inserts is negative until they do. An empty batch only uses up its id.
+        Batch ids must rise. A replay of any earlier batch is skipped, and an id that was passed
+        over is refused. A group whose totals return to zero disappears; one whose deletes arrive
+        before its inserts is negative until they do. An empty batch only uses up its id.
         """
         last = self._table.latest().tag
         if last is not None and batch_id <= int(last):

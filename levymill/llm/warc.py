@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -85,7 +84,8 @@ def write_archives(
             yield pa.record_batch({"archive": [name], "n_records": [count], "n_bytes": [size]})
 
     columns = ["page_id", whole_text("url").alias("url"), whole_text("html").alias("html")]
-    ordered = in_small_batches(pages).select(*columns).sortWithinPartitions("page_id", "url", "html")
+    plain = in_small_batches(pages).select(*columns)
+    ordered = plain.sortWithinPartitions(*plain.columns)
     written = ordered.mapInArrow(write_partition, "archive string, n_records long, n_bytes long")
     return storage.materialize(written)
 

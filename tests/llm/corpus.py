@@ -50,7 +50,7 @@ ODD_ROWS = [
 
 
 def documents(spark, rows):
-    """A frame from ``(doc_id, text)``, optionally with a language and a source, and extra columns."""
+    """A frame from ``(doc_id, text)``, perhaps with language and source, plus extra columns."""
     extra = ", ".join(f"`{name}` string" for name in CLASHING)
     full = [
         (*(*row, None, None)[:4], row[1] and len(row[1]) or None, *CLASHING) for row in rows

@@ -54,7 +54,9 @@ def test_hits_equal_brute_force_with_or_without_a_broadcast(spark, configure, br
     rng = random.Random(3)
 
     def text(length):
-        return "".join(rng.choice("aAÉé") + rng.choice([" ", "_", ", ", "\n"]) for _ in range(length))
+        return "".join(
+            rng.choice("aAÉé") + rng.choice([" ", "_", ", ", "\n"]) for _ in range(length)
+        )
 
     items = ITEMS + [(100 + length, text(length)) for length in (3, 6, 9, 10, 11, 40)]
     rows = ODD_ROWS + [(100 + n, text(rng.randint(0, 200))) for n in range(100)]

@@ -71,7 +71,9 @@ def test_the_audit_locates_each_kind_of_damage(spark, tmp_path):
         "shifted.warc": [plain[0], record(1, "shorter"), plain[2]],
         "lost.warc": [],
     }
-    found = fixity.audit(trees(spark, tmp_path / "a", trusted), trees(spark, tmp_path / "b", replica))
+    found = fixity.audit(
+        trees(spark, tmp_path / "a", trusted), trees(spark, tmp_path / "b", replica)
+    )
 
     def at(archive, number, finding):
         records = zipped if archive.endswith(".gz") else plain

@@ -13,7 +13,9 @@ from levymill.llm.piece_lattice import RUN_BYTES, PieceTrie
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.frames import assert_same_rows, bag, by_key
 
-PIECES = [bytes([byte]) for byte in range(256)] + [b" a", b"ab", b"ba", b"aba", b" abab", b"\xc3\xa9"]
+PIECES = [bytes([byte]) for byte in range(256)] + [
+    b" a", b"ab", b"ba", b"aba", b" abab", b"\xc3\xa9"
+]
 WORDS = ["abab", "a", "bé", "ababab"]
 LETTERS = {"latin": "abcdefgx", "greek": "αβγδεζηθ"}
 
@@ -42,7 +44,9 @@ def test_forward_and_backward_sum_over_every_segmentation():
     probabilities = np.random.default_rng(4).dirichlet(np.ones(len(PIECES)), 2).T
     likelihoods, counts = [], Counter()
     for times, word in enumerate(WORDS, start=1):
-        ways = [(way, probabilities[way].prod(axis=0)) for way in segmentations(f" {word}".encode())]
+        ways = [
+            (way, probabilities[way].prod(axis=0)) for way in segmentations(f" {word}".encode())
+        ]
         likelihoods.append(sum(chance for _, chance in ways))
         for way, chance in ways:
             for piece in way:
@@ -94,7 +98,9 @@ def test_without_labels_or_rows(odd_docs, no_docs, multilingual, model):
 
 
 def test_held_out_accuracy(spark, medium_dir, sample_docs):
-    found = by_key(queries.predicted_languages(spark, medium_dir), "doc_id", "held_out", "lang_pred")
+    found = by_key(
+        queries.predicted_languages(spark, medium_dir), "doc_id", "held_out", "lang_pred"
+    )
     held_out = [doc for doc in sample_docs if zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2]
     assert sum(held for held, _ in found.values()) == len(held_out)
     right = sum(found[doc["doc_id"]] == (True, doc["lang"]) for doc in held_out)

@@ -56,7 +56,9 @@ def redacted(spark, model, texts):
 
 def test_base_spans_equal_the_plain_patterns(spark, model):
     rng = random.Random(5)
-    parts = ["a", "b.c", "@", "@x.y", "_", ".", "-", " ", "+", "+1 (", ")", "0", "255", "256.", "1.2."]
+    parts = [
+        "a", "b.c", "@", "@x.y", "_", ".", "-", " ", "+", "+1 (", ")", "0", "255", "256.", "1.2."
+    ]
     parts += ["4111111111111111", "5550123", "🙂", "é", "\n", "00000000000007", "9" * 12]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(1500)]
     for doc_id, spans in find_pii(documents(spark, numbered(texts)), model).collect():
