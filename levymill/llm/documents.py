@@ -5,9 +5,15 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levymill.storage import source_bytes
+
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 3 * 1024 * 1024
 
+# A table of this size is often one Parquet row group, which no two tasks can share.
+_SMALL_TABLE_BYTES = 24 * 1024 * 1024
+_LEAST_TASK_BYTES = 256 * 1024
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null read as empty and malformed bytes as U+FFFD."""
@@ -47,6 +53,13 @@ def in_small_batches(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def spread_if_small(table: DataFrame, *by: str) -> DataFrame:
+    """Deal a small stored table over the cores. Any other is returned as it is."""
+    size, cores = source_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return table.repartition(tasks, *by) if tasks > 1 and size <= _SMALL_TABLE_BYTES else table
+
+
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """Just ``doc_id`` as a long, the whole ``text``, and any further expressions."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levymill.llm import bpe, decontamination, language_id, language_model, licenses, pii
-from levymill.llm.documents import in_fold
+from levymill.llm.documents import in_fold, spread_if_small
 from levymill.llm.near_duplicates import near_duplicate_groups
 from levymill.llm.pii_examples import invented_annotations
 from levymill.llm.vocabulary import BYTE_BPE, MULTILINGUAL_BYTE_BPE, read_vocabulary
-from levymill.operators.spreading import spread_over_cores
 
 # These state two of the results in plain DuckDB SQL, and the tests hold the queries to them.
 NEAR_DUPLICATES_SQL = r"""
@@ -74,9 +73,8 @@ LEFT JOIN hit_words USING (doc_id) GROUP BY doc_id, n_words
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table, dealt over the cores if it is stored in too few pieces."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return spread_over_cores(docs, ["doc_id", "text"])
+    """The ``documents`` table, with ``doc_id`` and ``text``."""
+    return spread_if_small(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
