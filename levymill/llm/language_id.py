@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levymill.errors import InputError
@@ -94,12 +94,12 @@ def fit_language_id(
 ) -> LanguageIdModel:
     """Learn from ``text`` and ``lang``. Rows without a ``lang`` teach nothing.
 
-    The priors count all labelled rows. Pieces are fitted on the whole texts of a sample: the
-    ``docs_per_language`` documents of each language whose ids have the smallest hashes, and any
-    that tie with them.
+    The priors count all labelled rows. Pieces are fitted on the whole texts of a sample, drawn by
+    hash, that holds about ``docs_per_language`` documents of each language, or all if it has fewer.
     """
+    draw = (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw")
     labelled = docs.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string"), whole_text().alias("text"), F.xxhash64("doc_id").alias("draw")
+        F.col("lang").cast("string"), whole_text().alias("text"), draw
     )
     sizes = dict(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
@@ -107,12 +107,9 @@ def fit_language_id(
     languages, trie = sorted(sizes), PieceTrie(vocabulary.ranks)
     probabilities = np.full((trie.size, len(languages)), 1 / trie.size, np.float32)
     if languages:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        drawn = labelled.withColumn("place", place).where(F.col("place") <= docs_per_language)
-        last_draws = dict(drawn.groupBy("lang").agg(F.max("draw")).collect())
         language = F.array_position(F.lit(languages), F.col("lang")) - 1
-        last_draw = F.lit([last_draws[name] for name in languages])[language]
-        sample = labelled.where(F.col("draw") <= last_draw)
+        share = F.lit([docs_per_language / sizes[name] for name in languages])[language]
+        sample = labelled.where(F.col("draw") <= share)
         word_counts = materialize(_word_counts(sample.select(language.alias("language"), "text")))
         for _ in range(iterations):
             probabilities = _refit(word_counts, trie, probabilities)
