@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from levymill.llm.documents import ids_and_texts, in_small_batches
+from levymill.llm.documents import document_key, ids_and_texts, in_small_batches
 from levymill.llm.license_templates import CUE_PATTERN, DECISIVE_WORDS, TEMPLATES
 
 BLOCK_CHARS = 4096
@@ -54,7 +54,7 @@ def _candidate_blocks(docs: DataFrame, reach: int) -> DataFrame:
     A block answers for the notices that start from ``own_from`` and before ``own_to``, and sees
     ``reach`` further on both sides, so a notice on a border is found whole and once.
     """
-    columns = "doc_id long, offset long, own_from long, own_to long, block string"
+    columns = "doc_id long, doc_key binary, offset long, own_from long, own_to long, block string"
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def blocks_of(doc: dict) -> Iterator[dict]:
@@ -62,7 +62,7 @@ def _candidate_blocks(docs: DataFrame, reach: int) -> DataFrame:
             for own_from in range(start, end, BLOCK_CHARS):
                 offset, own_to = max(own_from - reach, start), own_from + BLOCK_CHARS
                 block = doc["text"][offset : min(own_to + reach, end)]
-                values = (doc["doc_id"], offset, own_from, own_to, block)
+                values = (doc["doc_id"], doc["doc_key"], offset, own_from, own_to, block)
                 yield dict(zip(schema.names, values, strict=True))
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,8 @@ def _candidate_blocks(docs: DataFrame, reach: int) -> DataFrame:
             cued = batch.filter(pc.match_substring_regex(batch["text"], CUE_PATTERN)).to_pylist()
             yield pa.RecordBatch.from_pylist([b for doc in cued for b in blocks_of(doc)], schema)
 
-    return in_small_batches(ids_and_texts(docs)).mapInArrow(cut_blocks, columns)
+    texts = ids_and_texts(docs, document_key().alias("doc_key"))
+    return in_small_batches(texts).mapInArrow(cut_blocks, columns)
 
 
 def _compressors(dictionaries: Sequence[bytes]) -> list[zstandard.ZstdCompressor]:
@@ -183,8 +184,8 @@ def find_license_notices(
     ``differences``, which are empty for the standard wording. Wording that changes a name, a
     version or a negation is not confirmed. Of two templates that fit equally well, the one that
     saves more wins. A text that is null, empty or without notices gives no row, and so does an
-    empty table. Repeated rows repeat their notices, a null id is carried along, and other columns
-    are ignored.
+    empty table. Repeated rows repeat their notices, ``doc_key`` tells apart texts with the same or
+    a null id, and other columns are ignored.
     """
     for name, wording in templates:
         if not re.search(CUE_PATTERN, wording) or len(_wording(wording)) < 2:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levymill.llm import bpe, decontamination, language_id, language_model, licenses, pii
-from levymill.llm.documents import in_fold, spread_if_small
+from levymill.llm.documents import document_key, in_fold, spread_if_small
 from levymill.llm.near_duplicates import near_duplicate_groups
 from levymill.llm.pii_examples import invented_annotations
 from levymill.llm.vocabulary import BYTE_BPE, MULTILINGUAL_BYTE_BPE, read_vocabulary
@@ -134,11 +134,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and its notices as ``license:start:end``."""
     docs, notices = read_documents(spark, data_dir), F.col("notices")
     notice = F.struct("start", "end", "license", (F.size("differences") > 0).alias("reworded"))
-    found = licenses.find_license_notices(docs).where(F.col("doc_id").isNotNull())
-    by_document = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
+    found = licenses.find_license_notices(docs)
+    by_document = found.groupBy("doc_key").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     return (
-        docs.select("doc_id")
-        .join(by_document, "doc_id", "left")
+        docs.select("doc_id", document_key().alias("doc_key"))
+        .join(by_document, "doc_key", "left")
         .withColumn("notices", F.coalesce(notices, F.array()))
         .select(
             "doc_id",

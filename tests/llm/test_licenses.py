@@ -28,7 +28,7 @@ def test_every_template_is_found_in_place_and_as_itself(spark):
         (n, TEMPLATES[n][0], len(lead), len(lead) + len(wording), 1.0, ())
         for n, wording in enumerate(wordings)
     ]
-    assert_same_rows(bag(found.where("saved_bytes > 0").drop("saved_bytes")), expected)
+    assert_same_rows(bag(found.where("saved_bytes > 0").drop("saved_bytes", "doc_key")), expected)
 
 
 def test_layout_is_ignored_and_changed_wording_is_spelled_out(spark):
