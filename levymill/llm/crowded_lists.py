@@ -6,8 +6,9 @@ prefix (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
 merely quotes a common passage drops out here.
 
 Each set is then tried against the centre of each of its lists, which joins a group of copies of any
-size in a linear number of pairs. After that only pairs from different groups matter, and only
-those that the bound still allows are tried. No link that would join two groups is left out.
+size in a linear number of pairs. After that only pairs from different groups matter, and only those
+that the bound still allows. A list with many such pairs is first worked off in random parts, since
+every link that is found makes more of them needless. No link that joins two groups is left out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,62 +22,85 @@ def overlap_suffices(overlap: Column, sizes: Column, percent: int) -> Column:
     return overlap.cast("long") * (100 + percent) >= sizes * percent
 
 
-def _may_link(percent: int) -> Column:
-    sizes = F.col("size") + F.col("other_size")
-    return overlap_suffices(F.least("rest", "other_rest"), sizes, percent)
+def _may_link(percent: int, other: str = "other") -> Column:
+    overlap, sizes = F.least("rest", f"{other}.rest"), F.col("size") + F.col(f"{other}.size")
+    return overlap_suffices(overlap, sizes, percent)
 
 
-def _ordered_pairs(rows: DataFrame) -> DataFrame:
-    ends = ("node", "other_node")
+def _is_anchor(percent: int) -> Column:
+    """Whether a set has enough left to link with one of its size, as the smaller of a pair must."""
+    return overlap_suffices(F.col("rest"), 2 * F.col("size"), percent)
+
+
+def _best_case() -> Column:
+    """An imagined set that can link with whatever any of the aggregated sets can."""
+    return F.struct(F.min("size").alias("size"), F.max("rest").alias("rest")).alias("best_case")
+
+
+def _ordered_pairs(rows: DataFrame, other: str = "other") -> DataFrame:
+    ends = ("node", f"{other}.node")
     return rows.select(F.greatest(*ends).alias("one"), F.least(*ends).alias("other"))
 
 
-def rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each ``shingle`` of each set's prefix, with the ``rest``: the shingles from that one on."""
-    postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+def prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set under each ``shingle`` of its prefix on whose list it could find a partner.
+
+    ``rest`` counts the set's shingles from that one on. The list's ``centre`` is the member with
+    the largest share left.
+    """
+    size = F.col("size")
+    postings = sets.select("node", size, F.explode("shingles").alias("shingle"))
     shared = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    return materialize(
+    prefixes = materialize(
         postings.join(shared, "shingle")
         .repartition("node")
-        .groupBy("node", "size")
+        .groupBy("node", size)
         .agg(by_rarity.alias("shared"), F.count("*").alias("n_shared"))
-        .select("node", "size", "n_shared", F.posexplode("shared").alias("place", "shingle"))
+        .select("node", size, "n_shared", F.posexplode("shared").alias("place", "shingle"))
         .withColumn("rest", F.col("n_shared") - F.col("place"))
-        .where(F.col("rest") * 100 >= F.col("size") * percent)
-        .drop("place")
+        .where(F.col("rest") * 100 >= size * percent)
     )
+    centrality = F.struct(F.col("rest") / size, F.col("n_shared") / size, "node", "size", "rest")
+    anchors = prefixes.where(_is_anchor(percent))
+    lists = anchors.groupBy("shingle").agg(F.max(centrality).alias("centre"), _best_case())
+    hopeful = prefixes.join(materialize(lists), "shingle").where(_may_link(percent, "best_case"))
+    return materialize(hopeful.select("shingle", "node", "size", "rest", "centre"))
 
 
-def pairs_with_centre(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Each set with the centre of each of its lists: the member with the largest share left."""
-    size = F.col("size")
-    centrality = F.struct(F.col("rest") / size, F.col("n_shared") / size, "node", "size", "rest")
-    centres = prefixes.groupBy("shingle").agg(F.max(centrality).alias("centre"))
-    columns = [F.col(f"centre.{name}").alias(f"other_{name}") for name in ("node", "size", "rest")]
-    met = prefixes.join(materialize(centres.select("shingle", *columns)), "shingle")
-    return _ordered_pairs(met.where((F.col("node") != F.col("other_node")) & _may_link(percent)))
+def pairs_with_centre(lists: DataFrame, percent: int) -> DataFrame:
+    """Each set with the centre of each of its lists."""
+    is_other = F.col("node") != F.col("centre.node")
+    return _ordered_pairs(lists.where(is_other & _may_link(percent, "centre")), "centre")
+
+
+def with_roots(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the lists with the ``root`` of the group that each is in so far."""
+    return lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def pairs_across_groups(prefixes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Every pair that could still join two of the groups in ``roots``.
+def open_lists(members: DataFrame) -> DataFrame:
+    """The lists that span several groups, with their ``outsiders``: those not in the largest."""
+    groups = members.groupBy("shingle", "root").count()
+    outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
+    return materialize(groups.groupBy("shingle").agg(outsiders).where(F.col("outsiders") > 0))
 
-    The smaller set of a link has enough left to link with a set of its own size. Such anchors are
-    summed up per list and group, so a set meets a foreign group's members only if it may link with
-    the best case among them, and never meets those of its own.
+
+def pairs_across_groups(
+    members: DataFrame, still_open: DataFrame, percent: int, per_part: int, seed: int
+) -> DataFrame:
+    """The pairs that could join two groups, within random parts of about ``per_part`` outsiders.
+
+    If no list has more outsiders than that, these are all such pairs. A set meets a foreign group's
+    members only if it may link with the best case among them, and never meets those of its own.
     """
-    members = prefixes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    anchors = members.where(overlap_suffices(F.col("rest"), 2 * F.col("size"), percent)).select(
-        "shingle",
-        *[F.col(name).alias(f"other_{name}") for name in ("root", "node", "size", "rest")],
-    )
-    best_cases = anchors.groupBy("shingle", "other_root").agg(
-        F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
-    )
-    visitors = (
-        members.join(best_cases, "shingle")
-        .where((F.col("root") != F.col("other_root")) & _may_link(percent))
-        .drop("other_size", "other_rest")
+    draw = F.pmod(F.xxhash64("node", F.lit(seed)), 2**32) / 2**32
+    part, place = F.floor(draw * F.ceil(F.col("outsiders") / per_part)), ["shingle", "part"]
+    dealt = materialize(members.drop("centre").join(still_open, "shingle").withColumn("part", part))
+    anchors = dealt.where(_is_anchor(percent)).withColumnRenamed("root", "other_root")
+    visitors = dealt.join(anchors.groupBy(*place, "other_root").agg(_best_case()), place).where(
+        (F.col("root") != F.col("other_root")) & _may_link(percent, "best_case")
     )
-    met = visitors.join(anchors, ["shingle", "other_root"])
+    hosts = anchors.select(*place, "other_root", F.struct("node", "size", "rest").alias("other"))
+    met = visitors.join(hosts, [*place, "other_root"])
     return _ordered_pairs(met.where(_may_link(percent))).distinct()

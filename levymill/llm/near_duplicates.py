@@ -13,8 +13,8 @@ The estimate loses a true link with a probability below ``MISS_PROBABILITY`` and
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
-from math import comb
+from itertools import accumulate, count
+from math import comb, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +38,13 @@ MISS_PROBABILITY = 1e-9
 
 @dataclass(frozen=True)
 class NearDuplicateRule:
-    """When two texts are linked. The last two settings change the cost, but not the result."""
+    """When two texts are linked. The last three settings change the cost, but not the result."""
 
     shingle_words: int = 5
     similarity_percent: int = 75
     sketch_size: int = 64
     short_list: int = 8
+    outsiders_per_part: int = 64
 
     def least_shared(self, size: Column) -> Column:
         """The fewest retained values that a set, or a pair's union, of this size has in a link.
@@ -147,17 +148,32 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, rule: NearDuplicateRule) -
 
 
 def _roots(suspects: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Each linked ``node`` but the least of its group, with that least node as its ``root``."""
+    """Each linked ``node`` but the least of its group, with that least node as its ``root``.
+
+    Open lists are tried in parts, which grow whenever an attempt fails to halve the outsiders,
+    until one attempt has covered every list whole.
+    """
     percent = rule.similarity_percent
-    prefixes = crowded_lists.rare_prefixes(suspects.where("crowded"), percent)
-    pairs = _short_list_pairs(suspects).union(crowded_lists.pairs_with_centre(prefixes, percent))
+    lists = crowded_lists.prefix_lists(suspects.where("crowded"), percent)
+    pairs = _short_list_pairs(suspects).union(crowded_lists.pairs_with_centre(lists, percent))
     roots = connected_components(_confirmed(pairs.distinct(), suspects, rule))
 
-    open_pairs = materialize(crowded_lists.pairs_across_groups(prefixes, roots, percent))
-    if open_pairs.isEmpty():
-        return roots
-    bridges = materialize(_confirmed(open_pairs, suspects, rule))
-    return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
+    per_part, outsiders_before = rule.outsiders_per_part, inf
+    for attempt in count():
+        members = crowded_lists.with_roots(lists, roots)
+        still_open = crowded_lists.open_lists(members)
+        outsiders = still_open.agg(F.max("outsiders")).first()[0] or 0
+        if outsiders > outsiders_before / 2:
+            per_part *= 4
+        if outsiders:
+            pairs = crowded_lists.pairs_across_groups(
+                members, still_open, percent, per_part, attempt
+            )
+            if not (bridges := materialize(_confirmed(pairs, suspects, rule))).isEmpty():
+                roots = connected_components(roots.union(bridges))
+        if outsiders <= per_part:
+            return roots
+        outsiders_before = outsiders
 
 
 def _nodes_with_keeper(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:

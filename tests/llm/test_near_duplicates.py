@@ -4,7 +4,11 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from levymill.llm import crowded_lists, queries
-from levymill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from levymill.llm.near_duplicates import (
+    NearDuplicateRule,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from levymill.llm.shingles import shingle_hashes
 from levymill.operators.graphs import connected_components
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, words_of
@@ -58,7 +62,8 @@ def test_crowds_chains_and_common_passages_equal_brute_force(spark):
     texts += [edited(prose(f"pair{n // 2}", 300), rng, rng.randint(3, 6)) for n in range(120)]
     texts += texts[:30]
     rng.shuffle(texts)
-    groups = near_duplicate_groups(documents(spark, numbered(texts)))
+    rule = NearDuplicateRule(outsiders_per_part=16)
+    groups = near_duplicate_groups(documents(spark, numbered(texts)), rule)
     assert_same_rows(bag(groups), groups_by_brute_force(numbered(texts)))
 
 
@@ -70,9 +75,11 @@ def test_a_large_group_of_copies_costs_a_linear_number_of_pairs(spark):
         .select(F.col("doc_id").alias("node"), shingle_hashes(F.col("text"), 5).alias("set"))
         .select("node", "set.size", F.col("set.hashes").alias("shingles"))
     )
-    prefixes = crowded_lists.rare_prefixes(sets, 75)
-    first = crowded_lists.pairs_with_centre(prefixes, 75).distinct()
-    rest = crowded_lists.pairs_across_groups(prefixes, connected_components(first), 75)
+    lists = crowded_lists.prefix_lists(sets, 75)
+    first = crowded_lists.pairs_with_centre(lists, 75).distinct()
+    members = crowded_lists.with_roots(lists, connected_components(first))
+    still_open = crowded_lists.open_lists(members)
+    rest = crowded_lists.pairs_across_groups(members, still_open, 75, len(texts), seed=0)
     assert 500 < first.count() + rest.count() < 3 * len(texts)
 
 
