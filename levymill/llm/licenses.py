@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -22,9 +23,8 @@ from levymill.llm.documents import document_key, ids_and_texts, in_small_batches
 from levymill.llm.license_templates import CUE_PATTERN, DECISIVE_WORDS, TEMPLATES
 
 BLOCK_CHARS = 4096
-# A winner saves at least this share of what it saves on its own wording. The share is small because
-# a short notice is already entropy-coded within a block, which it is not when it stands alone.
-LEAST_SAVING = 0.1
+# A winner saves at least this share of what it saves on its own wording.
+LEAST_SAVING = 0.2
 LEAST_SIMILARITY = 0.8
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
@@ -74,42 +74,53 @@ def _candidate_blocks(docs: DataFrame, reach: int) -> DataFrame:
     return in_small_batches(texts).mapInArrow(cut_blocks, columns)
 
 
-def _compressors(dictionaries: Sequence[bytes]) -> list[zstandard.ZstdCompressor]:
-    """One compressor per dictionary, all alike, so that sizes differ by the dictionary alone."""
-    settings = zstandard.ZstdCompressionParameters(
-        window_log=16,
-        hash_log=12,
-        chain_log=12,
-        search_log=3,
-        min_match=5,
-        strategy=zstandard.STRATEGY_LAZY,
-    )
-    return [
-        zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
-            compression_params=settings,
-        )
-        for content in dictionaries
-    ]
+class _Savings:
+    """How many bytes each template saves on some content when it is the dictionary.
+
+    A short notice saves few bytes. The thorough search can lose them in the noise of entropy
+    coding, and the fast one, which codes no literals, can skip over them. So the larger saving
+    counts.
+    """
+
+    def __init__(self, templates: Sequence[bytes]):
+        tables = {"window_log": 16, "hash_log": 14, "chain_log": 12, "search_log": 3}
+        searches = [
+            {"strategy": zstandard.STRATEGY_LAZY, "min_match": 5},
+            {"strategy": zstandard.STRATEGY_FAST, "min_match": 4, "target_length": 1},
+        ]
+        # The first dictionary matches nothing, so that sizes differ by the template alone.
+        self._compressors = [
+            [
+                zstandard.ZstdCompressor(
+                    dict_data=zstandard.ZstdCompressionDict(words, zstandard.DICT_TYPE_RAWCONTENT),
+                    compression_params=zstandard.ZstdCompressionParameters(**tables, **search),
+                )
+                for words in (bytes(8), *templates)
+            ]
+            for search in searches
+        ]
+
+    def on(self, content: bytes) -> list[int]:
+        sizes = np.array([[len(c.compress(content)) for c in alike] for alike in self._compressors])
+        return (sizes[:, :1] - sizes[:, 1:]).max(axis=0).tolist()
+
+
+def _spaced(words: list[str]) -> bytes:
+    return f" {' '.join(words)} ".encode()
 
 
 def _winners(block: Column, wordings: Sequence[list[str]]) -> Column:
     """The templates that shrink a block enough, the largest ``saved_bytes`` first."""
-    templates = [f" {' '.join(words)} ".encode() for words in wordings]
+    templates = list(map(_spaced, wordings))
 
     @F.arrow_udf("array<struct<saved_bytes: int, template: int>>")
     def rank_templates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        plain, *primed = _compressors([bytes(8), *templates])
-        needed = [
-            LEAST_SAVING * (len(plain.compress(own)) - len(compressor.compress(own)))
-            for own, compressor in zip(templates, primed, strict=True)
-        ]
+        savings = _Savings(templates)
+        needed = [LEAST_SAVING * savings.on(own)[n] for n, own in enumerate(templates)]
 
         def ranked(text: str) -> list[tuple[int, int]]:
-            content = f" {' '.join(_wording(text))} ".encode()
-            alone = len(plain.compress(content))
-            savings = [(alone - len(c.compress(content)), n) for n, c in enumerate(primed)]
-            return sorted(((saved, n) for saved, n in savings if saved >= needed[n]), reverse=True)
+            saved = enumerate(savings.on(_spaced(_wording(text))))
+            return sorted(((size, n) for n, size in saved if size >= needed[n]), reverse=True)
 
         ranking = pa.list_(pa.struct({"saved_bytes": pa.int32(), "template": pa.int32()}))
         for blocks in batches:
@@ -125,12 +136,14 @@ def _is_harmless(expected: list[str], found: list[str]) -> bool:
 
 def _occurrences(template: list[str], words: list[str]) -> Iterator[dict]:
     """The places, in words, where the template stands with only harmless differences."""
-    slack = len(template) // 4 + 2
+    slack, is_template_word = len(template) // 4 + 2, set(template).__contains__
     places = {pair: at for at, pair in enumerate(zip(template, template[1:], strict=False))}
     pairs = enumerate(zip(words, words[1:], strict=False))
     for origin in sorted({at - places[pair] for at, pair in pairs if pair in places}):
         first = max(origin - slack, 0)
         window = words[first : origin + len(template) + slack]
+        if sum(map(is_template_word, window)) < LEAST_SIMILARITY * len(template):
+            continue
         steps = SequenceMatcher(None, template, window, autojunk=False).get_opcodes()
         equal = [step for step in steps if step[0] == "equal"]
         start, end, matched = equal[0][3], equal[-1][4], sum(step[2] - step[1] for step in equal)

@@ -31,6 +31,14 @@ def test_every_template_is_found_in_place_and_as_itself(spark):
     assert_same_rows(bag(found.where("saved_bytes > 0").drop("saved_bytes", "doc_key")), expected)
 
 
+def test_the_shortest_notice_wins_in_any_surroundings(spark, sample_docs):
+    plain = [doc["text"] for doc in sample_docs if not any(s in doc["text"] for s in STATEMENTS)]
+    han = [chr(code) for code in range(0x4E00, 0x5E00)]
+    plain += [" ".join(prose(n, 300, *letters)) for n in range(200) for letters in ([], [han])]
+    found = notices(spark, [f"{text[:900]}. All rights reserved. {text[900:]}" for text in plain])
+    assert_same_rows(bag(found, "doc_id"), [(number,) for number in range(len(plain))])
+
+
 def test_layout_is_ignored_and_changed_wording_is_spelled_out(spark):
     commented = "\n".join(f" * {line}" for line in MIT.upper().splitlines())
     reworded = MIT.replace("any person", "anyone").replace("merge, ", "")
