@@ -175,7 +175,8 @@ def features(candidate: Column) -> Column:
         after.rlike(r"^(?:[\p{L}_/]|[.,:-]\d)"),
         before.rlike(r"(?:^|\d) \z"),
         after.rlike(r"^ (?:\d|\z)"),
-        before.rlike(r"\p{Sc} ?\z") | after.rlike(r"^ ?(?:€|£|(?:EUR|USD|km|kg|ms|bytes)\b)"),
+        before.rlike(r"(?<!\p{Sc})\p{Sc} ?\z")
+        | after.rlike(r"^ ?(?:€|£|(?:EUR|USD|km|kg|ms|bytes)\b)"),
     ]
     values = F.array(*[feature.cast("int") for feature in form + context])
     return F.transform(values, lambda feature: F.least(feature, F.lit(_LARGEST_FEATURE)))

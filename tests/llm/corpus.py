@@ -36,7 +36,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\r\n\x0b\x0c "),
     (4, "One"),
-    (5, "ÉCOLE école İstanbul ǅ 漢字かな 🙂🙂 a b c \x00 \x1c\x85 ﻿ end"),
+    (5, "ÉCOLE école İstanbul ǅ 漢字かな 🙂🙂 a\u00a0b c \x00 \x1c\x85 \ufeff end"),
     (6, "the same few words in the same order"),
     (6, "the same few words in the same order"),
     (7, "The SAME few\nwords in  the same order"),

@@ -34,7 +34,7 @@ def test_merging_equals_the_published_tokenizer(vocabulary, published, word):
 def test_stitching_is_exact_wherever_a_chunk_is_cut(spark, vocabulary, published, chunk, overlap):
     rng = random.Random(chunk)
     parts = ["'", "'s", "'re", "'ll", "l", "e", " ", "  ", "\n", "\n\n", "!", "7", "word", "é", "🙂"]
-    parts += ["\x1c", " ", " " * 30, "z" * 70, "-" * 40]
+    parts += ["\x1c", "\u00a0", " " * 30, "z" * 70, "-" * 40]
     rows = numbered("".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(300))
     encoded = bpe.encode(documents(spark, rows), vocabulary, chunk, overlap)
     assert_same_rows(bag(encoded), expected_ids(published, rows))

@@ -73,10 +73,11 @@ def test_the_model_adds_spans_by_format_and_context(spark, model):
         "Phone: 3035550142": "Phone: [PHONE]",
         "paid with 4111 1111 1111 1112 twice": "paid with [CARD] twice",
         "two 4111111111111111 4111111111111112 cards": "two [CARD] [CARD] cards",
+        "cheap$$$ 4111111111111112$$$": "cheap$$$ [CARD]$$$",
         "SSN 000123456 and 000-12-3456": "SSN [SSN] and [SSN]",
         "from 2001:db8::8a2e:370:7334 on": "from [IP] on",
         "IBAN DE00 1234 5678 9012 3456 78.": "IBAN [IBAN].",
-        "﻿🙂 a@b.co﻿ é 192.0.2.1": "﻿🙂 [EMAIL]﻿ é [IP]",
+        "\ufeff🙂 a@b.co\ufeff é 192.0.2.1": "\ufeff🙂 [EMAIL]\ufeff é [IP]",
     }
     assert redacted(spark, model, list(cases)) == list(cases.values())
 
