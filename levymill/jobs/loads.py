@@ -46,11 +46,17 @@ def load_device_exports(
 def load_policy_files(files: DataFrame, out: str) -> DataFrame:
     """Build ``taxability_map``, in class order, from the policy sheet of each given workbook.
 
-    Workbooks that lack that sheet or a class column are listed in ``policy_errors``.
+    Workbooks that lack that sheet or a class column are listed in ``policy_errors``. What the
+    latest workbooks rule is stored as a ``policy_sheet``, which other jobs take as their input.
     """
     pages = materialize(imports.policy_pages(files))
     policy_map = in_class_order(imports.policy_map(pages))
-    stored = write_tables(out, taxability_map=policy_map, policy_errors=quarantine(pages))
+    stored = write_tables(
+        out,
+        taxability_map=policy_map,
+        policy_sheet=imports.ruling_policy(imports.class_rulings(pages)),
+        policy_errors=quarantine(pages),
+    )
     return stored["taxability_map"]
 
 

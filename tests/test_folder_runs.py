@@ -12,8 +12,9 @@ from levymill.sinks.results import read_table
 from levymill.sources import file_tree
 from levymill.sources.import_folder import ORDER_FILE, list_files, read_import_folder
 from levymill.sources.source_folder import SourceFolder
+from levymill.sources.workbooks import unpack_workbooks, workbook_cells
 from tests.support.folders import SAMPLE_INPUTS, csv_records, data_files, write_csv_inputs
-from tests.support.frames import bag, by_key
+from tests.support.frames import bag, by_key, frame
 from tests.support.workbooks import workbook
 
 HEADER = "Txn_Date,Device_Number,SKU,Net_Sales\n"
@@ -70,6 +71,13 @@ def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path, monkeypatch):
     assert by_key(list_files(spark, str(tmp_path)), "file_path", "byte_count").keys() == paths
 
 
+def test_custom_date_formats_are_dates_only_on_request(spark):
+    content = workbook({"A": [[date(2025, 10, 1)]]})
+    files = frame(spark, "file_path string, file_bytes binary", ("a.xlsx", content))
+    cells = [workbook_cells(unpack_workbooks(files, wanted)) for wanted in (False, True)]
+    assert [one.first().cell_value for one in cells] == ["45931", "2025-10-01"]
+
+
 def test_watch_can_hold_back_copies(spark, imports, tmp_path):
     out = tmp_path / "out"
     watch = ["watch", str(imports), "--src", str(imports), "--out", str(out), "--hold-back-copies"]
@@ -93,6 +101,8 @@ def test_weekly_exports_become_a_return(spark, imports, tmp_path):
     put(imports, "2025/Order details_2.csv", coffee("$3"), day=2)
     put(imports, "2025/_late/Order details_3.xlsx", workbook({"Orders": late}), day=3)
     put(imports, "2025/Order details_4.xlsx", "made up for the test: no workbook")
+    policy = {"Tax_Class": [["Class", "Assumed Taxability"], ["Candy", "Taxable"]]}
+    put(imports, "2025/_refs/Tax_Class_x.xlsx", workbook(policy))
     put(out, "archive/archive_folder=2024_Q1/content=fact/part-0.parquet", "an earlier quarter")
     earlier = data_files(out)
     assert main(run) == 0
@@ -115,6 +125,8 @@ def test_weekly_exports_become_a_return(spark, imports, tmp_path):
     assert earlier < data_files(out / "archive")
     assert data_files(out / "archive/archive_folder=2025_Q3/content=return")
 
+    stored_policy = SourceFolder(spark, f"{out}/source")[layouts.POLICY]
+    assert by_key(stored_policy, "product_class", "assumed_taxability") == {"CANDY": "Taxable"}
     assert main(["file-return", "--src", f"{out}/source", "--out", f"{tmp_path}/again"]) == 0
     again = sorted(bag(read_table(spark, tmp_path / "again", "filing_return")))
     assert again == [row[:8] for row in figures]
