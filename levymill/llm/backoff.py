@@ -23,7 +23,7 @@ from levymill.llm.words import extend_hash, split_words
 PRIOR_SCALE = 8.0
 PRIOR_POWER = 0.75
 
-_END_HASH = np.uint64(1)
+_END_KEY = np.uint64(1)
 _ROOT = 0
 _LANE_TOKENS = 256
 
@@ -35,31 +35,35 @@ class Grams(NamedTuple):
     """
 
     keys: np.ndarray
+    key_bits: int
     ending_at: np.ndarray
 
 
-def block_grams(texts: pa.Array, key_bits: list[int]) -> tuple[list[Grams], np.ndarray]:
+def block_grams(texts: pa.Array, order: int, key_bits: int) -> tuple[list[Grams], np.ndarray]:
     """The n-grams of each order in a stream of all the texts, and each text's offset in it.
 
-    The stream opens with an end token, which the offsets do not count.
+    The stream opens with an end token, which the offsets do not count. Words have 64-bit keys.
     """
     words = split_words(texts)
-    stream = np.insert(words.hashes()[words.codes], words.offsets, _END_HASH)
+    keys, numbers = np.unique(np.append(words.hashes(), _END_KEY), return_inverse=True)
+    tokens = numbers.astype(np.int32)[np.insert(words.codes, words.offsets, len(numbers) - 1)]
     offsets = words.offsets + np.arange(len(words.offsets))
-    longest = np.arange(len(stream)) + 1
+    longest = np.arange(len(tokens)) + 1
     longest[1:] -= np.repeat(offsets[:-1], np.diff(offsets))
 
-    hashes, orders = stream, []
-    for order, bits in enumerate(key_bits, start=1):
-        fits, ending_at = longest >= order, np.full(len(stream), -1, np.int32)
-        keys, ending_at[fits] = np.unique(hashes[fits] >> np.uint64(64 - bits), return_inverse=True)
-        orders.append(Grams(keys, ending_at))
-        hashes = extend_hash(np.roll(hashes, 1), stream)
+    stream = hashes = keys[tokens]
+    orders = [Grams(keys, 64, tokens)]
+    for length in range(2, order + 1):
+        # A key follows from its history's key and its word, so no state has two arcs for one word.
+        hashes = extend_hash(np.roll(hashes, 1), stream) >> (64 - key_bits)
+        fits, ending_at = longest >= length, np.full(len(tokens), -1, np.int32)
+        keys, ending_at[fits] = np.unique(hashes[fits], return_inverse=True)
+        orders.append(Grams(keys, key_bits, ending_at))
     return orders, offsets
 
 
 def _prior_mass(counts: np.ndarray) -> np.ndarray:
-    return PRIOR_SCALE * np.maximum(counts, 1) ** PRIOR_POWER
+    return PRIOR_SCALE * counts**PRIOR_POWER
 
 
 class Automaton:
@@ -68,38 +72,47 @@ class Automaton:
     def __init__(self, orders: list[Grams], counts: list[np.ndarray], at_root: np.ndarray):
         self._tokens, self._n_words = orders[0].ending_at, len(at_root)
         self._memory = len(orders) - 1
-        labels, weights, targets, failures, backoffs = [], [], [], [[_ROOT]], [[0.0]]
-        n_states, chance, leads_to, was_state = 1, at_root, None, None
-        for level, (grams, count) in enumerate(zip(orders, counts, strict=True)):
-            # One position of each n-gram; the spare last entry takes the positions that have none.
-            at = np.zeros(len(count) + 1, np.int32)
-            at[grams.ending_at] = np.arange(len(self._tokens))
-            at = at[:-1]
-            word = self._tokens[at]
-            if level:
-                history, suffix = orders[level - 1].ending_at[[at - 1, at]]
-                source, shorter = leads_to[history], leads_to[suffix]
-                seen = counts[level - 1][history]
-                prior = _prior_mass(seen)
-                chance = (np.minimum(count, seen) + prior * chance[suffix]) / (seen + prior)
-            else:
-                source = shorter = np.full(len(count), _ROOT)
-
-            is_state = (count > 0) & (level < self._memory) & ((word != self._tokens[0]) | (level == 0))
-            leads_to = np.where(is_state, n_states + np.cumsum(is_state) - 1, shorter)
-            n_states += is_state.sum()
-            prior = _prior_mass(count[is_state])
-            failures.append(shorter[is_state])
-            backoffs.append(np.log10(prior / (count[is_state] + prior)))
-
-            is_arc = (count > 0) & was_state[history] if level else np.ones(len(count), bool)
-            labels.append(source[is_arc] * self._n_words + word[is_arc])
-            weights.append(np.log10(chance[is_arc]))
-            targets.append(leads_to[is_arc].astype(np.int32))
-            was_state = is_state
-        self._arcs = pd.Index(np.concatenate(labels))
-        self._weights, self._targets = np.concatenate(weights), np.concatenate(targets)
-        self._failures, self._backoffs = np.concatenate(failures), np.concatenate(backoffs)
+        # The words are the root's arcs, and those seen in training lead to states of their own.
+        words, is_state = np.arange(self._n_words), (counts[0] > 0) & (self._memory > 0)
+        targets = np.where(is_state, np.cumsum(is_state), _ROOT)
+        arcs = [(words, at_root, targets)]
+        state_counts = np.append(1, counts[0][is_state])
+        failures = np.full(len(state_counts), _ROOT)
+
+        arc_of = words
+        for level in range(1, len(orders)):
+            ending_at, shorter_at = orders[level].ending_at, orders[level - 1].ending_at
+            at = self._one_place_each(ending_at, counts[level] > 0)
+            history, suffix = arc_of[shorter_at[at - 1]], arc_of[shorter_at[at]]
+            # Only a key that two n-grams share can seem to be seen when its parts are not.
+            sound = np.append(is_state, False)[history] & (suffix >= 0)
+            at, history, suffix = at[sound], history[sound], suffix[sound]
+
+            _, chances, shorter = arcs[-1]
+            source, word, count = shorter[history], self._tokens[at], counts[level][ending_at[at]]
+            prior = _prior_mass(seen := state_counts[source])
+            chance = (np.minimum(count, seen) + prior * chances[suffix]) / (seen + prior)
+            # An n-gram that no longer one can start with leads to where its suffix does.
+            is_state = (word != self._tokens[0]) & (level < self._memory)
+            targets = np.where(is_state, len(failures) + np.cumsum(is_state) - 1, shorter[suffix])
+            arcs.append((source * self._n_words + word, chance, targets))
+            state_counts = np.append(state_counts, count[is_state])
+            failures = np.append(failures, shorter[suffix[is_state]])
+            arc_of = np.full(len(counts[level]), -1, np.int32)
+            arc_of[ending_at[at]] = np.arange(len(at))
+
+        labels, chances, self._targets = map(np.concatenate, zip(*arcs, strict=True))
+        self._arcs, self._weights = pd.Index(labels), np.log10(chances)
+        prior = _prior_mass(state_counts)
+        self._failures, self._backoffs = failures, np.log10(prior / (state_counts + prior))
+
+    @staticmethod
+    def _one_place_each(ending_at: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """One position of each wanted n-gram, in stream order."""
+        # The spare last entry takes the positions at which no n-gram ends.
+        places = np.zeros(len(wanted) + 1, np.int32)
+        places[ending_at] = np.arange(len(ending_at))
+        return np.sort(places[:-1][wanted]).astype(np.int64)
 
     def _advance(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Move each state over its word, by failure arcs until one has an arc for it."""
@@ -123,5 +136,7 @@ class Automaton:
         starts = np.arange(0, len(self._tokens), _LANE_TOKENS)
         states = np.full(len(starts), _ROOT)
         for step in range(-self._memory, _LANE_TOKENS):
-            weights[max(step, 0)] = self._advance(states, self._tokens.take(starts + step, mode="clip"))
+            weights[max(step, 0)] = self._advance(
+                states, self._tokens.take(starts + step, mode="clip")
+            )
         return weights.T.ravel()[1 : len(self._tokens)]

@@ -2,13 +2,11 @@
 
 No n-gram is pruned, so the model grows with the corpus and is never held in one place:
 
-1. The texts are dealt into blocks of bounded size. Each block sends its distinct n-grams, with their
-   training counts in that block, to shards that own ranges of n-gram keys.
-2. Each shard adds the counts up and answers every block with the totals of the keys that it sent.
+1. The texts are dealt into blocks of bounded size, and each block counts its distinct n-grams.
+2. ``key_totals`` tells each block the counts of those n-grams over the whole corpus.
 3. Each block builds the states and arcs that its texts can reach, and walks them.
 
-A frequent n-gram is one entry per block, so no key is hot. Blocks and keys are hashes of the
-content, so a task that is run again asks the same questions.
+Blocks and keys are hashes of the content, so a task that is run again asks the same questions.
 """
 
 from collections.abc import Iterator
@@ -16,10 +14,12 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levymill.llm import key_totals
 from levymill.llm.backoff import Automaton, block_grams
 from levymill.llm.documents import ids_and_texts, in_small_batches
 from levymill.llm.words import offsets_of, split_words, sum_runs
@@ -27,90 +27,47 @@ from levymill.llm.words import offsets_of, split_words, sum_runs
 ORDER = 3
 BLOCK_TOKENS = 1_250_000
 NGRAM_KEY_BITS = 52
+MOST_FAN = 512
 
-_WORD_KEY_BITS = 64
 _SCORES = """
     doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double
 """
 
 
-def _packed(runs: list[np.ndarray]) -> pa.Array:
-    """Runs of mostly small 64-bit integers, compressed with bytes of equal significance together."""
-    compressor, packed = zstandard.ZstdCompressor(level=1), []
-    for values in runs:
-        frame = compressor.compressobj(values.nbytes)
-        planes = [
-            frame.compress(plane.tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for plane in values.view(np.uint8).reshape(-1, 8).T
-        ]
-        packed.append(b"".join(planes) + frame.flush())
-    return pa.array(packed, pa.binary())
-
-
-def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
-    frames = map(zstandard.ZstdDecompressor().decompress, column.to_pylist())
-    return [np.frombuffer(frame, np.uint8).reshape(8, -1).T.ravel().view(np.int64) for frame in frames]
-
-
 def _corpus_totals(texts: DataFrame) -> tuple[int, int, int]:
-    """How many tokens there are, how many of them are for training, and how many of those differ."""
+    """The number of tokens, of training tokens, and of distinct training tokens."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, trains = split_words(batch["text"]), ~batch["held_out"].to_numpy(False)
             tokens = np.diff(words.offsets) + 1
             trained = np.bincount(words.codes, trains[words.owners()], len(words.distinct)) > 0
-            known = words.hashes()[trained].view(np.int64)
-            yield pa.record_batch({"all": [tokens.sum()], "train": [tokens @ trains], "words": [known]})
+            sums = {"all": [tokens.sum()], "train": [tokens @ trains]}
+            yield pa.record_batch({**sums, "words": [words.hashes()[trained].view(np.int64)]})
 
     rows = in_small_batches(texts).mapInArrow(summarise, "all long, train long, words array<long>")
     # A null word stands for the end token, and carries the sums of its batch.
     words = rows.withColumn("word", F.explode(F.array_append("words", F.lit(None).cast("long"))))
-    sums = [F.sum(F.when(F.isnull("word"), F.col(name))) for name in ("all", "train")]
-    tokens, train_tokens, n_words = (value or 0 for value in words.agg(*sums, F.count_distinct("word")).first())
+    sums = [F.zeroifnull(F.sum(F.when(F.isnull("word"), F.col(n)))) for n in ("all", "train")]
+    tokens, train_tokens, n_words = words.agg(*sums, F.count_distinct("word")).first()
     return tokens, train_tokens, n_words + bool(train_tokens)
 
 
-def _questions(blocks: DataFrame, key_bits: list[int], n_shards: int) -> DataFrame:
-    """For each block, order and shard: the gaps between the sorted keys, and the keys' counts."""
+def _compressed(column: str) -> Column:
+    """A text under entropy coding, which Spark's default shuffle codec does not apply."""
 
-    def ask(block: pa.Table) -> pa.Table:
-        orders, offsets = block_grams(block["text"].combine_chunks(), key_bits)
-        trains = np.append(False, np.repeat(~block["held_out"].to_numpy(), np.diff(offsets)))
-        tables = []
-        for level, (grams, bits) in enumerate(zip(orders, key_bits, strict=True)):
-            trained = grams.ending_at[trains & (grams.ending_at >= 0)]
-            counts = np.bincount(trained, minlength=len(grams.keys))
-            owners = (grams.keys >> np.uint64(bits - 32)).astype(np.int64) * n_shards >> 32
-            starts = np.flatnonzero(np.diff(owners, prepend=-1))
-            keys = np.split(grams.keys.view(np.int64), starts)[1:]
-            columns = {
-                "block": np.full(len(starts), block["block"][0].as_py()),
-                "level": np.full(len(starts), level),
-                "shard": owners[starts],
-                "gaps": _packed([np.diff(run, prepend=0) for run in keys]),
-                "counts": _packed(np.split(counts, starts)[1:]),
-            }
-            tables.append(pa.table(columns))
-        return pa.concat_tables(tables)
-
-    schema = "block long, level long, shard long, gaps binary, counts binary"
-    return blocks.groupBy("block").applyInArrow(ask, schema)
-
-
-def _answers(questions: DataFrame) -> DataFrame:
-    """For each question, the counts of its keys over all blocks, in the order asked."""
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        keys = [np.cumsum(gaps) for gaps in _unpacked(shard["gaps"])]
-        _, gram = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(gram, np.concatenate(_unpacked(shard["counts"]))).astype(np.int64)
-        answers = np.split(totals[gram], offsets_of(list(map(len, keys)))[1:-1])
-        return shard.select(["block", "level", "shard"]).append_column("totals", _packed(answers))
-
-    schema = "block long, level long, shard long, totals binary"
-    return questions.groupBy("level", "shard").applyInArrow(add_up, schema)
+    @F.arrow_udf("binary")
+    def compress_texts(texts: pa.Array) -> pa.Array:
+        plain = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
+        return pa.array(map(zstandard.ZstdCompressor(level=1).compress, plain), pa.binary())
+
+    return compress_texts(column)
+
+
+def _texts_of(block: pa.Table) -> pa.Array:
+    texts = map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())
+    return pa.array(texts, pa.string())
 
 
 def score_documents(
@@ -119,6 +76,7 @@ def score_documents(
     order: int = ORDER,
     block_tokens: int = BLOCK_TOKENS,
     ngram_key_bits: int = NGRAM_KEY_BITS,
+    most_fan: int = MOST_FAN,
 ) -> DataFrame:
     """Score every row with a model of the rows for which ``held_out`` is not true.
 
@@ -133,19 +91,29 @@ def score_documents(
 
     Words have 64-bit keys. A longer n-gram shares its count with another with a probability of
     distinct n-grams / 2 ** ``ngram_key_bits``; each further bit, up to 64, adds 3% to the traffic.
+    ``block_tokens`` and ``most_fan`` change only the cost.
     """
-    if order < 1 or not 32 <= ngram_key_bits <= 64:
-        raise ValueError("the order must be positive, and keys must have 32 to 64 bits")
+    if order < 1 or most_fan < 2 or not 32 <= ngram_key_bits <= 64:
+        raise ValueError("the order must be positive, the fan above 1, and keys of 32 to 64 bits")
     texts = ids_and_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     tokens, train_tokens, n_distinct = _corpus_totals(texts)
     n_blocks = max(ceil(tokens / block_tokens), docs.sparkSession.sparkContext.defaultParallelism)
-    key_bits = [_WORD_KEY_BITS] + [ngram_key_bits] * (order - 1)
+
+    fan = key_totals.even_fan(n_blocks, most_fan)
+
+    def ask(block: pa.Table) -> pa.Table:
+        orders, offsets = block_grams(_texts_of(block), order, ngram_key_bits)
+        trains = np.append(False, np.repeat(~block["held_out"].to_numpy(), np.diff(offsets)))
+        number, asked = block["block"][0].as_py(), []
+        for level, (keys, bits, ending_at) in enumerate(orders):
+            counts = np.bincount(ending_at[trains & (ending_at >= 0)], minlength=len(keys))
+            asked.append(key_totals.questions(number, level, bits, keys, counts, fan))
+        return pa.concat_tables(asked)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        orders, offsets = block_grams(block["text"].combine_chunks(), key_bits)
-        in_order = answers.sort_by([("level", "ascending"), ("shard", "ascending")])
+        orders, offsets = block_grams(_texts_of(block), order, ngram_key_bits)
         ends = offsets_of([len(grams.keys) for grams in orders])[1:-1]
-        counts = np.split(np.concatenate(_unpacked(in_order["totals"])), ends)
+        counts = np.split(key_totals.totals_in_order(answers), ends)
         at_root = (counts[0] + 0.5) / (train_tokens + 0.5 * (n_distinct + 1))
         words = orders[0].ending_at[1:]
         columns = {
@@ -159,7 +127,8 @@ def score_documents(
         }
         return pa.table(columns)
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks)
-    blocks = texts.withColumn("block", block).repartition("block")
-    answers = _answers(_questions(blocks, key_bits, n_blocks))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
+    blocks = dealt.withColumn("text", _compressed("text")).repartition("block").groupBy("block")
+    asked = blocks.applyInArrow(ask, key_totals.QUESTION_COLUMNS)
+    answers = key_totals.answers(asked, n_blocks, fan, n_shards=fan)
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)

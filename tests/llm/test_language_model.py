@@ -10,7 +10,7 @@ from levymill.llm import queries
 from levymill.llm.backoff import PRIOR_POWER, PRIOR_SCALE
 from levymill.llm.language_model import score_documents
 from tests.llm.corpus import ODD_ROWS, documents, words_of
-from tests.support.frames import bag
+from tests.support.frames import bag, by_key
 
 END = ""
 
@@ -55,15 +55,32 @@ def assert_scores(result, rows, is_held_out, order=3):
         assert actual[:5] == wanted[:5] and actual[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
 
-@pytest.mark.parametrize(("order", "block_tokens"), [(1, 10**6), (2, 10**6), (3, 2000), (5, 9000)])
-def test_the_walk_equals_the_formula_however_texts_fall_into_blocks(spark, order, block_tokens):
+@pytest.mark.parametrize(
+    ("order", "block_tokens", "fan"), [(1, 10**6, 9), (2, 2000, 99), (3, 2000, 3), (5, 9000, 2)]
+)
+def test_the_walk_equals_the_formula_whatever_the_blocks_and_relays(
+    spark, order, block_tokens, fan
+):
     rng = random.Random(order)
     texts = (" ".join(rng.choices("aabBcde", k=rng.randint(0, 30))) for _ in range(200))
     rows = ODD_ROWS + list(enumerate(texts, start=100))
-    scored = score_documents(documents(spark, rows), F.col("doc_id") % 3 == 0, order, block_tokens)
+    docs, held_out = documents(spark, rows), F.col("doc_id") % 3 == 0
+    scored = score_documents(docs, held_out, order, block_tokens, most_fan=fan)
     assert_scores(scored, rows, lambda doc_id: doc_id is not None and doc_id % 3 == 0, order)
 
 
+def test_keys_that_collide_only_blur_the_scores(spark):
+    rng = random.Random(7)
+    rows = [(n, " ".join(f"{rng.randrange(10**9)} the" for _ in range(90_000))) for n in range(4)]
+    wide, narrow = (
+        by_key(
+            score_documents(documents(spark, rows), F.col("doc_id") == 0, **bits), "doc_id", "score"
+        )
+        for bits in ({"ngram_key_bits": 64}, {"ngram_key_bits": 32})
+    )
+    assert narrow != wide and narrow == pytest.approx(wide, rel=1e-3)
+
+
 def test_the_formula_is_a_distribution():
     model = PlainModel(["a b a c", "b a b", ""], 3)
     for history in [(END,), (END, "a"), ("b", "a"), ("new", "a"), ("a", "new")]:
