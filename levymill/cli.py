@@ -65,9 +65,8 @@ class Commands:
     def owed(self) -> DataFrame:
         """Show the tax owed to each jurisdiction (the default)."""
         self.books.tables.require(*layouts.RUN_INPUTS.values())
-        owed, out = tax_owed(
-            self.books.filing_fact, self.books.lookups.jurisdiction_names
-        ), self.args.out
+        owed = tax_owed(self.books.filing_fact, self.books.lookups.jurisdiction_names)
+        out = self.args.out
         stored = write_table(owed, out, "tax_owed") if out else storage.materialize(owed)
         return stored.orderBy("jurisdiction_code")
 

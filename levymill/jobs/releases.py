@@ -52,13 +52,19 @@ def _taxed(known: dict[str, DataFrame], lookups: Lookups) -> DataFrame:
     exports, entries, sheet = (known[layout.name] for layout in _AS_KNOWN)
     per, rules = [QUARTER], lookups.tables[layouts.PRODUCT_RULES]
     class_policy = policy.current_policy(policy.policy_revisions(sheet, per), per)
-    taxability = policy.sku_taxability(
-        catalog.current_catalog(entries, per), rules, class_policy, per
-    )
+    products = catalog.current_catalog(entries, per)
+    taxability = policy.sku_taxability(products, rules, class_policy, per)
     own = lookups.replaced(sku_taxability=storage.materialize(taxability))
     return facts.audit_fact(normalize_exports(exports, lookups.settings.time_zone), own, per)
 
 
+def _differing_quarters(one: DataFrame, other: DataFrame) -> list[str]:
+    """The quarters in which two facts do not have the same rows equally often."""
+    signed = stacked(one.withColumn("sign", F.lit(1)), other.withColumn("sign", F.lit(-1)))
+    unmatched = signed.groupBy(one.columns).agg(F.sum("sign").alias("excess")).where("excess <> 0")
+    return unmatched.agg(F.sort_array(F.collect_set(QUARTER))).first()[0]
+
+
 class Releases:
     """The releases of one version under a folder."""
 
@@ -73,9 +79,8 @@ class Releases:
 
     def _read(self, run: str, name: str, schema: StructType, quarters: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*schema]).add(QUARTER, layouts.TEXT))
-        return reader.parquet(f"{self.path}/{run}/{name}").where(
-            F.col(QUARTER).isin(list(quarters))
-        )
+        rows = reader.parquet(f"{self.path}/{run}/{name}")
+        return rows.where(F.col(QUARTER).isin(list(quarters)))
 
     def _known(self, run: str, quarters: Sequence[str]) -> dict[str, DataFrame]:
         return {
@@ -90,6 +95,7 @@ class Releases:
         if not new:
             return []
         run = f"runs/{uuid.uuid4().hex}"
+        folder = f"{self.path}/{run}"
         signoffs = F.explode(F.map_from_arrays(F.lit(list(new)), F.lit(list(new.values()))))
 
         def as_known(layout: layouts.Layout, since: str) -> DataFrame:
@@ -98,23 +104,17 @@ class Releases:
 
         def store(rows: DataFrame, name: str, columns: Sequence[str]) -> None:
             writer = rows.select(*columns, QUARTER).hint("rebalance", QUARTER).write
-            writer.parquet(f"{self.path}/{run}/{name}", partitionBy=QUARTER)
+            writer.parquet(f"{folder}/{name}", partitionBy=QUARTER)
 
-        known = [
-            sales.where(F.col("in_time") & F.col(QUARTER).isin(list(new))),
-            as_known(layouts.CATALOG, "listed_on"),
-            as_known(layouts.POLICY, "last_updated"),
-        ]
+        known = {
+            layouts.DEVICE_EXPORTS: sales.where(F.col("in_time") & F.col(QUARTER).isin(list(new))),
+            layouts.CATALOG: as_known(layouts.CATALOG, "listed_on"),
+            layouts.POLICY: as_known(layouts.POLICY, "last_updated"),
+        }
         run_together(
             self.spark,
-            *[
-                partial(store, rows, t.name, t.columns)
-                for rows, t in zip(known, _AS_KNOWN, strict=True)
-            ],
-            *[
-                partial(tables[t].write.parquet, table_path(f"{self.path}/{run}", t))
-                for t in _WHOLE
-            ],
+            *[partial(store, rows, table.name, table.columns) for table, rows in known.items()],
+            *[partial(tables[table].write.parquet, table_path(folder, table)) for table in _WHOLE],
         )
         store(_taxed(self._known(run, new), books.lookups), _FACT, facts.AUDIT_COLUMNS)
         note = json.dumps({"run": run, **json.loads(books.settings.to_json())})
@@ -142,13 +142,7 @@ class Releases:
             taxed = _taxed(self._known(run, own), Lookups(tables, Settings.from_json(note)))
             again = taxed.select(*facts.AUDIT_COLUMNS, QUARTER)
             stored = self._read(run, _FACT, again.drop(QUARTER).schema, own)
-            signed = stacked(
-                again.withColumn("sign", F.lit(1)), stored.withColumn("sign", F.lit(-1))
-            )
-            unmatched = signed.groupBy(again.columns).agg(
-                F.sum("sign").alias("left")
-            ).where("left <> 0")
-            if differing := unmatched.agg(F.sort_array(F.collect_set(QUARTER))).first()[0]:
+            if differing := _differing_quarters(again, stored):
                 raise ReproductionError(f"the stored fact differs in {', '.join(differing)}")
             confirmed.append(stored)
         return confirmed
@@ -173,6 +167,7 @@ class Releases:
 
         in_time = F.col("in_time")
         released, with_new_catalog = total("released"), total("recatalogued")
+        with_new_policy = total("today", where=in_time)
         return (
             stacked(
                 tax_of(today, "today", "in_time").withColumns(
@@ -187,9 +182,7 @@ class Releases:
                 F.count_if(~in_time).alias("late_rows"),
                 released.alias("released_tax"),
                 (with_new_catalog - released).cast(TOTAL).alias("catalog_effect"),
-                (total("today", where=in_time) - with_new_catalog).cast(TOTAL).alias(
-                    "policy_effect"
-                ),
+                (with_new_policy - with_new_catalog).cast(TOTAL).alias("policy_effect"),
                 total("today", where=~in_time).alias("late_tax"),
                 total("today").alias("current_tax"),
             )

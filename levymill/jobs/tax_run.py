@@ -105,9 +105,8 @@ def run_tax(
         inputs.require(*layouts.RUN_INPUTS.values())
         lookups = Lookups(inputs, settings)
         taxed = _taxed_once(inputs, lookups)
-        fact, ragged = skip_ragged(taxed), [
-            ragged_records(taxed)
-        ] if RAGGED in taxed.columns else []
+        fact = skip_ragged(taxed)
+        ragged = [ragged_records(taxed)] if RAGGED in taxed.columns else []
         summary = summaries.jurisdiction_summary(fact, "tax_total")
         findings = {
             "unmapped_skus": exceptions.unmapped_skus(fact, lookups.sku_classes),

@@ -115,9 +115,8 @@ def update_coverage_alerts(orders: DataFrame, lookups: Lookups, out: str) -> Dat
     A file is judged on all its lines so far, so an alert is withdrawn if later lines cure it.
     """
     lookups, paid = lookups.frozen(*facts.FILING_LOOKUPS), F.col("is_paid")
-    lines = facts.filing_fact(
-        facts.mapped_lines(normalize_orders(orders), lookups), lookups
-    ).select(
+    mapped = facts.mapped_lines(normalize_orders(orders), lookups)
+    lines = facts.filing_fact(mapped, lookups).select(
         "source_file",
         "received_at",
         F.lit(1).alias("line_count"),
