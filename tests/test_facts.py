@@ -15,7 +15,7 @@ from levymill.operators.tax import split_line_tax
 from levymill.plans.books import Books
 from levymill.reports import coverage, sign_off, summaries
 from levymill.settings import Settings
-from levymill.sources.source_folder import open_source_folder
+from levymill.sources.source_folder import SourceFolder
 from levymill.sources.tables import Tables
 from tests.support.folders import SAMPLE_INPUTS, write_csv_inputs
 from tests.support.frames import bag, by_key, frame, table
@@ -52,7 +52,7 @@ def books_of(spark):
 @pytest.fixture(scope="module")
 def sample(spark, tmp_path_factory):
     folder = write_csv_inputs(tmp_path_factory.mktemp("sample"), **SAMPLE_INPUTS)
-    return Books(open_source_folder(spark, folder))
+    return Books(SourceFolder(spark, folder))
 
 
 def test_flat_fact_of_the_sample(sample):
