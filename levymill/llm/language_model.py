@@ -27,7 +27,7 @@ from levymill.llm.words import offsets_of, split_words, sum_runs
 ORDER = 3
 BLOCK_TOKENS = 1_250_000
 NGRAM_KEY_BITS = 52
-MOST_FAN = 512
+MOST_FAN = 2048
 
 _SCORES = """
     doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
