@@ -75,9 +75,23 @@ class _PackedIds(dict):
         return packed
 
 
-def encoded(text: Column, vocabulary: Vocabulary) -> Column:
+def _token_table(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, and then a null for every id that has none."""
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def _concatenated(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    unknown = len(tokens) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    found = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.if_else(lists.is_valid(), pc.binary_join(list_array(found, lengths), b""), None)
+
+
+def encoded(text: Column, vocabulary: Vocabulary, verify: bool = False) -> Column:
     """The ids of a text that is not null, from one scan by one task."""
-    ranks = vocabulary.ranks
+    ranks, tokens = vocabulary.ranks, _token_table(vocabulary) if verify else None
 
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,7 +99,10 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
         for texts in batches:
             packed = [b"".join(map(ids_of, split(t, concurrent=False))) for t in texts.to_pylist()]
             ids = np.frombuffer(b"".join(packed), np.int32)
-            yield list_array(ids, [len(one) // ids.itemsize for one in packed])
+            lists = list_array(ids, [len(one) // ids.itemsize for one in packed])
+            if verify and not _concatenated(lists, tokens).equals(texts.cast(pa.binary())):
+                raise ValueError("a text's ids do not decode to that text")
+            yield lists
 
     return encode_pieces(text)
 
@@ -168,17 +185,21 @@ def encode(
     vocabulary: Vocabulary,
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
+    verify: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``token_ids``, without special tokens.
 
     A null or empty text has no ids. Repeated rows and null ids each keep their row, other columns
     are ignored, and an empty table gives no rows. The chunk sizes never change the result.
+
+    With ``verify``, each task also decodes what it has encoded and fails unless the text comes
+    back. That takes less memory than ``decoded_bytes``, which needs a Python process of its own.
     """
     if not CUT_REACH < overlap_chars <= chunk_chars:
         raise ValueError(f"the overlap must exceed {CUT_REACH} characters and fit in a chunk")
     texts = in_small_batches(ids_and_texts(docs))
     fits = F.length("text") <= chunk_chars + overlap_chars
-    token_ids = encoded(F.col("text"), vocabulary).alias("token_ids")
+    token_ids = encoded(F.col("text"), vocabulary, verify).alias("token_ids")
 
     segments = _stitched_segments(texts.where(~fits), chunk_chars, overlap_chars)
     in_order = F.sort_array(F.collect_list(F.struct("segment_no", "token_ids")))
@@ -196,15 +217,10 @@ def decoded_bytes(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
     A token may hold part of a character, so only a whole text's bytes are sure to be UTF-8.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
+    tokens = _token_table(vocabulary)
 
     @F.arrow_udf("binary")
     def concatenate_tokens(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        found = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return pc.if_else(lists.is_valid(), pc.binary_join(list_array(found, lengths), b""), None)
+        return _concatenated(lists, tokens)
 
     return concatenate_tokens(token_ids)

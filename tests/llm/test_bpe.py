@@ -6,6 +6,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from levymill.llm import bpe, queries
@@ -42,7 +43,7 @@ def test_stitching_is_exact_wherever_a_chunk_is_cut(spark, vocabulary, published
 
 @pytest.mark.parametrize("sizes", [(), (16, 8)])
 def test_odd_rows_encode_and_decode(odd_docs, vocabulary, published, sizes):
-    encoded = bpe.encode(odd_docs, vocabulary, *sizes)
+    encoded = bpe.encode(odd_docs, vocabulary, *sizes, verify=True)
     result = encoded.withColumn("bytes", bpe.decoded_bytes(F.col("token_ids"), vocabulary))
     expected = [
         (*row, (text or "").encode())
@@ -65,6 +66,12 @@ def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, vocabulary):
     assert by_key(decoded, "n", "bytes") == dict(numbered([b"\xc3", b"", None, None, None, None]))
 
 
+def test_verifying_catches_a_vocabulary_that_cannot_be_decoded(spark, vocabulary):
+    ambiguous = vocabulary._replace(ranks=vocabulary.ranks | {b"a": vocabulary.ranks[b"b"]})
+    with pytest.raises(PythonException, match="do not decode"):
+        bpe.encode(documents(spark, [(1, "a")]), ambiguous, verify=True).collect()
+
+
 def test_empty_table(no_docs, vocabulary):
     assert not bag(bpe.encode(no_docs, vocabulary))
 

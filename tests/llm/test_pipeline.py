@@ -51,5 +51,5 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder, vocabulary
 def test_an_empty_table_passes_through(spark, folder, no_docs):
     no_docs.write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
-    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
+    assert result.columns == ["doc_id", "token_ids", "n_tokens"]
     assert result.isEmpty()
