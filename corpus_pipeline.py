@@ -43,14 +43,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, their number, and a digest of the text that they decode to."""
-    vocabulary, ids = read_vocabulary(spark, BYTE_BPE), F.col("token_ids")
-    return bpe.encode(docs, vocabulary).select(
-        "doc_id",
-        ids,
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.decoded_bytes(ids, vocabulary), 256).alias("decoded_sha256"),
-    )
+    """Each row's ``token_ids`` and their number. Fails unless all decode to their texts again."""
+    encoded = bpe.encode(docs, read_vocabulary(spark, BYTE_BPE), verify=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
