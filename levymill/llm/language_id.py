@@ -4,6 +4,10 @@ Each language has a probability for every piece. A text's likelihood sums over a
 its words, by the forward algorithm, and the probabilities are fitted to that same likelihood by
 expectation maximisation. Words are lower-cased and reduced to their letters, so digits and
 punctuation carry no evidence. Predicting shuffles nothing.
+
+A posterior only ranks the learned languages: a text in an unknown script gets the commonest one,
+with its share of the corpus as the score. So each word is also scored with all pieces equally
+likely, and counts as familiar only if the predicted language explains it better than that.
 """
 
 from collections.abc import Collection, Iterator
@@ -27,10 +31,12 @@ UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 1000
 ITERATIONS = 3
 LEAST_SCORE = 0.65
+LEAST_FAMILIAR = 0.1
 # The model has one number per language and piece, and every task gets a copy.
 MOST_LANGUAGES = 512
 # The share of each language's probability that is spread evenly over all pieces.
 _UNSEEN_SHARE = 0.01
+_PREDICTED = ("lang_pred", "score", "familiar")
 
 
 class LanguageIdModel(NamedTuple):
@@ -117,32 +123,44 @@ def fit_language_id(
     return LanguageIdModel(languages, log_priors, probabilities, trie)
 
 
-def _prediction(model: LanguageIdModel) -> Column:
-    """A struct of ``lang_pred`` and ``score``, from the text alone."""
-    if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+def _familiar_shares(words: Words, beats_chance: np.ndarray, language: np.ndarray) -> np.ndarray:
+    """For each text, the share of its words' bytes that its language explains beyond chance."""
+    sizes = pc.binary_length(words.distinct).to_numpy()[words.codes]
+    is_familiar = beats_chance[words.codes, language[words.owners()]]
+    familiar, whole = (sum_runs(part, words.offsets) for part in (sizes * is_familiar, sizes))
+    return familiar / np.maximum(whole, 1)
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+
+def _prediction(model: LanguageIdModel) -> Column:
+    """A struct of ``lang_pred``, ``score`` and ``familiar``, from the text alone."""
+    languages, log_priors, learned, trie = model
+    if not languages:
+        unknown = zip(_PREDICTED, (UNDETERMINED, 0.0, 0.0), strict=True)
+        return F.struct(*[F.lit(value).alias(name) for name, value in unknown])
+    probabilities = np.insert(learned, 0, 1 / trie.size, axis=1)
+
+    @F.arrow_udf("struct<lang_pred: string, score: double, familiar: double>")
     def likeliest_language(texts: pa.Array) -> pa.Array:
         words = _letter_words(texts)
-        of_words = model.trie.log_likelihoods(words.distinct, model.probabilities)
+        by_chance, of_words = np.hsplit(trie.log_likelihoods(words.distinct, probabilities), [1])
         of_texts = [sum_runs(column[words.codes], words.offsets) for column in of_words.T]
-        joint = np.column_stack(of_texts) + model.log_priors
+        joint = np.column_stack(of_texts) + log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(model.languages).take(joint.argmax(axis=1))
-        has_letter = pc.match_substring_regex(texts, r"\pL")
-        named = pc.if_else(has_letter, best, UNDETERMINED)
+        best, has_letter = joint.argmax(axis=1), pc.match_substring_regex(texts, r"\pL")
+        named = pc.if_else(has_letter, pa.array(languages).take(best), UNDETERMINED)
         scores = pc.if_else(has_letter, posterior, 0.0)
-        return pa.StructArray.from_arrays([named, scores], ["lang_pred", "score"])
+        familiar = pc.if_else(has_letter, _familiar_shares(words, of_words > by_chance, best), 0.0)
+        return pa.StructArray.from_arrays([named, scores, familiar], _PREDICTED)
 
     return likeliest_language(whole_text())
 
 
 def predict_language(docs: DataFrame, model: LanguageIdModel) -> DataFrame:
-    """Per row: ``doc_id``, the likeliest language ``lang_pred`` and its posterior as ``score``.
+    """Per row: ``doc_id``, the likeliest language ``lang_pred``, its ``score`` and ``familiar``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
-    learned no language. A tie goes to the language that sorts first. Repeated rows and null ids
+    The score is the posterior, and ``familiar`` the share of the text that lies in familiar words.
+    A text that is null or has no letter is ``und`` with both at 0, as is every text if the model
+    has learned no language. A tie goes to the language that sorts first. Repeated rows and null ids
     each keep their row, other columns are ignored, and an empty table gives no rows.
     """
     predicted = in_small_batches(docs).select("doc_id", _prediction(model).alias("prediction"))
@@ -154,8 +172,9 @@ def keep_identified(
     model: LanguageIdModel,
     wanted: Collection[str] | None = None,
     least_score: float = LEAST_SCORE,
+    least_familiar: float = LEAST_FAMILIAR,
 ) -> DataFrame:
-    """The rows, unchanged, that are in a wanted language with at least this score.
+    """The rows, unchanged, that are in a wanted language with this score and familiar share.
 
     By default every learned language is wanted. A text without letters is always rejected. A model
     that has learned no language cannot judge the other texts, and keeps them.
@@ -164,5 +183,6 @@ def keep_identified(
         return docs.where(whole_text().rlike(r"\p{L}"))
     name = unused_name(docs, "prediction")
     accepted = sorted(set(model.languages if wanted is None else wanted) - {UNDETERMINED})
-    passes = F.col(name)["lang_pred"].isin(accepted) & (F.col(name)["score"] >= least_score)
+    language, score, familiar = (F.col(name)[field] for field in _PREDICTED)
+    passes = language.isin(accepted) & (score >= least_score) & (familiar >= least_familiar)
     return in_small_batches(docs).withColumn(name, _prediction(model)).where(passes).drop(name)

@@ -127,7 +127,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = read_vocabulary(spark, MULTILINGUAL_BYTE_BPE)
     model = language_id.fit_language_id(docs.where(~held_out), vocabulary)
     predicted = language_id.predict_language(docs, model)
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "familiar")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from levymill.llm import queries
-from levymill.llm.language_id import fit_language_id, keep_identified, predict_language
+from levymill.llm.language_id import LEAST_SCORE, fit_language_id, keep_identified, predict_language
 from levymill.llm.piece_lattice import RUN_BYTES, PieceTrie
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.frames import assert_same_rows, bag, by_key
@@ -79,7 +79,7 @@ def test_the_whole_text_decides_and_the_label_does_not(spark, model):
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, multilingual):
     docs = documents(spark, [(1, "same words", "b"), (1, "same words", "a")])
     twins = fit_language_id(docs, multilingual, iterations=1)
-    assert bag(predict_language(docs, twins)) == {(1, "a", 0.5): 2}
+    assert bag(predict_language(docs, twins)) == {(1, "a", 0.5, 1.0): 2}
     assert not bag(keep_identified(docs, twins))
 
 
@@ -90,6 +90,20 @@ def test_filter_keeps_wanted_languages_unchanged(spark, model):
     assert bag(keep_identified(docs, model, ["greek"]), "doc_id") == {(1,): 1}
 
 
+def test_an_unlearned_script_is_not_taken_for_the_commonest_language(spark, multilingual):
+    langs = ["latin"] * 9 + ["greek"]
+    rows = [(n, " ".join(prose(n, 50, LETTERS[lang])), lang) for n, lang in enumerate(langs)]
+    lopsided = fit_language_id(documents(spark, rows), multilingual, iterations=1)
+    foreign = [(20, "ეს სულ სხვა ენაა"), (21, "これは別の言語です" * 2000)]
+    quoting = (22, f"{rows[0][1]} {foreign[0][1]}")
+    docs = documents(spark, [*rows, *foreign, quoting])
+
+    found = by_key(predict_language(docs, lopsided), "doc_id", "lang_pred", "score", "familiar")
+    assert found[20][0] == "latin" and found[20][1] > LEAST_SCORE
+    assert found[20][2] == found[21][2] == 0 and 0.5 < found[22][2] < found[0][2]
+    assert bag(keep_identified(docs, lopsided)) == bag(documents(spark, [*rows, quoting]))
+
+
 def test_without_labels_or_rows(odd_docs, no_docs, multilingual, model):
     unlearned = fit_language_id(odd_docs, multilingual)
     assert set(bag(predict_language(odd_docs, unlearned), "lang_pred", "score")) == {("und", 0.0)}
