@@ -55,6 +55,8 @@ REFERENCE_CUES = (
     "order|invoice|tracking|serial|isbn|ean|sku|part|ref|ticket|version|build|timestamp|total"
     "|bestellung|rechnung|commande|facture|pedido|factura"
 )
+# How the numbers of Visa, Mastercard, American Express, JCB, Discover and UnionPay begin.
+CARD_PREFIXES = "4|5[1-5]|2[2-7]|3[47]|35|6011|65|62"
 
 _GENERATORS = "array<struct<number: int, kind: string, pattern: string, base: boolean>>"
 _CONTEXT_CHARS = 32
@@ -166,6 +168,7 @@ def features(candidate: Column) -> Column:
             for start in (r"^\+", r"^\(?0", r"^(?:19|20)\d\d\D", r"\D(?:19|20)\d\d$")
         ],
         value.rlike(r"(?i)\bdot\b|::"),
+        value.rlike(f"^(?:{CARD_PREFIXES})"),
         _passes_luhn(_digits(value)),
     ]
     context = [

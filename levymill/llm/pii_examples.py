@@ -48,6 +48,8 @@ _GROUPED_CARDS = [
     "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"
 ]
 _SIXTEEN_DIGITS = ["#" * 16]
+_BARE_CARDS = [start.ljust(16, "#") for start in ("4", "51", "55", "23", "35", "6011", "62")]
+_UNISSUED_NUMBERS = [start.ljust(16, "#") for start in ("0", "1", "20", "58", "7", "8", "9")]
 _OTHER_LONG_NUMBERS = ["#" * length for length in (13, 14, 15, 17, 18, 19)]
 _PHONES = [
     "(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####", "+1 (###) ###-####",
@@ -76,8 +78,8 @@ _CASES = [
     ("email", _EMAILS, _PLAIN + _EMAIL),
     ("ip", _IPV6, _PLAIN + _IP),
     ("card", _GROUPED_CARDS, _PLAIN + _CARD),
-    ("card", _SIXTEEN_DIGITS, _PLAIN + _AFTER_NUMBER + _CARD),
-    ("card", _OTHER_LONG_NUMBERS, _CARD),
+    ("card", _BARE_CARDS, _PLAIN + _AFTER_NUMBER + _CARD),
+    ("card", _SIXTEEN_DIGITS * 2 + _OTHER_LONG_NUMBERS, _CARD),
     ("phone", _PHONES, _PLAIN),
     ("phone", _PHONES + _BARE_PHONES, _PHONE),
     ("ssn", ["###-##-####"], _PLAIN + _SSN),
@@ -87,7 +89,8 @@ _CASES = [
     (None, _LOOK_ALIKES, _PLAIN + _REFERENCE),
     (None, _OTHER_LONG_NUMBERS + _BARE_PHONES + ["#########"], _PLAIN),
     (None, _OTHER_LONG_NUMBERS + _BARE_PHONES + ["###-###-####"], _REFERENCE + _EMBEDDED),
-    (None, _SIXTEEN_DIGITS, _REFERENCE + _EMBEDDED),
+    (None, _SIXTEEN_DIGITS + _BARE_CARDS, _REFERENCE + _EMBEDDED),
+    (None, _UNISSUED_NUMBERS, _PLAIN + _AFTER_NUMBER),
 ]
 
 

@@ -93,6 +93,14 @@ def test_look_alikes_are_left_alone(spark, model):
     assert redacted(spark, model, texts) == texts
 
 
+def test_sixteen_digits_that_no_network_issues_are_a_card_only_after_a_cue(spark, model):
+    numbers = ["0300200400900449", "1219000112000716", "8490000829000200", "9999000099990001"]
+    assert not any(map(is_card, numbers))
+    plain = [f"the meter showed {number} that day" for number in numbers]
+    announced = [f"card number is {number}" for number in numbers]
+    assert redacted(spark, model, plain + announced) == plain + ["card number is [CARD]"] * 4
+
+
 def test_precision_and_recall_on_unseen_examples(spark, model):
     unseen = invented_annotations(spark, EXAMPLES + 1500).collect()[EXAMPLES:]
     found = find_pii(documents(spark, numbered(row.text for row in unseen)), model).collect()
