@@ -213,9 +213,10 @@ def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = DEFAULT_RULE
     """
     key = unused_name(docs, "doc_key")
     keepers = _nodes_with_keeper(docs, rule).where(F.col("keeper.key") == F.col("first.key"))
+    # Repeats collapse before the shuffle, so a row that occurs very often makes no key hot.
     return (
         docs.withColumn(key, document_key())
-        .join(keepers.select(F.col("first.key").alias(key)), key, "left_semi")
         .dropDuplicates([key])
+        .join(keepers.select(F.col("first.key").alias(key)), key, "left_semi")
         .drop(key)
     )

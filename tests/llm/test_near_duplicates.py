@@ -92,6 +92,15 @@ def test_one_unchanged_row_of_each_group_stays(spark, odd_docs):
     assert_same_rows(bag(drop_near_duplicates(odd_docs)), bag(documents(spark, expected)))
 
 
+def test_repeated_rows_collapse_before_they_are_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(None, "a row that comes again and again"), (1, "and one that does not")]
+    kept = drop_near_duplicates(documents(spark, rows[:1] * 500 + rows))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate [doc_key_")
+    assert bag(kept) == bag(documents(spark, rows))
+
+
 def test_empty_table(no_docs):
     assert not bag(near_duplicate_groups(no_docs))
 
