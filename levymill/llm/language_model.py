@@ -26,7 +26,8 @@ from levymill.llm.words import offsets_of, split_words, sum_runs
 
 ORDER = 3
 BLOCK_TOKENS = 1_250_000
-NGRAM_KEY_BITS = 52
+LEAST_KEY_BITS = 52
+SPARE_KEY_BITS = 20
 MOST_FAN = 2048
 
 _SCORES = """
@@ -54,6 +55,14 @@ def _corpus_totals(texts: DataFrame) -> tuple[int, int, int]:
     return tokens, train_tokens, n_words + bool(train_tokens)
 
 
+def key_bits_for(tokens: int) -> int:
+    """A key width at which about one n-gram in a million, at most, shares its count with another.
+
+    That holds up to 2 ** 44 tokens, where the keys reach 64 bits.
+    """
+    return min(max(tokens.bit_length() + SPARE_KEY_BITS, LEAST_KEY_BITS), 64)
+
+
 def _compressed(column: str) -> Column:
     """A text under entropy coding, which Spark's default shuffle codec does not apply."""
 
@@ -75,7 +84,7 @@ def score_documents(
     held_out: Column,
     order: int = ORDER,
     block_tokens: int = BLOCK_TOKENS,
-    ngram_key_bits: int = NGRAM_KEY_BITS,
+    ngram_key_bits: int | None = None,
     most_fan: int = MOST_FAN,
 ) -> DataFrame:
     """Score every row with a model of the rows for which ``held_out`` is not true.
@@ -91,18 +100,18 @@ def score_documents(
 
     Words have 64-bit keys. A longer n-gram shares its count with another with a probability of
     distinct n-grams / 2 ** ``ngram_key_bits``; each further bit, up to 64, adds 3% to the traffic.
-    ``block_tokens`` and ``most_fan`` change only the cost.
+    By default the width grows with the corpus. ``block_tokens`` and ``most_fan`` change only the
+    cost.
     """
-    if order < 1 or most_fan < 2 or not 32 <= ngram_key_bits <= 64:
+    if order < 1 or most_fan < 2 or ngram_key_bits not in (None, *range(32, 65)):
         raise ValueError("the order must be positive, the fan above 1, and keys of 32 to 64 bits")
     texts = ids_and_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     tokens, train_tokens, n_distinct = _corpus_totals(texts)
     n_blocks = max(ceil(tokens / block_tokens), docs.sparkSession.sparkContext.defaultParallelism)
-
-    fan = key_totals.even_fan(n_blocks, most_fan)
+    fan, key_bits = key_totals.even_fan(n_blocks, most_fan), ngram_key_bits or key_bits_for(tokens)
 
     def ask(block: pa.Table) -> pa.Table:
-        orders, offsets = block_grams(_texts_of(block), order, ngram_key_bits)
+        orders, offsets = block_grams(_texts_of(block), order, key_bits)
         trains = np.append(False, np.repeat(~block["held_out"].to_numpy(), np.diff(offsets)))
         number, asked = block["block"][0].as_py(), []
         for level, (keys, bits, ending_at) in enumerate(orders):
@@ -111,7 +120,7 @@ def score_documents(
         return pa.concat_tables(asked)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        orders, offsets = block_grams(_texts_of(block), order, ngram_key_bits)
+        orders, offsets = block_grams(_texts_of(block), order, key_bits)
         ends = offsets_of([len(grams.keys) for grams in orders])[1:-1]
         counts = np.split(key_totals.totals_in_order(answers), ends)
         at_root = (counts[0] + 0.5) / (train_tokens + 0.5 * (n_distinct + 1))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from levymill.llm import queries
 from levymill.llm.backoff import PRIOR_POWER, PRIOR_SCALE
-from levymill.llm.language_model import score_documents
+from levymill.llm.language_model import key_bits_for, score_documents
 from tests.llm.corpus import ODD_ROWS, documents, words_of
 from tests.support.frames import bag, by_key
 
@@ -81,6 +81,12 @@ def test_keys_that_collide_only_blur_the_scores(spark):
     assert narrow != wide and narrow == pytest.approx(wide, rel=1e-3)
 
 
+def test_keys_widen_so_that_collisions_stay_rare_in_a_large_corpus():
+    sizes = [0, 10**8, 10**10, 10**12, 10**13]
+    assert [key_bits_for(tokens) for tokens in [*sizes, 10**15]] == [52, 52, 54, 60, 64, 64]
+    assert all(tokens / 2 ** key_bits_for(tokens) < 1e-6 for tokens in sizes)
+
+
 def test_the_formula_is_a_distribution():
     model = PlainModel(["a b a c", "b a b", ""], 3)
     for history in [(END,), (END, "a"), ("b", "a"), ("new", "a"), ("a", "new")]:
