@@ -1,8 +1,8 @@
 """From raw documents to token ids: identify, deduplicate, decontaminate, redact and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is
-stored as Parquet in the shared folder before the next one reads it. All but the last return the
-columns that they were given, extra ones included. An empty table passes through as an empty table.
+stored as Parquet before the next one reads it. All but the last return the columns that they were
+given, extra ones included. An empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,14 @@ from levymill.llm import bpe, decontamination, language_id, near_duplicates, pii
 from levymill.llm.pii_examples import invented_annotations
 from levymill.llm.queries import read_benchmark, read_documents
 from levymill.llm.vocabulary import BYTE_BPE, MULTILINGUAL_BYTE_BPE, read_vocabulary
-from levymill.storage import materialize
+from levymill.storage import scratch_folder, working_tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages of the labelled ones.
 
-    Texts that are null, empty or without letters go. A null ``lang`` only teaches nothing.
+    Texts that are null, empty, without letters or nearly without familiar words go. A null ``lang``
+    only teaches nothing.
     """
     model = language_id.fit_language_id(docs, read_vocabulary(spark, MULTILINGUAL_BYTE_BPE))
     return language_id.keep_identified(docs, model)
@@ -57,9 +58,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in a folder, and return the last one's result."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table in a folder, and return the last one's result.
+
+    Each stage's result goes to ``<out>/<stage name>``, which must not exist yet. Without ``out``
+    the results lie in the shared folder until the application ends. A stage's working tables are
+    freed as soon as its result is stored.
+    """
+    docs, folder = read_documents(spark, sf_dir), out or scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with working_tables():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
