@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from levymill.llm.bpe import decoded_bytes
-from levymill.storage import materialize
+from levymill.storage import glob, materialize, shared_folder
 from tests.llm.corpus import documents, prose
 from tests.support.frames import bag, by_key, frame
 
@@ -48,6 +48,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder, vocabulary
     assert by_key(texts, "doc_id", "text") == {1: ORIGINAL, 4: "Mail [EMAIL] today", None: LONG}
 
 
+def test_a_run_keeps_each_stage_and_no_working_table(spark, folder):
+    documents(spark, ROWS).write.parquet(f"{folder}/documents.parquet")
+    before = glob(spark, f"{shared_folder(spark)}/*")
+    result = corpus_pipeline.run(spark, folder, out=f"{folder}/out")
+    assert glob(spark, f"{shared_folder(spark)}/*") == before
+    stored = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    assert [rows.count() for rows in stored] == [6, 4, 3, 3, 3]
+    assert bag(result) == bag(stored[-1])
+
+
 def test_an_empty_table_passes_through(spark, folder, no_docs):
     no_docs.write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
