@@ -15,18 +15,25 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# A quoted cell may hold line breaks, so one task reads a part whole. This is some 40 MB of sales.
+ROWS_PER_PART = 250_000
 
 
-def write_csv(frame: DataFrame, folder: str, name: str) -> str:
-    """Export a frame of any size as CSV parts, each with a header. Returns their folder."""
+def write_csv(frame: DataFrame, folder: str, name: str, rows_per_part: int = ROWS_PER_PART) -> str:
+    """Export a frame of any size as CSV parts, each with a header. Returns their folder.
+
+    A partition of more than ``rows_per_part`` rows continues in further parts, unless that is 0.
+    """
     path = f"{folder}/{name}"
-    frame.write.options(**CSV_WRITE_OPTIONS).csv(path, mode="overwrite")
+    writer = frame.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_part)
+    writer.csv(path, mode="overwrite")
     return path
 
 
 def write_summary_csv(summary: DataFrame, folder: str, name: str, order_by: Sequence[str]) -> str:
     """Export a summary as one ordered CSV file. For a few rows per jurisdiction, not for facts."""
-    return write_csv(summary.repartition(1).sortWithinPartitions(*order_by), folder, name)
+    ordered = summary.repartition(1).sortWithinPartitions(*order_by)
+    return write_csv(ordered, folder, name, rows_per_part=0)
 
 
 def write_period_csvs(summary: DataFrame, folder: str, name: str, order_by: Sequence[str]) -> str:

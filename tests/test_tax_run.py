@@ -1,5 +1,6 @@
 """The batch run from the command line, and what survives its CSV files."""
 
+import csv
 import json
 import re
 from datetime import date, datetime
@@ -7,11 +8,12 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from levymill import layouts
 from levymill.cli import build_parser, main
 from levymill.jobs.tax_run import flat_summary_from_csv
-from levymill.sinks.exports import write_csv
+from levymill.sinks.exports import write_csv, write_summary_csv
 from levymill.sinks.results import read_table
 from levymill.sources.csv_files import read_csv
 from tests.support.folders import SAMPLE_INPUTS, csv_records, read_only_csv, write_csv_inputs
@@ -221,6 +223,18 @@ def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
     assert bag(read_csv(spark, layouts.ORDERS, path)) == bag(orders)
 
 
+def test_a_large_partition_is_exported_in_parts_but_a_summary_is_not(spark, tmp_path):
+    rows = spark.range(300_000, numPartitions=1).withColumn("note", F.lit('a\n"b"'))
+    expected = [[str(number), 'a\n"b"'] for number in range(300_000)]
+    write_csv(rows, str(tmp_path), "fact")
+    first, second = sorted((tmp_path / "fact").glob("*.csv"))
+    for part, records in ((first, expected[:250_000]), (second, expected[250_000:])):
+        with part.open(newline="") as text:
+            assert list(csv.reader(text)) == [["id", "note"], *records]
+    write_summary_csv(rows, str(tmp_path), "summary", ["id"])
+    assert read_only_csv(tmp_path / "summary") == [["id", "note"], *expected]
+
+
 def test_csv_files_are_bound_by_their_own_header_and_stamped(spark, tmp_path):
     rows = [["Date", "Device", "SKU", "Net_Sales"], ["1/2/2025", "007", "A", "1"]]
     folder = write_csv_inputs(tmp_path, **{"a+b c": rows, "turned": [row[::-1] for row in rows]})
