@@ -87,13 +87,17 @@ def pivot_components(expanded: DataFrame, line_columns: Sequence[str]) -> DataFr
     """Regroup long-form rows into one row per line with ``TAX_COLUMNS``.
 
     This is for long-form data that already exists, and the one step here that needs a shuffle.
-    ``line_columns`` must identify a line.
+    ``line_columns`` must identify a line. One conditional sum per column folds a line's rows before
+    that shuffle; Spark's ``pivot`` would shuffle every line and component, and then every line.
     """
+    sums = [
+        F.sum(F.when(F.col("tax_column") == name, F.col("component_tax"))).alias(name)
+        for name in COMPONENT_TAX_COLUMNS
+    ]
     yields = (
         expanded.withColumn("tax_column", F.concat(F.lit("tax_"), return_component("component")))
         .groupBy(*line_columns)
-        .pivot("tax_column", COMPONENT_TAX_COLUMNS)
-        .sum("component_tax")
+        .agg(*sums)
     )
     return _rounded_taxes(yields)
 

@@ -10,7 +10,7 @@ from levymill import storage
 from levymill.functions.text import WHITE_SPACE
 from levymill.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
 from levymill.plans.books import Books
-from levymill.queries import facts, feeds, filing, sign_off, stated_sql
+from levymill.queries import facts, feeds, filing, sign_off, stated_sql, tax_steps
 from levymill.sinks.results import write_table
 from levymill.sources.imports import import_manifest
 from tests.support.frames import assert_matches_sql, open_duckdb
@@ -55,6 +55,12 @@ def test_facts_never_shuffle_sales_or_leave_the_jvm(spark, small_dir, fact, feed
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
 
+def test_pivoting_shuffles_each_line_once(spark, small_dir):
+    plan = plan_of(tax_steps.pivot_components(spark, small_dir))
+    assert steps_above(plan, "order_details").count("Exchange") == 1
+    assert re.search(r"Exchange hashpartitioning\(line_id#\w+, \d+\).*\n.*partial_sum", plan)
+
+
 def test_a_summary_reads_only_the_columns_it_needs(spark, small_dir):
     plan = plan_of(filing.tax_owed_by_jurisdiction(spark, small_dir))
     (columns,) = re.findall(r"order_details.*ReadSchema: struct<(.*)>", plan)
