@@ -12,17 +12,17 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from levymill import layouts, storage
 from levymill.errors import InputError, ReproductionError
-from levymill.functions.aggregates import total
+from levymill.functions.aggregates import tally, total
 from levymill.functions.money import TOTAL
 from levymill.functions.periods import filing_period, quarter_end
 from levymill.operators import catalog, policy
-from levymill.operators.joins import stacked
+from levymill.operators.joins import computed_once, stacked
 from levymill.operators.orders import normalize_exports
 from levymill.plans import facts
 from levymill.plans.books import Books
@@ -37,6 +37,7 @@ QUARTER = "release_quarter"
 _AS_KNOWN = (layouts.DEVICE_EXPORTS, layouts.CATALOG, layouts.POLICY)
 _WHOLE = (layouts.MACHINE_MAP, layouts.RATES, layouts.JURISDICTIONS, layouts.PRODUCT_RULES)
 _FACT = "audit_fact_rows"
+_ROW_HASH = "_row_hash"
 
 
 def _dated_sales(books: Books) -> DataFrame:
@@ -44,24 +45,47 @@ def _dated_sales(books: Books) -> DataFrame:
     signoff_date = F.date_add(quarter_end("sale_date"), DAYS_TO_FILE)
     in_time = F.coalesce(F.col("received_at").cast("date") <= signoff_date, F.lit(True))
     labels = {QUARTER: filing_period("sale_date"), "signoff_date": signoff_date, "in_time": in_time}
-    return books.exports.where(F.col("sale_date").isNotNull()).withColumns(labels)
+    # Spark would repeat the costly change of time zone in every filter; none passes a generator.
+    sales = books.exports.withColumn("sale_date", F.explode(F.array("sale_date")))
+    return sales.where(F.col("sale_date").isNotNull()).withColumns(labels)
 
 
-def _taxed(known: dict[str, DataFrame], lookups: Lookups) -> DataFrame:
-    """Each quarter's sales under its own catalog and policy, and otherwise under ``lookups``."""
+def _taxability(known: dict[str, DataFrame], lookups: Lookups, own_catalog: bool) -> DataFrame:
+    """Each taxability that a SKU was sold under, once, with the ``quarters`` in which it held."""
     exports, entries, sheet = (known[layout.name] for layout in _AS_KNOWN)
     per, rules = [QUARTER], lookups.tables[layouts.PRODUCT_RULES]
     class_policy = policy.current_policy(policy.policy_revisions(sheet, per), per)
-    products = catalog.current_catalog(entries, per)
-    taxability = policy.sku_taxability(products, rules, class_policy, per)
-    own = lookups.replaced(sku_taxability=storage.materialize(taxability))
-    return facts.audit_fact(normalize_exports(exports, lookups.settings.time_zone), own, per)
+    sold = exports.select(QUARTER, "sku").distinct()
+    if own_catalog:
+        products = catalog.current_catalog(entries.join(sold, sold.columns, "left_semi"), per)
+        ruled = policy.ruled_skus(products, rules, per)
+    else:
+        ruled = policy.ruled_skus(lookups.catalog, rules).join(sold, "sku")
+    taxability = policy.final_taxability(ruled, class_policy, per)
+    alike = taxability.groupBy(taxability.drop(QUARTER).columns)
+    return alike.agg(F.collect_list(QUARTER).alias("quarters"))
+
+
+def _taxed(known: dict[str, DataFrame], lookups: Lookups, own_catalog: bool = True) -> DataFrame:
+    """Each quarter's sales under its own policy and catalog, and otherwise under ``lookups``.
+
+    Without ``own_catalog``, the catalog is that of ``lookups`` too.
+    """
+    own = lookups.replaced(sku_taxability=computed_once(_taxability(known, lookups, own_catalog)))
+    sales = normalize_exports(known[layouts.DEVICE_EXPORTS.name], lookups.settings.time_zone)
+    return facts.audit_fact(sales, own, F.array_contains("quarters", F.col(QUARTER)))
 
 
 def _differing_quarters(one: DataFrame, other: DataFrame) -> list[str]:
-    """The quarters in which two facts do not have the same rows equally often."""
+    """The quarters in which two facts do not have the same rows equally often.
+
+    Equal rows start out in different tasks, so they are shuffled before they are summed. The hash
+    only deals and sorts them; every column is compared.
+    """
     signed = stacked(one.withColumn("sign", F.lit(1)), other.withColumn("sign", F.lit(-1)))
-    unmatched = signed.groupBy(one.columns).agg(F.sum("sign").alias("excess")).where("excess <> 0")
+    dealt = signed.withColumn(_ROW_HASH, F.xxhash64(*one.columns)).repartition(_ROW_HASH)
+    alike = dealt.groupBy(_ROW_HASH, *one.columns)
+    unmatched = alike.agg(F.sum("sign").alias("excess")).where("excess <> 0")
     return unmatched.agg(F.sort_array(F.collect_set(QUARTER))).first()[0]
 
 
@@ -103,8 +127,7 @@ class Releases:
             return rows.where(F.isnull(since) | (F.col(since) <= F.col("signoff_date")))
 
         def store(rows: DataFrame, name: str, columns: Sequence[str]) -> None:
-            writer = rows.select(*columns, QUARTER).hint("rebalance", QUARTER).write
-            writer.parquet(f"{folder}/{name}", partitionBy=QUARTER)
+            rows.select(*columns, QUARTER).write.parquet(f"{folder}/{name}", partitionBy=QUARTER)
 
         known = {
             layouts.DEVICE_EXPORTS: sales.where(F.col("in_time") & F.col(QUARTER).isin(list(new))),
@@ -154,36 +177,39 @@ class Releases:
         have changed since a release, that shows with the policy.
         """
         today = facts.audit_fact(_dated_sales(books), books.lookups)
-        recatalogued = []
-        for note, own in self._by_note(None).items():
-            known = self._known(json.loads(note)["run"], own)
-            whole = books.tables[layouts.CATALOG].withColumn(QUARTER, F.explode(F.lit(own)))
-            recatalogued.append(_taxed(known | {layouts.CATALOG.name: whole}, books.lookups))
+        runs = [(json.loads(note)["run"], own) for note, own in self._by_note(None).items()]
+        reproduced, *recatalogued = run_together(
+            self.spark,
+            self.reproduce,
+            *[partial(_taxed, self._known(*run), books.lookups, own_catalog=False) for run in runs],
+        )
 
-        def tax_of(fact: DataFrame, name: str, *more: str) -> DataFrame:
+        def tax_of(fact: DataFrame, step: Column) -> DataFrame:
             signoff_date = F.date_add(quarter_end("order_date"), DAYS_TO_FILE).alias("signoff_date")
-            tax = F.col("sales_tax_computed").alias(name)
-            return fact.select(QUARTER, "jurisdiction_code", signoff_date, tax, *more)
+            period, tax = F.col(QUARTER).alias("filing_period"), "sales_tax_computed"
+            return fact.select(period, "jurisdiction_code", signoff_date, step.alias("step"), tax)
 
-        in_time = F.col("in_time")
-        released, with_new_catalog = total("released"), total("recatalogued")
-        with_new_policy = total("today", where=in_time)
+        keys, step = ["filing_period", "jurisdiction_code", "signoff_date"], F.col("step")
+        released, with_new_catalog, with_new_policy, late = (
+            total("tax", where=step == name)
+            for name in ("released", "recatalogued", "in time", "late")
+        )
         return (
             stacked(
-                tax_of(today, "today", "in_time").withColumns(
-                    dict.fromkeys(["released", "recatalogued"], F.lit(None).cast(TOTAL))
-                ),
-                *[tax_of(fact, "released") for fact in self.reproduce()],
-                *[tax_of(fact, "recatalogued") for fact in recatalogued],
+                tax_of(today, F.when(F.col("in_time"), "in time").otherwise("late")),
+                *[tax_of(fact, F.lit("released")) for fact in reproduced],
+                *[tax_of(fact, F.lit("recatalogued")) for fact in recatalogued],
             )
-            .groupBy(F.col(QUARTER).alias("filing_period"), "jurisdiction_code", "signoff_date")
+            .groupBy(*keys, "step")
+            .agg(F.count("*").alias("rows"), F.sum("sales_tax_computed").alias("tax"))
+            .groupBy(*keys)
             .agg(
-                F.count("released").alias("released_rows"),
-                F.count_if(~in_time).alias("late_rows"),
+                tally("rows", where=step == "released").alias("released_rows"),
+                tally("rows", where=step == "late").alias("late_rows"),
                 released.alias("released_tax"),
                 (with_new_catalog - released).cast(TOTAL).alias("catalog_effect"),
                 (with_new_policy - with_new_catalog).cast(TOTAL).alias("policy_effect"),
-                total("today", where=~in_time).alias("late_tax"),
-                total("today").alias("current_tax"),
+                late.alias("late_tax"),
+                total("tax", where=step.isin("in time", "late")).alias("current_tax"),
             )
         )

@@ -171,8 +171,19 @@ def sku_taxability(
     none of them covers is taxable. The catalog and policy may hold several states, told apart by
     their ``per`` columns.
     """
+    return final_taxability(ruled_skus(catalog, rules, per), class_policy, per)
+
+
+def ruled_skus(catalog: DataFrame, rules: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each SKU's class, own ruling and winning product rule, which hold under any class policy."""
     kept = [*per, "class_category", "override_taxability", "override_by"]
-    ruled = with_winning_rule(with_class_category(catalog), rules, *kept)
+    return with_winning_rule(with_class_category(catalog), rules, *kept)
+
+
+def final_taxability(
+    ruled: DataFrame, class_policy: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``sku_taxability`` from those of ``ruled_skus`` and a class policy."""
     overridden = ~is_blank("override_taxability")
     path = first_label(
         {

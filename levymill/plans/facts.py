@@ -5,11 +5,10 @@ same code for batches and streams. Facts keep their input's columns for the repo
 the ``*_COLUMNS`` lists say what is published.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levymill import layouts
@@ -157,15 +156,15 @@ def flat_fact(
     )
 
 
-def audit_fact(exports: DataFrame, lookups: Lookups, per: Sequence[str] = ()) -> DataFrame:
+def audit_fact(exports: DataFrame, lookups: Lookups, applies: Column | None = None) -> DataFrame:
     """Normalized vendor rows with the tax backed out of their prices, and the reasons for it.
 
     Taxability comes from the catalog and finance's policy, and the rates leave out what the
-    jurisdiction waives for the product's class. ``order_date`` becomes the local sale date. A
-    SKU's taxability may differ by the ``per`` columns.
+    jurisdiction waives for the product's class. ``order_date`` becomes the local sale date. If a
+    SKU has several rows of taxability, ``applies`` must hold for at most one of them per sale.
     """
     taxability = "assumed_taxability_final"
-    classed = lookup_join(exports, lookups.sku_taxability, [*per, "sku"]).fillna(
+    classed = lookup_join(exports, lookups.sku_taxability, "sku", where=applies).fillna(
         {taxability: TAXABLE, "taxability_decision_path": BY_DEFAULT}
     )
     placed = with_jurisdiction(classed, lookups.stays, device="device_id", day="sale_date")

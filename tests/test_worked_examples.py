@@ -13,6 +13,7 @@ import pytest
 from levymill import layouts
 from levymill.errors import ReproductionError
 from levymill.jobs.releases import Releases
+from levymill.plans import facts
 from levymill.plans.books import Books
 from levymill.queries import estimates, feeds, filing, mapping, rates, sign_off, tax_steps
 from tests.support.folders import data_files, read_only_csv
@@ -411,3 +412,30 @@ def test_releases_are_frozen_reproduced_and_explained(spark, folder, tmp_path):
     )
     with pytest.raises(ReproductionError, match="2025_Q4"):
         releases.reproduce(["2025_Q4"])
+
+
+def test_releases_look_up_each_sold_taxability_once(spark, folder, tmp_path, monkeypatch):
+    days = ("2025-02-01", "2025-05-01", "2025-08-01")
+    data = folder(
+        product_catalog=[product(sku, "Gum") for sku in ("GUM", "UNSOLD")],
+        policy_sheet=[ruling("Gum", "Exempt"), ruling("Gum", "Taxable", "2025-08-01")],
+        device_exports=[vended("GUM", "108.10", sold=sold, received=sold) for sold in days],
+    )
+    looked_up, audit_fact = [], facts.audit_fact
+
+    def watched(exports, lookups, *more):
+        looked_up.append(bag(lookups.sku_taxability, "sku", "assumed_taxability_final"))
+        return audit_fact(exports, lookups, *more)
+
+    monkeypatch.setattr(facts, "audit_fact", watched)
+    releases = Releases(spark, str(tmp_path / "out"), "v1")
+    releases.freeze(Books.open(spark, data))
+    (fact,) = releases.reproduce()
+    assert looked_up == [{("GUM", "Exempt"): 1, ("GUM", "Taxable"): 1}] * 2
+    tax = by_key(fact, "release_quarter", "sales_tax_computed")
+    assert tax == {"2025_Q1": 0, "2025_Q2": 0, "2025_Q3": Decimal("8.10")}
+
+    (part,) = tmp_path.glob("out/runs/*/audit_fact_rows/*=2025_Q2/*.parquet")
+    part.with_name("repeated.parquet").write_bytes(part.read_bytes())
+    with pytest.raises(ReproductionError, match="differs in 2025_Q2$"):
+        releases.reproduce()
