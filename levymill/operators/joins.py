Stop sorting the stored fact in exception_retax_merge

Symptom: exception_retax_merge holds all of a task's fact rows in memory when it stores the fact and again when it upserts, so large splits spill.
Evidence: Spark sorts by filing period before both writes, 154 and 169 MB a task on 3.66 million order lines; the upsert's join sorts the fact too once its keys are not broadcast.
Fix: Stream the rows instead: write through one open file per period with 8 MB row groups, and hash only the changed keys in the upsert.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 984 -> 966 s, shuffle 0.17 -> 0.17 GB, spill 0.35 -> 0.00 GB, read 2.11 -> 2.08 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 889 -> 243 MB; at 6 GB of input CPU 4228 -> 4168 s, shuffle 9.51 -> 9.51 GB, spill 6.30 -> 0.48 GB, read 11.47 -> 11.38 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 1712 -> 940 MB; with hot keys, at 1 GB of input CPU 989 -> 936 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.06 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 948 -> 243 MB.

@@ -124,8 +124,13 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def upserted(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows with ``changes`` applied: a change replaces the row of its key or is added."""
-    return without_keys(rows, changes, keys).unionByName(changes)
+    """The rows with ``changes`` applied: a change replaces the row of its key or is added.
+
+    Tasks hold only the changed keys, or their share of them, so the rows are never sorted.
+    """
+    changed = changes.select(*keys)
+    strategy = "broadcast" if fits_broadcast(changed) else "shuffle_hash"
+    return without_keys(rows, changed.hint(strategy), keys).unionByName(changes)
 
 
 def stacked(*frames: DataFrame) -> DataFrame:

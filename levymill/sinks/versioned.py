@@ -153,10 +153,10 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
-        writer = rows.write.options(**self._options)
-        writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         if not self.partition_by:
+            rows.write.options(**self._options).parquet(f"{self.path}/{folder}")
             return [folder]
+        storage.write_partitioned(rows, f"{self.path}/{folder}", self.partition_by, **self._options)
         partitions = storage.glob(self.spark, f"{self.path}/{folder}/{self.partition_by}=*")
         return [f"{folder}/{partition.rpartition('/')[2]}" for partition in partitions]
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
@@ -13,10 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from levymill.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Enough for three years of monthly periods and some stray dates.
+DEFAULT_OPEN_FILES = 48
+# Each open file buffers one row group. This is about half a million taxed lines.
+ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 # The folder that ``materialize`` made for each working table. Nothing else is ever released.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame]] = ContextVar("working_tables")
+# Threads share a session's settings, so one write must not reset them under another.
+_open_files_lock = Lock()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -101,6 +109,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def write_partitioned(frame: DataFrame, path: str, column: str, **options: str) -> None:
+    """Write Parquet with a subfolder for each of a column's few values, without sorting the rows.
+
+    By default each task would hold all its rows to sort them by that column. Here it keeps a file
+    open per value, and sorts only what is left if it reaches the limit of open files. A session
+    that sets that limit keeps its own; any other has it only for the length of the write.
+    """
+    conf = frame.sparkSession.conf
+    writer = frame.write.option("parquet.block.size", ROW_GROUP_BYTES).options(**options)
+    with _open_files_lock:
+        own_limit = conf.get(OPEN_FILES_SETTING, None)
+        conf.set(OPEN_FILES_SETTING, own_limit or DEFAULT_OPEN_FILES)
+        try:
+            writer.parquet(path, partitionBy=column)
+        finally:
+            if own_limit is None:
+                conf.unset(OPEN_FILES_SETTING)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 

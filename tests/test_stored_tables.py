@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from levymill import layouts
+from levymill import layouts, storage
 from levymill.cli import main
 from levymill.errors import InputError
 from levymill.jobs import archive, catalog_merge, publish, refresh
 from levymill.jobs.fact_store import FactStore, RateCorrection
+from levymill.operators.joins import BROADCAST_LIMIT_SETTING
 from levymill.plans.books import Books
 from levymill.plans.facts import COMPONENT_COLUMNS, FILING_COLUMNS
 from levymill.queries import filing, standalone_sql
@@ -24,6 +25,7 @@ from levymill.sources.tables import Tables
 from tests.support.failures import Stopped, stopping_before_publishing
 from tests.support.folders import SAMPLE_INPUTS, data_files, read_only_csv, write_csv_inputs
 from tests.support.frames import bag, by_key, frame, open_duckdb, table
+from tests.support.work import recorded_work
 
 
 @pytest.fixture
@@ -44,6 +46,46 @@ def test_upsert_rewrites_only_touched_partitions_and_keeps_history(spark, tmp_pa
     assert "period=2024" in reused
 
 
+@pytest.mark.parametrize(
+    ("limit", "join"), [("1000000", "BroadcastHashJoin"), ("1", "ShuffledHashJoin")]
+)
+def test_storing_and_upserting_sort_no_rows(spark, tmp_path, configure, limit, join):
+    configure({BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "1"})
+    rows = spark.range(100).selectExpr("id", "string(id % 4) AS period", "1 AS tax")
+    changes = storage.materialize(rows.where("id < 10").withColumn("tax", F.lit(2)))
+    stored = VersionedTable(spark, str(tmp_path), partition_by="period")
+    with recorded_work(spark) as work:
+        stored.replace(rows)
+        stored.upsert(changes, ["id"])
+    assert not [plan for plan in work.plans if "Sort" in plan]
+    assert join in work.plans[-1]
+    assert bag(stored.read(), "tax") == {(1,): 90, (2,): 10}
+
+
+@pytest.mark.parametrize("limit", ["1000000", "1"])
+def test_upsert_replaces_all_rows_of_a_null_or_repeated_key(spark, tmp_path, configure, limit):
+    configure({BROADCAST_LIMIT_SETTING: limit})
+    columns = "id int, period string, tax int"
+    kept, replaced = [(0, "a", 0)] * 2, [(1, "a", 1), (1, "a", 2), (None, None, 3), (None, None, 4)]
+    changes = [(1, "a", 10), (None, None, 30), (None, None, 30)]
+    stored = VersionedTable(spark, str(tmp_path), partition_by="period")
+    assert stored.replace(frame(spark, columns)).isEmpty()
+    stored.replace(frame(spark, columns, *kept, *replaced))
+    for rows in (changes, []):
+        stored.upsert(frame(spark, columns, *rows), ["id"])
+        assert bag(stored.read()) == bag(frame(spark, columns, *kept, *changes))
+
+
+@pytest.mark.parametrize("own_limit", [None, "0", "3"])
+def test_more_partitions_than_open_files_lose_no_row(spark, tmp_path, configure, own_limit):
+    configure({storage.OPEN_FILES_SETTING: own_limit} if own_limit else {})
+    period = (F.col("id") % (storage.DEFAULT_OPEN_FILES + 2)).cast("string")
+    rows = spark.range(200, numPartitions=1).withColumn("period", period)
+    stored = VersionedTable(spark, str(tmp_path), partition_by="period")
+    assert bag(stored.replace(rows)) == bag(rows)
+    assert spark.conf.get(storage.OPEN_FILES_SETTING, None) == own_limit
+
+
 def test_a_retried_append_adds_nothing(spark, tmp_path):
     log = VersionedTable(spark, str(tmp_path))
     with pytest.raises(InputError, match="no table"):
