@@ -35,6 +35,9 @@ _FAULT_EVIDENCE = (
     "raw_txn_date",
     "raw_net_sales",
 )
+# The partitions of the run's working table.
+_SECTION = "section"
+_FACT, _FAULTS, _QUARANTINE = "fact", "faults", "quarantine"
 
 
 class TaxRun:
@@ -69,7 +72,11 @@ class TaxRun:
 
 
 def _taxed_once(source: SourceFolder, lookups: Lookups) -> DataFrame:
-    """The paid lines and any ragged records, taxed and stored with just what the exports need."""
+    """The paid lines and any ragged records, taxed and stored with just what the exports need.
+
+    Each export reads only its ``section``. The fact's has every paid line, and the faulty ones are
+    stored in a second one as well, so that reporting them does not scan the fact again.
+    """
     scan = source.unsifted.as_stored(layouts.ORDERS)
     marks = [RAGGED] if RAGGED in scan.columns else []
     orders = spread_over_cores(bind(scan, layouts.ORDERS, marks), SALE_IDENTITY)
@@ -77,7 +84,13 @@ def _taxed_once(source: SourceFolder, lookups: Lookups) -> DataFrame:
     lines = normalize_orders(orders, keep=marks).where(F.col("is_paid") | is_ragged)
     fact = facts.component_fact(facts.mapped_lines(lines, lookups), lookups)
     slim = exceptions.with_unreadable_text_only(fact)
-    return materialize(slim.select(*facts.COMPONENT_COLUMNS, *_FAULT_EVIDENCE, *marks))
+    sections = (
+        F.when(is_ragged, F.lit([_QUARANTINE]))
+        .when(exceptions.has_fault(), F.lit([_FACT, _FAULTS]))
+        .otherwise(F.lit([_FACT]))
+    )
+    stored = slim.select(*facts.COMPONENT_COLUMNS, *_FAULT_EVIDENCE, *marks)
+    return materialize(stored.withColumn(_SECTION, F.explode(sections)), partition_by=_SECTION)
 
 
 def _export_findings(findings: DataFrame, out: str, name: str) -> None:
@@ -105,13 +118,15 @@ def run_tax(
         inputs.require(*layouts.RUN_INPUTS.values())
         lookups = Lookups(inputs, settings)
         taxed = _taxed_once(inputs, lookups)
-        fact = skip_ragged(taxed)
-        ragged = [ragged_records(taxed)] if RAGGED in taxed.columns else []
+        fact = skip_ragged(taxed.where(F.col(_SECTION) == _FACT))
+        faulty = taxed.where(F.col(_SECTION) == _FAULTS)
+        unreadable = taxed.where(F.col(_SECTION) == _QUARANTINE)
+        ragged = [ragged_records(unreadable)] if RAGGED in taxed.columns else []
         summary = summaries.jurisdiction_summary(fact, "tax_total")
         findings = {
-            "unmapped_skus": exceptions.unmapped_skus(fact, lookups.sku_classes),
-            "unmapped_devices": exceptions.unmapped_devices(fact),
-            "line_exceptions": exceptions.faulty_lines(fact),
+            "unmapped_skus": exceptions.unmapped_skus(faulty, lookups.sku_classes),
+            "unmapped_devices": exceptions.unmapped_devices(faulty),
+            "line_exceptions": exceptions.faulty_lines(faulty),
             "quarantine": stacked(inputs.quarantine(*_LOOKUPS), *ragged).hint("rebalance"),
         }
         summary_path, *_ = run_together(

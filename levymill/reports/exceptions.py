@@ -1,5 +1,8 @@
 """Sales that could not be mapped or parsed. They stay in the facts, and are accounted for here."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +51,12 @@ def unmapped_devices(placed_lines: DataFrame) -> DataFrame:
     )
 
 
+def _class_faults() -> dict[str, Column]:
+    return {NO_CLASS: F.col("product_class").isNull()}
+
+
 def _product_faults() -> dict[str, Column]:
-    return {NO_CLASS: F.col("product_class").isNull(), EXCEPTION_PENDING: F.col("gtin").isNull()}
+    return {**_class_faults(), EXCEPTION_PENDING: F.col("gtin").isNull()}
 
 
 def _place_and_time_faults(day: str) -> dict[str, Column]:
@@ -61,11 +68,13 @@ def _place_and_time_faults(day: str) -> dict[str, Column]:
     }
 
 
+def _sale_faults() -> dict[str, Column]:
+    return {**_place_and_time_faults("txn_date"), BAD_AMOUNT: ~F.col("amount_ok")}
+
+
 def _with_faults(lines: DataFrame, product_faults: dict[str, Column]) -> DataFrame:
     """One row per line and fault, with its ``reason`` and the ``offending_value`` as written."""
-    faults = {
-        **product_faults, **_place_and_time_faults("txn_date"), BAD_AMOUNT: ~F.col("amount_ok")
-    }
+    faults = product_faults | _sale_faults()
     causes = {
         NO_CLASS: "sku",
         EXCEPTION_PENDING: "sku",
@@ -96,10 +105,15 @@ def with_unreadable_text_only(lines: DataFrame) -> DataFrame:
     )
 
 
+def has_fault() -> Column:
+    """Whether a taxed line is among the ``faulty_lines``, as all of an unmapped key's are."""
+    return reduce(or_, (_class_faults() | _sale_faults()).values())
+
+
 def faulty_lines(fact: DataFrame) -> DataFrame:
     """Taxed lines with a bad date or amount, or without class, jurisdiction or rate, by fault."""
     sale = ["line_id", "source_file", "txn_date", "device_number", "sku", "net_sales"]
-    faults = _with_faults(fact, {NO_CLASS: F.isnull("product_class")})
+    faults = _with_faults(fact, _class_faults())
     return faults.select("reason", "offending_value", *sale)
 
 

@@ -18,6 +18,7 @@ from levymill.sinks.results import read_table
 from levymill.sources.csv_files import read_csv
 from tests.support.folders import SAMPLE_INPUTS, csv_records, read_only_csv, write_csv_inputs
 from tests.support.frames import bag, by_key, table
+from tests.support.work import recorded_work
 from tests.support.workbooks import workbook
 
 SAMPLE_SUMMARY = [
@@ -142,6 +143,44 @@ def test_a_run_reports_what_it_cannot_read(tmp_path, capsys, options):
     assert "orders.csv: malformed record" in capsys.readouterr().err
 
 
+def test_only_the_fact_and_its_summary_read_all_taxed_lines(spark, tmp_path):
+    header, *lines = SAMPLE_INPUTS["orders"]
+    lines = [*lines * 500, ["2025-10-03", "0009", "NEW", "New", "1", "2.00"]]
+    source = write_csv_inputs(tmp_path / "in", **SAMPLE_INPUTS | {"orders": [header, *lines]})
+    with recorded_work(spark) as work:
+        exports = run_exports(source, tmp_path / "out")
+    assert len(exports["sales_tax_fact"]) == len(lines)
+    assert [row[0] for row in exports["line_exceptions"]] == ["NO_CLASS", "NO_JURISDICTION"]
+    assert work.rows_read // len(lines) == 3, "the orders once, and the taxed lines twice"
+
+
+def test_null_keys_and_repeated_lines_reach_every_report(tmp_path):
+    # Made up for the test: a line without device or SKU that comes twice, and a SKU in conflict.
+    odd = [["2025-10-03", "", "", "", "1", "2.00"]] * 2
+    inputs = SAMPLE_INPUTS | {
+        "orders": SAMPLE_INPUTS["orders"] + odd,
+        "tax_class": [*SAMPLE_INPUTS["tax_class"], ["SKU-WATER", "Candy", "Taxable"]],
+    }
+    exports = run_exports(write_csv_inputs(tmp_path / "in", **inputs), tmp_path / "out")
+    assert len(exports["sales_tax_fact"]) == 6
+    assert [row[:4] for row in exports["unmapped_skus"]] == [
+        ["", "unknown", "2", "4.00"],
+        ["SKU-WATER", "conflict", "1", "1.00"],
+    ]
+    assert [row[:4] for row in exports["unmapped_devices"]] == [["", "unknown_device", "2", "4.00"]]
+    reasons = [row[0] for row in exports["line_exceptions"]]
+    assert reasons == ["NO_CLASS"] * 3 + ["NO_JURISDICTION"] * 2
+
+
+@pytest.mark.parametrize("line_count", [0, 4])
+def test_a_run_without_faults_exports_reports_with_only_a_header(tmp_path, line_count):
+    inputs = SAMPLE_INPUTS | {"orders": SAMPLE_INPUTS["orders"][: line_count + 1]}
+    run_exports(write_csv_inputs(tmp_path / "in", **inputs), tmp_path / "out")
+    assert len(read_only_csv(tmp_path / "out/sales_tax_fact")) == line_count + 1
+    for report in ("unmapped_skus", "unmapped_devices", "line_exceptions", "quarantine"):
+        assert len(read_only_csv(tmp_path / "out" / report)) == 1
+
+
 def test_a_csv_declared_splittable_is_shared_by_several_tasks(spark, tmp_path, configure):
     header, *lines = SAMPLE_INPUTS["orders"]
     path = write_csv_inputs(tmp_path, orders=[header, *lines * 500]) + "/orders.csv"
