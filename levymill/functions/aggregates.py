Find re-sent files in one pass over the order lines

Symptom: resent_file_detection stores a row for every distinct order line and reads all of them back three times.
Evidence: On 3.66 million order lines it reads 14,767,101 rows, shuffles 339 MB and takes 721 CPU seconds a GB, with at most 87 MB in a task.
Fix: Lines that occur in exactly the same files are summed into one weighted block before anything is stored; only files that share a block are compared, without joining their sizes and arrivals again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 579 s, shuffle 3.76 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 0.50 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3466 -> 2173 s, shuffle 24.16 -> 24.37 GB, spill 0.00 -> 0.00 GB, read 19.54 -> 3.06 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 987 -> 638 MB; with hot keys, at 1 GB of input CPU 823 -> 519 s, shuffle 3.82 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 0.47 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,6 +1,6 @@
 """Aggregates shared by the reports. Each combines on the map side, so a hot key stays cheap."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from levymill.functions import ColumnOrName, as_column
@@ -29,7 +29,9 @@ def last_filled(value: ColumnOrName, order: Column) -> Column:
     return F.max_by(value, F.when(as_column(value).isNotNull(), order))
 
 
-def fingerprint(*columns: ColumnOrName) -> Column:
-    """128 bits that identify a group of distinct rows, whatever their order."""
+def fingerprint(*columns: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """128 bits that identify a group, or a window, of distinct rows, whatever their order."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in (0, 1)]
+    if over is not None:
+        halves = [half.over(over) for half in halves]
     return F.concat_ws("-", *map(F.hex, halves))

@@ -26,7 +26,7 @@ def _numbered_members(members: DataFrame) -> DataFrame:
     with a ``weight``. The numbers are stored, because every later step must see the same ones.
     """
     return materialize(
-        members.groupBy("member")
+        members.groupBy("member", "weight")
         .agg(
             F.floor(F.log2(F.count("*"))).alias("commonness"),
             F.min("set_id").alias("first_holder"),
@@ -34,7 +34,7 @@ def _numbered_members(members: DataFrame) -> DataFrame:
         )
         .where(F.col("commonness") > 0)
         .groupBy("commonness", "first_holder", "held_by")
-        .agg(F.min("member").alias("member"), F.count("*").alias("weight"))
+        .agg(F.min("member").alias("member"), F.sum("weight").alias("weight"))
         .orderBy("commonness", "first_holder", "weight", "member")
         .select("member", "commonness", "weight", F.monotonically_increasing_id().alias("number"))
     )
@@ -45,7 +45,7 @@ def _bitmaps(members: DataFrame) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
     numbered = _numbered_members(members).withColumn("word_no", F.shiftright("number", 6))
     return (
-        lookup_join(members, numbered, "member", how="inner", spread_by=["set_id"])
+        lookup_join(members.drop("weight"), numbered, "member", how="inner", spread_by=["set_id"])
         .groupBy("set_id", *_WORD)
         .agg(F.bit_or(bit).alias("bits"))
     )
@@ -55,7 +55,7 @@ def _member_count(bits: Column) -> Column:
     return F.sum(F.bit_count(bits) * F.col("weight"))
 
 
-def _probes(bitmaps: DataFrame, sizes: DataFrame) -> DataFrame:
+def _probes(bitmaps: DataFrame) -> DataFrame:
     """The rarest words of each set: so many that a set holding enough of it must meet one.
 
     This is prefix filtering. Common members, which would pair everything with everything, are
@@ -66,9 +66,8 @@ def _probes(bitmaps: DataFrame, sizes: DataFrame) -> DataFrame:
     banded = bitmaps.withColumn("band", F.col("word_no") % _BANDS)
     from_here_on = Window.partitionBy("set_id").orderBy(F.desc("commonness"), F.desc("band"))
     probed_bands = (
-        banded.groupBy(*band)
+        banded.groupBy(*band, "needed")
         .agg(F.sum(_member_count(F.col("bits"))).over(from_here_on).alias("left"))
-        .join(sizes, "set_id")
         .where(F.col("left") >= F.col("needed"))
     )
     return banded.join(probed_bands, band, "left_semi")
@@ -84,16 +83,19 @@ def contained_sets(
 
     ``members`` has distinct rows of ``set_id`` and ``member``; ``set_sizes`` gives each ``set_id``
     its ``size``. Returns ``set_id``, ``holder_id`` and the number of ``shared`` members.
-    ``wanted`` may filter the candidate pairs before they are compared.
+    ``wanted`` may filter the candidate pairs before they are compared. A member may have a
+    ``weight``, the same in every set, and then counts as that many.
     """
-    bitmaps = materialize(_bitmaps(members))
-    held = bitmaps.withColumnsRenamed({"set_id": "holder_id", "bits": "held_bits"})
-    in_both = F.col("bits").bitwiseAND(F.col("held_bits"))
+    if "weight" not in members.columns:
+        members = members.withColumn("weight", F.lit(1))
     needed = F.ceil(F.col("size").cast("decimal(20,0)") * percent / 100).cast("long")
     sizes = set_sizes.select("set_id", needed.alias("needed"))
+    bitmaps = materialize(_bitmaps(members).join(sizes, "set_id"))
+    held = bitmaps.drop("needed").withColumnsRenamed({"set_id": "holder_id", "bits": "held_bits"})
+    in_both = F.col("bits").bitwiseAND(F.col("held_bits"))
 
     candidates = (
-        lookup_join(_probes(bitmaps, sizes), held, _WORD, how="inner", spread_by=["set_id"])
+        lookup_join(_probes(bitmaps), held, _WORD, how="inner", spread_by=["set_id"])
         .where((in_both != 0) & (F.col("set_id") != F.col("holder_id")))
         .select("set_id", "holder_id")
         .distinct()
@@ -103,9 +105,8 @@ def contained_sets(
     to_find = lookup_join(candidates, bitmaps, "set_id", how="inner", spread_by=["holder_id"])
     return (
         lookup_join(to_find, held, ["holder_id", *_WORD], how="inner", spread_by=["set_id"])
-        .groupBy("set_id", "holder_id")
+        .groupBy("set_id", "holder_id", "needed")
         .agg(_member_count(in_both).alias("shared"))
-        .join(sizes, "set_id")
         .where(F.col("shared") >= F.col("needed"))
         .drop("needed")
     )

@@ -29,24 +29,46 @@ def _content_digest() -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws("|", *lengths, *values), 256), 1, 32))
 
 
+def _content_blocks(orders: DataFrame) -> DataFrame:
+    """Each file's distinct lines, summed into blocks of those that occur in exactly the same files.
+
+    A block's ``member`` identifies those files, and is null for the lines that no other file has.
+    Its ``weight`` counts the lines, and ``lines`` identifies them and how often the file has each.
+    Repeats are counted first, so even the commonest line brings one row per file to the window.
+    """
+    holders = Window.partitionBy("content")
+    is_shared = F.count("*").over(holders) > 1
+    return (
+        orders.groupBy("source_file", _content_digest().alias("content"))
+        .agg(F.count("*").alias("repeats"), F.min("received_at").alias("received_at"))
+        .withColumn("member", F.when(is_shared, fingerprint("source_file", over=holders)))
+        .groupBy("source_file", "member")
+        .agg(
+            F.count("*").alias("weight"),
+            fingerprint("content", "repeats").alias("lines"),
+            F.min("received_at").alias("received_at"),
+        )
+    )
+
+
 def _repeats(orders: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The files, and which of their contents repeat one that arrived earlier.
+    """The files that share any line, and which of their contents repeat one that arrived earlier.
 
     Files with the same lines have one ``set_id`` and are compared only once. The second frame has a
     ``set_id``, a ``holder_id`` with its ``first`` arrival, and the lines ``shared``. It includes
     each content with itself if it came more than once.
     """
-    contents = materialize(
-        orders.groupBy("source_file", _content_digest().alias("member")).agg(
-            F.count("*").alias("repeats"), F.min("received_at").alias("received_at")
-        )
-    )
+    blocks = materialize(_content_blocks(orders))
     files = materialize(
-        contents.groupBy("source_file").agg(
+        blocks.groupBy("source_file")
+        .agg(
             F.struct(F.min("received_at").alias("at"), "source_file").alias("arrival"),
-            fingerprint("member", "repeats").alias("set_id"),
-            F.count("*").alias("size"),
+            fingerprint("lines").alias("set_id"),
+            F.sum("weight").alias("size"),
+            F.count("member").alias("shared_blocks"),
         )
+        .where(F.col("shared_blocks") > 0)
+        .drop("shared_blocks")
     )
     sets = materialize(
         files.groupBy("set_id", "size").agg(
@@ -61,11 +83,12 @@ def _repeats(orders: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         return pairs.where(F.col("first") < F.col("last")).drop("last")
 
     firsts = sets.select("set_id", "first.source_file")
-    members = lookup_join(contents, firsts, "source_file", how="inner", spread_by=["member"])
-    pairs = contained_sets(members.select("set_id", "member"), sets, percent, holder_came_earlier)
-    return files, materialize(
-        holder_came_earlier(pairs.union(sets.select("set_id", "set_id", "size")))
-    )
+    shared = blocks.where(F.col("member").isNotNull()).select("source_file", "member", "weight")
+    members = lookup_join(shared, firsts, "source_file", how="inner", spread_by=["member"])
+    pairs = contained_sets(members.drop("source_file"), sets, percent, holder_came_earlier)
+    came_again = sets.where(F.col("first") < F.col("last")).select("set_id", "set_id", "size")
+    repeats = materialize(pairs.union(came_again))
+    return files, lookup_join(repeats, holders, "holder_id", spread_by=["set_id"])
 
 
 def resent_files(orders: DataFrame, percent: int = 80) -> DataFrame:

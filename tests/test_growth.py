@@ -14,7 +14,8 @@ from levymill.plans.books import Books
 from levymill.reports import completeness
 from levymill.sinks.versioned import MERGED_AT_ONCE, VersionedTable
 from levymill.streaming import copy_guard, feeds, totals
-from tests.support.frames import arrow_table, bag, frame
+from tests.support.frames import arrow_table, bag, frame, table
+from tests.support.work import recorded_work
 
 ARRIVAL = datetime(2025, 1, 1)
 # Vectored reads bypass the file system's counters, and reading ahead inflates them.
@@ -106,6 +107,46 @@ def test_identical_files_are_compared_as_one(spark):
     assert (files.count(), repeats.count()) == (3_000, 1)
 
 
+def order_files(spark, files):
+    """Orders that differ only in their SKU, from files that arrive in the order given."""
+    lines = [
+        {"sku": sku, "source_file": name, "received_at": ARRIVAL + timedelta(day)}
+        for day, (name, skus) in enumerate(files.items())
+        for sku in skus
+    ]
+    return table(spark, layouts.ORDERS, *lines)
+
+
+def test_resent_files_are_found_in_one_pass_over_the_lines(spark):
+    files = {f"week {week}": [f"{week} {n}" for n in range(1_000)] for week in range(5)}
+    orders = storage.materialize(order_files(spark, files | {"again": files["week 0"][:900]}))
+    with recorded_work(spark) as work:
+        found = bag(completeness.resent_files(orders))
+    assert found == {("again", "week 0", 900, 900, False): 1}
+    assert work.rows_read // orders.count() == 1
+
+
+def test_resent_files_with_null_and_repeated_lines(spark):
+    files = {
+        "first": [None, "", *"abc"],
+        "same": [*"cba", "", None],
+        "one twice": [None, None, "", *"abc"],
+        "four of five": [None, *"abc", "x"],
+        "three of four": [*"abc", "y"],
+        "unrelated": ["z", "z"],
+        None: [*"abc"],
+    }
+    assert sorted(bag(completeness.resent_files(order_files(spark, files))).elements()) == [
+        ("four of five", "first", 5, 4, False),
+        ("four of five", "one twice", 5, 4, False),
+        ("four of five", "same", 5, 4, False),
+        ("one twice", "first", 5, 5, False),
+        ("one twice", "same", 5, 5, False),
+        ("same", "first", 5, 5, True),
+    ]
+    assert completeness.resent_files(order_files(spark, {})).isEmpty()
+
+
 def test_a_long_text_is_not_carried_by_each_of_its_keys(spark):
     texts = frame(spark, "owner long, bucket int, core string", (1, 0, "long text " * 205))
     keys = near_text._keys(near_text._numbered(texts), near_text.DEFAULT_PIECES, (-1, 0, 1))
